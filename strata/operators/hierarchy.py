@@ -16,26 +16,23 @@ def top_ancestors(history: DataFrame, key: str, parent: str) -> DataFrame:
 
     A root is a member whose parent is null or not a member. Every member points at an ancestor and
     takes over that ancestor's pointer in each step, so depth d needs only log2(d) joins. A member
-    leaves the work as soon as it knows its root.
+    is not written again once it knows its root.
     """
-    active = history.where(is_active() & all_present([key])).select(
-        F.col(quote(key)).alias("member"), F.col(quote(parent)).alias("ancestor"), START, LOADED_AT
-    )
-    links = greatest_per_key(active, ["member"], [START, LOADED_AT])
     folder = scratch_folder(history.sparkSession, "hierarchy")
-    pointers = materialize(links.selectExpr("member", "ancestor", "1L AS depth", "false AS is_done"), f"{folder}/links")
-
-    finished = []
+    pointers, finished = _parent_pointers(history, key, parent), []
     for step in itertools.count():
-        progress = Observation()
-        jumped = _jump(pointers).observe(progress, F.count_if("is_done").alias("done"), F.count("*").alias("members"))
-        pointers = materialize(jumped, f"{folder}/{step}")
+        seen = Observation()
+        pointers = pointers.observe(seen, F.count_if("is_done").alias("done"), F.count("*").alias("members"))
+        pointers = materialize(pointers, f"{folder}/{step}")
         finished.append(pointers.where("is_done"))
+        searching = pointers.where("NOT is_done")
+        everyone = stack(*finished, searching)
         # Depths have no holes: if no member found its root in this step, none ever will.
-        if progress.get.get("done", 0) in (0, progress.get.get("members")):
+        if seen.get.get("done", 0) in (0, seen.get.get("members")):
             break
+        pointers = _jump(searching, everyone)
 
-    return stack(*finished, pointers.where("NOT is_done")).select(
+    return everyone.select(
         F.col("member").alias(key),
         F.when(F.col("is_done"), F.col("ancestor")).alias("root_id"),
         F.when(F.col("is_done"), F.col("depth").cast("int")).alias("depth"),
@@ -43,20 +40,27 @@ def top_ancestors(history: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(pointers: DataFrame) -> DataFrame:
-    """Move each unfinished member's pointer on to where its ancestor points.
-
-    That ancestor was itself unfinished one step ago, so it is still among ``pointers``. Only in the
-    first step can it be missing, and then the member is a root.
-    """
-    onward = pointers.selectExpr("member AS ancestor", "struct(ancestor, depth, is_done) AS onward")
+def _parent_pointers(history: DataFrame, key: str, parent: str) -> DataFrame:
+    """Each member pointing at its parent, one link away; a root points at itself and is done."""
+    active = history.where(is_active() & all_present([key])).select(
+        F.col(quote(key)).alias("member"), F.col(quote(parent)).alias("parent"), START, LOADED_AT
+    )
+    members = active.selectExpr("member AS parent", "true AS has_parent").distinct()
     return (
-        pointers.where("NOT is_done")
-        .join(onward, "ancestor", "left")
-        .select(
+        greatest_per_key(active, ["member"], [START, LOADED_AT])
+        .join(members, "parent", "left")
+        .selectExpr(
             "member",
-            F.coalesce("onward.ancestor", "member").alias("ancestor"),
-            F.coalesce(F.col("depth") + F.col("onward.depth"), F.lit(0)).alias("depth"),
-            F.coalesce("onward.is_done", F.lit(True)).alias("is_done"),
+            "if(has_parent, parent, member) AS ancestor",
+            "if(has_parent, 1L, 0L) AS depth",
+            "has_parent IS NULL AS is_done",
         )
     )
+
+
+def _jump(searching: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Move each pointer on to where its ancestor points."""
+    onward = everyone.selectExpr("member AS ancestor", "struct(ancestor, depth, is_done) AS onward")
+    return searching.join(onward, "ancestor").selectExpr(
+        "member", "onward.ancestor", "depth + onward.depth AS depth", "onward.is_done"
+    )

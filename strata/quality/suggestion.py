@@ -11,22 +11,22 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZTy
 from strata.columns import LOADED_AT, SOFT_DELETE_FLAG, business_columns, quote, without
 from strata.functions.rows import all_present, fingerprint
 from strata.functions.times import seconds_between, time_of, unless_open
-from strata.quality.profiles import HLL_PRECISION
 
 SUGGESTION_SCHEMA = (
     "primary_key string, incremental_column string, hard_delete_column string, has_soft_deletes boolean, "
-    "key_uniqueness double, rows_per_key double, remark string"
+    "key_uniqueness double, key_recurrence double"
 )
 
 _TIME_TYPES = (TimestampType, TimestampNTZType, DateType, StringType)
 _KEY_TYPES = (IntegralType, StringType, DateType)
 # Raw data is dirty, so a trait needs to hold in this share of the rows only.
 _MOSTLY = 0.8
+# If most rows belong to no record of the largest load, the table collects facts and has no key.
+_MIN_RECURRENCE = 0.5
 _MAX_KEY_PARTS = 3
 _MAX_KEY_CANDIDATES = 8
-# A table of facts has no load as large as an extract, and its rows are hardly ever sent again.
-_MIN_EXTRACT_SHARE = 0.05
-_MAX_FACT_ROWS_PER_KEY = 1.25
+# Each further key part has to raise the score by a percent.
+_PART_DISCOUNT = 0.99
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class Suggestion:
     """Proposed settings, with the evidence for the key.
 
     Attributes:
-        key_uniqueness: different keys per different row in the largest load; 1 is a perfect key.
-        rows_per_key: rows per key in the whole table.
+        key_uniqueness: the share of the largest load's rows whose key belongs to no different row there.
+        key_recurrence: the share of all other rows whose key is in that load.
     """
 
     primary_key: str | None
@@ -43,8 +43,7 @@ class Suggestion:
     hard_delete_column: str | None
     has_soft_deletes: bool
     key_uniqueness: float | None
-    rows_per_key: float | None
-    remark: str
+    key_recurrence: float | None
 
 
 def suggest_settings(source: DataFrame) -> Suggestion:
@@ -57,37 +56,30 @@ def suggest_settings(source: DataFrame) -> Suggestion:
     columns = business_columns(source.columns)
     traits = source.agg(*[_traits(source, name).alias(name) for name in columns]).first().asDict()
     delete_column = next((name for name in columns if _is_delete_time(traits[name])), None)
-    clocks = [name for name in without(columns, [delete_column]) if (traits[name].past or 0) >= _MOSTLY]
+    clocks = [name for name in without(columns, [delete_column]) if traits[name].past >= _MOSTLY]
     clock = min(clocks, key=lambda name: traits[name].lag, default=LOADED_AT)
 
     parts = [
         name
         for name in without(columns, [delete_column, *clocks])
-        if isinstance(source.schema[name].dataType, _KEY_TYPES) and (traits[name].filled or 0) >= _MOSTLY
+        if isinstance(source.schema[name].dataType, _KEY_TYPES) and traits[name].filled >= _MOSTLY
     ]
     most_varied = sorted(parts, key=lambda name: -traits[name].different)[:_MAX_KEY_CANDIDATES]
-    key = _best_key(source, [name for name in parts if name in most_varied], without(columns, [delete_column]))
-
-    settings = (clock, delete_column, SOFT_DELETE_FLAG in source.columns)
-    if key is None or key.uniqueness < _MOSTLY:
-        return Suggestion(None, *settings, None, None, "No combination of columns identifies a row")
-    evidence = (round(key.uniqueness, 3), round(key.rows_per_key, 2))
-    if key.load_share < _MIN_EXTRACT_SHARE and (key.rows_per_key < _MAX_FACT_ROWS_PER_KEY or key.copies < _MAX_FACT_ROWS_PER_KEY):
-        return Suggestion(None, *settings, None, None, "Rows are added and not revised, as facts are")
-    return Suggestion(key.setting, *settings, *evidence, "Unique within a load and stable between loads")
+    best = _best_key(source, [name for name in parts if name in most_varied], without(columns, [delete_column]))
+    key, *evidence = best or (None, None, None)
+    return Suggestion(key, clock, delete_column, SOFT_DELETE_FLAG in source.columns, *evidence)
 
 
 def _traits(source: DataFrame, name: str) -> Column:
     """A struct of aggregates that describe one column."""
-    value = F.col(quote(name))
     is_time = isinstance(source.schema[name].dataType, _TIME_TYPES)
     time = time_of(source, name) if is_time else F.lit(None).cast("timestamp_ntz")
 
     def share(condition: Column) -> Column:
-        return F.avg(F.when(condition, 1).otherwise(0))
+        return F.count_if(condition) / F.greatest(F.count("*"), F.lit(1))
 
     return F.struct(
-        share(value.isNotNull()).alias("filled"),
+        share(F.col(quote(name)).isNotNull()).alias("filled"),
         F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint([name]))).alias("different"),
         share(time.isNotNull() & unless_open(time).isNull()).alias("never"),
         share(time <= F.col(LOADED_AT)).alias("past"),
@@ -96,45 +88,42 @@ def _traits(source: DataFrame, name: str) -> Column:
 
 
 def _is_delete_time(traits: Row) -> bool:
-    return bool(traits.never) and traits.never + 1 - traits.filled >= _MOSTLY
+    return traits.never > 0 and traits.never + 1 - traits.filled >= _MOSTLY
 
 
 def _best_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -> Row | None:
-    """Measure all small combinations of ``parts`` in one pass and return the best, if any.
+    """Measure all small combinations of ``parts`` in one pass; returns the best setting with its measures.
 
-    A missing part merges records, which lowers uniqueness within a load. A surplus attribute splits
-    a record whenever it changes, which lowers the rows per key. The score rewards both measures.
+    A missing part merges records, which lowers uniqueness. A surplus attribute makes a record a new
+    one whenever it changes, which lowers recurrence. Merging does more harm, so it counts twice.
     """
-    largest_load = source.groupBy(LOADED_AT).count().orderBy(F.desc("count"), LOADED_AT)
-    load_id = largest_load.select(fingerprint([LOADED_AT])).first()
     candidates = [keys for size in range(_MAX_KEY_PARTS) for keys in itertools.combinations(parts, size + 1)]
-    if load_id is None or not candidates:
+    if not candidates:
         return None
+    load = fingerprint([LOADED_AT])
+    largest_load = source.groupBy(load.alias("load")).count().orderBy(F.desc("count"), "load").first().load
 
-    def different(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_PRECISION))
-
-    in_load = F.col("in_load")
     hashes = F.array(*[F.when(all_present(keys), fingerprint(keys)) for keys in candidates])
-    measures = (
-        source.select(
-            (fingerprint([LOADED_AT]) == load_id[0]).alias("in_load"),
-            fingerprint(tracked).alias("state"),
-            hashes.alias("hashes"),
-        )
-        .select("in_load", "state", F.posexplode("hashes").alias("candidate", "key"))
+    per_key = (
+        source.select(F.when(load == largest_load, fingerprint(tracked)).alias("state"), hashes.alias("hashes"))
+        .select("state", F.posexplode("hashes").alias("candidate", "key"))
         .where("key IS NOT NULL")
-        .groupBy("candidate")
+        .groupBy("candidate", "key")
         .agg(
-            F.try_divide(different(F.when(in_load, F.col("key"))), different(F.when(in_load, F.col("state")))).alias("uniqueness"),
-            (F.count("*") / different(F.col("key"))).alias("rows_per_key"),
-            (F.count("*") / different(F.col("state"))).alias("copies"),
-            F.avg(in_load.cast("int")).alias("load_share"),
+            F.count("state").alias("inside"),
+            F.count_if(F.col("state").isNull()).alias("outside"),
+            (F.min("state") == F.max("state")).alias("is_unique"),
         )
-        .where("uniqueness IS NOT NULL")
-        .withColumn("uniqueness", F.least("uniqueness", F.lit(1.0)))
-        .withColumn("setting", F.lit(["|".join(keys) for keys in candidates])[F.col("candidate")])
     )
-    # Estimates are good to about a percent, so a further key part has to earn more than that.
-    score = F.pow("uniqueness", 3) * F.col("rows_per_key") * F.pow(0.985, F.size(F.split("setting", r"\|")))
-    return measures.orderBy(F.desc(F.col("uniqueness") >= _MOSTLY), F.desc(score), "candidate").first()
+    measures = per_key.groupBy("candidate").agg(
+        F.expr("try_divide(sum(if(is_unique, inside, 0)), sum(inside))").alias("uniqueness"),
+        F.expr("coalesce(try_divide(sum(if(inside > 0, outside, 0)), sum(outside)), 1)").alias("recurrence"),
+    )
+    setting = F.lit(["|".join(keys) for keys in candidates])[F.col("candidate")]
+    score = F.pow("uniqueness", 2) * F.col("recurrence") * F.pow(_PART_DISCOUNT, F.size(F.split(setting, r"\|")))
+    return (
+        measures.where((F.col("uniqueness") >= _MOSTLY) & (F.col("recurrence") >= _MIN_RECURRENCE))
+        .orderBy(F.desc(score), "candidate")
+        .select(setting, "uniqueness", "recurrence")
+        .first()
+    )
