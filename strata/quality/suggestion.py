@@ -23,7 +23,9 @@ _KEY_TYPES = (IntegralType, StringType, DateType)
 _MOSTLY = 0.8
 # If most rows belong to no record of the largest load, the table collects facts and has no key.
 _MIN_RECURRENCE = 0.5
-_MAX_KEY_PARTS = 3
+# A single column this unique is an identifier with some dirt, so no composite key is looked for.
+_IDENTIFIER_UNIQUENESS = 0.9
+_COMPOSITE_SIZES = (2, 3)
 _MAX_KEY_CANDIDATES = 8
 # Each further key part has to raise the score by a percent.
 _PART_DISCOUNT = 0.99
@@ -65,7 +67,7 @@ def suggest_settings(source: DataFrame) -> Suggestion:
         if isinstance(source.schema[name].dataType, _KEY_TYPES) and traits[name].filled >= _MOSTLY
     ]
     most_varied = sorted(parts, key=lambda name: -traits[name].different)[:_MAX_KEY_CANDIDATES]
-    best = _best_key(source, [name for name in parts if name in most_varied], without(columns, [delete_column]))
+    best = _find_key(source, [name for name in parts if name in most_varied], without(columns, [delete_column]))
     key, *evidence = best or (None, None, None)
     return Suggestion(key, clock, delete_column, SOFT_DELETE_FLAG in source.columns, *evidence)
 
@@ -91,21 +93,31 @@ def _is_delete_time(traits: Row) -> bool:
     return traits.never > 0 and traits.never + 1 - traits.filled >= _MOSTLY
 
 
-def _best_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -> Row | None:
-    """Measure all small combinations of ``parts`` in one pass; returns the best setting with its measures.
-
-    A missing part merges records, which lowers uniqueness. A surplus attribute makes a record a new
-    one whenever it changes, which lowers recurrence. Merging does more harm, so it counts twice.
-    """
-    candidates = [keys for size in range(_MAX_KEY_PARTS) for keys in itertools.combinations(parts, size + 1)]
-    if not candidates:
+def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -> Row | None:
+    """The best single column among ``parts`` or, if that is not unique enough, the best combination."""
+    if not parts:
         return None
     load = fingerprint([LOADED_AT])
     largest_load = source.groupBy(load.alias("load")).count().orderBy(F.desc("count"), "load").first().load
+    state = F.when(load == largest_load, fingerprint(tracked))
+
+    singles = [(name,) for name in parts]
+    best = _best_key(source, singles, state)
+    if best and best.uniqueness >= _IDENTIFIER_UNIQUENESS:
+        return best
+    composites = [keys for size in _COMPOSITE_SIZES for keys in itertools.combinations(parts, size)]
+    return _best_key(source, [*singles, *composites], state)
 
+
+def _best_key(source: DataFrame, candidates: Sequence[Sequence[str]], state: Column) -> Row | None:
+    """Measure the candidates in one pass; ``state`` tells the largest load's rows apart and is null elsewhere.
+
+    A missing part merges records, which lowers uniqueness. A surplus attribute makes a record a new
+    one whenever it changes, which lowers recurrence. Merging does more harm, so it counts twice.
+    """
     hashes = F.array(*[F.when(all_present(keys), fingerprint(keys)) for keys in candidates])
     per_key = (
-        source.select(F.when(load == largest_load, fingerprint(tracked)).alias("state"), hashes.alias("hashes"))
+        source.select(state.alias("state"), hashes.alias("hashes"))
         .select("state", F.posexplode("hashes").alias("candidate", "key"))
         .where("key IS NOT NULL")
         .groupBy("candidate", "key")

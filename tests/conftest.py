@@ -5,6 +5,7 @@ import pytest
 
 from strata import Lake, Staging, build_session
 from strata.operators.ordering import SLICE_ROWS_SETTING
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,13 +24,23 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder, seed=int(os.environ.get("TEST_SEED", "1")))
+    return str(folder)
+
+
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def sample_dir(request) -> str:
+    """The sample tables, and their copy with extra nulls and repeats."""
+    return _sample_folder(request.param)
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd", "awkward"])
 def data_dir(request) -> str:
-    """The sample tables, and their copy with extra nulls and repeats where there is one."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("TEST_DATA_DIR has no copy of the tables with odd rows")
-    return str(folder)
+    """Both sets of sample tables, and the made-up awkward ones."""
+    return request.getfixturevalue("awkward_dir") if request.param == "awkward" else _sample_folder(request.param)
 
 
 @pytest.fixture
@@ -55,3 +66,10 @@ def either_slicing(request):
     """Runs a test with plain windows, and again with its larger keys cut into slices."""
     if request.param == "sliced keys":
         request.getfixturevalue("tiny_slices")
+
+
+def _sample_folder(name: str) -> str:
+    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    if name == "odd" and not folder.exists():
+        pytest.skip("TEST_DATA_DIR has no copy of the tables with odd rows")
+    return str(folder)

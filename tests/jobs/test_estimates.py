@@ -56,8 +56,8 @@ def test_hot_keys_are_all_found_and_closely_counted(spark, data_dir):
                 assert abs(estimate - exact[value]) <= 0.001 * len(rows)
 
 
-def test_suggested_settings_are_those_that_the_team_chose(spark, data_dir):
-    result = {row[0]: tuple(row[1:5]) for row in audits.load_config_suggestion(spark, data_dir).collect()}
+def test_suggested_settings_are_those_that_the_team_chose(spark, sample_dir):
+    result = {row[0]: tuple(row[1:5]) for row in audits.load_config_suggestion(spark, sample_dir).collect()}
     # In a small sample, site and bin alone happen to tell all stock positions apart.
     assert result["raw_stock"][0] in ("site_code|bin_code|sku", "site_code|bin_code")
     assert result == {
@@ -69,9 +69,9 @@ def test_suggested_settings_are_those_that_the_team_chose(spark, data_dir):
     }
 
 
-def test_volume_model_beats_each_sinks_median_on_later_loads(spark, data_dir):
+def test_volume_model_beats_each_sinks_median_on_later_loads(spark, sample_dir):
     loads = sql_rows(
-        data_dir,
+        sample_dir,
         """
         SELECT sink_schema, sink_table, log_date, greatest(new, 0)::BIGINT + greatest(updated, 0) AS volume
         FROM (SELECT DISTINCT * FROM staging_log WHERE process_type = 'SCD' AND status = 'Success')
@@ -86,7 +86,7 @@ def test_volume_model_beats_each_sinks_median_on_later_loads(spark, data_dir):
     def error(load: dict, expected: float) -> float:
         return abs(math.log((1 + load["volume"]) / (1 + expected)))
 
-    result = monitoring.load_volume_anomalies(spark, data_dir)
+    result = monitoring.load_volume_anomalies(spark, sample_dir)
     later = [load for load in loads if load["log_date"] >= monitoring.TRAINING_END and sink_of(load) in medians]
     assert_same_rows(result.drop("expected", "is_anomaly"), later)
     scored = rows_of(result)
@@ -94,9 +94,9 @@ def test_volume_model_beats_each_sinks_median_on_later_loads(spark, data_dir):
     assert mean(error(load, load["expected"]) for load in scored) < mean(error(load, medians[sink_of(load)]) for load in scored)
 
 
-def test_failure_model_keeps_up_with_going_by_the_previous_outcome(spark, data_dir):
+def test_failure_model_keeps_up_with_going_by_the_previous_outcome(spark, sample_dir):
     loads = sql_rows(
-        data_dir,
+        sample_dir,
         """
         SELECT sink_schema, sink_table, log_date, status = 'Fail' AS failed,
             lag(status = 'Fail', 1, false) OVER (
@@ -110,7 +110,7 @@ def test_failure_model_keeps_up_with_going_by_the_previous_outcome(spark, data_d
     later = [load for load in loads if load["log_date"] >= monitoring.TRAINING_END]
     baseline = mean((shares.get(load.pop("failed_before"), 0) - load["failed"]) ** 2 for load in later)
 
-    result = monitoring.load_failure_risk(spark, data_dir)
+    result = monitoring.load_failure_risk(spark, sample_dir)
     assert_same_rows(result.drop("risk"), later)
     scored = rows_of(result)
     assert all(0 <= load["risk"] <= 1 for load in scored)
