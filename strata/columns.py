@@ -13,6 +13,7 @@ ACTIVE = "__is_active"
 VALIDITY_COLUMNS = (START, END, ACTIVE)
 
 SOFT_DELETE_FLAG = "__is_deleted"
+SOFT_DELETE_TIME = "__deleted_at"
 
 
 def is_bookkeeping(name: str) -> bool:

@@ -1,6 +1,6 @@
 """Expressions over several columns of a row."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,12 +18,9 @@ def fingerprint(columns: Iterable[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(quoted(columns))})")
 
 
-def fingerprint_in(columns: Iterable[str], values: Iterable[int]) -> Column:
-    """Whether the columns' ``fingerprint`` is one of ``values``.
-
-    Written as SQL because ``Column.isin`` makes a call to the JVM for every value.
-    """
-    return F.expr(f"xxhash64({', '.join(quoted(columns))}) IN ({', '.join(f'{v:d}L' for v in values)})")
+def is_among(expression: str, values: Collection[int]) -> Column:
+    """Whether a SQL expression has one of ``values``; ``Column.isin`` would call the JVM once for each."""
+    return F.expr(f"{expression} IN ({', '.join(f'{value:d}L' for value in values)})" if values else "false")
 
 
 def is_active() -> Column:

@@ -56,11 +56,6 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970."""
-    return (seconds_between(instant(_EPOCH), time) * 1_000_000).cast("bigint")
-
-
 def month_of(time: Column) -> Column:
     """The first day of the month that ``time`` falls in."""
     return F.trunc(time.cast("date"), "month")
@@ -68,5 +63,5 @@ def month_of(time: Column) -> Column:
 
 def time_as_text(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSSSSS``, for clients whose nanosecond times cannot hold the year 9999."""
-    text = time.cast("string")
-    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+    # Unlike ``date_format``, a cast does not pass through the session's zone. It leaves out trailing zeros.
+    return F.overlay(F.rpad(time.cast("string"), 26, "0"), F.lit("."), 20)

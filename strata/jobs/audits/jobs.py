@@ -15,6 +15,7 @@ from strata.jobs.firm import (
     STAGING_LAKEHOUSE,
     STOCK,
     STOCK_LOAD,
+    SUBSCRIPTION,
     read_input,
     read_inputs,
     working_lake,
@@ -52,8 +53,9 @@ def source_sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, for reloading, the customer rows below the load mark that never reached the history."""
+    source, stored = read_inputs(spark, data_dir, "raw_customer", "stg_customer")
     missed = working_lake(spark).table(STAGING_LAKEHOUSE, SCHEMA, "missed_customer")
-    missed.write(history.missed_rows(*read_inputs(spark, data_dir, "raw_customer", "stg_customer"), CUSTOMER), "overwrite")
+    missed.write(history.missed_rows(source, stored, CUSTOMER), "overwrite")
     return missed.read()
 
 
@@ -62,6 +64,12 @@ def missed_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.missed_deletes(*read_inputs(spark, data_dir, "raw_customer", "stg_customer"), CUSTOMER)
 
 
+def missed_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriptions that still look live although they were deleted by a change of the delete flags alone."""
+    source, stored = read_inputs(spark, data_dir, "raw_subscription", "stg_subscription")
+    return history.missed_flags(source, stored, SUBSCRIPTION)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that payments and subscriptions refer to but the history lacks, and why."""
     names = ("raw_payment", "raw_subscription")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.columns import END
 from strata.functions.times import time_as_text
+from strata.operators.scd2 import first_versions
 from strata.plans.dispatch import HARD_DELETE, SOFT_DELETE, Flavour
 from strata.plans.staging import Staging
 from strata.session import in_parallel, scratch_folder
@@ -88,6 +89,14 @@ def working_staging(
     return staging
 
 
+def loaded_history(staging: Staging, config: LoadConfig) -> DataFrame:
+    """A sink's rows after a run. A first load from an empty source leaves no table, which reads as no rows."""
+    sink = staging.sink(config)
+    if sink.exists():
+        return sink.read()
+    return first_versions(staging.source(config).read(), staging.flavour.spec(config), RUN_TIME).where("false")
+
+
 def with_text_dates(history: DataFrame, names: Sequence[str] = (DELETE_COLUMN, END)) -> DataFrame:
     """History rows with the columns that can hold the year 9999 as text, so that pandas can take them."""
     return history.withColumns({name: time_as_text(F.col(name)) for name in names if name in history.columns})

@@ -6,8 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.columns import END, START
-from strata.functions.rows import is_active
 from strata.jobs.firm import (
     CUSTOMER,
     CUSTOMER_LOAD,
@@ -16,16 +14,18 @@ from strata.jobs.firm import (
     RUN_TIME,
     STOCK,
     STOCK_LOAD,
+    SUBSCRIPTION,
     SUBSCRIPTION_LOAD,
+    loaded_history,
     read_inputs,
     with_text_dates,
     working_staging,
 )
 from strata.operators.deletes import due_deletes
 from strata.operators.marks import backlog, read_marks
-from strata.operators.scd2 import classify_batch
+from strata.operators.scd2 import classify_batch, collapse_batch
 from strata.plans.dispatch import HARD_DELETE, SOFT_DELETE, Flavour
-from strata.plans.loads import preview_counts
+from strata.plans.loads import preview_counts, preview_rows
 from strata.plans.run_log import COUNT_COLUMNS
 from strata.plans.staging import raise_on_failure
 from strata.session import in_parallel, local_frame
@@ -71,7 +71,8 @@ def scd2_incremental_composite_key(spark: SparkSession, data_dir: str) -> DataFr
 
 def scd2_incremental_no_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge selected columns of the all-text products; unreadable change times do not stop the load."""
-    return _load(spark, data_dir, replace(PRODUCT_LOAD, selected_columns="sku, title, category, list_price, modified_at"))
+    config = replace(PRODUCT_LOAD, selected_columns="sku, title, category, list_price, modified_at")
+    return _load(spark, data_dir, config)
 
 
 def scd2_incremental_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +112,19 @@ def scd2_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumns({name: F.col(name).cast("int") for name in COUNT_COLUMNS})
 
 
+def scd2_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that the next customer load will add, supersede or delete, to be checked before it runs."""
+    source, history = read_inputs(spark, data_dir, "raw_customer", "stg_customer")
+    return with_text_dates(preview_rows(source, history, CUSTOMER, RUN_TIME))
+
+
+def incremental_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscription rows above the load mark as a load sees them, with repeated deliveries collapsed."""
+    source, history = read_inputs(spark, data_dir, "raw_subscription", "stg_subscription")
+    batch = source.where(read_marks(history, SUBSCRIPTION).is_pending())
+    return collapse_batch(batch, SUBSCRIPTION, F.count("*").alias("copies"))
+
+
 def change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting stock rows, collapsed and labelled as new, updated or unchanged."""
     source, history = read_inputs(spark, data_dir, "raw_stock", "stg_stock")
@@ -130,7 +144,8 @@ def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
         spec = HARD_DELETE.spec(config)
         marks = read_marks(history, spec)
         rows, deletes = backlog(source, spec, marks, RUN_TIME).first()
-        return config.sink_table_name, marks.loaded_at, rows, *((marks.deleted_at, deletes) if spec.delete_column else (None, None))
+        of_deletes = (marks.deleted_at, deletes) if spec.delete_column else (None, None)
+        return config.sink_table_name, marks.loaded_at, rows, *of_deletes
 
     configs = (CUSTOMER_LOAD, STOCK_LOAD, SUBSCRIPTION_LOAD, PRODUCT_LOAD)
     return local_frame(spark, in_parallel(spark, describe, configs), _MARKS_SCHEMA)
@@ -142,4 +157,4 @@ def _load(
     """Run one load in a working lake and return the whole history table as it is stored."""
     staging = working_staging(spark, data_dir, [config], flavour, with_sink)
     raise_on_failure(staging.run([config], RUN_TIME))
-    return with_text_dates(staging.sink(config).read())
+    return with_text_dates(loaded_history(staging, config))

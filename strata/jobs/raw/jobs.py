@@ -14,6 +14,7 @@ from strata.jobs.firm import (
     RUN_TIME,
     SCHEMA,
     empty_staging,
+    loaded_history,
     read_input,
     with_text_dates,
     working_lake,
@@ -74,7 +75,8 @@ def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, register = working_lake(spark), read_input(spark, data_dir, "landing_files")
     landing = partner_landing(lake, register)
     deliver(register, landing.folder)
-    return load_csv_folder(spark, landing.folder, partner_table(lake).path, PARTNER_COLUMNS).read().select(*PARTNER_COLUMNS)
+    raw = load_csv_folder(spark, landing.folder, partner_table(lake).path, PARTNER_COLUMNS)
+    return raw.read().select(*PARTNER_COLUMNS)
 
 
 def raw_stamped_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,7 @@ def csv_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
         deliver(files, landing.folder)
         raise_on_failure([ingest_and_stage(landing, raw, quarantine, IDENTITY_RULES, staging, PARTNER_LOAD, run_time)])
     tracked = [F.col(name).alias(name.lower()) for name in split_names(PARTNER_LOAD.selected_columns)]
-    return with_text_dates(staging.sink(PARTNER_LOAD).read().select(*tracked, LOADED_AT, *VALIDITY_COLUMNS))
+    return with_text_dates(loaded_history(staging, PARTNER_LOAD).select(*tracked, LOADED_AT, *VALIDITY_COLUMNS))
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

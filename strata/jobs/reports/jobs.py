@@ -52,7 +52,8 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with the city and segment that its customer had when it was made."""
     payments, customers = read_inputs(spark, data_dir, "raw_payment", "stg_customer")
     facts = payments.select("receipt_no", "customer_id", "amount", "paid_at")
-    return attach_version(facts, customers, CUSTOMER, "paid_at", {"version_start": START, "city": "city", "segment": "segment"})
+    attributes = {"version_start": START, "city": "city", "segment": "segment"}
+    return attach_version(facts, customers, CUSTOMER, "paid_at", attributes)
 
 
 def history_period_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def change_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers in each segment at the start of each day."""
     history = read_input(spark, data_dir, "stg_customer")
-    return snapshots.keys_per_day(history, CUSTOMER, ["segment"], FIRST_DAY, LAST_DAY).withColumnRenamed("keys", "customers")
+    counts = snapshots.keys_per_day(history, CUSTOMER, ["segment"], FIRST_DAY, LAST_DAY)
+    return counts.withColumnRenamed("keys", "customers")
 
 
 def time_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def report_as_was_and_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     total = F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)")
     report = (
-        attach_current(per_customer, customers, CUSTOMER, {"segment_now": "segment"})
+        attach_current(per_customer, customers, CUSTOMER, {"segment_now": "segment"}, sized_by=raw_payments)
         .groupBy("month", "segment_then", "segment_now")
         .agg(F.sum("payments").alias("payments"), total.alias("amount_total"))
     )

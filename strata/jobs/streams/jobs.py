@@ -49,7 +49,8 @@ def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a one-row-per-customer table up to date from changes that come late, repeated and out of order."""
     customers, current = read_input(spark, data_dir, "raw_customer"), _target(spark, "current_customer")
-    replay(customers, DELIVERY_CUTS, lambda stream: keep_current(stream, current, CUSTOMER, _progress(current), RUN_TIME))
+    progress = _progress(current)
+    replay(customers, DELIVERY_CUTS, lambda stream: keep_current(stream, current, CUSTOMER, progress, RUN_TIME))
     return current.read().select(*CUSTOMER.tracked(customers.columns))
 
 
@@ -65,7 +66,8 @@ def stream_change_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running counts of customer changes per source system and day, corrected as late rows come in."""
     customers, metrics = read_input(spark, data_dir, "raw_customer"), _target(spark, "customer_change_metrics")
     changes = customers.select(*CUSTOMER.keys, CUSTOMER.incremental_column, *INGEST_COLUMNS)
-    replay(changes, DELIVERY_CUTS, lambda stream: count_changes(stream, metrics, CUSTOMER, _progress(metrics), LATE_AFTER))
+    progress = _progress(metrics)
+    replay(changes, DELIVERY_CUTS, lambda stream: count_changes(stream, metrics, CUSTOMER, progress, LATE_AFTER))
     return metrics.read()
 
 

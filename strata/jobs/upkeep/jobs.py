@@ -96,10 +96,10 @@ def history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the customers deleted before April from all tables that hold their data, and count what went."""
     lake = working_lake(spark)
-    tables = dict(zip(CUSTOMER_DATA, in_parallel(spark, lambda name: working_copy(lake, data_dir, name), CUSTOMER_DATA)))
-    gone = long_deleted_keys(tables["stg_customer"].read(), tables["raw_customer"].read(), CUSTOMER, PURGE_DELETED_BEFORE)
+    tables = dict(in_parallel(spark, lambda name: (name, working_copy(lake, data_dir, name)), CUSTOMER_DATA))
+    history, source = tables["stg_customer"].read(), tables["raw_customer"].read()
     purged = _table(lake, "purged_customer")
-    purged.write(gone, "append")
+    purged.write(long_deleted_keys(history, source, CUSTOMER, PURGE_DELETED_BEFORE), "append")
     return upkeep.purge(tables, purged.read())
 
 

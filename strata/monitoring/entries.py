@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import KeyOrder
+from strata.operators.skew import measure_skew
 
 SINK = ("sink_schema", "sink_table")
 
@@ -20,5 +21,6 @@ def count_or_zero(name: str) -> Column:
 
 def in_log_order(log: DataFrame) -> tuple[KeyOrder, DataFrame]:
     """Each sink's distinct entries, ready for windows in order of date and then of their columns."""
-    order = KeyOrder(SINK, ["log_date", *log.columns])
-    return order, order.split(log.distinct(), sized_by=log)
+    skew = measure_skew(log, SINK)
+    order = KeyOrder(skew, ["log_date", *log.columns])
+    return order, order.split(skew.gather(log).distinct())

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.monitoring.entries import SINK, count_or_zero, has_status, in_log_order
-from strata.operators.keyed import join_on_keys
 from strata.operators.ordering import previous, running_count, running_sum
+from strata.operators.skew import measure_skew
 from strata.plans.run_log import FAIL, INCREMENTAL_LOAD, SUCCESS
 from strata.session import local_frame
 
@@ -54,9 +54,8 @@ def score_volumes(volumes: DataFrame, model: DataFrame) -> DataFrame:
     """The loads of the sinks that ``model`` knows, with their ``expected`` volume and ``is_anomaly``."""
     expected = F.when(_is_weekend(), F.col("weekend_volume")).otherwise(F.col("working_day_volume"))
     is_anomaly = F.abs(F.log((F.col("volume") + 1) / (expected + 1))) > math.log(ANOMALY_FACTOR)
-    return join_on_keys(volumes, model, SINK, "inner").select(
-        *volumes.columns, expected.alias("expected"), is_anomaly.alias("is_anomaly")
-    )
+    known = measure_skew(volumes, SINK).lookup(volumes, model, "inner")
+    return known.select(*volumes.columns, expected.alias("expected"), is_anomaly.alias("is_anomaly"))
 
 
 def load_outcomes(log: DataFrame) -> DataFrame:

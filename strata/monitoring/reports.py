@@ -51,11 +51,12 @@ def freshness(log: DataFrame, max_age: timedelta) -> DataFrame:
 def failure_streaks(log: DataFrame) -> DataFrame:
     """Each sink's runs of consecutive failures, with the error type of the first and the time of recovery."""
     order, entries = in_log_order(log)
-    entries = order.annotate(entries, _failed_before=previous(has_status(FAIL)), _next_date=following(F.col("log_date")))
+    failed = has_status(FAIL)
+    entries = order.annotate(entries, _failed_before=previous(failed), _next_date=following(F.col("log_date")))
     opens = ~F.coalesce("_failed_before", F.lit(False))
     error_type = F.nullif(F.regexp_extract("status_message", "^([A-Za-z0-9]+):", 1), F.lit(""))
     return (
-        order.annotate(entries.where(has_status(FAIL)), streak_no=running_sum(opens.cast("int")))
+        order.annotate(entries.where(failed), streak_no=running_sum(opens.cast("int")))
         .groupBy(*SINK, "streak_no")
         .agg(
             F.count("*").alias("failures"),

@@ -10,6 +10,7 @@ from strata.columns import LOADED_AT, START, quote, quoted
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import if_due
 from strata.operators.ordering import KeyOrder, previous, running_count, running_sum
+from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 
 
@@ -50,5 +51,7 @@ def change_feed(history: DataFrame, spec: HistorySpec, columns: Sequence[str], r
 
 def _ordered_versions(history: DataFrame, spec: HistorySpec) -> tuple[KeyOrder, DataFrame]:
     """The distinct rows that have a key and a start, ready for windows in version order."""
-    order = KeyOrder(spec.keys, [START, LOADED_AT, *history.columns])
-    return order, order.split(history.where(all_present([*spec.keys, START])).distinct(), sized_by=history)
+    rows = history.where(all_present([*spec.keys, START]))
+    skew = measure_skew(rows, spec.keys)
+    order = KeyOrder(skew, [START, LOADED_AT, *history.columns])
+    return order, order.split(skew.gather(rows).distinct())

@@ -11,6 +11,7 @@ from strata.functions.times import instant, unless_open
 from strata.operators.keyed import join_on_keys
 from strata.operators.marks import DELETE_TIME, FEED_ROWS, pending_deletes, read_marks
 from strata.operators.scd2 import CLOSED_BY_DELETE
+from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 
 
@@ -27,9 +28,12 @@ def due_deletes(source: DataFrame, history: DataFrame, spec: HistorySpec, run_ti
     )
 
 
-def close_deleted(active: DataFrame, deletes: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Close every active row of the keys in ``pending_deletes``, and flag it ``CLOSED_BY_DELETE``."""
-    rows = join_on_keys(active, deletes.select(*quoted(spec.keys), DELETE_TIME), spec.keys, "left")
+def close_deleted(active: DataFrame, deletes: DataFrame, spec: HistorySpec, at_most: int | None = None) -> DataFrame:
+    """Close every active row of the keys in ``pending_deletes``, and flag it ``CLOSED_BY_DELETE``.
+
+    ``at_most`` bounds the active rows of any one key, if that is known.
+    """
+    rows = measure_skew(active, spec.keys, at_most).lookup(active, deletes.select(*quoted(spec.keys), DELETE_TIME))
     is_deleted = F.col(DELETE_TIME).isNotNull()
     changes = {
         END: F.when(is_deleted, F.greatest(START, DELETE_TIME)).otherwise(F.col(END)),

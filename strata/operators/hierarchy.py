@@ -8,59 +8,54 @@ from pyspark.sql import functions as F
 from strata.columns import LOADED_AT, START, quote
 from strata.functions.rows import all_present, is_active
 from strata.operators.keyed import greatest_per_key, stack
+from strata.operators.skew import measure_skew
 from strata.session import materialize, scratch_folder
 
 
 def top_ancestors(history: DataFrame, key: str, parent: str) -> DataFrame:
     """Each active member's ``root_id`` and ``depth``, or ``in_cycle`` if its parents never reach a root.
 
-    A root is a member whose parent is null or not a member. Every member points at an ancestor and
-    takes over that ancestor's pointer in each step, so depth d needs only log2(d) joins. A member
-    is not written again once it knows its root.
+    A root is a member whose parent is null or not a member. Every member walks up its parents, and in
+    each step takes over the whole walk of the ancestor ahead of it, so depth d needs only log2(d)
+    joins. A member is not written again once it knows its root.
     """
     folder = scratch_folder(history.sparkSession, "hierarchy")
-    pointers, finished = _parent_pointers(history, key, parent), []
+    walks, finished, walking_before = _first_walks(history, key, parent), [], None
     for step in itertools.count():
         seen = Observation()
-        pointers = pointers.observe(seen, F.count_if("is_done").alias("done"), F.count("*").alias("members"))
-        pointers = materialize(pointers, f"{folder}/{step}")
-        finished.append(pointers.where("is_done"))
-        searching = pointers.where("NOT is_done")
-        everyone = stack(*finished, searching)
+        walks = materialize(walks.observe(seen, F.count("ahead").alias("walking")), f"{folder}/{step}")
+        finished.append(walks.where("ahead IS NULL"))
+        unfinished, walking = walks.where("ahead IS NOT NULL"), seen.get.get("walking", 0)
+        everyone = stack(*finished, unfinished)
         # Depths have no holes: if no member found its root in this step, none ever will.
-        if seen.get.get("done", 0) in (0, seen.get.get("members")):
+        if walking in (0, walking_before):
             break
-        pointers = _jump(searching, everyone)
+        walks, walking_before = _extend(unfinished, everyone, walking), walking
 
-    return everyone.select(
-        F.col("member").alias(key),
-        F.when(F.col("is_done"), F.col("ancestor")).alias("root_id"),
-        F.when(F.col("is_done"), F.col("depth").cast("int")).alias("depth"),
-        (~F.col("is_done")).alias("in_cycle"),
+    return everyone.selectExpr(
+        f"member AS {quote(key)}",
+        "if(ahead IS NULL, reached, NULL) AS root_id",
+        "if(ahead IS NULL, int(links), NULL) AS depth",
+        "ahead IS NOT NULL AS in_cycle",
     )
 
 
-def _parent_pointers(history: DataFrame, key: str, parent: str) -> DataFrame:
-    """Each member pointing at its parent, one link away; a root points at itself and is done."""
-    active = history.where(is_active() & all_present([key])).select(
-        F.col(quote(key)).alias("member"), F.col(quote(parent)).alias("parent"), START, LOADED_AT
+def _first_walks(history: DataFrame, key: str, parent: str) -> DataFrame:
+    """Each member, having ``reached`` only itself over no ``links``, with its parent ``ahead``."""
+    active = history.where(is_active() & all_present([key])).selectExpr(
+        f"{quote(key)} AS member", f"{quote(parent)} AS ahead", START, LOADED_AT
     )
-    members = active.selectExpr("member AS parent", "true AS has_parent").distinct()
-    return (
-        greatest_per_key(active, ["member"], [START, LOADED_AT])
-        .join(members, "parent", "left")
-        .selectExpr(
-            "member",
-            "if(has_parent, parent, member) AS ancestor",
-            "if(has_parent, 1L, 0L) AS depth",
-            "has_parent IS NULL AS is_done",
-        )
-    )
-
-
-def _jump(searching: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Move each pointer on to where its ancestor points."""
-    onward = everyone.selectExpr("member AS ancestor", "struct(ancestor, depth, is_done) AS onward")
-    return searching.join(onward, "ancestor").selectExpr(
-        "member", "onward.ancestor", "depth + onward.depth AS depth", "onward.is_done"
+    newest = greatest_per_key(active, ["member"], [START, LOADED_AT])
+    return newest.selectExpr("member", "member AS reached", "0L AS links", "ahead")
+
+
+def _extend(walks: DataFrame, everyone: DataFrame, count: int) -> DataFrame:
+    """Add to each of ``count`` walks that of the member ahead; a walk ends where no member is ahead."""
+    onward = everyone.selectExpr("member AS ahead", "struct(reached, links, ahead) AS onward")
+    joined = measure_skew(walks, ["ahead"], at_most=count).lookup(walks, onward)
+    return joined.selectExpr(
+        "member",
+        "coalesce(onward.reached, reached) AS reached",
+        "coalesce(links + 1 + onward.links, links) AS links",
+        "onward.ahead",
     )

@@ -20,7 +20,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str])
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join that matches null key parts and returns the left side's key columns."""
+    """An inner, left, semi or anti join that matches null key parts and returns the left side's key columns."""
     aliases = {name: f"_right_key_{position}" for position, name in enumerate(keys)}
     same_key = " AND ".join(f"{quote(name)} <=> {alias}" for name, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())

@@ -3,15 +3,13 @@
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and adaptive execution cannot
 split it. ``KeyOrder`` gives the same answers without that limit:
 
-1. A sample of the key columns shows which keys are too large for a task. If none is, every window
-   is a plain one with a single shuffle.
-2. The rows of those keys are range-partitioned into consecutive *slices*, and windows run per key
-   and slice.
+1. If ``measure_skew`` found no hot key, every window is a plain one with a single shuffle.
+2. Otherwise the rows of hot keys are range-partitioned into consecutive *slices*, and windows run
+   per key and slice.
 3. Each slice is summed up in one row (its last value, its total, ...). A window over these few
    rows tells every slice what it inherits from the others.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,26 +17,28 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted, without
-from strata.functions.rows import fingerprint, fingerprint_in, packed
+from strata.operators.keyed import join_on_keys, stack
+from strata.operators.skew import Skew
 from strata.session import materialize, scratch_folder
 
-# Slices are never made smaller than this, and a key is split once it would fill two of them.
-SLICE_ROWS_SETTING = "spark.strata.minSliceRows"
-DEFAULT_SLICE_ROWS = 25_000
-# Bounds both the split keys and the slices, so the broadcast summaries have at most twice as many rows.
-MAX_SLICES = 32_768
-SLICE = "_slice"
-
-_SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 25
+# The slice of a hot key's row, and a number that orders the slice's rows. Both are null for other keys.
+_SLICE = "_slice"
+_PLACE = "_place_in_slice"
 
 
 @dataclass(frozen=True)
 class KeyWindow:
-    """A window function, together with the way to continue it from one slice to the next."""
+    """A window function, together with the way to continue it from one slice to the next.
+
+    Attributes:
+        within: the function over the rows of a key or of one slice.
+        summary: the aggregate that sums up a slice.
+        across: what a slice inherits, from the summaries of its key's slices.
+        combine: a row's result, from its own and the inherited value.
+    """
 
     within: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
+    summary: Callable[[], Column]
     across: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column, WindowSpec], Column]
 
@@ -47,7 +47,7 @@ def previous(value: Column) -> KeyWindow:
     """``value`` in the key's preceding row."""
     return KeyWindow(
         within=lambda rows: F.lag(value).over(rows),
-        summary=lambda position: F.max_by(value, position),
+        summary=lambda: F.max_by(value, _PLACE),
         across=lambda last, slices: F.lag(last).over(slices),
         combine=lambda own, inherited, rows: F.when(F.lag(F.lit(True)).over(rows), own).otherwise(inherited),
     )
@@ -57,7 +57,7 @@ def following(value: Column) -> KeyWindow:
     """``value`` in the key's next row."""
     return KeyWindow(
         within=lambda rows: F.lead(value).over(rows),
-        summary=lambda position: F.min_by(value, position),
+        summary=lambda: F.min_by(value, _PLACE),
         across=lambda first, slices: F.lead(first).over(slices),
         combine=lambda own, inherited, rows: F.when(F.lead(F.lit(True)).over(rows), own).otherwise(inherited),
     )
@@ -67,7 +67,7 @@ def last_known(value: Column) -> KeyWindow:
     """The last non-null ``value`` in the key's rows up to this one."""
     return KeyWindow(
         within=lambda rows: F.last(value, ignorenulls=True).over(_up_to_here(rows)),
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
+        summary=lambda: F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE))),
         across=lambda last, slices: F.last(last, ignorenulls=True).over(_before_here(slices)),
         combine=lambda own, inherited, _: F.coalesce(own, inherited),
     )
@@ -77,7 +77,7 @@ def running_sum(value: Column) -> KeyWindow:
     """The sum of a non-null ``value`` over the key's rows up to this one."""
     return KeyWindow(
         within=lambda rows: F.sum(value).over(_up_to_here(rows)),
-        summary=lambda _: F.sum(value),
+        summary=lambda: F.sum(value),
         across=lambda total, slices: F.sum(total).over(_before_here(slices)),
         combine=lambda own, inherited, _: own + F.coalesce(inherited, F.lit(0)),
     )
@@ -92,7 +92,7 @@ def running_max(value: Column) -> KeyWindow:
     """The greatest non-null ``value`` in the key's rows up to this one."""
     return KeyWindow(
         within=lambda rows: F.max(value).over(_up_to_here(rows)),
-        summary=lambda _: F.max(value),
+        summary=lambda: F.max(value),
         across=lambda greatest, slices: F.max(greatest).over(_before_here(slices)),
         combine=lambda own, inherited, _: F.greatest(own, inherited),
     )
@@ -102,7 +102,7 @@ def key_max(value: Column) -> KeyWindow:
     """The greatest non-null ``value`` in all rows of the key."""
     return KeyWindow(
         within=lambda rows: F.max(value).over(_everywhere(rows)),
-        summary=lambda _: F.max(value),
+        summary=lambda: F.max(value),
         across=lambda greatest, slices: F.max(greatest).over(_everywhere(slices)),
         combine=lambda own, inherited, _: F.greatest(own, inherited),
     )
@@ -114,83 +114,55 @@ def after_run(next_time: str) -> Column:
 
 
 class KeyOrder:
-    """An ascending order of the rows within each key. Nulls match in keys and rank lowest."""
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        self.keys = list(keys)
-        self.order = without(order, keys)
-
-    def split(self, rows: DataFrame, sized_by: DataFrame | None = None, at_most: int | None = None) -> DataFrame:
-        """Cut the keys that are too large for one task into slices; call it once before ``annotate``.
-
-        ``sized_by`` is a cheaper frame with about the same keys, such as ``rows`` before a
-        ``distinct``. ``at_most`` is a known bound on the number of rows, which can save the sample.
-        """
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if at_most is not None and at_most < 2 * min_rows:
-            return rows
-        hot_keys, slices = self._find_hot_keys(rows if sized_by is None else sized_by, min_rows)
-        if not hot_keys:
+    """An ascending order of the rows within each of ``skew.keys``. Nulls match in keys and rank lowest."""
+
+    def __init__(self, skew: Skew, order: Sequence[str]):
+        self._skew = skew
+        self._keys, self._order = quoted(skew.keys), quoted(without(order, skew.keys))
+        if skew.hot:
+            self._window = Window.partitionBy(*self._keys, _SLICE).orderBy(_PLACE, *self._order)
+        else:
+            self._window = Window.partitionBy(*self._keys).orderBy(*self._order)
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Cut the hot keys into slices; call it once before ``annotate``."""
+        if not self._skew.hot:
             return rows
-        is_hot = fingerprint_in(self.keys, hot_keys)
+        is_hot = self._skew.is_hot()
         # The input partition comes last in the range, so that even exact copies are spread out.
         sliced = (
             rows.where(is_hot)
-            .withColumn(SLICE, F.spark_partition_id())
-            .repartitionByRange(slices, *quoted([*self.keys, *self.order, SLICE]))
-            .withColumn(SLICE, F.spark_partition_id())
+            .withColumn(_SLICE, F.spark_partition_id())
+            .repartitionByRange(self._skew.slices, *self._keys, *self._order, _SLICE)
+            .sortWithinPartitions(*self._keys, *self._order)
+            .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
         )
         # Range bounds are sampled anew by every job, so the slices must be fixed by writing them.
-        sliced = materialize(sliced, scratch_folder(spark, "slices"))
-        return rows.where(~is_hot).unionByName(sliced, allowMissingColumns=True)
+        return stack(rows.where(~is_hot), materialize(sliced, scratch_folder(rows.sparkSession, "slices")))
 
     def annotate(self, rows: DataFrame, **windows: KeyWindow) -> DataFrame:
         """Add one new column per window. Calls can be chained, with filters between, on one shuffle."""
-        if SLICE not in rows.columns:
-            whole_key = Window.partitionBy(*quoted(self.keys)).orderBy(*quoted(self.order))
-            return rows.select("*", *[window.within(whole_key).alias(name) for name, window in windows.items()])
-
-        one_slice = Window.partitionBy(*quoted(self.keys), SLICE).orderBy(*quoted(self.order))
-        results = [
-            window.combine(window.within(one_slice), F.col("_inherited")[name], one_slice).alias(name)
+        own = {name: window.within(self._window) for name, window in windows.items()}
+        if not self._skew.hot:
+            return rows.withColumns(own)
+        results = {
+            name: window.combine(own[name], F.col(f"_inherited.{name}"), self._window)
             for name, window in windows.items()
-        ]
+        }
+        # There are at most as many summaries as hot keys and slices together.
         inherited = F.broadcast(self._inherited(rows, windows))
-        joined = rows.join(inherited, packed([*self.keys, SLICE]) == F.col("_heir"), "left")
-        return joined.select(*quoted(rows.columns), *results)
+        return join_on_keys(rows, inherited, [*self._skew.keys, _SLICE], "left").withColumns(results).drop("_inherited")
 
     def _inherited(self, rows: DataFrame, windows: dict[str, KeyWindow]) -> DataFrame:
-        """One row per slice of a split key, with what each window takes over from the other slices."""
-        position = packed(self.order)
+        """One row per slice of a hot key, with what each window takes over from the other slices."""
         summaries = (
-            rows.where(F.col(SLICE).isNotNull())
-            .groupBy(*quoted(self.keys), SLICE)
-            .agg(*[window.summary(position).alias(name) for name, window in windows.items()])
+            rows.where(F.col(_SLICE).isNotNull())
+            .groupBy(*self._keys, _SLICE)
+            .agg(*[window.summary().alias(name) for name, window in windows.items()])
         )
-        slices = Window.partitionBy(*quoted(self.keys)).orderBy(SLICE)
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         values = [window.across(F.col(name), slices).alias(name) for name, window in windows.items()]
-        return summaries.select(packed([*self.keys, SLICE]).alias("_heir"), F.struct(*values).alias("_inherited"))
-
-    def _find_hot_keys(self, rows: DataFrame, min_rows: int) -> tuple[list[int], int]:
-        """Fingerprints of the keys to split, and the number of slices their rows need."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        budget = min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-        fraction = min(1.0, _SAMPLES_PER_SLICE / min_rows)
-        # The roll-up adds the sample's total under a null fingerprint. A hot key holds 2 / budget
-        # of that total or more, so the largest ``budget`` counts include every one of them.
-        counts = dict(
-            rows.select(fingerprint(self.keys).alias("fingerprint"))
-            .sample(fraction, seed=0)
-            .rollup("fingerprint")
-            .count()
-            .where(F.col("count") >= 2 * min_rows * fraction)
-            .orderBy(F.desc("count"))
-            .take(budget)
-        )
-        slice_size = max(min_rows * fraction, counts.pop(None, 0) / budget)
-        hot = {key: count for key, count in counts.items() if count >= 2 * slice_size}
-        return list(hot), min(budget, math.ceil(sum(hot.values()) / slice_size))
+        return summaries.select(*self._keys, _SLICE, F.struct(*values).alias("_inherited"))
 
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:

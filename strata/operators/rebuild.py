@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.columns import ACTIVE, END, LOADED_AT, START, VALIDITY_COLUMNS, quoted, without
+from strata.columns import ACTIVE, END, LOADED_AT, START, VALIDITY_COLUMNS, quoted, unique, without
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
 from strata.operators.keyed import greatest_per_key, stack
 from strata.operators.marks import read_marks
 from strata.operators.ordering import KeyOrder, after_run, following, previous, running_sum
 from strata.operators.scd2 import with_end
+from strata.operators.skew import Skew, measure_skew
 from strata.operators.spec import HistorySpec
 
 # Marks the versions that ``restate_late_rows`` spliced in.
@@ -27,20 +28,22 @@ def backfill(source: DataFrame, spec: HistorySpec, run_time: datetime) -> tuple[
     is_usable = all_present(spec.keys) & spec.change_time(source).isNotNull()
     deleted = F.max(if_due(spec.delete_time(source), run_time))
     carried = [deleted.alias(spec.delete_column)] if spec.delete_column else []
+    skew = measure_skew(source.where(is_usable), spec.keys)
     versions = (
-        source.where(is_usable)
+        skew.gather(source.where(is_usable))
         .groupBy(*quoted(spec.tracked(source.columns)))
         .agg(*carried, F.min(LOADED_AT).alias(LOADED_AT))
         .withColumn(START, spec.start_time(source))
     )
-    return _chain_by_start(versions, spec, run_time, sized_by=source), source.where(~is_usable)
+    return _chain_by_start(versions, skew, spec, run_time), source.where(~is_usable)
 
 
 def repair(history: DataFrame, spec: HistorySpec, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """The history without repeats and with ends and flags recomputed, and its rows without key or start."""
     is_usable = all_present([*spec.keys, START])
-    versions = history.where(is_usable).drop(END, ACTIVE).distinct()
-    repaired = _chain_by_start(versions, spec, run_time, sized_by=history)
+    skew = measure_skew(history.where(is_usable), spec.keys)
+    versions = skew.gather(history.where(is_usable).drop(END, ACTIVE)).distinct()
+    repaired = _chain_by_start(versions, skew, spec, run_time)
     return repaired.select(*quoted(history.columns)), history.where(~is_usable)
 
 
@@ -64,10 +67,8 @@ def restate_late_rows(history: DataFrame, source: DataFrame, spec: HistorySpec)
         late.withColumns({IS_LATE: F.lit(True), "_spliced": F.lit(True)}),
     )
 
-    order = KeyOrder(spec.keys, [START, "_spliced", LOADED_AT, END, *columns])
-    keys = quoted(spec.keys)
-    rows = order.split(rows, sized_by=history.select(*keys).union(delivered.select(*keys)))
-    rows = order.annotate(rows, _next=following(packed([START, "_spliced"])))
+    order = KeyOrder(measure_skew(stack(history, delivered), spec.keys), [START, "_spliced", LOADED_AT, END, *columns])
+    rows = order.annotate(order.split(rows), _next=following(packed([START, "_spliced"])))
 
     is_affected = F.col("_spliced") | (F.col(START).isNotNull() & F.col("_next._spliced"))
     deleted = if_due(spec.delete_time(rows), marks.loaded_at or datetime.min)
@@ -79,9 +80,10 @@ def restate_late_rows(history: DataFrame, source: DataFrame, spec: HistorySpec)
 
 def roll_back(history: DataFrame, spec: HistorySpec, cut: datetime) -> DataFrame:
     """The history without the loads after ``cut``, and with the versions they closed open again."""
-    order = KeyOrder(spec.keys, [LOADED_AT, START, *history.columns])
     kept = history.where(F.col(LOADED_AT) <= instant(cut))
-    rows = order.annotate(order.split(kept.distinct(), sized_by=kept), _has_next=following(F.lit(True)))
+    skew = measure_skew(kept, spec.keys)
+    order = KeyOrder(skew, [LOADED_AT, START, *history.columns])
+    rows = order.annotate(order.split(skew.gather(kept).distinct()), _has_next=following(F.lit(True)))
 
     delete_time = spec.delete_time(history)
     rows = rows.withColumn("_reopen", F.col("_has_next").isNull() & ~is_active() & if_due(delete_time, cut).isNull())
@@ -96,11 +98,11 @@ def compact(history: DataFrame, spec: HistorySpec, tracked: Sequence[str]) -> Da
 
     Periods are numbered per key in ``period_no``; gaps in the history stay gaps.
     """
-    order = KeyOrder(spec.keys, [START, END, *tracked, ACTIVE])
-    rows = history.where(all_present([*spec.keys, START, END])).distinct().select(*quoted([*spec.keys, *order.order]))
-    rows = order.annotate(
-        order.split(rows, sized_by=history), _values_before=previous(packed(tracked)), _end_before=previous(F.col(END))
-    )
+    dated = history.where(all_present([*spec.keys, START, END]))
+    skew, columns = measure_skew(dated, spec.keys), [*spec.keys, START, END, *tracked, ACTIVE]
+    order = KeyOrder(skew, columns)
+    rows = order.split(skew.gather(dated).distinct().select(*quoted(columns)))
+    rows = order.annotate(rows, _values_before=previous(packed(tracked)), _end_before=previous(F.col(END)))
     continues = packed(tracked).eqNullSafe(F.col("_values_before")) & (
         F.col(START) <= F.col("_end_before") + duration(spec.gap)
     )
@@ -123,25 +125,30 @@ def versions_from_events(
 
     Events are ordered by change time, then by ``ties``; those without a key or a time are left out.
     """
-    order = KeyOrder(spec.keys, [START, *ties, *tracked])
+    columns = unique([*spec.keys, START, *ties, *tracked])
     rows = events.withColumn(START, spec.start_time(events)).where(all_present([*spec.keys, START]))
-    rows = order.split(rows.select(*quoted([*spec.keys, *order.order])))
+    order = KeyOrder(measure_skew(rows, spec.keys), columns)
+    rows = order.split(rows.select(*quoted(columns)))
     rows = order.annotate(rows, _values_before=previous(packed(tracked)), _next_start=following(F.col(START)))
     opens = ~packed(tracked).eqNullSafe(F.col("_values_before"))
     identity = quoted([*spec.keys, "version_no", *tracked])
     versions = (
         order.annotate(rows, version_no=running_sum(opens.cast("int")))
         .groupBy(*identity)
-        .agg(F.count("*").alias("event_count"), F.min(START).alias(START), after_run("_next_start").alias("_next_start"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.min(START).alias(START),
+            after_run("_next_start").alias("_next_start"),
+        )
     )
     return with_end(versions, F.col("_next_start") - duration(spec.gap)).select(
         *identity, "event_count", *VALIDITY_COLUMNS
     )
 
 
-def _chain_by_start(versions: DataFrame, spec: HistorySpec, run_time: datetime, sized_by: DataFrame) -> DataFrame:
+def _chain_by_start(versions: DataFrame, skew: Skew, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """End each version at its due delete or just before the next start, whichever comes first."""
-    order = KeyOrder(spec.keys, [START, LOADED_AT, *versions.columns])
-    rows = order.annotate(order.split(versions, sized_by), _next_start=following(F.col(START)))
+    order = KeyOrder(skew, [START, LOADED_AT, *versions.columns])
+    rows = order.annotate(order.split(versions), _next_start=following(F.col(START)))
     end = F.least(if_due(spec.delete_time(versions), run_time), F.col("_next_start") - duration(spec.gap))
     return with_end(rows, end).select(*quoted(versions.columns), END, ACTIVE)

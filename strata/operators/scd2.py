@@ -20,9 +20,10 @@ from strata.columns import (
 )
 from strata.functions.rows import is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
-from strata.operators.keyed import greatest_per_key, join_on_keys, stack
+from strata.operators.keyed import greatest_per_key, stack
 from strata.operators.marks import DELETE_TIME
 from strata.operators.ordering import KeyOrder, following, key_max, previous, running_count, running_max
+from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 
 # What a merge did with a row: "new" or "updated" for an added version, null for a stored one.
@@ -86,9 +87,8 @@ def classify_batch(batch: DataFrame, history: DataFrame, spec: HistorySpec) -> D
     )
     known_keys = active.select(*quoted(spec.keys)).distinct().withColumn("_is_known", F.lit(True))
     change = F.when(F.col("_is_stored"), "unchanged").when(F.col("_is_known"), "updated").otherwise("new")
-    return join_on_keys(values, known_keys, spec.keys, "left").select(
-        *tracked, "copies", LOADED_AT, change.alias("change")
-    )
+    labelled = measure_skew(batch, spec.keys).lookup(values, known_keys)
+    return labelled.select(*tracked, "copies", LOADED_AT, change.alias("change"))
 
 
 def merge_versions(
@@ -107,15 +107,13 @@ def merge_versions(
     it had. Columns that only one side has are null on the other.
 
     Returns the rows that replace ``active``, with ``ADDED_AS`` and ``CLOSED_BY_DELETE`` for counting.
-    ``at_most`` bounds the number of input rows, if that is known.
+    ``at_most`` bounds the input rows of any one key, if that is known.
     """
     columns = [*merged_order(without(active.columns, VALIDITY_COLUMNS), batch.columns), *VALIDITY_COLUMNS]
     ties = [] if spec.incremental_column == LOADED_AT else ["_changed_at"]
-    order = KeyOrder(spec.keys, ["_kind", "_arrived_at", *ties, *columns])
-    keys = quoted(spec.keys)
+    order = KeyOrder(measure_skew(stack(active, batch), spec.keys, at_most), ["_kind", "_arrived_at", *ties, *columns])
 
-    chain = _chain_rows(active, batch, deletes, spec, run_time)
-    chain = order.split(chain, sized_by=active.select(*keys).union(batch.select(*keys)), at_most=at_most)
+    chain = order.split(_chain_rows(active, batch, deletes, spec, run_time))
     chain = _drop_repeats(chain, order, packed(spec.tracked(batch.columns)))
     chain = _link(chain, order)
 
@@ -128,7 +126,7 @@ def merge_versions(
         is_closed=F.col(CLOSED_BY_DELETE) | F.col("_next").isNotNull(),
     )
     added_as = F.when(F.col("_kind") == _ARRIVED, F.when(F.col("_is_known_key"), "updated").otherwise("new"))
-    return chain.select(*quoted(columns), added_as.alias(ADDED_AS), CLOSED_BY_DELETE)
+    return chain.withColumn(ADDED_AS, added_as).selectExpr(*quoted(columns), ADDED_AS, CLOSED_BY_DELETE)
 
 
 def _chain_rows(
@@ -169,23 +167,20 @@ def _link(chain: DataFrame, order: KeyOrder) -> DataFrame:
     The delete closes the last version that it reaches: one that was stored, that starts by the
     delete time, or that arrived carrying it. Versions after that one bring the key back.
     """
-    delete, position = F.col("_key_delete"), F.col("_position")
+
+    def is_reached(kind: str, start: str, position: str) -> str:
+        starts_in_time = f"{start} IS NULL OR {start} <= _key_delete"
+        return f"({kind} = {_STORED} OR {starts_in_time} OR {position} <= coalesce(_last_carrier, 0))"
+
     chain = order.annotate(
         chain,
         _start=running_max(F.col(START)),
         _next=following(packed(["_kind", START])),
-        _last_carrier=key_max(F.when(F.col("_sent_delete") == delete, position)),
-    )
-    start, successor = F.col("_start"), F.col("_next")
-    next_start = F.greatest(start, successor[START])
-    last_carrier = F.coalesce("_last_carrier", F.lit(0))
-
-    def is_reached(kind: Column, starts_at: Column, place: Column) -> Column:
-        return (kind == _STORED) | starts_at.isNull() | (starts_at <= delete) | (place <= last_carrier)
-
-    is_last_reached = is_reached(F.col("_kind"), start, position) & (
-        successor.isNull() | ~is_reached(successor["_kind"], next_start, position + 1)
+        _last_carrier=key_max(F.expr("if(_sent_delete = _key_delete, _position, NULL)")),
     )
+    next_start = f"greatest(_start, _next.{START})"
+    this, successor = is_reached("_kind", "_start", "_position"), is_reached("_next._kind", next_start, "_position + 1")
+    closes = f"_key_delete IS NOT NULL AND {this} AND (_next IS NULL OR NOT {successor})"
     return chain.withColumns(
-        {START: start, "_next_start": next_start, CLOSED_BY_DELETE: delete.isNotNull() & is_last_reached}
+        {START: F.col("_start"), "_next_start": F.expr(next_start), CLOSED_BY_DELETE: F.expr(closes)}
     )

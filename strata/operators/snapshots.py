@@ -109,7 +109,8 @@ def monthly_average(
         .distinct()
         .select(*quoted([*by, quantity]), since.alias("_since"), until.alias("_until"))
     )
-    touched = F.sequence(month_of(F.col("_since")), month_of(F.col("_until") - duration(_TICK)), F.expr("INTERVAL 1 MONTH"))
+    first_month, last_month = month_of(F.col("_since")), month_of(F.col("_until") - duration(_TICK))
+    touched = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
     month_start = F.col("month").cast("timestamp_ntz")
     month_end = F.add_months("month", 1).cast("timestamp_ntz")
     held = seconds_between(F.greatest("_since", month_start), F.least("_until", month_end))

@@ -7,19 +7,19 @@ size of their input and output.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.columns import LOADED_AT, START, quote, quoted, unique
 from strata.functions.rows import all_present, is_active, packed
-from strata.functions.times import OPEN_END, epoch_micros, instant
+from strata.functions.times import OPEN_END, instant
 from strata.operators.keyed import greatest_per_key, stack
 from strata.operators.ordering import KeyOrder, following, last_known, running_count, running_sum
+from strata.operators.skew import Skew, measure_skew
 from strata.operators.snapshots import held_until
 from strata.operators.spec import HistorySpec
+from strata.session import materialize, scratch_folder
 
-# Ten thousand years have fewer than 2 ** 59 microseconds.
-_BLOCK_LEVELS = 59
 # Partners are looked up in runs of this many, so a version meets at most twice that many in vain.
 _PARTNERS_PER_RUN = 32
 
@@ -38,30 +38,40 @@ def attach_version(
     started last wins. Without one, the attributes are null. No fact is lost or repeated.
     ``sized_by`` is a frame with about the facts' keys that is cheaper to sample, if there is one.
     """
-    keys = quoted(spec.keys)
-    versions = _numbered_versions(history, spec, unique(attributes.values()))
+    keys, seen = quoted(spec.keys), Observation()
+    versions = _ranked_versions(history, spec, unique(attributes.values()))
+    versions = versions.observe(seen, F.count_if("_outlasts_next").alias("enclosing"))
+    versions = materialize(versions, scratch_folder(history.sparkSession, "versions"))
+    enclosing, count = versions.where("_outlasts_next"), seen.get.get("enclosing", 0)
     timeline = stack(
-        versions.where("_next_start IS NULL OR _next_start > _start").selectExpr(*keys, "_start AS _at", "_version"),
-        _enclosing_versions(versions.where("_version._until > _next_until"), spec),
+        versions.where("_is_visible").selectExpr(*keys, "_start AS _at", "_version"),
+        _best_at_each_edge(enclosing.where(F.lit(count > 0)), measure_skew(enclosing, spec.keys, at_most=count)),
         facts.select(*keys, F.col(quote(time_column)).alias("_at"), packed(facts.columns).alias("_fact")),
-    ).withColumn("_is_fact", F.col("_fact").isNotNull())
+    ).selectExpr("*", "_fact IS NOT NULL AS _is_fact")
 
-    order = KeyOrder(spec.keys, ["_at", "_is_fact"])
     fact_keys = (facts if sized_by is None else sized_by).select(*keys)
-    timeline = order.split(timeline, sized_by=fact_keys.union(history.select(*keys)))
-    timeline = order.annotate(timeline, _last=last_known(F.col("_version")), _around=last_known(F.col("_enclosing")))
-    match = F.when(F.col("_at") < F.col("_last._until"), F.col("_last")).otherwise(F.col("_around._version"))
+    order = KeyOrder(measure_skew(fact_keys.union(versions.select(*keys)), spec.keys), ["_at", "_is_fact"])
+    timeline = order.annotate(
+        order.split(timeline), _last=last_known(F.col("_version")), _around=last_known(F.col("_best"))
+    )
+    match = F.expr("if(_at < _last._until, _last, _around._version)")
     return timeline.where("_is_fact").select(
         "_fact.*", *[match[source].alias(name) for name, source in attributes.items()]
     )
 
 
-def attach_current(facts: DataFrame, history: DataFrame, spec: HistorySpec, attributes: Mapping[str, str]) -> DataFrame:
-    """Add to every fact the ``attributes`` (new name to history column) of its key's active version."""
-    current = greatest_per_key(history.where(is_active()), spec.keys, [START, LOADED_AT])
+def attach_current(
+    facts: DataFrame,
+    history: DataFrame,
+    spec: HistorySpec,
+    attributes: Mapping[str, str],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``attach_version``, but with the ``attributes`` of each key's active version."""
+    current = greatest_per_key(history.where(is_active() & all_present(spec.keys)), spec.keys, [START, LOADED_AT])
     wanted = [F.col(quote(source)).alias(name) for name, source in attributes.items()]
-    joined = facts.join(current.select(*quoted(spec.keys), *wanted), list(spec.keys), "left")
-    return joined.select(*quoted([*facts.columns, *attributes]))
+    skew = measure_skew(facts if sized_by is None else sized_by, spec.keys)
+    return skew.lookup(facts, current.select(*quoted(spec.keys), *wanted))
 
 
 def overlapping_periods(
@@ -110,32 +120,38 @@ def _holding_rows(history: DataFrame, spec: HistorySpec) -> DataFrame:
     return rows.where(all_present(spec.keys) & (F.col("_start") < F.col("_until")))
 
 
-def _numbered_versions(history: DataFrame, spec: HistorySpec, attributes: Sequence[str]) -> DataFrame:
-    """Versions cut down to a struct that starts with their rank, with the period of the next in rank."""
-    order = KeyOrder(spec.keys, [START, LOADED_AT, *history.columns])
-    versions = order.annotate(
-        order.split(_holding_rows(history, spec), sized_by=history),
-        _rank=running_count(),
-        _next_start=following(F.col("_start")),
-        _next_until=following(F.col("_until")),
+def _ranked_versions(history: DataFrame, spec: HistorySpec, attributes: Sequence[str]) -> DataFrame:
+    """Versions cut down to a struct that starts with their rank, and how each relates to the next in rank.
+
+    If the version that started last is over, an earlier one can only hold if it ``_outlasts_next``.
+    A sound history has no such version.
+    """
+    rows = _holding_rows(history, spec)
+    order = KeyOrder(measure_skew(rows, spec.keys), [START, LOADED_AT, *history.columns])
+    versions = order.annotate(order.split(rows), _rank=running_count(), _next=following(packed(["_start", "_until"])))
+    return versions.withColumn("_version", packed(["_rank", "_until", *attributes])).selectExpr(
+        *quoted(spec.keys),
+        "_start",
+        "_version",
+        "_next IS NULL OR _next._start > _start AS _is_visible",
+        "_until > _next._until AS _outlasts_next",
     )
-    version = packed(["_rank", "_until", *attributes]).alias("_version")
-    return versions.select(*quoted(spec.keys), "_start", version, "_next_start", "_next_until")
 
 
-def _enclosing_versions(versions: DataFrame, spec: HistorySpec) -> DataFrame:
-    """At each instant where one of ``versions`` starts or stops holding, the best of them from then on.
+def _best_at_each_edge(versions: DataFrame, skew: Skew) -> DataFrame:
+    """At each instant where one of ``versions`` starts or stops holding, the ``_best`` of them from then on.
 
-    If the version that started last is over, an earlier one can only hold if it outlasts its own
-    successor, so only such versions are passed in; a sound history has none. Each is cut into
-    aligned blocks of 1, 2, 4, ... microseconds, and an instant looks up the one block of each size
-    that contains it. That stays linear even if all versions of a key overlap.
+    A key's edges are numbered, so that a version holds over a range of numbers. Each range is cut
+    into aligned blocks of 1, 2, 4, ... numbers, and an edge looks up the one block of each size that
+    contains it. No two versions are paired, even if all of a key's overlap.
     """
-    keys = quoted(spec.keys)
-    levels = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LEVELS - 1))).alias("_level")
-    start, until = F.col("_start"), F.col("_version._until")
+    keys, order = quoted(skew.keys), KeyOrder(skew, ["_at", "_version"])
+    edges = versions.selectExpr(*keys, "_version", "explode(array(_start, _version._until)) AS _at")
+    edges = order.annotate(order.split(edges), _edge=running_count())
     best_per_block = (
-        versions.select(*keys, "_version", epoch_micros(start).alias("_from"), epoch_micros(until).alias("_to"), levels)
+        edges.groupBy(*keys, "_version")
+        .agg(F.min("_edge").alias("_from"), F.max("_edge").alias("_to"))
+        .selectExpr("*", _levels_up_to("_to - _from"))
         .selectExpr("*", "-shiftright(-_from, _level) AS _first", "shiftright(_to, _level) - 1 AS _last")
         .where("_first <= _last")
         .selectExpr("*", "explode(array(_first, _last)) AS _block")
@@ -145,27 +161,33 @@ def _enclosing_versions(versions: DataFrame, spec: HistorySpec) -> DataFrame:
         .agg(F.max("_version").alias("_version"))
     )
     return (
-        versions.select(*keys, F.explode(F.array(start, until)).alias("_at"))
-        .distinct()
-        .select("*", epoch_micros(F.col("_at")).alias("_micros"), levels)
-        .selectExpr(*keys, "_at", "_level", "shiftright(_micros, _level) AS _block")
-        .join(best_per_block, [*spec.keys, "_level", "_block"], "left")
+        edges.groupBy(*keys, "_at")
+        .agg(F.max("_edge").alias("_edge"))
+        .selectExpr("*", _levels_up_to("_edge"))
+        .selectExpr(*keys, "_at", "_level", "shiftright(_edge, _level) AS _block")
+        .join(best_per_block, [*skew.keys, "_level", "_block"], "left")
         .groupBy(*keys, "_at")
-        .agg(F.struct(F.max("_version").alias("_version")).alias("_enclosing"))
+        .agg(F.struct(F.max("_version").alias("_version")).alias("_best"))
     )
 
 
+def _levels_up_to(size: str) -> str:
+    """SQL for one row per ``_level`` whose blocks of ``2 ** _level`` numbers are no larger than ``size``."""
+    return f"explode(sequence(0, length(bin({size})) - 1)) AS _level"
+
+
 def _spans(history: DataFrame, spec: HistorySpec, columns: Sequence[str], side: str) -> DataFrame:
     return _holding_rows(history, spec).select(*quoted(spec.keys), "_start", "_until", packed(columns).alias(side))
 
 
 def _number_starts(spans: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each distinct span with its ``_number`` among its side's starts, and the range of its partners' numbers."""
-    order = KeyOrder(spec.keys, ["_at", "_is_start", *spans.columns])
-    edges = spans.distinct().selectExpr("*", "stack(2, _start, true, _until, false) AS (_at, _is_start)")
+    skew = measure_skew(spans, spec.keys)
+    order = KeyOrder(skew, ["_at", "_is_start", *spans.columns])
+    edges = skew.gather(spans).distinct().selectExpr("*", "stack(2, _start, true, _until, false) AS (_at, _is_start)")
     is_start, is_left = F.col("_is_start"), F.col("_left").isNotNull()
     edges = order.annotate(
-        order.split(edges, sized_by=spans),
+        order.split(edges),
         _lefts=running_sum((is_start & is_left).cast("int")),
         _rights=running_sum((is_start & ~is_left).cast("int")),
     )

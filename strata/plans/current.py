@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from strata.columns import LOADED_AT, quoted
 from strata.functions.rows import is_active
 from strata.operators.current import LAST_DELETE, as_changes, as_deletes, is_live, upsert
+from strata.operators.keyed import stack
 from strata.operators.marks import Marks
+from strata.operators.skew import split_touched
 from strata.operators.spec import HistorySpec
 from strata.sources.tables import DEFAULT_PART, Staged, Table, Version, retry_on_conflict
 
@@ -35,6 +37,11 @@ def apply_batch(current: Table, source: DataFrame, spec: HistorySpec, marks: Mar
 
 def stage_upsert(current: Table, base: Version | None, spec: HistorySpec, *changes: DataFrame) -> Staged:
     """Write the rows and tombstones that result from applying ``changes`` to version ``base``."""
-    stored = [current.read(base, [*base.row_parts, _TOMBSTONES])] if base else []
-    rows = upsert(spec, *stored, *changes)
+    arrived = stack(*changes)
+    if base is None:
+        rows = upsert(spec, arrived)
+    else:
+        stored = current.read(base, [*base.row_parts, _TOMBSTONES])
+        touched, untouched = split_touched(stored, stored.count(), arrived, arrived.count(), spec.keys)
+        rows = stack(upsert(spec, touched, arrived), untouched)
     return current.stage(rows, F.when(is_live(rows, spec), DEFAULT_PART).otherwise(_TOMBSTONES))

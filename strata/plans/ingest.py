@@ -11,10 +11,10 @@ from strata.columns import ENTITY_NAME, INGEST_COLUMNS, LOADED_AT, SOURCE_NAME,
 from strata.operators.records import FieldRule, accepted, rejected, stamp, validate
 from strata.plans.run_log import LogEntry, utc_now
 from strata.plans.staging import Staging
-from strata.session import in_parallel
+from strata.session import in_parallel, materialize, scratch_folder
 from strata.sources.config import LoadConfig
-from strata.sources.csv_files import FILE_NAME, FILE_PATH, list_files, read_csv_files, write_files
-from strata.sources.tables import Table, retry_on_conflict
+from strata.sources.csv_files import FILE_NAME, FILE_PATH, list_files, read_csv_files, with_headers, write_files
+from strata.sources.tables import Table, all_parts, retry_on_conflict
 
 FILE_ID = "file_id"
 
@@ -61,7 +61,8 @@ def deliver(register: DataFrame, folder: str) -> None:
 def load_csv_folder(spark: SparkSession, folder: str, table_path: str, expected_columns: Sequence[str] = ()) -> Table:
     """Replace the table at ``table_path`` by the records of all CSV files in ``folder``, as text."""
     table = Table(spark, table_path)
-    table.write(read_csv_files(folder, list_files(spark, folder), expected_columns), "overwrite")
+    files = materialize(with_headers(list_files(spark, folder)), scratch_folder(spark, "headers"))
+    table.write(read_csv_files(folder, files, expected_columns), "overwrite")
     return table
 
 
@@ -79,7 +80,7 @@ def append_new_files(landing: Landing, raw: Table, listing: DataFrame | None = N
         new_files = files
         if base:
             new_files = files.join(raw.read(base, [_LOADED_FILES], files.schema).select(FILE_ID), FILE_ID, "left_anti")
-        receipts = raw.stage(new_files, _LOADED_FILES)
+        receipts = raw.stage(with_headers(new_files), _LOADED_FILES)
         new_files = raw.read_staged(receipts)
         if base and new_files.isEmpty():
             raw.discard(receipts)
@@ -87,7 +88,7 @@ def append_new_files(landing: Landing, raw: Table, listing: DataFrame | None = N
         known = without(base.schema.names, [FILE_ID, *INGEST_COLUMNS]) if base else landing.expected_columns
         records = read_csv_files(landing.folder, new_files, known)
         records = records.selectExpr(FILE_ID, *quoted(without(records.columns, [FILE_ID])))
-        raw.publish(base, raw.stage(records), state=receipts, keep=base.parts if base else ())
+        raw.publish(base, raw.stage(records), state=receipts, keep=all_parts(base))
 
     retry_on_conflict(attempt)
 
@@ -102,8 +103,7 @@ def type_new_records(raw: Table, typed: Table, quarantine: Table, rules: Sequenc
         done = base.properties.get(progress) if base else None
         if done is None or done < version.number:
             records = choose(validate(raw.read_added(raw.version(done) if done else None, version), rules))
-            keep = base.parts if base else ()
-            target.publish(base, target.stage(records), keep=keep, properties={progress: version.number})
+            target.publish(base, target.stage(records), keep=all_parts(base), properties={progress: version.number})
 
     targets = [(typed, accepted), (quarantine, rejected)]
     in_parallel(raw.spark, lambda target: retry_on_conflict(lambda: catch_up(*target)), targets)

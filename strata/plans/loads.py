@@ -11,23 +11,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from strata.columns import END, LOADED_AT, START, VALIDITY_COLUMNS, quote, quoted, without
-from strata.functions.rows import fingerprint, is_active
+from strata.columns import END, LOADED_AT, START, VALIDITY_COLUMNS, quoted, without
+from strata.functions.rows import is_active
 from strata.functions.times import if_due
 from strata.operators.deletes import close_deleted
 from strata.operators.keyed import stack
 from strata.operators.marks import Marks, backlog, mark_aggregates, pending_deletes, read_marks
 from strata.operators.scd2 import ADDED_AS, CLOSED_BY_DELETE, first_versions, merge_versions
+from strata.operators.skew import split_touched
 from strata.operators.spec import HistorySpec
 from strata.plans.layout import history_part, open_parts, settled_parts
 from strata.plans.run_log import SKIPPED, SUCCESS
 from strata.sources.tables import Staged, Table, Version
 
-# Up to this many waiting rows and deletes, their keys are broadcast, at eight bytes each.
-MAX_BROADCAST_KEYS = 2_000_000
-# Sparing active rows the shuffle costs a second scan of them, so they must outnumber the changes.
-_MIN_ACTIVE_ROWS_PER_CHANGE = 10
-
 
 @dataclass(frozen=True)
 class Load:
@@ -59,9 +55,10 @@ def incremental_load(source: DataFrame, sink: Table, base: Version, spec: Histor
     active, passing = stored.where(is_active()), stored.where(~is_active())
     batch, deletes = source.where(marks.is_pending()), pending_deletes(source, spec, marks, run_time)
     # Only a load's own output is known to have one active row per key and nothing else to mend.
-    if noted and changes <= min(MAX_BROADCAST_KEYS, marks.active_rows / _MIN_ACTIVE_ROWS_PER_CHANGE):
-        active, passing = _split_touched(stored, batch, deletes, spec)
-    merged = stack(merge_versions(active, batch, deletes, spec, run_time, marks.active_rows + changes), passing)
+    if noted:
+        active, passing = split_touched(stored, marks.active_rows, stack(batch, deletes), changes, spec.keys)
+    largest_key = changes + (1 if noted else marks.active_rows)
+    merged = stack(merge_versions(active, batch, deletes, spec, run_time, largest_key), passing)
 
     staged, seen = _stage(_as_stored(merged, base, spec), sink, spec, run_time, *_change_counters())
     counts = _counts(marks, seen)
@@ -75,7 +72,8 @@ def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: Histor
     """Close the active rows of keys with a waiting delete, and leave new source rows for a later load."""
     marks = _noted_marks(base, spec) or read_marks(sink.read(base), spec)
     stored = sink.read(base, open_parts(base))
-    closed = close_deleted(stored.where(is_active()), pending_deletes(source, spec, marks, run_time), spec)
+    deletes = pending_deletes(source, spec, marks, run_time)
+    closed = close_deleted(stored.where(is_active()), deletes, spec, marks.active_rows)
     counter = F.count_if(CLOSED_BY_DELETE).alias("hard_delete")
     staged, seen = _stage(stack(closed, stored.where(~is_active())), sink, spec, run_time, counter)
     counts = _counts(marks, seen)
@@ -88,8 +86,7 @@ def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: Histor
 def preview_counts(source: DataFrame, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """One row with the counts and status that an incremental load would log; nothing is written."""
     marks = read_marks(history, spec)
-    batch, deletes = source.where(marks.is_pending()), pending_deletes(source, spec, marks, run_time)
-    counts = merge_versions(history.where(is_active()), batch, deletes, spec, run_time).agg(*_change_counters())
+    counts = _dry_run(source, history, marks, spec, run_time).agg(*_change_counters())
     added = F.col("new") + F.col("updated")
     return counts.select(
         (added + marks.active_rows + marks.closed_rows).alias("row_count"),
@@ -99,7 +96,28 @@ def preview_counts(source: DataFrame, history: DataFrame, spec: HistorySpec, run
     )
 
 
-def _stage(rows: DataFrame, sink: Table, spec: HistorySpec, run_time: datetime, *counters: Column) -> tuple[Staged, dict]:
+def preview_rows(source: DataFrame, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
+    """The versions that an incremental load would add or close; nothing is written.
+
+    ``added_as`` is ``new``, ``updated`` or null; ``closed_as`` is ``superseded``, ``deleted`` or null.
+    """
+    merged = _dry_run(source, history, read_marks(history, spec), spec, run_time)
+    closed_as = F.when(F.col(CLOSED_BY_DELETE), "deleted").when(~is_active(), "superseded")
+    return merged.select(
+        *quoted([*spec.tracked(source.columns), START, END]),
+        F.col(ADDED_AS).alias("added_as"),
+        closed_as.alias("closed_as"),
+    ).where("added_as IS NOT NULL OR closed_as IS NOT NULL")
+
+
+def _dry_run(source: DataFrame, history: DataFrame, marks: Marks, spec: HistorySpec, run_time: datetime) -> DataFrame:
+    batch, deletes = source.where(marks.is_pending()), pending_deletes(source, spec, marks, run_time)
+    return merge_versions(history.where(is_active()), batch, deletes, spec, run_time)
+
+
+def _stage(
+    rows: DataFrame, sink: Table, spec: HistorySpec, run_time: datetime, *counters: Column
+) -> tuple[Staged, dict]:
     """Write history rows, observing their marks and ``counters`` in the stage that writes them.
 
     A delete that is only announced does not count for the mark, or it would hide all deletes before it.
@@ -120,18 +138,6 @@ def _counts(before: Marks, seen: dict) -> dict[str, int]:
     return counts | {"row_count": row_count, "inactive": before.closed_rows}
 
 
-def _split_touched(
-    active: DataFrame, batch: DataFrame, deletes: DataFrame, spec: HistorySpec
-) -> tuple[DataFrame, DataFrame]:
-    """The active rows whose key may have a change, and the others, which need no shuffle."""
-    key = fingerprint(spec.keys)
-    key_types = {name: active.schema[name].dataType for name in spec.keys}
-    changed = stack(batch, deletes).withColumns({name: F.col(quote(name)).cast(kind) for name, kind in key_types.items()})
-    touched = F.broadcast(changed.select(key.alias("_touched")).distinct())
-    is_touched = key == F.col("_touched")
-    return active.join(touched, is_touched, "left_semi"), active.join(touched, is_touched, "left_anti")
-
-
 def _as_stored(rows: DataFrame, base: Version, spec: HistorySpec) -> DataFrame:
     """Keep the sink's timestamp type. Tables with a composite key end in the load time and validity columns."""
     rows = rows.withColumns({name: F.col(name).cast(base.schema[name].dataType) for name in (START, END)})

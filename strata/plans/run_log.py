@@ -5,7 +5,7 @@ from dataclasses import asdict, astuple, dataclass, field
 from datetime import UTC, datetime
 
 from strata.session import local_frame
-from strata.sources.tables import Table, Version, retry_on_conflict
+from strata.sources.tables import Table, all_parts, retry_on_conflict
 
 FULL_LOAD = "FL"
 INCREMENTAL_LOAD = "SCD"
@@ -77,36 +77,27 @@ class RunLog:
     def __init__(self, table: Table):
         self.table = table
 
-    def has_run(self, run_id: str) -> bool:
-        """Whether the run's entries have been appended."""
-        return _run_receipt(run_id) in _receipts(self.table.latest())
-
     def append(self, entries: Sequence[LogEntry], sinks: Iterable[Table], run_id: str | None = None) -> None:
-        """In one write, append a run's skips and failures and all loads of ``sinks`` not yet logged."""
+        """In one write, append a run's skips and failures and all loads of ``sinks`` not yet logged.
+
+        Nothing is appended if the log already has the run of that ``run_id``.
+        """
         sink_versions = {version.table_id: (sink, version) for sink in sinks if (version := sink.latest())}
+        run_receipt = {f"run:{run_id}": True} if run_id else {}
 
         def attempt() -> None:
             base = self.table.latest()
-            receipts = _receipts(base)
-            if run_id and _run_receipt(run_id) in receipts:
+            receipts = base.properties if base else {}
+            if run_receipt.keys() & receipts.keys():
                 return
-            rows = [entry for entry in entries if entry.status != SUCCESS]
-            new_receipts = {_run_receipt(run_id): True} if run_id else {}
+            rows, new_receipts = [entry for entry in entries if entry.status != SUCCESS], dict(run_receipt)
             for table_id, (sink, latest) in sink_versions.items():
                 for number in range(receipts.get(table_id, 0) + 1, latest.number + 1):
                     new_receipts[table_id] = number
                     if noted := sink.version(number).note.get(ENTRY_NOTE):
                         rows.append(LogEntry.parse(noted))
             if rows or run_id:
-                frame = local_frame(self.table.spark, map(astuple, rows), LOG_SCHEMA).coalesce(1)
-                self.table.publish(base, self.table.stage(frame), keep=base.parts if base else (), properties=new_receipts)
+                staged = self.table.stage(local_frame(self.table.spark, map(astuple, rows), LOG_SCHEMA).coalesce(1))
+                self.table.publish(base, staged, keep=all_parts(base), properties=new_receipts)
 
         retry_on_conflict(attempt)
-
-
-def _receipts(log_version: Version | None) -> dict:
-    return log_version.properties if log_version else {}
-
-
-def _run_receipt(run_id: str) -> str:
-    return f"run:{run_id}"

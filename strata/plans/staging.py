@@ -125,7 +125,8 @@ class Staging:
             return LogEntry.parse(journal.read_record(step))
 
         entries = in_parallel(spark, settle, configs, self.parallel_tables)
-        sinks = [self.sink(config) for config, entry in zip(configs, entries) if entry.status == SUCCESS or entry.row_count]
+        # A skipped sink is included, since an earlier run may have stopped before it could log its load.
+        sinks = [self.sink(config) for config, entry in zip(configs, entries) if entry.row_count is not None]
         log.append(entries, sinks, run.run_id)
         return entries
 
@@ -186,7 +187,9 @@ class Staging:
             raise
         return entry
 
-    def _decide(self, config: LoadConfig, source: DataFrame | None, base: Version | None, shared: set[tuple]) -> Decision:
+    def _decide(
+        self, config: LoadConfig, source: DataFrame | None, base: Version | None, shared: set[tuple]
+    ) -> Decision:
         sink_columns = base.schema.names if base else None
         return decide(config, self.flavour, source, sink_columns, self._sink_address(config) in shared)
 

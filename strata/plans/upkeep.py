@@ -10,6 +10,7 @@ from strata.columns import ACTIVE, END, quoted, without
 from strata.functions.rows import is_active
 from strata.functions.times import instant
 from strata.operators.rebuild import backfill, repair, restate_late_rows, roll_back
+from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 from strata.plans.layout import ACTIVE_PART, ARCHIVE_PREFIX, CLOSED_PART, archive_parts, history_part
 from strata.session import in_parallel, local_frame
@@ -72,12 +73,13 @@ def read_stores(history: Table) -> dict[str, DataFrame]:
 def purge(tables: Mapping[str, Table], keys: DataFrame) -> DataFrame:
     """Rewrite each named table without the rows of ``keys``, and account for what it lost.
 
-    The old files stay until someone removes the tables' ``unused_folders``.
+    Rows with a null key stay. So do the old files, until someone removes the tables' ``unused_folders``.
     """
     spark, key_columns = keys.sparkSession, keys.columns
+    keys = keys.dropna().distinct()
 
     def drop_keys(rows: DataFrame) -> DataFrame:
-        return rows.join(keys, key_columns, "left_anti").select(*quoted(rows.columns))
+        return measure_skew(rows, key_columns).lookup(rows, keys, "left_anti")
 
     def purge_table(name: str) -> tuple:
         table = tables[name]

@@ -1,12 +1,13 @@
 """What a lenient CSV read hides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.columns import quote
+from strata.operators.skew import measure_skew
 
 # Possessive quantifiers keep the matching linear, whatever the size of a file.
-_LEAD_IN = "^﻿?[\r\n]*+"
+_LEAD_IN = "^\N{BYTE ORDER MARK}?[\r\n]*+"
 _QUOTED = '"[^"]*+"'
 _FIRST_RECORD = f'^(?:{_QUOTED}|[^"\r\n]++)*+'
 _FIELD_AND_COMMA = f'((?:{_QUOTED}|[^",]++)*+),'
@@ -18,28 +19,32 @@ def audit_files(files: DataFrame, id_column: str, content_column: str) -> DataFr
     Each file is measured where it is read; only its measures and a digest of its content are shuffled.
     """
     file_id, content = quote(id_column), quote(content_column)
+    files = files.select(
+        file_id, F.sha2(content, 256).alias("_digest"), F.regexp_replace(content, _LEAD_IN, "").alias("_text")
+    )
     text = F.col("_text")
-    # With quoted stretches masked, every remaining comma and line break is a real one.
-    records = F.filter(F.split(F.regexp_replace(text, _QUOTED, "x"), "\r?\n"), lambda line: line != "")
-    fields = F.regexp_extract_all(F.concat(F.regexp_extract(text, _FIRST_RECORD, 0), F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    names = F.transform(fields, lambda field: F.regexp_replace(F.regexp_replace(field, r'^"|"\z', ""), '""', '"'))
-    measures = (
-        files.select(file_id, F.sha2(content, 256).alias("_digest"), F.regexp_replace(content, _LEAD_IN, "").alias("_text"))
-        .select(
-            file_id,
-            "_digest",
-            F.when(text != "", F.array_join(names, "|")).alias("header"),
-            F.transform(records, lambda line: F.regexp_count(line, F.lit(","))).alias("_commas"),
-        )
-        .selectExpr(
-            file_id,
-            "_digest",
-            "header",
-            "greatest(size(_commas) - 1L, 0) AS records",
-            "bigint(size(filter(_commas, commas -> commas < _commas[0]))) AS short_records",
-            "bigint(size(filter(_commas, commas -> commas > _commas[0]))) AS long_records",
-        )
+    measures = files.withColumns({"header": _header(text), "_commas": _commas_per_record(text)}).selectExpr(
+        file_id,
+        "_digest",
+        "header",
+        "greatest(size(_commas) - 1L, 0) AS records",
+        "bigint(size(filter(_commas, commas -> commas < _commas[0]))) AS short_records",
+        "bigint(size(filter(_commas, commas -> commas > _commas[0]))) AS long_records",
     )
-    originals = measures.groupBy("_digest").agg(F.min(file_id).alias("_original"))
-    audited = measures.join(originals, "_digest").withColumn("repeat_of", F.nullif(F.col("_original"), F.col(file_id)))
-    return audited.drop("_digest", "_original")
+    originals = files.groupBy("_digest").agg(F.min(file_id).alias("_original"))
+    audited = measure_skew(files, ["_digest"]).lookup(measures, originals, "inner")
+    return audited.selectExpr("*", f"nullif(_original, {file_id}) AS repeat_of").drop("_digest", "_original")
+
+
+def _header(text: Column) -> Column:
+    """The first record's unquoted fields joined by ``|``; null if there is no record."""
+    record = F.concat(F.regexp_extract(text, _FIRST_RECORD, 0), F.lit(","))
+    fields = F.regexp_extract_all(record, F.lit(_FIELD_AND_COMMA))
+    names = F.transform(fields, lambda field: F.regexp_replace(F.regexp_replace(field, r'^"|"\z', ""), '""', '"'))
+    return F.when(text != "", F.array_join(names, "|"))
+
+
+def _commas_per_record(text: Column) -> Column:
+    """With quoted stretches masked, every remaining comma and line break is a real one."""
+    records = F.filter(F.split(F.regexp_replace(text, _QUOTED, "x"), "\r?\n"), lambda line: line != "")
+    return F.transform(records, lambda line: F.regexp_count(line, F.lit(",")))

@@ -6,21 +6,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.columns import END, LOADED_AT, START, quoted
+from strata.columns import END, LOADED_AT, SOFT_DELETE_FLAG, SOFT_DELETE_TIME, START, quoted
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
 from strata.operators.keyed import greatest_per_key, join_on_keys, stack
 from strata.operators.marks import read_marks
 from strata.operators.ordering import KeyOrder, previous
+from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 
 
 def chain_faults(history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """The keys whose versions break a rule, with a count for each kind of fault."""
-    keys = quoted(spec.keys)
+    keys, skew = quoted(spec.keys), measure_skew(history, spec.keys)
     start, end, deleted, active = F.col(START), F.col(END), F.col("_deleted"), F.col("_is_active")
     versions = (
-        history.groupBy(*quoted(history.columns))
+        skew.gather(history)
+        .groupBy(*quoted(history.columns))
         .agg(F.count("*").alias("_copies"))
         .select(
             *keys,
@@ -32,9 +34,9 @@ def chain_faults(history: DataFrame, spec: HistorySpec, run_time: datetime) -> D
             all_present([START, END]).alias("_is_dated"),
         )
     )
-    order = KeyOrder(spec.keys, ["_is_dated", START, END, "_deleted"])
+    order = KeyOrder(skew, ["_is_dated", START, END, "_deleted"])
     before = previous(F.when(F.col("_is_dated"), packed([END, "_deleted"])))
-    versions = order.annotate(order.split(versions, sized_by=history), _before=before)
+    versions = order.annotate(order.split(versions), _before=before)
 
     end_before = F.col("_before")[END]
     ended_by_delete = end_before.eqNullSafe(F.col("_before._deleted"))
@@ -56,7 +58,8 @@ def reconcile(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataF
     """A ``verdict`` per key on whether its active version agrees with what the source delivered up to the last load."""
     marks = read_marks(history, spec)
     keys, values = quoted(spec.keys), packed(spec.tracked(history.columns))
-    delivered = source.where(~marks.is_pending() & all_present(spec.keys)).withColumn("_changed", spec.change_time(source))
+    delivered = source.where(~marks.is_pending() & all_present(spec.keys))
+    delivered = delivered.withColumn("_changed", spec.change_time(source))
     is_deleted = if_due(spec.delete_time(source), marks.loaded_at or datetime.min).isNotNull()
     expected = greatest_per_key(delivered, spec.keys, ["_changed", LOADED_AT]).select(
         *keys, values.alias("_expected"), is_deleted.alias("_is_deleted")
@@ -105,8 +108,26 @@ def missed_deletes(source: DataFrame, history: DataFrame, spec: HistorySpec) ->
         .groupBy(*keys)
         .agg(F.max(delete_time).alias("missed_delete_at"))
     )
-    active = history.where(is_active()).groupBy(*keys).agg(F.count("*").alias("active_rows"), F.max(START).alias("active_since"))
-    return join_on_keys(deletes, active, spec.keys, "inner").where("active_since IS NULL OR active_since <= missed_delete_at")
+    active = (
+        history.where(is_active())
+        .groupBy(*keys)
+        .agg(F.count("*").alias("active_rows"), F.max(START).alias("active_since"))
+    )
+    still_active = join_on_keys(deletes, active, spec.keys, "inner")
+    return still_active.where("active_since IS NULL OR active_since <= missed_delete_at")
+
+
+def missed_flags(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The tracked values of unflagged active versions whose newest copy in the source is flagged as deleted.
+
+    Delete flags are not compared, so no load turns such a copy into a version.
+    """
+    tracked = spec.tracked(history.columns)
+    is_flagged = F.col(SOFT_DELETE_FLAG).eqNullSafe(1)
+    copies = source.select(*quoted(tracked), LOADED_AT, SOFT_DELETE_FLAG, SOFT_DELETE_TIME)
+    deleted = greatest_per_key(copies, tracked, [LOADED_AT]).where(is_flagged).drop(SOFT_DELETE_FLAG)
+    live = history.where(is_active() & ~is_flagged).select(*quoted(tracked)).distinct()
+    return join_on_keys(deleted, live, tracked, "inner")
 
 
 def orphans(referring: Mapping[str, DataFrame], source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -116,7 +137,9 @@ def orphans(referring: Mapping[str, DataFrame], source: DataFrame, history: Data
     should have, and ``unknown`` if the source never had it.
     """
     keys, join_keys = quoted(spec.keys), list(spec.keys)
-    references = stack(*[rows.select(F.lit(name).alias("referring_table"), *keys, LOADED_AT) for name, rows in referring.items()])
+    references = stack(
+        *[rows.select(F.lit(name).alias("referring_table"), *keys, LOADED_AT) for name, rows in referring.items()]
+    )
     delivered = source.groupBy(*keys).agg(F.max(read_marks(history, spec).is_pending()).alias("_is_waiting"))
     finding = F.when(F.col("_is_waiting"), "waiting").when(~F.col("_is_waiting"), "missed").otherwise("unknown")
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted, split_key, unique
 from strata.functions.hashing import joined_key, row_checksum
-from strata.functions.rows import all_present, packed
+from strata.functions.rows import all_present
 from strata.operators.keyed import join_on_keys
 from strata.operators.spec import HistorySpec
 
@@ -56,7 +56,8 @@ def checksum_collisions(source: DataFrame, history: DataFrame, spec: HistorySpec
     """The different states of one key that share a ``row_checksum``, so that it cannot see the change."""
     tracked = spec.tracked(history.columns)
     states = source.select(*quoted(tracked)).union(history.select(*quoted(tracked))).distinct()
-    return _sharing(states, row_checksum(tracked).alias("row_check_sum"), [*spec.keys, "row_check_sum"], "sharing_states")
+    checksum = row_checksum(tracked).alias("row_check_sum")
+    return _sharing(states, checksum, [*spec.keys, "row_check_sum"], "sharing_states")
 
 
 def _sharing(rows: DataFrame, digest: Column, group: Sequence[str], size_column: str) -> DataFrame:

@@ -59,7 +59,10 @@ def keys_per_period(source: DataFrame, spec: HistorySpec) -> DataFrame:
     return (
         days.selectExpr("*", periods)
         .groupBy(SOURCE_NAME, "grain", "period_start")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("key_estimate"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("key_estimate"),
+        )
     )
 
 
@@ -70,7 +73,10 @@ def ingest_lag(source: DataFrame, spec: HistorySpec) -> DataFrame:
     return (
         source.where(spec.change_time(source).isNotNull())
         .groupBy(SOURCE_NAME, month_of(F.col(LOADED_AT)).alias("month"))
-        .agg(F.count("*").alias("row_count"), *[percentiles[i].alias(f"lag_p{p}") for i, p in enumerate(_LAG_PERCENTILES)])
+        .agg(
+            F.count("*").alias("row_count"),
+            *[percentiles[i].alias(f"lag_p{p}") for i, p in enumerate(_LAG_PERCENTILES)],
+        )
     )
 
 

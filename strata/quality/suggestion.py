@@ -25,7 +25,7 @@ _MOSTLY = 0.8
 _MIN_RECURRENCE = 0.5
 # A single column this unique is an identifier with some dirt, so no composite key is looked for.
 _IDENTIFIER_UNIQUENESS = 0.9
-_COMPOSITE_SIZES = (2, 3)
+_MAX_KEY_PARTS = 3
 _MAX_KEY_CANDIDATES = 8
 # Each further key part has to raise the score by a percent.
 _PART_DISCOUNT = 0.99
@@ -56,7 +56,7 @@ def suggest_settings(source: DataFrame) -> Suggestion:
     * The key tells the rows of one load apart, yet stays the same from one load to the next.
     """
     columns = business_columns(source.columns)
-    traits = source.agg(*[_traits(source, name).alias(name) for name in columns]).first().asDict()
+    traits = _traits(source, columns)
     delete_column = next((name for name in columns if _is_delete_time(traits[name])), None)
     clocks = [name for name in without(columns, [delete_column]) if traits[name].past >= _MOSTLY]
     clock = min(clocks, key=lambda name: traits[name].lag, default=LOADED_AT)
@@ -72,20 +72,29 @@ def suggest_settings(source: DataFrame) -> Suggestion:
     return Suggestion(key, clock, delete_column, SOFT_DELETE_FLAG in source.columns, *evidence)
 
 
-def _traits(source: DataFrame, name: str) -> Column:
-    """A struct of aggregates that describe one column."""
-    is_time = isinstance(source.schema[name].dataType, _TIME_TYPES)
-    time = time_of(source, name) if is_time else F.lit(None).cast("timestamp_ntz")
+def _traits(source: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """For each column, its number of different values and the averages of its ``_cell_traits``."""
+    cells = source.select(*[_cell_traits(source, name).alias(name) for name in columns])
+
+    def summary(name: str) -> Column:
+        cell = quote(name)
+        shares = [f"coalesce(avg(int({cell}.{trait})), 0) AS {trait}" for trait in ("filled", "never", "past")]
+        different = f"hll_sketch_estimate(hll_sketch_agg({cell}.hash)) AS different"
+        return F.expr(f"struct({', '.join(shares)}, avg({cell}.lag) AS lag, {different})").alias(name)
 
-    def share(condition: Column) -> Column:
-        return F.count_if(condition) / F.greatest(F.count("*"), F.lit(1))
+    return cells.agg(*map(summary, columns)).first().asDict()
 
+
+def _cell_traits(source: DataFrame, name: str) -> Column:
+    """Whether a value is ``filled``, means ``never`` or lies in the ``past`` of its load, and by what ``lag``."""
+    is_time = isinstance(source.schema[name].dataType, _TIME_TYPES)
+    time = time_of(source, name) if is_time else F.lit(None).cast("timestamp_ntz")
     return F.struct(
-        share(F.col(quote(name)).isNotNull()).alias("filled"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint([name]))).alias("different"),
-        share(time.isNotNull() & unless_open(time).isNull()).alias("never"),
-        share(time <= F.col(LOADED_AT)).alias("past"),
-        F.avg(F.abs(seconds_between(time, F.col(LOADED_AT)).cast("double"))).alias("lag"),
+        fingerprint([name]).alias("hash"),
+        all_present([name]).alias("filled"),
+        (time.isNotNull() & unless_open(time).isNull()).alias("never"),
+        (time <= F.col(LOADED_AT)).eqNullSafe(True).alias("past"),
+        F.abs(F.col(LOADED_AT) - time).cast("bigint").alias("lag"),
     )
 
 
@@ -101,24 +110,26 @@ def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -
     largest_load = source.groupBy(load.alias("load")).count().orderBy(F.desc("count"), "load").first().load
     state = F.when(load == largest_load, fingerprint(tracked))
 
-    singles = [(name,) for name in parts]
-    best = _best_key(source, singles, state)
+    best = _best_key(source, parts, state, max_parts=1)
     if best and best.uniqueness >= _IDENTIFIER_UNIQUENESS:
         return best
-    composites = [keys for size in _COMPOSITE_SIZES for keys in itertools.combinations(parts, size)]
-    return _best_key(source, [*singles, *composites], state)
+    return _best_key(source, parts, state, _MAX_KEY_PARTS)
 
 
-def _best_key(source: DataFrame, candidates: Sequence[Sequence[str]], state: Column) -> Row | None:
-    """Measure the candidates in one pass; ``state`` tells the largest load's rows apart and is null elsewhere.
+def _best_key(source: DataFrame, parts: Sequence[str], state: Column, max_parts: int) -> Row | None:
+    """Measure all combinations in one pass; ``state`` tells the largest load's rows apart and is null elsewhere.
 
     A missing part merges records, which lowers uniqueness. A surplus attribute makes a record a new
     one whenever it changes, which lowers recurrence. Merging does more harm, so it counts twice.
     """
-    hashes = F.array(*[F.when(all_present(keys), fingerprint(keys)) for keys in candidates])
+    candidates = [keys for size in range(1, max_parts + 1) for keys in itertools.combinations(parts, size)]
+    # Each part is hashed once. A key is the XOR of its parts' hashes, padded with the zero at place 0.
+    hashes = [f"nvl2({quote(name)}, xxhash64({place}, {quote(name)}), NULL)" for place, name in enumerate(parts)]
+    places = [[parts.index(name) + 1 for name in keys] + [0] * (max_parts - len(keys)) for keys in candidates]
     per_key = (
-        source.select(state.alias("state"), hashes.alias("hashes"))
-        .select("state", F.posexplode("hashes").alias("candidate", "key"))
+        source.select(state.alias("state"), F.expr(f"array(0L, {', '.join(hashes)}) AS hashes"))
+        .selectExpr("*", f"posexplode(from_json('{places}', 'array<array<int>>')) AS (candidate, places)")
+        .withColumn("key", F.expr(" ^ ".join(f"hashes[places[{part}]]" for part in range(max_parts))))
         .where("key IS NOT NULL")
         .groupBy("candidate", "key")
         .agg(

@@ -16,6 +16,9 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 PARALLEL_TABLES = 5
 
 SESSION_DEFAULTS = {
+    # Recording where each column expression was written takes longer than a small table's load.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps a large table from holding up the small ones that are loaded beside it.
     "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +33,7 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 Item = TypeVar("Item")
@@ -42,6 +46,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tuned_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` with further SQL settings, which leaves the caller's session as it is."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (inherited | settings).items():
+        session.conf.set(name, value)
+    return session
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path below ``spark.checkpoint.dir``, which all executors can reach and which outlives them."""
     root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()

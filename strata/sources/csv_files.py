@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted, without
-from strata.functions.rows import fingerprint, fingerprint_in
-from strata.session import materialize, scratch_folder
+from strata.functions.rows import is_among
 from strata.sources.folders import Folder
 
 FILE_PATH = "_file_path"
 FILE_NAME = "_file_name"
+HEADER = "_header"
 
-# Up to this many files, their headers are broadcast and the scan skips the folder's other files.
+# Up to this many files times columns, the layouts are broadcast and the scan skips the folder's other files.
+MAX_BROADCAST_POSITIONS = 2_000_000
 MAX_BROADCAST_FILES = 100_000
 # More different names than this suggest files without a header line.
 MAX_COLUMNS = 10_000
@@ -32,6 +33,7 @@ MAX_COLUMNS = 10_000
 # Quoted fields may hold line breaks and doubled quotes; short and long records are kept. Records end
 # at LF, and a CR before it is stripped later: Spark's own detection garbles files that mix the two.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIVE", "lineSep": "\n"}
+_PATH_HASH = f"xxhash64({FILE_PATH})"
 
 
 def file_identity() -> list[Column]:
@@ -44,42 +46,47 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(*file_identity())
 
 
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add each file's ``HEADER``, reading no further than its first record."""
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, FILE_PATH)
+    return spread.withColumn(HEADER, _read_header(F.col(FILE_PATH)))
+
+
 def read_csv_files(folder: str, files: DataFrame, expected_columns: Sequence[str] = ()) -> DataFrame:
     """The records of ``files``, which lie in ``folder``, as text columns matched by header name.
 
+    ``files`` comes from ``with_headers`` and is used several times, so it should be stored. Any further
+    columns that it has are added to each of the file's records.
+
     Spaces in names become underscores. ``expected_columns`` come first and exist even if no file
-    has them. Empty and missing fields are null, and surplus fields are dropped. Any further columns
-    of ``files`` are added to each of the file's records.
+    has them. Empty and missing fields are null, and surplus fields are dropped.
     """
-    spark = files.sparkSession
-    stamps = without(files.columns, [FILE_PATH, FILE_NAME])
-    files = files.repartition(spark.sparkContext.defaultParallelism, FILE_PATH)
-    files = materialize(files.withColumn("_header", _read_header(F.col(FILE_PATH))), scratch_folder(spark, "headers"))
-    files = files.withColumn("_names", F.expr("transform(_header.fields, name -> replace(name, ' ', '_'))"))
-
+    stamps = without(files.columns, [FILE_PATH, FILE_NAME, HEADER])
+    files = files.selectExpr("*", f"transform({HEADER}.fields, name -> replace(name, ' ', '_')) AS _names")
     columns, width = _all_columns(files, expected_columns)
     if clashes := {name.lower() for name in columns} & {name.lower() for name in stamps}:
         raise ValueError(f"Files in {folder} have columns that the load adds itself: {sorted(clashes)}.")
-    lower_names = F.expr("transform(_names, name -> lower(name))")
-    positions = F.array(*[F.array_position(lower_names, name.lower()) for name in columns]).cast("array<int>")
-    layouts = files.select(FILE_PATH, *quoted(stamps), positions.alias("_positions"), "_header.unskipped")
 
-    fields = [f"_c{position}" for position in range(width)]
-    records = (
-        spark.read.schema(", ".join(f"{field} string" for field in fields))
-        .csv(folder, recursiveFileLookup=True, **_DIALECT)
-        .where("NOT _c0 <=> '\\r'")
-        .select(*file_identity(), F.array(*[F.expr(f"rtrim('\\r', {field})") for field in fields]).alias("_fields"))
+    layouts = (
+        files.withColumn("_wanted", F.lit([name.lower() for name in columns]))
+        .selectExpr("*", "transform(_names, name -> lower(name)) AS _found")
+        .selectExpr(
+            FILE_PATH,
+            *quoted(stamps),
+            "transform(_wanted, name -> int(array_position(_found, name)) - 1) AS _positions",
+            f"{HEADER}.unskipped AS _unskipped",
+        )
     )
-    wanted = files.select(fingerprint([FILE_PATH])).limit(MAX_BROADCAST_FILES + 1).toArrow().column(0).to_pylist()
-    if len(wanted) <= MAX_BROADCAST_FILES:
-        records = records.where(fingerprint_in([FILE_PATH], wanted) if wanted else F.lit(False))
-        layouts = F.broadcast(layouts)
+    records = _read_by_position(files.sparkSession, folder, width)
+    most_files = min(MAX_BROADCAST_FILES, MAX_BROADCAST_POSITIONS // max(len(columns), 1))
+    hashes = files.selectExpr(_PATH_HASH).limit(most_files + 1).toArrow().column(0).to_pylist()
+    if len(hashes) <= most_files:
+        records, layouts = records.where(is_among(_PATH_HASH, hashes)), F.broadcast(layouts)
 
-    values = [f"nullif(get(_fields, _positions[{i}] - 1), '') AS {quote(name)}" for i, name in enumerate(columns)]
+    values = [f"nullif(get(_fields, _positions[{i}]), '') AS {quote(name)}" for i, name in enumerate(columns)]
     return (
         records.join(layouts, FILE_PATH)
-        .where("unskipped IS NULL OR unskipped != array_join(_fields, '')")
+        .where("_unskipped IS NULL OR _unskipped != array_join(_fields, '')")
         .selectExpr(*values, *quoted(stamps))
     )
 
@@ -103,8 +110,20 @@ def write_files(payloads: DataFrame, folder: str, name: Column, content: Column)
     written.write.format("noop").mode("append").save()
 
 
+def _read_by_position(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """Every record below the headers, as its file and an array of its first ``width`` ``_fields``."""
+    fields = [f"_c{position}" for position in range(width)]
+    stripped = ", ".join(f"rtrim('\\r', {field})" for field in fields)
+    return (
+        spark.read.schema(", ".join(f"{field} string" for field in fields))
+        .csv(folder, recursiveFileLookup=True, **_DIALECT)
+        .where("NOT _c0 <=> '\\r'")
+        .select(*file_identity(), F.expr(f"array({stripped}) AS _fields"))
+    )
+
+
 def _read_header(path: Column) -> Column:
-    """A file's header ``fields``, from reading only as far as its first record.
+    """A file's header ``fields``.
 
     Spark takes an empty CRLF line at the top of a file for the header and returns the real one as a
     record. ``unskipped`` then has that record's fields run together, so that it can be left out.

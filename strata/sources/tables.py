@@ -146,11 +146,11 @@ class Table:
                 raise TableExistsError(f"Refused to write {self.path}: the table exists.")
             if base and mode == "ignore":
                 return
-            keep = base.parts if base and mode == "append" else ()
-            if keep:
+            if base and mode == "append":
+                # Refuses rows of other types before any is written.
                 widened_schema(base.schema, rows.schema)
             staged = staged or self.stage(rows, part)
-            self.publish(base, staged, keep=keep)
+            self.publish(base, staged, keep=all_parts(base) if mode == "append" else ())
 
         retry_on_conflict(attempt)
 
@@ -245,6 +245,11 @@ class Table:
         return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
 
 
+def all_parts(version: Version | None) -> list[str]:
+    """What an append keeps: every part of the table, if it exists."""
+    return list(version.parts) if version else []
+
+
 def retry_on_conflict(attempt: Callable[[], Result]) -> Result:
     """Run a read-change-publish step again until no other writer overtakes it."""
     for _ in range(_ATTEMPTS - 1):

@@ -19,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.columns import ACTIVE, END, LOADED_AT, START, quoted, without
 from strata.functions.rows import packed
 from strata.functions.times import duration, if_due, instant
+from strata.operators.keyed import stack
 from strata.operators.ordering import KeyOrder, following, previous, running_max
 from strata.operators.scd2 import with_end
+from strata.operators.skew import Skew, measure_skew, split_touched
 from strata.operators.spec import HistorySpec
 from strata.plans.layout import ACTIVE_PART, CLOSED_PART
 from strata.sources.tables import PART_COLUMN, Table, Version
@@ -39,24 +41,37 @@ def keep_history(
     """
 
     def merge(batch: DataFrame, base: Version | None) -> BatchResult | None:
-        earliest, frontier = batch.agg(F.min(LOADED_AT).cast("string"), F.max(LOADED_AT).cast("string")).first()
-        if frontier is None:
-            return None
-        if base and earliest < base.properties[_FRONTIER]:
-            raise ValueError(f"Rows loaded at {earliest} came after rows loaded at {base.properties[_FRONTIER]}.")
         columns = without([*spec.tracked(batch.columns), spec.delete_column], [None])
         rows = batch.selectExpr(*quoted(columns), f"{LOADED_AT} AS {START}")
+        extent = rows.selectExpr(f"string(min({START}))", f"string(max({START}))", "count(*)")
+        earliest, frontier, count = extent.first()
+        if not count:
+            return None
+        unchanged = []
         if base:
-            rows = history.read(base, [_TAIL_PART]).drop(END, ACTIVE).unionByName(rows)
-        advanced = advance(rows, spec, datetime.fromisoformat(frontier), deletes_due_by)
+            if earliest < base.properties[_FRONTIER]:
+                raise ValueError(f"Rows loaded at {earliest} came after rows loaded at {base.properties[_FRONTIER]}.")
+            stored = _read_open_parts(history, base)
+            stored_count = stored.count()
+            touched, untouched = split_touched(stored, stored_count, rows, count, spec.keys)
+            rows = touched.where(F.col(PART_COLUMN) == _TAIL_PART).drop(END, ACTIVE, PART_COLUMN).unionByName(rows)
+            unchanged, count = [untouched], count + stored_count
+        skew = measure_skew(rows, spec.keys, at_most=count)
+        advanced = stack(_advance(rows, skew, spec, datetime.fromisoformat(frontier), deletes_due_by), *unchanged)
         return BatchResult(history.stage(advanced, F.col(PART_COLUMN)), [CLOSED_PART], {_FRONTIER: frontier})
 
     return merge_batches(stream, history, progress, merge)
 
 
-def advance(rows: DataFrame, spec: HistorySpec, frontier: datetime, deletes_due_by: datetime) -> DataFrame:
+def _read_open_parts(history: Table, version: Version) -> DataFrame:
+    """The active and the tail rows, each labelled with its part."""
+    parts = (ACTIVE_PART, _TAIL_PART)
+    return stack(*[history.read(version, [part]).withColumn(PART_COLUMN, F.lit(part)) for part in parts])
+
+
+def _advance(rows: DataFrame, skew: Skew, spec: HistorySpec, frontier: datetime, deletes_due_by: datetime) -> DataFrame:
     """The versions and the next tail for the old tail plus a batch, each row labelled with its part."""
-    order = KeyOrder(spec.keys, ["_at", *without(rows.columns, [START])])
+    order = KeyOrder(skew, ["_at", *without(rows.columns, [START])])
     values, at, next_at = packed(spec.tracked(rows.columns)), F.col("_at"), F.col("_next_at")
     chain = order.annotate(
         order.split(rows.withColumnRenamed(START, "_at")),
