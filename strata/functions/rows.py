@@ -1,6 +1,6 @@
 """Expressions over several columns of a row."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,13 +14,8 @@ def packed(columns: Iterable[str]) -> Column:
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
-    """A 64-bit hash, for routing and estimates where a collision costs time but not correctness."""
-    return F.expr(f"xxhash64({', '.join(quoted(columns))})")
-
-
-def is_among(expression: str, values: Collection[int]) -> Column:
-    """Whether a SQL expression has one of ``values``; ``Column.isin`` would call the JVM once for each."""
-    return F.expr(f"{expression} IN ({', '.join(f'{value:d}L' for value in values)})" if values else "false")
+    """A 64-bit hash of the values and of where their nulls are, for statistics that need not carry the values."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in quoted(columns))})")
 
 
 def is_active() -> Column:

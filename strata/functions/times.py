@@ -64,4 +64,6 @@ def month_of(time: Column) -> Column:
 def time_as_text(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSSSSS``, for clients whose nanosecond times cannot hold the year 9999."""
     # Unlike ``date_format``, a cast does not pass through the session's zone. It leaves out trailing zeros.
-    return F.overlay(F.rpad(time.cast("string"), 26, "0"), F.lit("."), 20)
+    text = F.overlay(F.rpad(time.cast("string"), 26, "0"), F.lit("."), 20)
+    # Formatting is slow, and most of these times are the open end.
+    return F.when(time == instant(OPEN_END), OPEN_END.isoformat(" ", "microseconds")).otherwise(text)

@@ -1,6 +1,7 @@
 """The resellers' customer files, from the landing folder to a history table."""
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +129,7 @@ def partner_table(lake: Lake, layer: str = "raw") -> Table:
     return lake.table(RAW_LAKEHOUSE, SCHEMA, f"{layer}_partner_customer")
 
 
-def split_by_landing(register: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
-    """The files that landed before ``cut``, and the others."""
-    is_early = F.col("landed_at") < instant(cut)
-    return register.where(is_early), register.where(~is_early)
+def split_by_landing(register: DataFrame, *cuts: datetime) -> list[DataFrame]:
+    """The files that landed before the first cut, between each two, and from the last one on."""
+    is_before = [F.lit(False), *[F.col("landed_at") < instant(cut) for cut in cuts], F.lit(True)]
+    return [register.where(~earlier & later) for earlier, later in pairwise(is_before)]

@@ -33,7 +33,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder and append each arriving file to the raw table exactly once."""
     lake, register = working_lake(spark), read_input(spark, data_dir, "landing_files")
     landing, raw = partner_landing(lake, register), partner_table(lake)
-    for files in split_by_landing(register, BACKLOG_START):
+    for files in split_by_landing(register, *DELIVERY_CUTS):
         deliver(files, landing.folder)
         watch_landing(landing, raw, _progress(raw)).awaitTermination()
     return raw.read().select(*STAMPED_COLUMNS)

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.ordering import KeyOrder
-from strata.operators.skew import measure_skew
+from strata.operators.ordering import OrderedRows, order_by_key
 
 SINK = ("sink_schema", "sink_table")
 
@@ -19,8 +18,6 @@ def count_or_zero(name: str) -> Column:
     return F.coalesce(F.col(name).cast("bigint"), F.lit(0))
 
 
-def in_log_order(log: DataFrame) -> tuple[KeyOrder, DataFrame]:
-    """Each sink's distinct entries, ready for windows in order of date and then of their columns."""
-    skew = measure_skew(log, SINK)
-    order = KeyOrder(skew, ["log_date", *log.columns])
-    return order, order.split(skew.gather(log).distinct())
+def in_log_order(log: DataFrame) -> OrderedRows:
+    """Each sink's distinct entries, in order of date and then of their columns."""
+    return order_by_key(log, SINK, ["log_date", *log.columns], collapse=DataFrame.distinct)

@@ -60,13 +60,12 @@ def score_volumes(volumes: DataFrame, model: DataFrame) -> DataFrame:
 
 def load_outcomes(log: DataFrame) -> DataFrame:
     """Whether each load ``failed``, and the situation of its sink as far as earlier entries tell."""
-    order, entries = in_log_order(log)
     failed = has_status(FAIL)
-    entries = order.annotate(
-        entries, _failed_before=previous(failed), _loads=running_count(), _failures=running_sum(failed.cast("int"))
+    entries = in_log_order(log).annotate(
+        _failed_before=previous(failed), _loads=running_count(), _failures=running_sum(failed.cast("int"))
     )
     earlier_loads, earlier_failures = F.col("_loads") - 1, F.col("_failures") - failed.cast("int")
-    return entries.select(
+    return entries.rows().select(
         *SINK,
         "log_date",
         failed.alias("failed"),

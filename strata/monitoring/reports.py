@@ -50,13 +50,14 @@ def freshness(log: DataFrame, max_age: timedelta) -> DataFrame:
 
 def failure_streaks(log: DataFrame) -> DataFrame:
     """Each sink's runs of consecutive failures, with the error type of the first and the time of recovery."""
-    order, entries = in_log_order(log)
-    failed = has_status(FAIL)
-    entries = order.annotate(entries, _failed_before=previous(failed), _next_date=following(F.col("log_date")))
-    opens = ~F.coalesce("_failed_before", F.lit(False))
+    failed, opens = has_status(FAIL), ~F.coalesce("_failed_before", F.lit(False))
     error_type = F.nullif(F.regexp_extract("status_message", "^([A-Za-z0-9]+):", 1), F.lit(""))
     return (
-        order.annotate(entries.where(failed), streak_no=running_sum(opens.cast("int")))
+        in_log_order(log)
+        .annotate(_failed_before=previous(failed), _next_date=following(F.col("log_date")))
+        .where(failed)
+        .annotate(streak_no=running_sum(opens.cast("int")))
+        .rows()
         .groupBy(*SINK, "streak_no")
         .agg(
             F.count("*").alias("failures"),
@@ -70,10 +71,11 @@ def failure_streaks(log: DataFrame) -> DataFrame:
 
 def count_mismatches(log: DataFrame) -> DataFrame:
     """Incremental loads after which a sink did not have its earlier rows plus the new and updated ones."""
-    order, entries = in_log_order(_sized_entries(log))
     expected = F.col("_rows_before") + count_or_zero("new") + count_or_zero("updated")
     return (
-        order.annotate(entries, _rows_before=previous(F.col("row_count")))
+        in_log_order(_sized_entries(log))
+        .annotate(_rows_before=previous(F.col("row_count")))
+        .rows()
         .where((F.col("process_type") == INCREMENTAL_LOAD) & (F.col("row_count") != expected))
         .select(*SINK, "log_date", "row_count", expected.alias("expected_rows"))
         .withColumn("surplus", F.col("row_count") - F.col("expected_rows"))

@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 from strata.columns import LOADED_AT, START, quote, quoted
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import if_due
-from strata.operators.ordering import KeyOrder, previous, running_count, running_sum
-from strata.operators.skew import measure_skew
+from strata.operators.ordering import OrderedRows, order_by_key, previous, running_count, running_sum
 from strata.operators.spec import HistorySpec
 
 
 def column_changes(history: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
     """One row for each of ``columns`` in which a version differs from its predecessor, with both values as text."""
-    order, versions = _ordered_versions(history, spec)
+    versions = _ordered_versions(history, spec).annotate(version_no=running_count(), _before=previous(packed(columns)))
     texts = F.array(*[F.col(quote(name)).cast("string") for name in columns])
-    versions = order.annotate(versions, version_no=running_count(), _before=previous(packed(columns)))
     texts_before = F.array(*[F.col("_before")[name].cast("string") for name in columns])
     pairs = F.arrays_zip(
         F.lit(list(columns)).alias("column_name"), texts_before.alias("old_value"), texts.alias("new_value")
     )
     return (
-        versions.where("version_no > 1")
+        versions.rows()
+        .where("version_no > 1")
         .select(*quoted(spec.keys), "version_no", F.inline(pairs), F.col(START).alias("changed_at"))
         .where("NOT old_value <=> new_value")
     )
@@ -32,13 +31,14 @@ def column_changes(history: DataFrame, spec: HistorySpec, columns: Sequence[str]
 
 def change_feed(history: DataFrame, spec: HistorySpec, columns: Sequence[str], run_time: datetime) -> DataFrame:
     """The history as ``insert``, ``update`` and ``delete`` events, numbered per key in ``seq`` for replay."""
-    order, versions = _ordered_versions(history, spec)
     deleted_at = F.when(~is_active(), if_due(spec.delete_time(history), run_time))
     deletes = deleted_at.isNotNull().cast("int")
-    versions = order.annotate(versions, _was_live=previous(deleted_at.isNull()), _last_seq=running_sum(deletes + 1))
+    versions = _ordered_versions(history, spec).annotate(
+        _was_live=previous(deleted_at.isNull()), _last_seq=running_sum(deletes + 1)
+    )
 
     # Step 0 is the version itself, step 1 the delete that ended it.
-    events = versions.select("*", F.explode(F.sequence(F.lit(0), deletes)).alias("_step"))
+    events = versions.rows().select("*", F.explode(F.sequence(F.lit(0), deletes)).alias("_step"))
     is_delete = F.col("_step") == 1
     return events.select(
         *quoted(spec.keys),
@@ -49,9 +49,7 @@ def change_feed(history: DataFrame, spec: HistorySpec, columns: Sequence[str], r
     )
 
 
-def _ordered_versions(history: DataFrame, spec: HistorySpec) -> tuple[KeyOrder, DataFrame]:
-    """The distinct rows that have a key and a start, ready for windows in version order."""
+def _ordered_versions(history: DataFrame, spec: HistorySpec) -> OrderedRows:
+    """The distinct rows that have a key and a start, in version order."""
     rows = history.where(all_present([*spec.keys, START]))
-    skew = measure_skew(rows, spec.keys)
-    order = KeyOrder(skew, [START, LOADED_AT, *history.columns])
-    return order, order.split(skew.gather(rows).distinct())
+    return order_by_key(rows, spec.keys, [START, LOADED_AT, *history.columns], collapse=DataFrame.distinct)

@@ -1,7 +1,5 @@
 """Flattening the parent links of a dimension."""
 
-import itertools
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from strata.columns import LOADED_AT, START, quote
 from strata.functions.rows import all_present, is_active
 from strata.operators.keyed import greatest_per_key, stack
 from strata.operators.skew import measure_skew
-from strata.session import materialize, scratch_folder
+from strata.session import materialize
 
 
 def top_ancestors(history: DataFrame, key: str, parent: str) -> DataFrame:
@@ -19,11 +17,10 @@ def top_ancestors(history: DataFrame, key: str, parent: str) -> DataFrame:
     each step takes over the whole walk of the ancestor ahead of it, so depth d needs only log2(d)
     joins. A member is not written again once it knows its root.
     """
-    folder = scratch_folder(history.sparkSession, "hierarchy")
     walks, finished, walking_before = _first_walks(history, key, parent), [], None
-    for step in itertools.count():
+    while True:
         seen = Observation()
-        walks = materialize(walks.observe(seen, F.count("ahead").alias("walking")), f"{folder}/{step}")
+        walks = materialize(walks.observe(seen, F.count("ahead").alias("walking")), "hierarchy")
         finished.append(walks.where("ahead IS NULL"))
         unfinished, walking = walks.where("ahead IS NOT NULL"), seen.get.get("walking", 0)
         everyone = stack(*finished, unfinished)

@@ -1,30 +1,32 @@
 """Window functions over the ordered rows of each key that stay parallel when one key is huge.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and adaptive execution cannot
-split it. ``KeyOrder`` gives the same answers without that limit:
+split it. ``order_by_key`` gives the same answers without that limit:
 
-1. If ``measure_skew`` found no hot key, every window is a plain one with a single shuffle.
-2. Otherwise the rows of hot keys are range-partitioned into consecutive *slices*, and windows run
-   per key and slice.
+1. Keys that fit a task get plain windows, which share a single shuffle.
+2. The rows of hot keys are range-partitioned into consecutive *slices*, and their windows run per
+   key and slice.
 3. Each slice is summed up in one row (its last value, its total, ...). A window over these few
    rows tells every slice what it inherits from the others.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted, without
-from strata.operators.keyed import join_on_keys, stack
-from strata.operators.skew import Skew
-from strata.session import materialize, scratch_folder
+from strata.operators.keyed import join_on_keys
+from strata.operators.skew import Skew, measure_skew
+from strata.session import materialize
 
-# The slice of a hot key's row, and a number that orders the slice's rows. Both are null for other keys.
+# The slice of a hot key's row, and a number that orders the slice's rows.
 _SLICE = "_slice"
 _PLACE = "_place_in_slice"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyWindow:
@@ -113,56 +115,81 @@ def after_run(next_time: str) -> Column:
     return F.when(F.count(quote(next_time)) == F.count("*"), F.max(quote(next_time)))
 
 
-class KeyOrder:
-    """An ascending order of the rows within each of ``skew.keys``. Nulls match in keys and rank lowest."""
-
-    def __init__(self, skew: Skew, order: Sequence[str]):
-        self._skew = skew
-        self._keys, self._order = quoted(skew.keys), quoted(without(order, skew.keys))
-        if skew.hot:
-            self._window = Window.partitionBy(*self._keys, _SLICE).orderBy(_PLACE, *self._order)
-        else:
-            self._window = Window.partitionBy(*self._keys).orderBy(*self._order)
-
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Cut the hot keys into slices; call it once before ``annotate``."""
-        if not self._skew.hot:
-            return rows
-        is_hot = self._skew.is_hot()
-        # The input partition comes last in the range, so that even exact copies are spread out.
-        sliced = (
-            rows.where(is_hot)
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(self._skew.slices, *self._keys, *self._order, _SLICE)
-            .sortWithinPartitions(*self._keys, *self._order)
-            .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-        )
-        # Range bounds are sampled anew by every job, so the slices must be fixed by writing them.
-        return stack(rows.where(~is_hot), materialize(sliced, scratch_folder(rows.sparkSession, "slices")))
-
-    def annotate(self, rows: DataFrame, **windows: KeyWindow) -> DataFrame:
-        """Add one new column per window. Calls can be chained, with filters between, on one shuffle."""
-        own = {name: window.within(self._window) for name, window in windows.items()}
-        if not self._skew.hot:
-            return rows.withColumns(own)
-        results = {
-            name: window.combine(own[name], F.col(f"_inherited.{name}"), self._window)
-            for name, window in windows.items()
-        }
-        # There are at most as many summaries as hot keys and slices together.
-        inherited = F.broadcast(self._inherited(rows, windows))
-        return join_on_keys(rows, inherited, [*self._skew.keys, _SLICE], "left").withColumns(results).drop("_inherited")
-
-    def _inherited(self, rows: DataFrame, windows: dict[str, KeyWindow]) -> DataFrame:
-        """One row per slice of a hot key, with what each window takes over from the other slices."""
-        summaries = (
-            rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self._keys, _SLICE)
-            .agg(*[window.summary().alias(name) for name, window in windows.items()])
-        )
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        values = [window.across(F.col(name), slices).alias(name) for name, window in windows.items()]
-        return summaries.select(*self._keys, _SLICE, F.struct(*values).alias("_inherited"))
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows with an order within each key. Steps can be chained, and all of them run on one shuffle.
+
+    Attributes:
+        whole: the rows of the keys that fit a task.
+        sliced: the rows of the hot keys, if there are any.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
+
+    def annotate(self, **windows: KeyWindow) -> "OrderedRows":
+        """Add one new column per window."""
+        per_key = Window.partitionBy(*quoted(self.keys)).orderBy(*quoted(self.order))
+        whole = self.whole.withColumns({name: window.within(per_key) for name, window in windows.items()})
+        sliced = None if self.sliced is None else _annotate_slices(self.sliced, self.keys, windows)
+        return replace(self, whole=whole, sliced=sliced)
+
+    def where(self, condition: Column) -> "OrderedRows":
+        """Keep only some rows; later windows do not see the others."""
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+
+    def rows(self) -> DataFrame:
+        """All rows with their new columns."""
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE, _PLACE))
+
+
+def order_by_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], collapse: Step | None = None, skew: Skew | None = None
+) -> OrderedRows:
+    """Put each key's rows in ascending ``order``. Nulls match in keys and rank lowest.
+
+    Args:
+        collapse: an aggregate within keys, such as ``DataFrame.distinct``, to apply first. It shares the
+            windows' shuffle, except for hot keys, whose copies are combined before any shuffle.
+        skew: the hot keys, if there is a cheaper way to find them than to sample ``rows``.
+    """
+    skew, order = skew or measure_skew(rows, keys), without(order, keys)
+    whole, hot = skew.split(rows)
+    if collapse:
+        whole = collapse(whole.repartition(*quoted(keys)))
+    if hot is None:
+        return OrderedRows(keys, order, whole)
+    return OrderedRows(keys, order, whole, _slice(collapse(hot) if collapse else hot, [*keys, *order], skew.slices))
+
+
+def _slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Cut the rows into consecutive slices of about equal size."""
+    # The input partition comes last in the range, so that even exact copies are spread out.
+    sliced = (
+        rows.withColumn(_SLICE, F.spark_partition_id())
+        .repartitionByRange(slices, *quoted(order), _SLICE)
+        .sortWithinPartitions(*quoted(order))
+        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+    )
+    # Range bounds are sampled anew by every job, so the slices must be fixed by writing them.
+    return materialize(sliced, "slices")
+
+
+def _annotate_slices(rows: DataFrame, keys: Sequence[str], windows: dict[str, KeyWindow]) -> DataFrame:
+    """Run the windows within each slice, and combine them with what the slice inherits from the others."""
+    slice_key = [*keys, _SLICE]
+    summaries = rows.groupBy(*quoted(slice_key)).agg(*[w.summary().alias(name) for name, w in windows.items()])
+    slices = Window.partitionBy(*quoted(keys)).orderBy(_SLICE)
+    inheritance = F.struct(*[w.across(F.col(name), slices).alias(name) for name, w in windows.items()])
+    # There are at most as many summaries as hot keys and slices together, and ``measure_skew`` bounds both.
+    inherited = F.broadcast(summaries.select(*quoted(slice_key), inheritance.alias("_inherited")))
+
+    inside = Window.partitionBy(*quoted(slice_key)).orderBy(_PLACE)
+    results = {name: w.combine(w.within(inside), F.col(f"_inherited.{name}"), inside) for name, w in windows.items()}
+    return join_on_keys(rows, inherited, slice_key, "left").withColumns(results).drop("_inherited")
 
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:

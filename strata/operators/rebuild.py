@@ -11,9 +11,9 @@ from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
 from strata.operators.keyed import greatest_per_key, stack
 from strata.operators.marks import read_marks
-from strata.operators.ordering import KeyOrder, after_run, following, previous, running_sum
+from strata.operators.ordering import Step, after_run, following, order_by_key, previous, running_sum
 from strata.operators.scd2 import with_end
-from strata.operators.skew import Skew, measure_skew
+from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 
 # Marks the versions that ``restate_late_rows`` spliced in.
@@ -28,22 +28,18 @@ def backfill(source: DataFrame, spec: HistorySpec, run_time: datetime) -> tuple[
     is_usable = all_present(spec.keys) & spec.change_time(source).isNotNull()
     deleted = F.max(if_due(spec.delete_time(source), run_time))
     carried = [deleted.alias(spec.delete_column)] if spec.delete_column else []
-    skew = measure_skew(source.where(is_usable), spec.keys)
-    versions = (
-        skew.gather(source.where(is_usable))
-        .groupBy(*quoted(spec.tracked(source.columns)))
-        .agg(*carried, F.min(LOADED_AT).alias(LOADED_AT))
-        .withColumn(START, spec.start_time(source))
-    )
-    return _chain_by_start(versions, skew, spec, run_time), source.where(~is_usable)
+
+    def collapse(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy(*quoted(spec.tracked(source.columns)))
+        return copies.agg(*carried, F.min(LOADED_AT).alias(LOADED_AT)).withColumn(START, spec.start_time(source))
+
+    return _chain_by_start(source.where(is_usable), collapse, spec, run_time), source.where(~is_usable)
 
 
 def repair(history: DataFrame, spec: HistorySpec, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """The history without repeats and with ends and flags recomputed, and its rows without key or start."""
     is_usable = all_present([*spec.keys, START])
-    skew = measure_skew(history.where(is_usable), spec.keys)
-    versions = skew.gather(history.where(is_usable).drop(END, ACTIVE)).distinct()
-    repaired = _chain_by_start(versions, skew, spec, run_time)
+    repaired = _chain_by_start(history.where(is_usable).drop(END, ACTIVE), DataFrame.distinct, spec, run_time)
     return repaired.select(*quoted(history.columns)), history.where(~is_usable)
 
 
@@ -67,8 +63,9 @@ def restate_late_rows(history: DataFrame, source: DataFrame, spec: HistorySpec)
         late.withColumns({IS_LATE: F.lit(True), "_spliced": F.lit(True)}),
     )
 
-    order = KeyOrder(measure_skew(stack(history, delivered), spec.keys), [START, "_spliced", LOADED_AT, END, *columns])
-    rows = order.annotate(order.split(rows), _next=following(packed([START, "_spliced"])))
+    skew = measure_skew(stack(history, delivered), spec.keys)
+    ordered = order_by_key(rows, spec.keys, [START, "_spliced", LOADED_AT, END, *columns], skew=skew)
+    rows = ordered.annotate(_next=following(packed([START, "_spliced"]))).rows()
 
     is_affected = F.col("_spliced") | (F.col(START).isNotNull() & F.col("_next._spliced"))
     deleted = if_due(spec.delete_time(rows), marks.loaded_at or datetime.min)
@@ -81,9 +78,8 @@ def restate_late_rows(history: DataFrame, source: DataFrame, spec: HistorySpec)
 def roll_back(history: DataFrame, spec: HistorySpec, cut: datetime) -> DataFrame:
     """The history without the loads after ``cut``, and with the versions they closed open again."""
     kept = history.where(F.col(LOADED_AT) <= instant(cut))
-    skew = measure_skew(kept, spec.keys)
-    order = KeyOrder(skew, [LOADED_AT, START, *history.columns])
-    rows = order.annotate(order.split(skew.gather(kept).distinct()), _has_next=following(F.lit(True)))
+    ordered = order_by_key(kept, spec.keys, [LOADED_AT, START, *history.columns], collapse=DataFrame.distinct)
+    rows = ordered.annotate(_has_next=following(F.lit(True))).rows()
 
     delete_time = spec.delete_time(history)
     rows = rows.withColumn("_reopen", F.col("_has_next").isNull() & ~is_active() & if_due(delete_time, cut).isNull())
@@ -98,16 +94,14 @@ def compact(history: DataFrame, spec: HistorySpec, tracked: Sequence[str]) -> Da
 
     Periods are numbered per key in ``period_no``; gaps in the history stay gaps.
     """
-    dated = history.where(all_present([*spec.keys, START, END]))
-    skew, columns = measure_skew(dated, spec.keys), [*spec.keys, START, END, *tracked, ACTIVE]
-    order = KeyOrder(skew, columns)
-    rows = order.split(skew.gather(dated).distinct().select(*quoted(columns)))
-    rows = order.annotate(rows, _values_before=previous(packed(tracked)), _end_before=previous(F.col(END)))
-    continues = packed(tracked).eqNullSafe(F.col("_values_before")) & (
-        F.col(START) <= F.col("_end_before") + duration(spec.gap)
-    )
+    dated, columns = history.where(all_present([*spec.keys, START, END])), [*spec.keys, START, END, *tracked, ACTIVE]
+    adjoins = F.col(START) <= F.col("_end_before") + duration(spec.gap)
+    continues = adjoins & packed(tracked).eqNullSafe(F.col("_values_before"))
     return (
-        order.annotate(rows, period_no=running_sum((~continues).cast("int")))
+        order_by_key(dated, spec.keys, columns, collapse=lambda rows: rows.distinct().select(*quoted(columns)))
+        .annotate(_values_before=previous(packed(tracked)), _end_before=previous(F.col(END)))
+        .annotate(period_no=running_sum((~continues).cast("int")))
+        .rows()
         .groupBy(*quoted([*spec.keys, "period_no", *tracked]))
         .agg(
             F.count("*").alias("versions"),
@@ -127,13 +121,13 @@ def versions_from_events(
     """
     columns = unique([*spec.keys, START, *ties, *tracked])
     rows = events.withColumn(START, spec.start_time(events)).where(all_present([*spec.keys, START]))
-    order = KeyOrder(measure_skew(rows, spec.keys), columns)
-    rows = order.split(rows.select(*quoted(columns)))
-    rows = order.annotate(rows, _values_before=previous(packed(tracked)), _next_start=following(F.col(START)))
     opens = ~packed(tracked).eqNullSafe(F.col("_values_before"))
     identity = quoted([*spec.keys, "version_no", *tracked])
     versions = (
-        order.annotate(rows, version_no=running_sum(opens.cast("int")))
+        order_by_key(rows.select(*quoted(columns)), spec.keys, columns)
+        .annotate(_values_before=previous(packed(tracked)), _next_start=following(F.col(START)))
+        .annotate(version_no=running_sum(opens.cast("int")))
+        .rows()
         .groupBy(*identity)
         .agg(
             F.count("*").alias("event_count"),
@@ -146,9 +140,10 @@ def versions_from_events(
     )
 
 
-def _chain_by_start(versions: DataFrame, skew: Skew, spec: HistorySpec, run_time: datetime) -> DataFrame:
-    """End each version at its due delete or just before the next start, whichever comes first."""
-    order = KeyOrder(skew, [START, LOADED_AT, *versions.columns])
-    rows = order.annotate(order.split(versions), _next_start=following(F.col(START)))
-    end = F.least(if_due(spec.delete_time(versions), run_time), F.col("_next_start") - duration(spec.gap))
-    return with_end(rows, end).select(*quoted(versions.columns), END, ACTIVE)
+def _chain_by_start(rows: DataFrame, collapse: Step, spec: HistorySpec, run_time: datetime) -> DataFrame:
+    """``collapse`` rows into versions, and end each at its due delete or just before the next start."""
+    columns = collapse(rows).columns
+    versions = order_by_key(rows, spec.keys, [START, LOADED_AT, *columns], collapse)
+    linked = versions.annotate(_next_start=following(F.col(START))).rows()
+    end = F.least(if_due(spec.delete_time(linked), run_time), F.col("_next_start") - duration(spec.gap))
+    return with_end(linked, end).select(*quoted(columns), END, ACTIVE)

@@ -22,7 +22,15 @@ from strata.functions.rows import is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
 from strata.operators.keyed import greatest_per_key, stack
 from strata.operators.marks import DELETE_TIME
-from strata.operators.ordering import KeyOrder, following, key_max, previous, running_count, running_max
+from strata.operators.ordering import (
+    OrderedRows,
+    following,
+    key_max,
+    order_by_key,
+    previous,
+    running_count,
+    running_max,
+)
 from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 
@@ -111,11 +119,13 @@ def merge_versions(
     """
     columns = [*merged_order(without(active.columns, VALIDITY_COLUMNS), batch.columns), *VALIDITY_COLUMNS]
     ties = [] if spec.incremental_column == LOADED_AT else ["_changed_at"]
-    order = KeyOrder(measure_skew(stack(active, batch), spec.keys, at_most), ["_kind", "_arrived_at", *ties, *columns])
-
-    chain = order.split(_chain_rows(active, batch, deletes, spec, run_time))
-    chain = _drop_repeats(chain, order, packed(spec.tracked(batch.columns)))
-    chain = _link(chain, order)
+    ordered = order_by_key(
+        _chain_rows(active, batch, deletes, spec, run_time),
+        spec.keys,
+        ["_kind", "_arrived_at", *ties, *columns],
+        skew=measure_skew(stack(active, batch), spec.keys, at_most),
+    )
+    chain = _link(_drop_repeats(ordered, packed(spec.tracked(batch.columns))))
 
     # A stored version ends one gap before the change itself, not before the offset start after it.
     gap = F.when(F.col("_kind") == _STORED, duration(spec.gap + spec.start_offset)).otherwise(duration(spec.gap))
@@ -144,24 +154,23 @@ def _chain_rows(
     return rows.withColumn("_changed_at", spec.change_time(rows))
 
 
-def _drop_repeats(chain: DataFrame, order: KeyOrder, values: Column) -> DataFrame:
+def _drop_repeats(chain: OrderedRows, values: Column) -> OrderedRows:
     """Keep the rows that are versions, and tell each its key's delete.
 
     Arrived rows are distinct, so only the first can repeat its predecessor, a stored row.
     """
     is_stored = F.col("_kind") == _STORED
-    chain = order.annotate(
-        chain,
+    chain = chain.annotate(
         _stored_before=previous(F.when(is_stored, values)),
         _is_known_key=running_max(is_stored),
         _position=running_count(),
         _key_delete=key_max(F.col(DELETE_TIME)),
     )
     is_change = (F.col("_kind") == _ARRIVED) & ~values.eqNullSafe(F.col("_stored_before"))
-    return chain.where(is_stored | is_change).drop("_stored_before")
+    return chain.where(is_stored | is_change)
 
 
-def _link(chain: DataFrame, order: KeyOrder) -> DataFrame:
+def _link(chain: OrderedRows) -> DataFrame:
     """Settle each version's start, its successor's start, and whether the key's delete closes it.
 
     The delete closes the last version that it reaches: one that was stored, that starts by the
@@ -172,8 +181,7 @@ def _link(chain: DataFrame, order: KeyOrder) -> DataFrame:
         starts_in_time = f"{start} IS NULL OR {start} <= _key_delete"
         return f"({kind} = {_STORED} OR {starts_in_time} OR {position} <= coalesce(_last_carrier, 0))"
 
-    chain = order.annotate(
-        chain,
+    chain = chain.annotate(
         _start=running_max(F.col(START)),
         _next=following(packed(["_kind", START])),
         _last_carrier=key_max(F.expr("if(_sent_delete = _key_delete, _position, NULL)")),
@@ -181,6 +189,6 @@ def _link(chain: DataFrame, order: KeyOrder) -> DataFrame:
     next_start = f"greatest(_start, _next.{START})"
     this, successor = is_reached("_kind", "_start", "_position"), is_reached("_next._kind", next_start, "_position + 1")
     closes = f"_key_delete IS NOT NULL AND {this} AND (_next IS NULL OR NOT {successor})"
-    return chain.withColumns(
+    return chain.rows().withColumns(
         {START: F.col("_start"), "_next_start": F.expr(next_start), CLOSED_BY_DELETE: F.expr(closes)}
     )

@@ -4,23 +4,23 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted
-from strata.functions.rows import is_among
 from strata.operators.keyed import join_on_keys
 
-# The number of rows above which a key is hot. Unless it is set, that is the size of an average
+# The number of rows above which a key is hot. Unless it is set, that is twice the size of an average
 # shuffle partition, but no less than a task gets through faster than the key could be split.
 HOT_KEY_ROWS_SETTING = "spark.strata.hotKeyRows"
-MIN_HOT_KEY_ROWS = 50_000
+MIN_HOT_KEY_ROWS = 250_000
 # Bounds the hot keys and their slices, and with them everything that is broadcast about either.
 MAX_SLICES = 32_768
 # Up to this many changes, their keys are broadcast, at eight bytes each.
 MAX_BROADCAST_KEYS = 2_000_000
 
 _SAMPLES_PER_HOT_KEY = 50
+_SLICES_OF_SMALLEST_HOT_KEY = 8
 _MAX_SLICES_PER_PARTITION = 8
 # Sparing stored rows a shuffle costs a second scan of them, so they must outnumber the changes.
 _MIN_STORED_ROWS_PER_CHANGE = 10
@@ -41,27 +41,25 @@ class Skew:
     hot: tuple[int, ...] = ()
     slices: int = 0
 
-    def is_hot(self) -> Column:
-        """Whether a row belongs to a hot key."""
-        return is_among(self.key_hash, self.hot)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each key's rows together, so that the aggregates and windows after it share one shuffle.
-
-        With a hot key the rows stay where they are, and each aggregate combines them before it shuffles.
-        """
-        return rows if self.hot else rows.repartition(*quoted(self.keys))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the keys that fit a task, and those of the hot keys if there are any."""
+        if not self.hot:
+            return rows, None
+        # One SQL expression, since ``Column.isin`` would call the JVM once for each value.
+        is_hot = F.expr(f"{self.key_hash} IN ({', '.join(f'{value:d}L' for value in self.hot)})")
+        return rows.where(~is_hot), rows.where(is_hot)
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """``join_on_keys`` with a ``table`` that has at most one row per key.
 
         The rows of hot keys are not shuffled: their partners, one for each hot key, are broadcast.
         """
-        if not self.hot:
-            return join_on_keys(rows, table, self.keys, how)
-        is_hot = self.is_hot()
-        hot = join_on_keys(rows.where(is_hot), F.broadcast(table.where(is_hot)), self.keys, how)
-        return join_on_keys(rows.where(~is_hot), table, self.keys, how).union(hot)
+        whole, hot = self.split(rows)
+        joined = join_on_keys(whole, table, self.keys, how)
+        if hot is None:
+            return joined
+        _, partners = self.split(table)
+        return joined.union(join_on_keys(hot, F.broadcast(partners), self.keys, how))
 
 
 def measure_skew(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> Skew:
@@ -86,13 +84,13 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], at_most: int | None = Non
         .orderBy(F.desc("count"))
         .take(MAX_SLICES)
     )
-    total, partitions = counts.pop(None, 0), int(settings.get("spark.sql.shuffle.partitions"))
+    total, partitions = counts.pop(None, 0), _shuffle_partitions(rows.sparkSession)
     # Fewer than MAX_SLICES keys can exceed this share, so the largest counts include all of them.
-    share = 1 / (MAX_SLICES if chosen_rows else min(partitions, MAX_SLICES))
+    share = max(1 / MAX_SLICES, 0 if chosen_rows else 2 / partitions)
     threshold = max(least_rows * fraction, total * share)
     hot = {key: count for key, count in counts.items() if count > threshold}
-    slices = min(math.ceil(2 * sum(hot.values()) / threshold), _MAX_SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    return Skew(tuple(keys), key_hash, tuple(hot), slices)
+    slices = math.ceil(_SLICES_OF_SMALLEST_HOT_KEY * sum(hot.values()) / threshold)
+    return Skew(tuple(keys), key_hash, tuple(hot), min(slices, _MAX_SLICES_PER_PARTITION * partitions, MAX_SLICES))
 
 
 def split_touched(
@@ -110,6 +108,12 @@ def split_touched(
     return stored.join(touched, is_touched, "left_semi"), stored.join(touched, is_touched, "left_anti")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle before adaptive execution joins the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a hash of the key in the types that ``rows`` has, as an int and a bigint would hash differently."""
     parts = [f"try_cast({quote(name)} AS {rows.schema[name].dataType.simpleString()})" for name in keys]

@@ -14,11 +14,11 @@ from strata.columns import LOADED_AT, START, quote, quoted, unique
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, instant
 from strata.operators.keyed import greatest_per_key, stack
-from strata.operators.ordering import KeyOrder, following, last_known, running_count, running_sum
+from strata.operators.ordering import following, last_known, order_by_key, running_count, running_sum
 from strata.operators.skew import Skew, measure_skew
 from strata.operators.snapshots import held_until
 from strata.operators.spec import HistorySpec
-from strata.session import materialize, scratch_folder
+from strata.session import materialize
 
 # Partners are looked up in runs of this many, so a version meets at most twice that many in vain.
 _PARTNERS_PER_RUN = 32
@@ -41,7 +41,7 @@ def attach_version(
     keys, seen = quoted(spec.keys), Observation()
     versions = _ranked_versions(history, spec, unique(attributes.values()))
     versions = versions.observe(seen, F.count_if("_outlasts_next").alias("enclosing"))
-    versions = materialize(versions, scratch_folder(history.sparkSession, "versions"))
+    versions = materialize(versions, "versions")
     enclosing, count = versions.where("_outlasts_next"), seen.get.get("enclosing", 0)
     timeline = stack(
         versions.where("_is_visible").selectExpr(*keys, "_start AS _at", "_version"),
@@ -50,13 +50,14 @@ def attach_version(
     ).selectExpr("*", "_fact IS NOT NULL AS _is_fact")
 
     fact_keys = (facts if sized_by is None else sized_by).select(*keys)
-    order = KeyOrder(measure_skew(fact_keys.union(versions.select(*keys)), spec.keys), ["_at", "_is_fact"])
-    timeline = order.annotate(
-        order.split(timeline), _last=last_known(F.col("_version")), _around=last_known(F.col("_best"))
-    )
+    skew = measure_skew(fact_keys.union(versions.select(*keys)), spec.keys)
     match = F.expr("if(_at < _last._until, _last, _around._version)")
-    return timeline.where("_is_fact").select(
-        "_fact.*", *[match[source].alias(name) for name, source in attributes.items()]
+    return (
+        order_by_key(timeline, spec.keys, ["_at", "_is_fact"], skew=skew)
+        .annotate(_last=last_known(F.col("_version")), _around=last_known(F.col("_best")))
+        .rows()
+        .where("_is_fact")
+        .select("_fact.*", *[match[source].alias(name) for name, source in attributes.items()])
     )
 
 
@@ -126,9 +127,8 @@ def _ranked_versions(history: DataFrame, spec: HistorySpec, attributes: Sequence
     If the version that started last is over, an earlier one can only hold if it ``_outlasts_next``.
     A sound history has no such version.
     """
-    rows = _holding_rows(history, spec)
-    order = KeyOrder(measure_skew(rows, spec.keys), [START, LOADED_AT, *history.columns])
-    versions = order.annotate(order.split(rows), _rank=running_count(), _next=following(packed(["_start", "_until"])))
+    ordered = order_by_key(_holding_rows(history, spec), spec.keys, [START, LOADED_AT, *history.columns])
+    versions = ordered.annotate(_rank=running_count(), _next=following(packed(["_start", "_until"]))).rows()
     return versions.withColumn("_version", packed(["_rank", "_until", *attributes])).selectExpr(
         *quoted(spec.keys),
         "_start",
@@ -145,9 +145,9 @@ def _best_at_each_edge(versions: DataFrame, skew: Skew) -> DataFrame:
     into aligned blocks of 1, 2, 4, ... numbers, and an edge looks up the one block of each size that
     contains it. No two versions are paired, even if all of a key's overlap.
     """
-    keys, order = quoted(skew.keys), KeyOrder(skew, ["_at", "_version"])
+    keys = quoted(skew.keys)
     edges = versions.selectExpr(*keys, "_version", "explode(array(_start, _version._until)) AS _at")
-    edges = order.annotate(order.split(edges), _edge=running_count())
+    edges = order_by_key(edges, skew.keys, ["_at", "_version"], skew=skew).annotate(_edge=running_count()).rows()
     best_per_block = (
         edges.groupBy(*keys, "_version")
         .agg(F.min("_edge").alias("_from"), F.max("_edge").alias("_to"))
@@ -182,18 +182,19 @@ def _spans(history: DataFrame, spec: HistorySpec, columns: Sequence[str], side:
 
 def _number_starts(spans: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each distinct span with its ``_number`` among its side's starts, and the range of its partners' numbers."""
-    skew = measure_skew(spans, spec.keys)
-    order = KeyOrder(skew, ["_at", "_is_start", *spans.columns])
-    edges = skew.gather(spans).distinct().selectExpr("*", "stack(2, _start, true, _until, false) AS (_at, _is_start)")
+
+    def distinct_edges(rows: DataFrame) -> DataFrame:
+        return rows.distinct().selectExpr("*", "stack(2, _start, true, _until, false) AS (_at, _is_start)")
+
     is_start, is_left = F.col("_is_start"), F.col("_left").isNotNull()
-    edges = order.annotate(
-        order.split(edges),
+    edges = order_by_key(spans, spec.keys, ["_at", "_is_start", *spans.columns], distinct_edges).annotate(
         _lefts=running_sum((is_start & is_left).cast("int")),
         _rights=running_sum((is_start & ~is_left).cast("int")),
     )
     own_side = F.when(is_left, F.col("_lefts")).otherwise(F.col("_rights"))
     other_side = F.when(is_left, F.col("_rights")).otherwise(F.col("_lefts"))
-    return edges.groupBy(*quoted(spans.columns)).agg(
+    both_edges = edges.rows().groupBy(*quoted(spans.columns))
+    return both_edges.agg(
         F.min(own_side).alias("_number"),
         (F.min(other_side) + 1).alias("_first_partner"),
         F.max(other_side).alias("_last_partner"),

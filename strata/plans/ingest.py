@@ -11,9 +11,17 @@ from strata.columns import ENTITY_NAME, INGEST_COLUMNS, LOADED_AT, SOURCE_NAME,
 from strata.operators.records import FieldRule, accepted, rejected, stamp, validate
 from strata.plans.run_log import LogEntry, utc_now
 from strata.plans.staging import Staging
-from strata.session import in_parallel, materialize, scratch_folder
+from strata.session import in_parallel, materialize
 from strata.sources.config import LoadConfig
-from strata.sources.csv_files import FILE_NAME, FILE_PATH, list_files, read_csv_files, with_headers, write_files
+from strata.sources.csv_files import (
+    FILE_COLUMNS,
+    FILE_NAME,
+    FILE_PATH,
+    list_files,
+    read_csv_files,
+    with_headers,
+    write_files,
+)
 from strata.sources.tables import Table, all_parts, retry_on_conflict
 
 FILE_ID = "file_id"
@@ -61,7 +69,7 @@ def deliver(register: DataFrame, folder: str) -> None:
 def load_csv_folder(spark: SparkSession, folder: str, table_path: str, expected_columns: Sequence[str] = ()) -> Table:
     """Replace the table at ``table_path`` by the records of all CSV files in ``folder``, as text."""
     table = Table(spark, table_path)
-    files = materialize(with_headers(list_files(spark, folder)), scratch_folder(spark, "headers"))
+    files = materialize(with_headers(list_files(spark, folder)), "headers")
     table.write(read_csv_files(folder, files, expected_columns), "overwrite")
     return table
 
@@ -73,7 +81,7 @@ def append_new_files(landing: Landing, raw: Table, listing: DataFrame | None = N
     file half loaded and a repeated run loads none twice. ``listing`` narrows the files considered.
     """
     files = landing.describe(list_files(raw.spark, landing.folder) if listing is None else listing)
-    files = files.select(FILE_PATH, FILE_ID, *INGEST_COLUMNS)
+    files = files.select(*FILE_COLUMNS, FILE_ID, *INGEST_COLUMNS)
 
     def attempt() -> None:
         base = raw.latest()

@@ -14,6 +14,8 @@ ACTIVE_PART = "active"
 CLOSED_PART = "closed"
 # Followed by the year and month in which the part's versions ended.
 ARCHIVE_PREFIX = "archive-"
+# The key in a version's note under which a load leaves the history's marks.
+MARKS_NOTE = "marks"
 
 
 def history_part() -> Column:

@@ -20,7 +20,7 @@ from strata.operators.marks import Marks, backlog, mark_aggregates, pending_dele
 from strata.operators.scd2 import ADDED_AS, CLOSED_BY_DELETE, first_versions, merge_versions
 from strata.operators.skew import split_touched
 from strata.operators.spec import HistorySpec
-from strata.plans.layout import history_part, open_parts, settled_parts
+from strata.plans.layout import MARKS_NOTE, history_part, open_parts, settled_parts
 from strata.plans.run_log import SKIPPED, SUCCESS
 from strata.sources.tables import Staged, Table, Version
 
@@ -157,11 +157,10 @@ def _advanced(before: Marks, seen: dict, counts: dict[str, int]) -> Marks:
 
 
 def _marks_note(marks: Marks, spec: HistorySpec) -> dict:
-    return {"marks": marks.as_json(), "marks_for": [spec.delete_column, *spec.keys]}
+    return {MARKS_NOTE: marks.as_json() | {"settings": [spec.delete_column, *spec.keys]}}
 
 
 def _noted_marks(version: Version, spec: HistorySpec) -> Marks | None:
     """The marks that a load with the same settings stored in this version, which saves scanning the history."""
-    if version.note.get("marks_for") != [spec.delete_column, *spec.keys]:
-        return None
-    return Marks.parse(version.note["marks"])
+    noted = version.note.get(MARKS_NOTE)
+    return Marks.parse(noted) if noted and noted["settings"] == [spec.delete_column, *spec.keys] else None

@@ -194,11 +194,7 @@ class Staging:
         return decide(config, self.flavour, source, sink_columns, self._sink_address(config) in shared)
 
     def _read_source(self, config: LoadConfig) -> DataFrame | None:
-        if config.source_table_name is None:
-            return None
-        table = self.source(config)
-        version = table.latest()
-        return table.read(version) if version else None
+        return None if config.source_table_name is None else self.source(config).find_rows()
 
     def _sink_version(self, config: LoadConfig) -> Version | None:
         return None if config.sink_table_name is None else self.sink(config).latest()

@@ -1,6 +1,7 @@
-"""Upkeep of stored histories: rebuilding, mending, undoing, archiving and erasing."""
+"""Upkeep of stored histories: rebuilding, mending, undoing, archiving, consolidating and erasing."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,11 @@ from strata.functions.times import instant
 from strata.operators.rebuild import backfill, repair, restate_late_rows, roll_back
 from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
-from strata.plans.layout import ACTIVE_PART, ARCHIVE_PREFIX, CLOSED_PART, archive_parts, history_part
+from strata.plans.layout import ACTIVE_PART, ARCHIVE_PREFIX, CLOSED_PART, MARKS_NOTE, archive_parts, history_part
 from strata.session import in_parallel, local_frame
-from strata.sources.tables import DEFAULT_PART, Table, retry_on_conflict
+from strata.sources.tables import DEFAULT_PART, PART_COLUMN, REARRANGED_NOTE, Table, Version, retry_on_conflict
+
+SMALL_FOLDER_BYTES = 2**30
 
 _PURGE_SCHEMA = "table_name string, rows_removed bigint, rows_kept bigint, keys_removed bigint"
 
@@ -58,7 +61,25 @@ def archive(history: Table, before: datetime) -> None:
     def attempt() -> None:
         base = history.current()
         keep = [*archive_parts(base), *base.state_parts]
-        history.publish(base, history.stage(history.read(base, without(base.row_parts, keep)), part), keep=keep)
+        staged = history.stage(history.read(base, without(base.row_parts, keep)), part)
+        history.publish(base, staged, keep=keep, note=_rearranged(base))
+
+    retry_on_conflict(attempt)
+
+
+def consolidate(table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+    """Merge the small folders that many loads or appends have left in each part; large ones are not read."""
+
+    def attempt() -> None:
+        base = table.current()
+        small = {part: [f for f in base.parts[part] if table.size_of(f) < small_bytes] for part in base.row_parts}
+        scattered = replace(base, parts={part: folders for part, folders in small.items() if len(folders) > 1})
+        if not scattered.parts:
+            return
+        rows = stack(*[table.read(scattered, [part]).withColumn(PART_COLUMN, F.lit(part)) for part in scattered.parts])
+        staged = table.stage(rows.hint("rebalance", PART_COLUMN), F.col(PART_COLUMN))
+        rest = {part: without(folders, scattered.folders([part])) for part, folders in base.parts.items()}
+        table.publish(replace(base, parts=rest), staged, keep=rest, note=_rearranged(base))
 
     retry_on_conflict(attempt)
 
@@ -90,3 +111,8 @@ def purge(tables: Mapping[str, Table], keys: DataFrame) -> DataFrame:
         return name, rows_removed or 0, table.read().count(), keys_removed
 
     return local_frame(spark, in_parallel(spark, purge_table, tables), _PURGE_SCHEMA)
+
+
+def _rearranged(base: Version) -> dict:
+    """The note for a version that has the rows of ``base``, and so its marks too."""
+    return {REARRANGED_NOTE: True, MARKS_NOTE: base.note.get(MARKS_NOTE)}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.columns import quote
 from strata.operators.skew import measure_skew
+from strata.session import materialize
 
 # Possessive quantifiers keep the matching linear, whatever the size of a file.
 _LEAD_IN = "^\N{BYTE ORDER MARK}?[\r\n]*+"
@@ -16,7 +17,7 @@ _FIELD_AND_COMMA = f'((?:{_QUOTED}|[^",]++)*+),'
 def audit_files(files: DataFrame, id_column: str, content_column: str) -> DataFrame:
     """Per CSV file: its ``header``, its numbers of all, short and long records, and the file it is a ``repeat_of``.
 
-    Each file is measured where it is read; only its measures and a digest of its content are shuffled.
+    Each file is read once and measured there; only its measures and a digest of its content go further.
     """
     file_id, content = quote(id_column), quote(content_column)
     files = files.select(
@@ -31,8 +32,9 @@ def audit_files(files: DataFrame, id_column: str, content_column: str) -> DataFr
         "bigint(size(filter(_commas, commas -> commas < _commas[0]))) AS short_records",
         "bigint(size(filter(_commas, commas -> commas > _commas[0]))) AS long_records",
     )
-    originals = files.groupBy("_digest").agg(F.min(file_id).alias("_original"))
-    audited = measure_skew(files, ["_digest"]).lookup(measures, originals, "inner")
+    measures = materialize(measures, "file-measures")
+    originals = measures.groupBy("_digest").agg(F.min(file_id).alias("_original"))
+    audited = measure_skew(measures, ["_digest"]).lookup(measures, originals, "inner")
     return audited.selectExpr("*", f"nullif(_original, {file_id}) AS repeat_of").drop("_digest", "_original")
 
 

@@ -11,20 +11,17 @@ from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
 from strata.operators.keyed import greatest_per_key, join_on_keys, stack
 from strata.operators.marks import read_marks
-from strata.operators.ordering import KeyOrder, previous
-from strata.operators.skew import measure_skew
+from strata.operators.ordering import order_by_key, previous
 from strata.operators.spec import HistorySpec
 
 
 def chain_faults(history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """The keys whose versions break a rule, with a count for each kind of fault."""
-    keys, skew = quoted(spec.keys), measure_skew(history, spec.keys)
-    start, end, deleted, active = F.col(START), F.col(END), F.col("_deleted"), F.col("_is_active")
-    versions = (
-        skew.gather(history)
-        .groupBy(*quoted(history.columns))
-        .agg(F.count("*").alias("_copies"))
-        .select(
+    keys = quoted(spec.keys)
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*quoted(history.columns)).agg(F.count("*").alias("_copies"))
+        return distinct.select(
             *keys,
             START,
             END,
@@ -33,11 +30,11 @@ def chain_faults(history: DataFrame, spec: HistorySpec, run_time: datetime) -> D
             is_active().alias("_is_active"),
             all_present([START, END]).alias("_is_dated"),
         )
-    )
-    order = KeyOrder(skew, ["_is_dated", START, END, "_deleted"])
-    before = previous(F.when(F.col("_is_dated"), packed([END, "_deleted"])))
-    versions = order.annotate(order.split(versions), _before=before)
 
+    ordered = order_by_key(history, spec.keys, ["_is_dated", START, END, "_deleted"], count_copies)
+    versions = ordered.annotate(_before=previous(F.when(F.col("_is_dated"), packed([END, "_deleted"])))).rows()
+
+    start, end, deleted, active = F.col(START), F.col(END), F.col("_deleted"), F.col("_is_active")
     end_before = F.col("_before")[END]
     ended_by_delete = end_before.eqNullSafe(F.col("_before._deleted"))
     faults = {

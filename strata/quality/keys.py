@@ -2,32 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.columns import quote, quoted, split_key, unique
+from strata.columns import quote, quoted, split_key
 from strata.functions.hashing import joined_key, row_checksum
-from strata.functions.rows import all_present
-from strata.operators.keyed import join_on_keys
+from strata.functions.rows import all_present, fingerprint
 from strata.operators.spec import HistorySpec
 
 
 def key_statistics(source: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row on how well the key identifies the source's rows and the incremental column orders them.
 
-    ``tied_keys`` counts the keys whose newest rows disagree, so that a full load has to guess.
+    ``tied_keys`` counts the keys whose newest rows disagree, so that a full load has to guess. They do
+    if their greatest and their least fingerprint differ, so only one narrow row per key is shuffled.
     """
-    keys, changed = quoted(spec.keys), quote(spec.incremental_column)
-    states = source.groupBy(*quoted(unique([*spec.keys, spec.incremental_column, *spec.tracked(source.columns)])))
-    changes = (
-        states.agg(F.count("*").alias("_rows"))
-        .groupBy(*unique([*keys, changed]))
-        .agg(F.sum("_rows").alias("_rows"), (F.count("*") > 1).alias("_is_tied"))
-    )
-    per_key = changes.groupBy(*keys).agg(
-        F.sum("_rows").alias("_rows"),
-        F.sum(F.when(F.col(changed).isNull(), F.col("_rows"))).alias("_untimed_rows"),
-        F.max(F.struct(changed, "_is_tied")).alias("_newest"),
+    changed, state = F.col(quote(spec.incremental_column)), F.col("_state")
+    per_key = (
+        source.withColumn("_state", fingerprint(spec.tracked(source.columns)))
+        .groupBy(*quoted(spec.keys))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.count_if(changed.isNull()).alias("_untimed_rows"),
+            F.max(F.struct(changed, state))["_state"].alias("_greatest"),
+            F.bitwise_not(F.max(F.struct(changed, F.bitwise_not(state).alias("_state")))["_state"]).alias("_least"),
+        )
     )
     return per_key.agg(
         F.sum("_rows").alias("row_count"),
@@ -35,7 +34,7 @@ def key_statistics(source: DataFrame, spec: HistorySpec) -> DataFrame:
         F.sum(F.when(~all_present(spec.keys), F.col("_rows"))).alias("null_key_rows"),
         F.sum("_untimed_rows").alias("null_time_rows"),
         F.max("_rows").alias("largest_key_rows"),
-        F.count_if("_newest._is_tied").alias("tied_keys"),
+        F.count_if(F.col("_greatest") != F.col("_least")).alias("tied_keys"),
     ).fillna(0)
 
 
@@ -61,7 +60,9 @@ def checksum_collisions(source: DataFrame, history: DataFrame, spec: HistorySpec
 
 
 def _sharing(rows: DataFrame, digest: Column, group: Sequence[str], size_column: str) -> DataFrame:
-    """The rows that, with ``digest`` added, are not alone in their group, and the size of that group."""
-    hashed = rows.select("*", digest)
-    sizes = hashed.groupBy(*quoted(group)).agg(F.count("*").alias(size_column)).where(F.col(size_column) > 1)
-    return join_on_keys(hashed, sizes, group, "inner")
+    """The rows that, with ``digest`` added, are not alone in their group, and the size of that group.
+
+    The rows are distinct, so a group has at most as many as there are ways to cut one text into columns.
+    """
+    size = F.count("*").over(Window.partitionBy(*quoted(group)))
+    return rows.select("*", digest).withColumn(size_column, size).where(F.col(size_column) > 1)

@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates about as many classes as the default cache holds, so the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Lets a task write active and closed rows to their folders without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The default, INT96, has no statistics, so a load mark could not skip row groups.
@@ -66,8 +69,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/strata/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str) -> DataFrame:
-    """Compute ``rows`` once into a new folder and continue from there, free of their lineage."""
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the scratch area and continue from there, free of their lineage."""
+    folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

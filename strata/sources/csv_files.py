@@ -17,32 +17,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted, without
-from strata.functions.rows import is_among
 from strata.sources.folders import Folder
 
 FILE_PATH = "_file_path"
 FILE_NAME = "_file_name"
+FILE_SIZE = "_file_size"
+FILE_TIME = "_file_time"
+FILE_COLUMNS = (FILE_PATH, FILE_NAME, FILE_SIZE, FILE_TIME)
 HEADER = "_header"
 
-# Up to this many files times columns, the layouts are broadcast and the scan skips the folder's other files.
-MAX_BROADCAST_POSITIONS = 2_000_000
-MAX_BROADCAST_FILES = 100_000
+# Up to this many files, and files times columns, their layouts are broadcast; beyond, the records are shuffled.
+MAX_BROADCAST_FILES = 500_000
+MAX_BROADCAST_POSITIONS = 10_000_000
 # More different names than this suggest files without a header line.
 MAX_COLUMNS = 10_000
 
 # Quoted fields may hold line breaks and doubled quotes; short and long records are kept. Records end
 # at LF, and a CR before it is stripped later: Spark's own detection garbles files that mix the two.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIVE", "lineSep": "\n"}
-_PATH_HASH = f"xxhash64({FILE_PATH})"
+# Spark gives a task at most 32 files. If they are smaller than this, so would be the files written from them.
+_SMALL_FILE_BYTES = 2**20
 
 
 def file_identity() -> list[Column]:
-    """``FILE_PATH`` and ``FILE_NAME`` of the file that a row of a file scan comes from."""
-    return [F.col("_metadata.file_path").alias(FILE_PATH), F.col("_metadata.file_name").alias(FILE_NAME)]
+    """The ``FILE_COLUMNS`` of the file that a row of a file scan comes from."""
+    values = ("file_path", "file_name", "file_size", "file_modification_time")
+    return [F.col("_metadata")[value].alias(name) for value, name in zip(values, FILE_COLUMNS)]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``FILE_PATH`` and ``FILE_NAME`` of the non-empty files in and below ``folder``; none is opened."""
+    """The ``FILE_COLUMNS`` of the non-empty files in and below ``folder``; none is opened."""
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(*file_identity())
 
 
@@ -61,34 +65,32 @@ def read_csv_files(folder: str, files: DataFrame, expected_columns: Sequence[str
     Spaces in names become underscores. ``expected_columns`` come first and exist even if no file
     has them. Empty and missing fields are null, and surplus fields are dropped.
     """
-    stamps = without(files.columns, [FILE_PATH, FILE_NAME, HEADER])
-    files = files.selectExpr("*", f"transform({HEADER}.fields, name -> replace(name, ' ', '_')) AS _names")
+    stamps = without(files.columns, [*FILE_COLUMNS, HEADER])
     columns, width = _all_columns(files, expected_columns)
     if clashes := {name.lower() for name in columns} & {name.lower() for name in stamps}:
         raise ValueError(f"Files in {folder} have columns that the load adds itself: {sorted(clashes)}.")
 
-    layouts = (
-        files.withColumn("_wanted", F.lit([name.lower() for name in columns]))
-        .selectExpr("*", "transform(_names, name -> lower(name)) AS _found")
-        .selectExpr(
-            FILE_PATH,
-            *quoted(stamps),
-            "transform(_wanted, name -> int(array_position(_found, name)) - 1) AS _positions",
-            f"{HEADER}.unskipped AS _unskipped",
-        )
+    extent = files.selectExpr("count(*)", f"avg({FILE_SIZE})", f"unix_micros(min({FILE_TIME}))").first()
+    count, average_size, oldest = (value or 0 for value in extent)
+    # Spark tests this filter on the listing, so files that were loaded long ago are not opened again.
+    records = _read_by_position(files.sparkSession, folder, width).where(f"{FILE_TIME} >= timestamp_micros({oldest})")
+
+    layouts = files.withColumn("_wanted", F.lit([name.lower() for name in columns])).selectExpr(
+        FILE_PATH,
+        *quoted(stamps),
+        f"transform(_wanted, name -> int(array_position({HEADER}.folded, name)) - 1) AS _positions",
+        f"{HEADER}.unskipped AS _unskipped",
     )
-    records = _read_by_position(files.sparkSession, folder, width)
-    most_files = min(MAX_BROADCAST_FILES, MAX_BROADCAST_POSITIONS // max(len(columns), 1))
-    hashes = files.selectExpr(_PATH_HASH).limit(most_files + 1).toArrow().column(0).to_pylist()
-    if len(hashes) <= most_files:
-        records, layouts = records.where(is_among(_PATH_HASH, hashes)), F.broadcast(layouts)
+    if count <= MAX_BROADCAST_FILES and count * len(columns) <= MAX_BROADCAST_POSITIONS:
+        layouts = F.broadcast(layouts)
 
     values = [f"nullif(get(_fields, _positions[{i}]), '') AS {quote(name)}" for i, name in enumerate(columns)]
-    return (
+    matched = (
         records.join(layouts, FILE_PATH)
         .where("_unskipped IS NULL OR _unskipped != array_join(_fields, '')")
         .selectExpr(*values, *quoted(stamps))
     )
+    return matched.hint("rebalance") if average_size < _SMALL_FILE_BYTES else matched
 
 
 def write_files(payloads: DataFrame, folder: str, name: Column, content: Column) -> None:
@@ -123,13 +125,13 @@ def _read_by_position(spark: SparkSession, folder: str, width: int) -> DataFrame
 
 
 def _read_header(path: Column) -> Column:
-    """A file's header ``fields``.
+    """A file's column ``names``, with underscores for spaces, and the same ``folded`` to lower case.
 
     Spark takes an empty CRLF line at the top of a file for the header and returns the real one as a
     record. ``unskipped`` then has that record's fields run together, so that it can be left out.
     """
 
-    @F.pandas_udf("fields array<string>, unskipped string")
+    @F.pandas_udf("names array<string>, folded array<string>, unskipped string")
     def read(uris: pd.Series) -> pd.DataFrame:
         file_system, headers = None, []
         for uri in uris:
@@ -141,8 +143,9 @@ def _read_header(path: Column) -> Column:
                 while line in ("\n", "\r\n"):
                     is_unskipped, line = is_unskipped or line == "\r\n", lines.readline()
                 fields = next(csv.reader(itertools.chain([line], lines)), [])
-            headers.append((fields, "".join(fields) if is_unskipped else None))
-        return pd.DataFrame(headers, columns=["fields", "unskipped"])
+            names = [field.replace(" ", "_") for field in fields]
+            headers.append((names, [name.lower() for name in names], "".join(fields) if is_unskipped else None))
+        return pd.DataFrame(headers, columns=["names", "folded", "unskipped"])
 
     return read(_arrow_uri(path))
 
@@ -155,8 +158,8 @@ def _arrow_uri(hadoop_uri: Column) -> Column:
 def _all_columns(files: DataFrame, expected: Sequence[str]) -> tuple[list[str], int]:
     """The expected and the found column names, and the number of fields in the widest header."""
     found = (
-        files.select(F.posexplode("_names").alias("position", "name"))
-        .groupBy(F.lower("name"))
+        files.select(HEADER, F.posexplode(f"{HEADER}.names").alias("position", "name"))
+        .groupBy(F.expr(f"{HEADER}.folded[position]"))
         .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.min("name").alias("name"))
         .orderBy("first", "name")
         .take(MAX_COLUMNS + 1)

@@ -17,6 +17,7 @@ class Folder:
         location = self._hadoop_path(path)
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(location).toString()
+        self._own_entries: set[str] = set()
 
     @property
     def uri(self) -> str:
@@ -41,8 +42,20 @@ class Folder:
         if not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
 
+    def size(self) -> int:
+        """The number of bytes in and below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def new_entry(self, parent: str) -> str:
+        """A name below ``parent`` that nothing has had before."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self._own_entries.add(name)
+        return name
+
     def discard(self, name: str) -> None:
-        """Remove an entry that the caller has just made under a generated name."""
+        """Remove what was written under a name from this object's ``new_entry``; nothing else can be removed."""
+        if name not in self._own_entries:
+            raise ValueError(f"{name} in {self.path} was not made by this run.")
         self._fs.delete(self._entry(name), True)
 
     def has_record(self, name: str) -> bool:

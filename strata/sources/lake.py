@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.columns import quoted, split_names
-from strata.sources.tables import Table
+from strata.sources.tables import Table, TableError
 
 # A name becomes a folder, so it must not leave its parent or be read as a wildcard.
 _UNUSABLE_NAME = re.compile(r"^\.*$|[/\\:*?\[\]{}]")
@@ -33,12 +33,15 @@ class Lake:
 
     def exists(self, lakehouse: str, schema: str, name: str) -> bool:
         """Whether a completely written table is at the address."""
-        return self.table(lakehouse, schema, name).exists()
+        table = self.table(lakehouse, schema, name)
+        return table.exists() or table.foreign_format() is not None
 
     def read(self, lakehouse: str, schema: str, name: str, columns: str = "*") -> DataFrame:
         """Read the comma-separated ``columns`` in list order, or all of them for ``*``."""
         _require_text(columns=columns)
-        rows = self.table(lakehouse, schema, name).read()
+        rows = self.table(lakehouse, schema, name).find_rows()
+        if rows is None:
+            raise TableError(f"There is no table {lakehouse}.{schema}.{name} in {self.root}.")
         wanted = split_names(columns)
         if wanted == ["*"]:
             return rows

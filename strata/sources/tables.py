@@ -11,16 +11,20 @@ says which folders make up the table::
 Folders are grouped into named *parts*, so that a job can replace one part and keep the others
 without reading them. Parts whose name starts with ``_`` hold a job's own state: they change
 together with the rows but are not shown to readers.
+
+A table that another tool keeps at the same kind of address can be read, but is never written to.
 """
 
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+from strata.columns import without
 from strata.session import local_frame
 from strata.sources.folders import Folder
 
@@ -29,7 +33,12 @@ DEFAULT_PART = "rows"
 # Names the folders of a write that has several parts; it never becomes a column of the table.
 PART_COLUMN = "__part"
 
+# Set in the note of a version that holds the same rows as the one before it, in other files.
+REARRANGED_NOTE = "rearranged"
+
 _ATTEMPTS = 10
+# The entry by which another tool's table is recognised, and the Spark format that reads it.
+_FOREIGN_FORMATS = {"_delta_log": "delta", "_SUCCESS": "parquet"}
 # Along each of these, the Parquet reader can read files of an earlier type as a later one.
 _WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
 
@@ -127,11 +136,27 @@ class Table:
         version = version or self.current()
         return self._scan(version.folders(version.row_parts if parts is None else parts), schema or version.schema)
 
+    def find_rows(self) -> DataFrame | None:
+        """The rows of this table or of another tool's table at its path; None if there is neither."""
+        if version := self.latest():
+            return self.read(version)
+        foreign_format = self.foreign_format()
+        return self.spark.read.load(self.path, format=foreign_format) if foreign_format else None
+
+    def foreign_format(self) -> str | None:
+        """The format of the table that another tool keeps at this path, if there is one."""
+        return next((name for entry, name in _FOREIGN_FORMATS.items() if self.folder.has(entry)), None)
+
     def read_added(self, since: Version | None, version: Version | None = None) -> DataFrame:
         """The rows written after version ``since``; for an append-only table, exactly the new rows."""
         version = version or self.current()
-        seen = set(since.folders(since.parts)) if since else set()
-        return self._scan([f for f in version.folders(version.row_parts) if f not in seen], version.schema)
+        if since is None:
+            return self.read(version)
+        added = []
+        for before, after in pairwise(map(self.version, range(since.number, version.number + 1))):
+            if not after.note.get(REARRANGED_NOTE):
+                added += without(after.folders(after.row_parts), before.folders(before.parts))
+        return self._scan(added, version.schema)
 
     def write(self, rows: DataFrame, mode: str, part: Column | str = DEFAULT_PART) -> None:
         """Write in one of the ``WRITE_MODES``. An append matches columns by name and may add some."""
@@ -170,7 +195,9 @@ class Table:
 
     def stage(self, rows: DataFrame, part: Column | str = DEFAULT_PART) -> Staged:
         """Write rows to a new folder, as one named part or split by an expression that names parts."""
-        folder = f"data/{uuid.uuid4().hex}"
+        if foreign_format := self.foreign_format():
+            raise TableError(f"Refused to write {self.path}: it holds another tool's {foreign_format} table.")
+        folder = self.folder.new_entry("data")
         if isinstance(part, str):
             rows.write.parquet(self._locate(folder))
             return Staged(folder, rows.schema, {part: folder})
@@ -233,6 +260,10 @@ class Table:
                 unused += [self._locate(folder) for folder in folders if folder not in used]
         return unused
 
+    def size_of(self, folder: str) -> int:
+        """The number of bytes in one of a version's folders."""
+        return Folder(self.spark, self._locate(folder)).size()
+
     def _has_version(self, number: int) -> bool:
         return self.folder.has_record(f"versions/{number}")
 

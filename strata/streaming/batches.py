@@ -63,4 +63,4 @@ def merge_batches(
 
         retry_on_conflict(attempt)
 
-    return progress.writer(stream).foreachBatch(apply).start()
+    return progress.writer(stream).outputMode("update").foreachBatch(apply).start()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.columns import LOADED_AT, SOURCE_NAME
+from strata.columns import LOADED_AT, SOURCE_NAME, quote, quoted, without
 from strata.functions.rows import all_present
 from strata.functions.times import duration
 from strata.operators.current import as_changes
@@ -52,15 +52,26 @@ def keep_current(
 
 
 def pass_on_once(stream: DataFrame, target: Table, identity: Sequence[str], progress: Progress) -> StreamingQuery:
-    """Start a stream that appends to ``target`` the first row of each distinct ``identity``.
+    """Start a stream that appends one row to ``target`` when it first sees a distinct ``identity``.
 
-    A copy can come any time later, so the state has no watermark and grows with the distinct rows.
+    The other columns take their least value among that batch's copies. A copy can come any time later,
+    so the state has no watermark and grows with the distinct rows.
     """
+    # Unlike ``dropDuplicates``, an aggregate combines a flood of copies before the shuffle.
+    # In a stream the current time is that of the batch, and it is the same when a batch is run again.
+    seen = (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*quoted(identity))
+        .agg(
+            (F.min("_batch") == F.max("_batch")).alias("_is_new"),
+            *[F.min(quote(name)).alias(name) for name in without(stream.columns, identity)],
+        )
+    )
 
     def append(batch: DataFrame, base: Version | None) -> BatchResult:
-        return BatchResult(target.stage(batch), keep=all_parts(base))
+        return BatchResult(target.stage(batch.where("_is_new").select(*quoted(stream.columns))), keep=all_parts(base))
 
-    return merge_batches(stream.dropDuplicates(list(identity)), target, progress, append)
+    return merge_batches(seen, target, progress, append)
 
 
 def count_changes(

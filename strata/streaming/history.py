@@ -20,7 +20,7 @@ from strata.columns import ACTIVE, END, LOADED_AT, START, quoted, without
 from strata.functions.rows import packed
 from strata.functions.times import duration, if_due, instant
 from strata.operators.keyed import stack
-from strata.operators.ordering import KeyOrder, following, previous, running_max
+from strata.operators.ordering import following, order_by_key, previous, running_max
 from strata.operators.scd2 import with_end
 from strata.operators.skew import Skew, measure_skew, split_touched
 from strata.operators.spec import HistorySpec
@@ -71,15 +71,14 @@ def _read_open_parts(history: Table, version: Version) -> DataFrame:
 
 def _advance(rows: DataFrame, skew: Skew, spec: HistorySpec, frontier: datetime, deletes_due_by: datetime) -> DataFrame:
     """The versions and the next tail for the old tail plus a batch, each row labelled with its part."""
-    order = KeyOrder(skew, ["_at", *without(rows.columns, [START])])
     values, at, next_at = packed(spec.tracked(rows.columns)), F.col("_at"), F.col("_next_at")
-    chain = order.annotate(
-        order.split(rows.withColumnRenamed(START, "_at")),
-        _before=previous(values),
-        _after=following(values),
-        _next_at=following(at),
+    order = ["_at", *without(rows.columns, [START])]
+    chain = (
+        order_by_key(rows.withColumnRenamed(START, "_at"), spec.keys, order, skew=skew)
+        .annotate(_before=previous(values), _after=following(values), _next_at=following(at))
+        .annotate(_run_start=running_max(F.when(~values.eqNullSafe(F.col("_before")), at)))
+        .rows()
     )
-    chain = order.annotate(chain, _run_start=running_max(F.when(~values.eqNullSafe(F.col("_before")), at)))
 
     is_final = F.coalesce(next_at < instant(frontier), F.lit(False))
     as_version = F.when(~values.eqNullSafe(F.col("_after")), F.when(is_final, CLOSED_PART).otherwise(ACTIVE_PART))

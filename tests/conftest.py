@@ -12,10 +12,11 @@ from tests.awkward_tables import write_awkward_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving, so that any result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
