@@ -1,14 +1,16 @@
 """Audits and profiles of the firm's raw tables and histories."""
 
 from dataclasses import astuple
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.columns import split_key
+from strata.columns import split_key, without
 from strata.jobs.firm import (
     CUSTOMER,
     DELETE_COLUMN,
+    QUARTER_END,
     RAW_TABLES,
     RUN_TIME,
     SCHEMA,
@@ -20,13 +22,16 @@ from strata.jobs.firm import (
     read_inputs,
     working_lake,
 )
+from strata.operators.changes import change_causes
 from strata.operators.keyed import stack
 from strata.operators.spec import HistorySpec
-from strata.quality import history, keys, profiles
+from strata.quality import history, keys, lateness, profiles
 from strata.quality.suggestion import SUGGESTION_SCHEMA, suggest_settings
 from strata.session import in_parallel, local_frame
 from strata.sources.config import config_rows
 
+# A quarter's figures are reported this long after its end.
+TIME_TO_CLOSE = timedelta(days=1)
 HOT_KEY_SHARE = 0.01
 KEY_COLUMNS = {
     "raw_customer": ["customer_id"],
@@ -70,6 +75,24 @@ def missed_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.missed_flags(source, stored, SUBSCRIPTION)
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose newest change the next load would bury under an older one that arrived later."""
+    return lateness.stale_arrivals(*read_inputs(spark, data_dir, "raw_customer", "stg_customer"), CUSTOMER)
+
+
+def late_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose segment or balance at the quarter's end was revised by rows that came after the close."""
+    customers = read_input(spark, data_dir, "raw_customer")
+    return lateness.revised_since(customers, CUSTOMER, ["segment", "balance"], QUARTER_END, QUARTER_END + TIME_TO_CLOSE)
+
+
+def column_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each customer column makes a new version, to see which are costly to track."""
+    stored = read_input(spark, data_dir, "stg_customer")
+    attributes = without(CUSTOMER.tracked(stored.columns), [*CUSTOMER.keys, CUSTOMER.incremental_column])
+    return change_causes(stored, CUSTOMER, attributes)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that payments and subscriptions refer to but the history lacks, and why."""
     names = ("raw_payment", "raw_subscription")

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.columns import END
+from strata.columns import END, merged_order
 from strata.functions.times import time_as_text
+from strata.operators.keyed import stack
 from strata.operators.scd2 import first_versions
 from strata.plans.dispatch import HARD_DELETE, SOFT_DELETE, Flavour
 from strata.plans.staging import Staging
@@ -28,6 +29,9 @@ DELETE_COLUMN = "deleted_at"
 # The histories were last loaded in April; the rows of May and June are waiting at the run time.
 BACKLOG_START = datetime(2024, 5, 1)
 RUN_TIME = datetime(2024, 7, 1)
+# The last quarter that the histories cover in full.
+QUARTER_START = datetime(2024, 1, 1)
+QUARTER_END = datetime(2024, 4, 1)
 
 CUSTOMER_LOAD = LoadConfig("raw_customer", "stg_customer", "customer_id", "modified_at", DELETE_COLUMN)
 STOCK_LOAD = LoadConfig("raw_stock", "stg_stock", "site_code|bin_code|sku", "__data_loaded_at", DELETE_COLUMN)
@@ -90,11 +94,13 @@ def working_staging(
 
 
 def loaded_history(staging: Staging, config: LoadConfig) -> DataFrame:
-    """A sink's rows after a run. A first load from an empty source leaves no table, which reads as no rows."""
-    sink = staging.sink(config)
-    if sink.exists():
-        return sink.read()
-    return first_versions(staging.source(config).read(), staging.flavour.spec(config), RUN_TIME).where("false")
+    """A sink's rows after a run, with every selected column even if the run found nothing to load."""
+    sink, flavour = staging.sink(config).find_rows(), staging.flavour
+    selected = flavour.selection(config, staging.source(config).current().schema.names)
+    if sink is not None and set(selected) <= set(sink.columns):
+        return sink
+    no_rows = first_versions(staging.source(config).read().select(*selected).limit(0), flavour.spec(config), RUN_TIME)
+    return no_rows if sink is None else stack(sink, no_rows).select(*merged_order(sink.columns, no_rows.columns))
 
 
 def with_text_dates(history: DataFrame, names: Sequence[str] = (DELETE_COLUMN, END)) -> DataFrame:

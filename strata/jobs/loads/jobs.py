@@ -25,6 +25,7 @@ from strata.operators.deletes import due_deletes
 from strata.operators.marks import backlog, read_marks
 from strata.operators.scd2 import classify_batch, collapse_batch
 from strata.plans.dispatch import HARD_DELETE, SOFT_DELETE, Flavour
+from strata.plans.layout import load_time_last
 from strata.plans.loads import preview_counts, preview_rows
 from strata.plans.run_log import COUNT_COLUMNS
 from strata.plans.staging import raise_on_failure
@@ -66,7 +67,7 @@ def scd2_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_incremental_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting stock rows and hard deletes into the stock history."""
-    return _load(spark, data_dir, STOCK_LOAD)
+    return load_time_last(_load(spark, data_dir, STOCK_LOAD))
 
 
 def scd2_incremental_no_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def scd2_catch_up_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the stock backlog in nine weekly loads, so that a value that returns is a version of its own."""
     staging = working_staging(spark, data_dir, [STOCK_LOAD])
     raise_on_failure(staging.catch_up([STOCK_LOAD], CATCH_UP_MONDAYS, series_id="stock-backlog"))
-    return with_text_dates(staging.sink(STOCK_LOAD).read())
+    return with_text_dates(load_time_last(staging.sink(STOCK_LOAD).read()))
 
 
 def apply_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

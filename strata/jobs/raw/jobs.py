@@ -51,7 +51,6 @@ PARTNER_COLUMNS = (
     "Deleted_At",
     "Loyalty_Tier_Code",
 )
-STAMPED_COLUMNS = (FILE_ID, *PARTNER_COLUMNS, *INGEST_COLUMNS)
 
 IDENTITY_RULES = (
     FieldRule("Customer_Id", "customer_id", parse_id, required=True),
@@ -88,7 +87,7 @@ def raw_stamped_append(spark: SparkSession, data_dir: str) -> DataFrame:
         deliver(files, landing.folder)
         append_new_files(landing, raw)
     append_new_files(landing, raw)
-    return raw.read().select(*STAMPED_COLUMNS)
+    return stamped_records(raw)
 
 
 def raw_typed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,8 @@ def raw_typed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     deliver(register, landing.folder)
     append_new_files(landing, raw)
     type_new_records(raw, typed, quarantine, PARTNER_RULES)
-    return stack(typed.read(), quarantine.read()).select(FILE_ID, "customer_id", "modified_at", "balance", REASON)
+    records = stack(typed.read(), quarantine.read())
+    return records.select(F.col(FILE_ID).alias("file_id"), "customer_id", "modified_at", "balance", REASON)
 
 
 def csv_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def csv_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each landed file's header, its short and overlong records, and whether it was delivered before."""
-    return audit_files(read_input(spark, data_dir, "landing_files"), FILE_ID, "content")
+    return audit_files(read_input(spark, data_dir, "landing_files"), "file_id", "content")
 
 
 def partner_landing(lake: Lake, register: DataFrame) -> Landing:
@@ -129,6 +129,11 @@ def partner_table(lake: Lake, layer: str = "raw") -> Table:
     return lake.table(RAW_LAKEHOUSE, SCHEMA, f"{layer}_partner_customer")
 
 
+def stamped_records(raw: Table) -> DataFrame:
+    """The raw table's known fields, between the ``file_id`` and the ingest columns."""
+    return raw.read().select(F.col(FILE_ID).alias("file_id"), *PARTNER_COLUMNS, *INGEST_COLUMNS)
+
+
 def split_by_landing(register: DataFrame, *cuts: datetime) -> list[DataFrame]:
     """The files that landed before the first cut, between each two, and from the last one on."""
     is_before = [F.lit(False), *[F.col("landed_at") < instant(cut) for cut in cuts], F.lit(True)]

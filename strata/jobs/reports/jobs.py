@@ -9,6 +9,8 @@ from strata.columns import START, business_columns
 from strata.functions.times import month_of
 from strata.jobs.firm import (
     CUSTOMER,
+    QUARTER_END,
+    QUARTER_START,
     REPORTING_LAKEHOUSE,
     RUN_TIME,
     SCHEMA,
@@ -27,8 +29,6 @@ from strata.operators.temporal_joins import attach_current, attach_version, over
 FIRST_DAY = date(2023, 1, 1)
 LAST_DAY = date(2024, 4, 30)
 SNAPSHOT_TIME = datetime(2024, 3, 15, 12)
-QUARTER_START = datetime(2024, 1, 1)
-QUARTER_END = datetime(2024, 4, 1)
 AUDITED_COLUMNS = ("full_name", "email", "phone", "city", "segment", "parent_id", "balance", "notes")
 
 

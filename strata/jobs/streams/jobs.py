@@ -17,8 +17,8 @@ from strata.jobs.firm import (
     with_text_dates,
     working_lake,
 )
-from strata.jobs.raw.jobs import STAMPED_COLUMNS, partner_landing, partner_table, split_by_landing
-from strata.plans.ingest import deliver
+from strata.jobs.raw.jobs import partner_landing, partner_table, split_by_landing, stamped_records
+from strata.plans.ingest import append_new_files, deliver
 from strata.sources.tables import Table
 from strata.streaming.batches import Progress
 from strata.streaming.feeds import count_changes, keep_current, pass_on_once, watch_landing
@@ -36,7 +36,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in split_by_landing(register, *DELIVERY_CUTS):
         deliver(files, landing.folder)
         watch_landing(landing, raw, _progress(raw)).awaitTermination()
-    return raw.read().select(*STAMPED_COLUMNS)
+    # A stream that has found no file has not created its table either.
+    if not raw.exists():
+        append_new_files(landing, raw)
+    return stamped_records(raw)
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:

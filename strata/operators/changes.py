@@ -29,6 +29,26 @@ def column_changes(history: DataFrame, spec: HistorySpec, columns: Sequence[str]
     )
 
 
+def change_causes(history: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
+    """For each of ``columns`` that ever changes: its ``changes``, their ``keys``, and its ``sole_changes``.
+
+    A sole change is one in which no other of the columns took part, so not tracking the column saves a version.
+    """
+    differing = [F.when(~F.col(quote(name)).eqNullSafe(F.col("_before")[name]), name) for name in columns]
+    return (
+        _ordered_versions(history, spec)
+        .annotate(_before=previous(packed(columns)))
+        .rows()
+        .where("_before IS NOT NULL")
+        .select(*quoted(spec.keys), F.array_compact(F.array(*differing)).alias("_changed"))
+        .withColumn("column_name", F.explode("_changed"))
+        .groupBy(*quoted(spec.keys), "column_name")
+        .agg(F.count("*").alias("_changes"), F.count_if(F.size("_changed") == 1).alias("_sole"))
+        .groupBy("column_name")
+        .agg(F.sum("_changes").alias("changes"), F.count("*").alias("keys"), F.sum("_sole").alias("sole_changes"))
+    )
+
+
 def change_feed(history: DataFrame, spec: HistorySpec, columns: Sequence[str], run_time: datetime) -> DataFrame:
     """The history as ``insert``, ``update`` and ``delete`` events, numbered per key in ``seq`` for replay."""
     deleted_at = F.when(~is_active(), if_due(spec.delete_time(history), run_time))

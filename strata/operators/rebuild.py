@@ -13,8 +13,9 @@ from strata.operators.keyed import greatest_per_key, stack
 from strata.operators.marks import read_marks
 from strata.operators.ordering import Step, after_run, following, order_by_key, previous, running_sum
 from strata.operators.scd2 import with_end
-from strata.operators.skew import measure_skew
+from strata.operators.skew import measure_skew, split_touched
 from strata.operators.spec import HistorySpec
+from strata.session import materialize
 
 # Marks the versions that ``restate_late_rows`` spliced in.
 IS_LATE = "__is_late"
@@ -46,24 +47,21 @@ def repair(history: DataFrame, spec: HistorySpec, run_time: datetime) -> tuple[D
 def restate_late_rows(history: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFrame:
     """Splice in the changes that were loaded at or below the history's mark but never reached it.
 
-    Only the late versions and the rows directly before them get new ends.
+    Only the late versions and the rows directly before them get new ends. If there are few, the rows
+    of all other keys are not shuffled.
     """
     marks = read_marks(history, spec)
-    change = [*spec.keys, spec.incremental_column]
     columns = without(history.columns, [IS_LATE])
-    delivered = source.where(~marks.is_pending() & all_present(spec.keys) & spec.change_time(source).isNotNull())
-    late = (
-        greatest_per_key(delivered.drop(*without(source.columns, columns)), change, [LOADED_AT])
-        .join(history.select(*quoted(change)).distinct(), change, "left_anti")
-        .withColumn(START, spec.start_time(source))
-    )
+    late = materialize(_late_versions(source.where(~marks.is_pending()), history, spec), "late-versions")
     stored = history if IS_LATE in history.columns else history.withColumn(IS_LATE, F.lit(False))
+    stored_count, late_count = marks.active_rows + marks.closed_rows, late.count()
+    touched, untouched = split_touched(stored, stored_count, late, late_count, spec.keys)
     rows = stack(
-        stored.withColumn("_spliced", F.lit(False)),
+        touched.withColumn("_spliced", F.lit(False)),
         late.withColumns({IS_LATE: F.lit(True), "_spliced": F.lit(True)}),
     )
 
-    skew = measure_skew(stack(history, delivered), spec.keys)
+    skew = measure_skew(rows, spec.keys, at_most=stored_count + late_count)
     ordered = order_by_key(rows, spec.keys, [START, "_spliced", LOADED_AT, END, *columns], skew=skew)
     rows = ordered.annotate(_next=following(packed([START, "_spliced"]))).rows()
 
@@ -72,7 +70,7 @@ def restate_late_rows(history: DataFrame, source: DataFrame, spec: HistorySpec)
     end = F.least(deleted, F.col("_next")[START] - duration(spec.gap))
     rows = with_end(rows.withColumn("_before", packed([END, ACTIVE])), end)
     kept = {name: F.when(is_affected, F.col(name)).otherwise(F.col("_before")[name]) for name in (END, ACTIVE)}
-    return rows.withColumns(kept).select(*quoted(columns), IS_LATE)
+    return stack(rows.withColumns(kept).select(*quoted(columns), IS_LATE), untouched)
 
 
 def roll_back(history: DataFrame, spec: HistorySpec, cut: datetime) -> DataFrame:
@@ -140,6 +138,17 @@ def versions_from_events(
     )
 
 
+def _late_versions(delivered: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The last copy of each change, told by key and change time, that was delivered but is not in the history."""
+    change = [*spec.keys, spec.incremental_column]
+    usable = delivered.where(all_present(spec.keys) & spec.change_time(delivered).isNotNull())
+    return (
+        greatest_per_key(usable.drop(*without(delivered.columns, history.columns)), change, [LOADED_AT])
+        .join(history.select(*quoted(change)).distinct(), change, "left_anti")
+        .withColumn(START, spec.start_time(delivered))
+    )
+
+
 def _chain_by_start(rows: DataFrame, collapse: Step, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """``collapse`` rows into versions, and end each at its due delete or just before the next start."""
     columns = collapse(rows).columns

@@ -24,7 +24,8 @@ from strata.sources.csv_files import (
 )
 from strata.sources.tables import Table, all_parts, retry_on_conflict
 
-FILE_ID = "file_id"
+# A bookkeeping name, so that a record that comes again in another file is not taken for a change.
+FILE_ID = "__file_id"
 
 # The part of a raw table that lists the files it has taken in.
 _LOADED_FILES = "_files"
@@ -53,7 +54,7 @@ def from_register(register: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Describes files named ``<file_id>.csv`` by a register with ``landed_at``, ``source_name`` and ``entity_name``."""
     entries = register.select(
         _registered_name().alias(FILE_NAME),
-        FILE_ID,
+        F.col("file_id").alias(FILE_ID),
         F.col("landed_at").alias(LOADED_AT),
         F.col("source_name").alias(SOURCE_NAME),
         F.col("entity_name").alias(ENTITY_NAME),
@@ -80,14 +81,15 @@ def append_new_files(landing: Landing, raw: Table, listing: DataFrame | None = N
     The records and the list of their files are published together, so a run that stops leaves no
     file half loaded and a repeated run loads none twice. ``listing`` narrows the files considered.
     """
-    files = landing.describe(list_files(raw.spark, landing.folder) if listing is None else listing)
-    files = files.select(*FILE_COLUMNS, FILE_ID, *INGEST_COLUMNS)
+    listing = list_files(raw.spark, landing.folder) if listing is None else listing
 
     def attempt() -> None:
         base = raw.latest()
-        new_files = files
+        # Described only now, so that a load time taken from the clock is later than all that ``base`` has.
+        new_files = landing.describe(listing).select(*FILE_COLUMNS, FILE_ID, *INGEST_COLUMNS)
         if base:
-            new_files = files.join(raw.read(base, [_LOADED_FILES], files.schema).select(FILE_ID), FILE_ID, "left_anti")
+            loaded = raw.read(base, [_LOADED_FILES], new_files.schema).select(FILE_ID)
+            new_files = new_files.join(loaded, FILE_ID, "left_anti")
         receipts = raw.stage(with_headers(new_files), _LOADED_FILES)
         new_files = raw.read_staged(receipts)
         if base and new_files.isEmpty():
@@ -136,4 +138,4 @@ def ingest_and_stage(
 
 
 def _registered_name() -> Column:
-    return F.concat(F.col(FILE_ID).cast("string"), F.lit(".csv"))
+    return F.concat(F.col("file_id").cast("string"), F.lit(".csv"))

@@ -4,9 +4,10 @@ Closed versions never change. Keeping them apart from the active ones lets a loa
 active part and add to the closed one, so its cost does not grow with the length of the history.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.columns import LOADED_AT, VALIDITY_COLUMNS, quoted, without
 from strata.functions.rows import is_active
 from strata.sources.tables import Version
 
@@ -23,6 +24,12 @@ def history_part() -> Column:
     return F.when(is_active(), ACTIVE_PART).otherwise(CLOSED_PART)
 
 
+def load_time_last(history: DataFrame) -> DataFrame:
+    """The column order of merged tables with a composite key, which end in the load time and validity columns."""
+    last = [LOADED_AT, *VALIDITY_COLUMNS]
+    return history.selectExpr(*quoted([*without(history.columns, last), *last]))
+
+
 def archive_parts(version: Version) -> list[str]:
     """The monthly archives of closed rows."""
     return [part for part in version.row_parts if part.startswith(ARCHIVE_PREFIX)]

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from strata.columns import END, LOADED_AT, START, VALIDITY_COLUMNS, quoted, without
+from strata.columns import END, START, quoted
 from strata.functions.rows import is_active
 from strata.functions.times import if_due
 from strata.operators.deletes import close_deleted
@@ -20,7 +20,7 @@ from strata.operators.marks import Marks, backlog, mark_aggregates, pending_dele
 from strata.operators.scd2 import ADDED_AS, CLOSED_BY_DELETE, first_versions, merge_versions
 from strata.operators.skew import split_touched
 from strata.operators.spec import HistorySpec
-from strata.plans.layout import MARKS_NOTE, history_part, open_parts, settled_parts
+from strata.plans.layout import MARKS_NOTE, history_part, load_time_last, open_parts, settled_parts
 from strata.plans.run_log import SKIPPED, SUCCESS
 from strata.sources.tables import Staged, Table, Version
 
@@ -139,10 +139,9 @@ def _counts(before: Marks, seen: dict) -> dict[str, int]:
 
 
 def _as_stored(rows: DataFrame, base: Version, spec: HistorySpec) -> DataFrame:
-    """Keep the sink's timestamp type. Tables with a composite key end in the load time and validity columns."""
+    """Merged rows in the sink's timestamp type and column order."""
     rows = rows.withColumns({name: F.col(name).cast(base.schema[name].dataType) for name in (START, END)})
-    last = [LOADED_AT, *VALIDITY_COLUMNS]
-    return rows.selectExpr(*quoted([*without(rows.columns, last), *last])) if len(spec.keys) > 1 else rows
+    return load_time_last(rows) if len(spec.keys) > 1 else rows
 
 
 def _advanced(before: Marks, seen: dict, counts: dict[str, int]) -> Marks:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZTy
 
 from strata.columns import LOADED_AT, SOFT_DELETE_FLAG, business_columns, quote, without
 from strata.functions.rows import all_present, fingerprint
-from strata.functions.times import seconds_between, time_of, unless_open
+from strata.functions.times import time_of, unless_open
 
 SUGGESTION_SCHEMA = (
     "primary_key string, incremental_column string, hard_delete_column string, has_soft_deletes boolean, "

@@ -12,6 +12,10 @@ MAX_LOADS = 100_000
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+class ConfigError(ValueError):
+    """The configuration cannot be used as it is."""
+
+
 @dataclass(frozen=True)
 class LoadConfig:
     """One row of the configuration. Anything may be blank; a run reports what it cannot work with.
@@ -56,5 +60,5 @@ def config_rows(config: DataFrame) -> list[LoadConfig]:
     known = [field.name for field in fields(LoadConfig) if field.name in config.columns]
     rows = config.select(*known).take(MAX_LOADS + 1)
     if len(rows) > MAX_LOADS:
-        raise ValueError(f"A load configuration can have at most {MAX_LOADS} rows.")
+        raise ConfigError(f"A load configuration can have at most {MAX_LOADS} rows.")
     return [LoadConfig(**row.asDict()) for row in rows]

@@ -46,11 +46,11 @@ def keep_history(
         extent = rows.selectExpr(f"string(min({START}))", f"string(max({START}))", "count(*)")
         earliest, frontier, count = extent.first()
         if not count:
-            return None
+            return None if base else BatchResult(history.stage(with_end(rows, F.lit(None)), ACTIVE_PART))
         unchanged = []
-        if base:
-            if earliest < base.properties[_FRONTIER]:
-                raise ValueError(f"Rows loaded at {earliest} came after rows loaded at {base.properties[_FRONTIER]}.")
+        if reached := base and base.properties.get(_FRONTIER):
+            if earliest < reached:
+                raise ValueError(f"Rows loaded at {earliest} came after rows loaded at {reached}.")
             stored = _read_open_parts(history, base)
             stored_count = stored.count()
             touched, untouched = split_touched(stored, stored_count, rows, count, spec.keys)

@@ -1,7 +1,10 @@
 """Reading results into Python and comparing them, whatever their row order."""
 
+import importlib
+import inspect
+import pkgutil
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -9,6 +12,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+import strata.jobs
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every ready-made job, by name."""
+    areas = [area.name for area in pkgutil.iter_modules(strata.jobs.__path__) if area.ispkg]
+    modules = [importlib.import_module(f"strata.jobs.{area}.jobs") for area in areas]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(job).parameters) == ["spark", "data_dir"]
+    }
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()

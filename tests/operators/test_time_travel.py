@@ -1,0 +1,60 @@
+"""Joins over time and hierarchies on shapes that would be quadratic or endless if done naively."""
+
+import random
+
+from pyspark.sql import functions as F
+
+from strata.columns import ACTIVE, LOADED_AT, START
+from strata.operators.hierarchy import top_ancestors
+from strata.operators.snapshots import as_of
+from strata.operators.temporal_joins import attach_version, overlapping_periods
+from strata.session import local_frame
+from tests.people import SPEC, before, day, history_of, in_order, stored
+
+
+def tangled_versions(seed: int, count: int) -> list[tuple]:
+    """Name, start and end of versions that nest, overlap, leave gaps or end before they start."""
+    dice = random.Random(seed)
+    spans = [(start, start + dice.choice([-3, 0, 2, 9, 150])) for start in dice.sample(range(900), count)]
+    return [(f"v{start}", day(1, minutes=start), day(1, minutes=end)) for start, end in spans]
+
+
+def test_the_minute_between_two_versions_belongs_to_the_earlier(spark):
+    history = history_of(spark, stored(1, "A", day(1), before(2)), stored(1, "B", day(2)), stored(2, "undated", None))
+    moments = [day(1, microseconds=-1), day(1), day(2, microseconds=-1), day(2)]
+    assert [[row.name for row in as_of(history, SPEC, at).collect()] for at in moments] == [[], ["A"], ["A"], ["B"]]
+
+
+def test_each_fact_gets_the_holding_version_that_started_last(spark, either_slicing):
+    tangle, times = tangled_versions(1, 60), [day(1, minutes=minute) for minute in range(0, 1100, 3)]
+    history = history_of(spark, *[stored(1, *version) for version in tangle * 2])
+    facts = local_frame(spark, [(1, time) for time in times], "id bigint, at timestamp_ntz")
+
+    def holding(time) -> str | None:
+        candidates = [(start, name) for name, start, end in tangle if start <= time < end + SPEC.gap]
+        return max(candidates)[1] if candidates else None
+
+    result = attach_version(facts, history, SPEC, "at", {"name": "name"})
+    assert in_order(result) == [(1, time, holding(time)) for time in times]
+
+
+def test_two_long_histories_of_one_key_meet_in_exactly_their_overlaps(spark, either_slicing):
+    lefts, rights = tangled_versions(2, 120), tangled_versions(3, 300)
+    left, right = (history_of(spark, *[stored(1, *version) for version in side]) for side in (lefts, rights))
+    pairs = [(1, a[0], b[0], max(a[1], b[1]), min(a[2], b[2]) + SPEC.gap) for a in lefts for b in rights]
+    result = overlapping_periods(left, right.withColumnRenamed("name", "other"), SPEC, ["name"], ["other"])
+    assert in_order(result) == sorted(pair for pair in pairs if pair[3] < pair[4])
+
+
+def test_hierarchies_are_followed_to_any_depth_and_cycles_are_named(spark, either_slicing):
+    chain = [(member, member - 1) for member in range(1, 71)]
+    star = [(member, 70) for member in range(100, 120)]
+    cycles = [(200, 200), (201, 202), (202, 203), (203, 201), (204, 201)]
+    members = local_frame(spark, [*chain, *star, *cycles, (300, None), (None, 1)], "id bigint, parent bigint")
+    history = members.withColumns({START: F.lit(0), LOADED_AT: F.lit(0), ACTIVE: F.lit(1)})
+    assert in_order(top_ancestors(history, "id", "parent")) == [
+        *[(member, 1, member - 1, False) for member, _ in chain],
+        *[(member, 1, 70, False) for member, _ in star],
+        *[(member, None, None, True) for member, _ in cycles],
+        (300, 300, 0, False),
+    ]
