@@ -7,8 +7,9 @@ WITH versions AS (
         (sum(copies) - count(*))::BIGINT AS repeated_rows,
         count(*) FILTER (__effective_from_date IS NULL OR __effective_to_date IS NULL) AS null_dates,
         count(*) FILTER (__effective_to_date < __effective_from_date) AS inverted,
-        count(*) FILTER ((__is_active = 1) <> (__effective_to_date IS NOT DISTINCT FROM TIMESTAMP '9999-12-01'))
-            AS wrong_flag,
+        count(*) FILTER (
+            (__is_active = 1) <> (__effective_to_date IS NOT DISTINCT FROM TIMESTAMP '9999-12-01')
+        ) AS wrong_flag,
         count(*) FILTER (__is_active = 1 AND deleted_at <= TIMESTAMP '2024-07-01') AS active_deleted
     FROM versions
     GROUP BY customer_id
@@ -22,13 +23,13 @@ WITH versions AS (
 ), pair_faults AS (
     SELECT customer_id,
         count(*) FILTER (starts_at < end_before) AS overlapping,
-        count(*) FILTER (starts_at > end_before + INTERVAL 1 MINUTE AND end_before IS DISTINCT FROM
-            delete_before) AS gaps
+        count(*) FILTER (
+            starts_at > end_before + INTERVAL 1 MINUTE AND end_before IS DISTINCT FROM delete_before
+        ) AS gaps
     FROM neighbours
     GROUP BY customer_id
 )
 SELECT s.*, coalesce(overlapping, 0) AS overlap_count, coalesce(gaps, 0) AS gap_count
 FROM single_faults s
 LEFT JOIN pair_faults p ON p.customer_id IS NOT DISTINCT FROM s.customer_id
-WHERE extra_active + repeated_rows + null_dates + inverted + wrong_flag + active_deleted + overlap_count +
-    gap_count > 0
+WHERE extra_active + repeated_rows + null_dates + inverted + wrong_flag + active_deleted + overlap_count + gap_count > 0

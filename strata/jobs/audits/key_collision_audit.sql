@@ -9,8 +9,8 @@ WITH counted AS (
     )
     GROUP BY site_code, bin_code, sku
 )
-SELECT site_code, bin_code, sku, primary_key, count(*) OVER (PARTITION BY primary_key) AS sharing_keys,
-    raw_rows, stored_rows
+SELECT site_code, bin_code, sku, primary_key, count(*) OVER (PARTITION BY primary_key) AS sharing_keys, raw_rows,
+    stored_rows
 FROM counted
 WHERE primary_key IS NOT NULL
 QUALIFY sharing_keys > 1

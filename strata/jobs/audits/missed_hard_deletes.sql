@@ -2,8 +2,11 @@
 WITH deletes AS (
     SELECT customer_id, max(deleted_at) AS missed_delete_at
     FROM raw_customer
-    WHERE deleted_at <= (SELECT coalesce(max(deleted_at), TIMESTAMP '1900-01-01') FROM stg_customer WHERE
-        deleted_at::DATE <> '9999-12-01')
+    WHERE deleted_at <= (
+        SELECT coalesce(max(deleted_at), TIMESTAMP '1900-01-01')
+        FROM stg_customer
+        WHERE deleted_at::DATE <> '9999-12-01'
+    )
     GROUP BY customer_id
 )
 SELECT d.customer_id, missed_delete_at, count(*) AS active_rows, max(__effective_from_date) AS active_since

@@ -5,8 +5,12 @@ WITH mentions AS (
     SELECT 'raw_subscription', customer_id, __data_loaded_at FROM raw_subscription
 )
 SELECT referring_table, customer_id, count(*) AS referring_rows, min(__data_loaded_at) AS first_loaded_at,
-    CASE WHEN customer_id IN (SELECT customer_id FROM raw_customer WHERE __data_loaded_at > coalesce((SELECT
-        max(__data_loaded_at) FROM stg_customer), '-infinity')) THEN 'waiting'
+    CASE WHEN customer_id IN (
+        SELECT customer_id
+        FROM raw_customer
+        WHERE __data_loaded_at > coalesce((SELECT max(__data_loaded_at) FROM stg_customer), '-infinity')
+    )
+        THEN 'waiting'
         WHEN customer_id IN (SELECT customer_id FROM raw_customer) THEN 'missed'
         ELSE 'unknown' END AS finding
 FROM mentions m

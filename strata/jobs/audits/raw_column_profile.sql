@@ -1,68 +1,16 @@
--- A profile of each of the raw customers' business columns.
-SELECT 'customer_id' AS column_name, count(*) AS row_count, count(*) - count(customer_id) AS null_count,
-    count(DISTINCT customer_id) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(customer_id) AS n FROM raw_customer GROUP BY customer_id)) AS
-        top_count,
-    NULL::BIGINT AS blank_count, NULL::INTEGER AS max_length
-FROM raw_customer
-UNION ALL
-SELECT 'full_name' AS column_name, count(*) AS row_count, count(*) - count(full_name) AS null_count,
-    count(DISTINCT full_name) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(full_name) AS n FROM raw_customer GROUP BY full_name)) AS
-        top_count,
-    count(*) FILTER (regexp_full_match(full_name, ' *')) AS blank_count, max(length(full_name))::INTEGER AS
-        max_length
-FROM raw_customer
-UNION ALL
-SELECT 'email' AS column_name, count(*) AS row_count, count(*) - count(email) AS null_count,
-    count(DISTINCT email) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(email) AS n FROM raw_customer GROUP BY email)) AS top_count,
-    count(*) FILTER (regexp_full_match(email, ' *')) AS blank_count, max(length(email))::INTEGER AS max_length
-FROM raw_customer
-UNION ALL
-SELECT 'phone' AS column_name, count(*) AS row_count, count(*) - count(phone) AS null_count,
-    count(DISTINCT phone) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(phone) AS n FROM raw_customer GROUP BY phone)) AS top_count,
-    count(*) FILTER (regexp_full_match(phone, ' *')) AS blank_count, max(length(phone))::INTEGER AS max_length
-FROM raw_customer
-UNION ALL
-SELECT 'city' AS column_name, count(*) AS row_count, count(*) - count(city) AS null_count,
-    count(DISTINCT city) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(city) AS n FROM raw_customer GROUP BY city)) AS top_count,
-    count(*) FILTER (regexp_full_match(city, ' *')) AS blank_count, max(length(city))::INTEGER AS max_length
-FROM raw_customer
-UNION ALL
-SELECT 'segment' AS column_name, count(*) AS row_count, count(*) - count(segment) AS null_count,
-    count(DISTINCT segment) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(segment) AS n FROM raw_customer GROUP BY segment)) AS
-        top_count,
-    count(*) FILTER (regexp_full_match(segment, ' *')) AS blank_count, max(length(segment))::INTEGER AS
-        max_length
-FROM raw_customer
-UNION ALL
-SELECT 'parent_id' AS column_name, count(*) AS row_count, count(*) - count(parent_id) AS null_count,
-    count(DISTINCT parent_id) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(parent_id) AS n FROM raw_customer GROUP BY parent_id)) AS
-        top_count,
-    NULL::BIGINT AS blank_count, NULL::INTEGER AS max_length
-FROM raw_customer
-UNION ALL
-SELECT 'balance' AS column_name, count(*) AS row_count, count(*) - count(balance) AS null_count,
-    count(DISTINCT balance) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(balance) AS n FROM raw_customer GROUP BY balance)) AS
-        top_count,
-    NULL::BIGINT AS blank_count, NULL::INTEGER AS max_length
-FROM raw_customer
-UNION ALL
-SELECT 'notes' AS column_name, count(*) AS row_count, count(*) - count(notes) AS null_count,
-    count(DISTINCT notes) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(notes) AS n FROM raw_customer GROUP BY notes)) AS top_count,
-    count(*) FILTER (regexp_full_match(notes, ' *')) AS blank_count, max(length(notes))::INTEGER AS max_length
-FROM raw_customer
-UNION ALL
-SELECT 'modified_at' AS column_name, count(*) AS row_count, count(*) - count(modified_at) AS null_count,
-    count(DISTINCT modified_at) AS distinct_count,
-    (SELECT coalesce(max(n), 0) FROM (SELECT count(modified_at) AS n FROM raw_customer GROUP BY modified_at)) AS
-        top_count,
-    NULL::BIGINT AS blank_count, NULL::INTEGER AS max_length
-FROM raw_customer
+-- Nulls, distinct values, top frequency, blanks and length of each business column of the raw customers.
+WITH profiled(column_name, is_text) AS (
+    VALUES ('customer_id', false), ('full_name', true), ('email', true), ('phone', true), ('city', true),
+        ('segment', true), ('parent_id', false), ('balance', false), ('notes', true), ('modified_at', false)
+), cells AS (
+    SELECT column_name, cell, count(cell) OVER (PARTITION BY column_name, cell) AS alike
+    FROM (SELECT COLUMNS(*)::TEXT FROM raw_customer)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+)
+SELECT column_name, count(alike) AS row_count, count(alike) - count(cell) AS null_count,
+    count(DISTINCT cell) AS distinct_count, coalesce(max(alike), 0) AS top_count,
+    CASE WHEN is_text THEN count(*) FILTER (regexp_full_match(cell, ' *')) END AS blank_count,
+    CASE WHEN is_text THEN max(length(cell))::INTEGER END AS max_length
+FROM profiled
+LEFT JOIN cells USING (column_name)
+GROUP BY column_name, is_text

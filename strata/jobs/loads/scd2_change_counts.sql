@@ -9,8 +9,10 @@ WITH batch AS (
     WHERE __data_loaded_at > coalesce((SELECT max(__data_loaded_at) FROM stg_customer), '-infinity')
     GROUP BY customer_id, full_name, email, phone, city, segment, parent_id, balance, notes, modified_at
 ), chained AS (
-    SELECT *, struct_pack(customer_id, full_name, email, phone, city, segment, parent_id, balance, notes,
-        modified_at) AS tracked,
+    SELECT *,
+        struct_pack(
+            customer_id, full_name, email, phone, city, segment, parent_id, balance, notes, modified_at
+        ) AS tracked,
         row_number() OVER (
             PARTITION BY customer_id
             ORDER BY is_stored DESC, arrived_at NULLS FIRST, modified_at NULLS FIRST, full_name NULLS FIRST,
@@ -22,8 +24,8 @@ WITH batch AS (
     FROM (
         SELECT *, true AS is_stored, __effective_from_date AS arrived_at FROM stg_customer WHERE __is_active = 1
         UNION ALL BY NAME
-        SELECT *, false AS is_stored, __data_loaded_at AS arrived_at, modified_at AS __effective_from_date FROM
-            batch
+        SELECT *, false AS is_stored, __data_loaded_at AS arrived_at, modified_at AS __effective_from_date
+        FROM batch
     )
 ), changed AS (
     SELECT * FROM chained
@@ -39,13 +41,17 @@ WITH batch AS (
     SELECT customer_id, max(deleted_at) AS delete_time
     FROM raw_customer
     WHERE deleted_at <= TIMESTAMP '2024-07-01'
-        AND deleted_at > (SELECT coalesce(max(deleted_at), TIMESTAMP '1900-01-01') FROM stg_customer WHERE
-            deleted_at::DATE <> '9999-12-01')
+        AND deleted_at > (
+            SELECT coalesce(max(deleted_at), TIMESTAMP '1900-01-01')
+            FROM stg_customer
+            WHERE deleted_at::DATE <> '9999-12-01'
+        )
     GROUP BY customer_id
 ), merged AS (
     SELECT v.*,
-        CASE WHEN place = max(place) FILTER (is_stored OR starts_at IS NULL OR starts_at <= delete_time OR
-            list_contains(sent_with, delete_time))
+        CASE WHEN place = max(place) FILTER (
+            is_stored OR starts_at IS NULL OR starts_at <= delete_time OR list_contains(sent_with, delete_time)
+        )
             OVER (PARTITION BY v.customer_id) THEN delete_time END AS closed_at
     FROM linked v
     LEFT JOIN deletes d ON v.customer_id IS NOT DISTINCT FROM d.customer_id

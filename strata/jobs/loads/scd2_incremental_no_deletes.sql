@@ -11,18 +11,24 @@ WITH batch AS (
     SELECT *, struct_pack(sku, title, category, list_price, modified_at) AS tracked,
         row_number() OVER (
             PARTITION BY sku
-            ORDER BY is_stored DESC, arrived_at NULLS FIRST, CASE WHEN regexp_full_match(modified_at,
-                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(modified_at,
-                '%Y-%m-%d %H:%M:%S') END NULLS FIRST, title NULLS FIRST, category NULLS FIRST,
+            ORDER BY is_stored DESC, arrived_at NULLS FIRST,
+                CASE
+                    WHEN regexp_full_match(modified_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                        THEN try_strptime(modified_at, '%Y-%m-%d %H:%M:%S')
+                END NULLS FIRST,
+                title NULLS FIRST, category NULLS FIRST,
                 list_price NULLS FIRST, modified_at NULLS FIRST, __data_loaded_at NULLS FIRST,
                 __source_name NULLS FIRST, __entity_name NULLS FIRST, __effective_to_date NULLS FIRST
         ) AS place
     FROM (
         SELECT *, true AS is_stored, __effective_from_date AS arrived_at FROM stg_product WHERE __is_active = 1
         UNION ALL BY NAME
-        SELECT *, false AS is_stored, __data_loaded_at AS arrived_at, CASE WHEN regexp_full_match(modified_at,
-            '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(modified_at,
-            '%Y-%m-%d %H:%M:%S') END AS __effective_from_date FROM batch
+        SELECT *, false AS is_stored, __data_loaded_at AS arrived_at,
+            CASE
+                WHEN regexp_full_match(modified_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                    THEN try_strptime(modified_at, '%Y-%m-%d %H:%M:%S')
+            END AS __effective_from_date
+        FROM batch
     )
 ), changed AS (
     SELECT * FROM chained

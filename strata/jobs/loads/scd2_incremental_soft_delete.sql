@@ -2,8 +2,8 @@
 WITH batch AS (
     SELECT subscription_id, customer_id, plan_code, seats, monthly_fee, auto_renew, renews_on, promo_code,
         modified_at,
-        max(__is_deleted) AS __is_deleted, max(__deleted_at) AS __deleted_at, max(__data_loaded_at) AS
-            __data_loaded_at,
+        max(__is_deleted) AS __is_deleted, max(__deleted_at) AS __deleted_at,
+        max(__data_loaded_at) AS __data_loaded_at,
         last(__source_name ORDER BY __data_loaded_at, __source_name, __entity_name) AS __source_name,
         last(__entity_name ORDER BY __data_loaded_at, __source_name, __entity_name) AS __entity_name
     FROM raw_subscription
@@ -11,8 +11,11 @@ WITH batch AS (
     GROUP BY subscription_id, customer_id, plan_code, seats, monthly_fee, auto_renew, renews_on, promo_code,
         modified_at
 ), chained AS (
-    SELECT *, struct_pack(subscription_id, customer_id, plan_code, seats, monthly_fee, auto_renew, renews_on,
-        promo_code, modified_at) AS tracked,
+    SELECT *,
+        struct_pack(
+            subscription_id, customer_id, plan_code, seats, monthly_fee, auto_renew, renews_on, promo_code,
+            modified_at
+        ) AS tracked,
         row_number() OVER (
             PARTITION BY subscription_id
             ORDER BY is_stored DESC, arrived_at NULLS FIRST, modified_at NULLS FIRST, customer_id NULLS FIRST,
@@ -22,16 +25,15 @@ WITH batch AS (
                 __entity_name NULLS FIRST, __effective_to_date NULLS FIRST
         ) AS place
     FROM (
-        SELECT *, true AS is_stored, __effective_from_date AS arrived_at FROM stg_subscription WHERE __is_active
-            = 1
+        SELECT *, true AS is_stored, __effective_from_date AS arrived_at FROM stg_subscription WHERE __is_active = 1
         UNION ALL BY NAME
-        SELECT *, false AS is_stored, __data_loaded_at AS arrived_at, modified_at + INTERVAL 1 SECOND AS
-            __effective_from_date FROM batch
+        SELECT *, false AS is_stored, __data_loaded_at AS arrived_at,
+            modified_at + INTERVAL 1 SECOND AS __effective_from_date
+        FROM batch
     )
 ), changed AS (
     SELECT * FROM chained
-    QUALIFY is_stored OR tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY subscription_id ORDER BY
-        place)
+    QUALIFY is_stored OR tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY subscription_id ORDER BY place)
 ), started AS (
     SELECT *, max(__effective_from_date) OVER (PARTITION BY subscription_id ORDER BY place) AS starts_at
     FROM changed
@@ -44,8 +46,8 @@ WITH batch AS (
         modified_at, __is_deleted, __deleted_at, __data_loaded_at, __source_name, __entity_name,
         starts_at AS __effective_from_date,
         CASE WHEN is_last THEN TIMESTAMP '9999-12-01'
-            ELSE greatest(starts_at, next_start - to_seconds(CASE WHEN is_stored THEN 61 ELSE 60 END)) END AS
-                __effective_to_date,
+            ELSE greatest(starts_at, next_start - to_seconds(CASE WHEN is_stored THEN 61 ELSE 60 END))
+        END AS __effective_to_date,
         is_last::INTEGER AS __is_active
     FROM linked
     UNION ALL BY NAME

@@ -11,7 +11,6 @@ WITH entries AS (
 SELECT sink_schema, sink_table, last(status ORDER BY place) AS last_status, max(log_date) AS last_run_at,
     max(log_date) FILTER (status IN ('Success', 'Skipped')) AS last_good_at,
     last(row_count ORDER BY place) FILTER (status = 'Success') AS row_count,
-    last_good_at IS NULL OR last_good_at < (SELECT max(log_date) FROM staging_log) - INTERVAL 48 HOUR AS
-        is_stale
+    last_good_at IS NULL OR last_good_at < (SELECT max(log_date) FROM staging_log) - INTERVAL 48 HOUR AS is_stale
 FROM entries
 GROUP BY sink_schema, sink_table

@@ -12,13 +12,11 @@ WITH versions AS (
     WHERE customer_id IS NOT NULL AND __effective_from_date IS NOT NULL
 ), cells AS (
     SELECT customer_id, version_no, __effective_from_date AS changed_at,
-        unnest(['full_name', 'email', 'phone', 'city', 'segment', 'parent_id', 'balance', 'notes']) AS
-            column_name,
+        unnest(['full_name', 'email', 'phone', 'city', 'segment', 'parent_id', 'balance', 'notes']) AS column_name,
         unnest([full_name, email, phone, city, segment, parent_id::VARCHAR, balance::VARCHAR, notes]) AS cell
     FROM versions
 )
 SELECT n.customer_id, n.version_no, n.column_name, o.cell AS old_value, n.cell AS new_value, n.changed_at
 FROM cells n
-JOIN cells o ON o.customer_id = n.customer_id AND o.column_name = n.column_name AND o.version_no = n.version_no
-    - 1
+JOIN cells o ON o.customer_id = n.customer_id AND o.column_name = n.column_name AND o.version_no = n.version_no - 1
 WHERE o.cell IS DISTINCT FROM n.cell

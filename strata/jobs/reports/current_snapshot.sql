@@ -1,6 +1,6 @@
 -- Each subscription's newest active row, unless it is flagged as deleted.
-SELECT subscription_id, customer_id, plan_code, seats, monthly_fee, auto_renew, renews_on, promo_code,
-    modified_at, __effective_from_date AS valid_since
+SELECT subscription_id, customer_id, plan_code, seats, monthly_fee, auto_renew, renews_on, promo_code, modified_at,
+    __effective_from_date AS valid_since
 FROM stg_subscription
 WHERE __is_active = 1 AND subscription_id IS NOT NULL
 QUALIFY __is_deleted IS DISTINCT FROM 1 AND row_number() OVER (

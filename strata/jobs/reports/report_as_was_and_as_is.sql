@@ -1,12 +1,12 @@
 -- Monthly payments by the customer's segment at the time and today.
 WITH payments AS (
-    SELECT DISTINCT receipt_no, customer_id, amount, pay_method, paid_at FROM raw_payment WHERE paid_at IS NOT
-        NULL
+    SELECT DISTINCT receipt_no, customer_id, amount, pay_method, paid_at FROM raw_payment WHERE paid_at IS NOT NULL
 ), as_was AS (
     SELECT p.*, c.segment AS segment_then
     FROM payments p
-    LEFT JOIN stg_customer c ON c.customer_id = p.customer_id AND c.__effective_from_date <= p.paid_at AND
-        p.paid_at < c.__effective_to_date + INTERVAL 1 MINUTE
+    LEFT JOIN stg_customer c ON c.customer_id = p.customer_id
+        AND c.__effective_from_date <= p.paid_at
+        AND p.paid_at < c.__effective_to_date + INTERVAL 1 MINUTE
     QUALIFY row_number() OVER (
         PARTITION BY p.receipt_no, p.customer_id, p.amount, p.pay_method, p.paid_at
         ORDER BY c.__effective_from_date DESC, c.__data_loaded_at DESC, c.full_name DESC, c.email DESC,

@@ -19,6 +19,7 @@ from strata.jobs.firm import (
 )
 from strata.jobs.raw.jobs import partner_landing, partner_table, split_by_landing, stamped_records
 from strata.plans.ingest import append_new_files, deliver
+from strata.session import STATE_ON_DISK, tuned_session
 from strata.sources.tables import Table
 from strata.streaming.batches import Progress
 from strata.streaming.feeds import count_changes, keep_current, pass_on_once, watch_landing
@@ -59,6 +60,7 @@ def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each change of a subscription on once, however often and however late it is sent again."""
+    spark = tuned_session(spark, STATE_ON_DISK)
     changes = read_input(spark, data_dir, "raw_subscription").drop(SOURCE_NAME, ENTITY_NAME)
     passed, identity = _target(spark, "subscription_changes"), without(changes.columns, INGEST_COLUMNS)
     replay(changes, DELIVERY_CUTS, lambda stream: pass_on_once(stream, passed, identity, _progress(passed)))

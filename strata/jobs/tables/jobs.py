@@ -23,7 +23,8 @@ def raw_sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_read_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw customers in a lake and read three of their columns by a hand-written list."""
     lake, address = working_lake(spark), (RAW_LAKEHOUSE, SCHEMA, "raw_customer")
-    lake.write(read_input(spark, data_dir, "raw_customer"), *address, mode="error")
+    if not lake.exists(*address):
+        lake.write(read_input(spark, data_dir, "raw_customer"), *address, mode="error")
     return lake.read(*address, columns=" segment,customer_id , balance")
 
 

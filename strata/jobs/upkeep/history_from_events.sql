@@ -6,8 +6,9 @@ WITH numbered AS (
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ), runs AS (
     SELECT user_id, event_type, count(*) AS event_count, min(ts) AS starts_at, min(place) AS place
-    FROM (SELECT *, place - row_number() OVER (PARTITION BY user_id, event_type ORDER BY place) AS run FROM
-        numbered)
+    FROM (
+        SELECT *, place - row_number() OVER (PARTITION BY user_id, event_type ORDER BY place) AS run FROM numbered
+    )
     GROUP BY user_id, event_type, run
 ), linked AS (
     SELECT *, row_number() OVER versions AS version_no, lead(starts_at) OVER versions AS next_start
@@ -15,7 +16,12 @@ WITH numbered AS (
     WINDOW versions AS (PARTITION BY user_id ORDER BY place)
 )
 SELECT user_id, version_no, event_type, event_count, starts_at AS __effective_from_date,
-    strftime(CASE WHEN next_start IS NULL THEN TIMESTAMP '9999-12-01' ELSE greatest(starts_at, next_start -
-        INTERVAL 1 MINUTE) END, '%Y-%m-%d %H:%M:%S.%f') AS __effective_to_date,
+    strftime(
+        CASE
+            WHEN next_start IS NULL THEN TIMESTAMP '9999-12-01'
+            ELSE greatest(starts_at, next_start - INTERVAL 1 MINUTE)
+        END,
+        '%Y-%m-%d %H:%M:%S.%f'
+    ) AS __effective_to_date,
     (next_start IS NULL)::INTEGER AS __is_active
 FROM linked

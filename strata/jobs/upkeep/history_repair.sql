@@ -15,8 +15,12 @@ WITH versions AS (
     FROM versions
 )
 SELECT * EXCLUDE (due_delete, next_start) REPLACE (strftime(deleted_at, '%Y-%m-%d %H:%M:%S.%f') AS deleted_at),
-    strftime(CASE WHEN coalesce(due_delete, next_start) IS NULL THEN TIMESTAMP '9999-12-01' ELSE
-        greatest(__effective_from_date, least(due_delete, next_start - INTERVAL 1 MINUTE)) END,
-        '%Y-%m-%d %H:%M:%S.%f') AS __effective_to_date,
+    strftime(
+        CASE
+            WHEN coalesce(due_delete, next_start) IS NULL THEN TIMESTAMP '9999-12-01'
+            ELSE greatest(__effective_from_date, least(due_delete, next_start - INTERVAL 1 MINUTE))
+        END,
+        '%Y-%m-%d %H:%M:%S.%f'
+    ) AS __effective_to_date,
     (coalesce(due_delete, next_start) IS NULL)::INTEGER AS __is_active
 FROM linked

@@ -9,8 +9,9 @@ WITH deleted AS (
     SELECT customer_id AS purged_id
     FROM deleted d
     WHERE deleted_at < TIMESTAMP '2024-04-01'
-        AND NOT EXISTS (SELECT 1 FROM raw_customer r WHERE r.customer_id = d.customer_id AND r.modified_at >
-            d.deleted_at)
+        AND NOT EXISTS (
+            SELECT 1 FROM raw_customer r WHERE r.customer_id = d.customer_id AND r.modified_at > d.deleted_at
+        )
 )
 SELECT 'stg_customer' AS table_name, count(purged_id) AS rows_removed,
     count(*) - count(purged_id) AS rows_kept, count(DISTINCT purged_id) AS keys_removed

@@ -15,8 +15,12 @@ WITH versions AS (
     FROM versions
 )
 SELECT * EXCLUDE (next_start), modified_at AS __effective_from_date,
-    strftime(CASE WHEN coalesce(deleted_at, next_start) IS NULL THEN TIMESTAMP '9999-12-01' ELSE
-        greatest(modified_at, least(deleted_at, next_start - INTERVAL 1 MINUTE)) END, '%Y-%m-%d %H:%M:%S.%f') AS
-        __effective_to_date,
+    strftime(
+        CASE
+            WHEN coalesce(deleted_at, next_start) IS NULL THEN TIMESTAMP '9999-12-01'
+            ELSE greatest(modified_at, least(deleted_at, next_start - INTERVAL 1 MINUTE))
+        END,
+        '%Y-%m-%d %H:%M:%S.%f'
+    ) AS __effective_to_date,
     (coalesce(deleted_at, next_start) IS NULL)::INTEGER AS __is_active
 FROM linked

@@ -10,10 +10,13 @@ WITH kept AS (
     FROM (SELECT DISTINCT * FROM stg_stock WHERE __data_loaded_at <= TIMESTAMP '2024-04-01')
 )
 SELECT * EXCLUDE (reopen) REPLACE (
-    strftime(CASE WHEN reopen AND deleted_at IS NOT NULL THEN TIMESTAMP '9999-12-01' ELSE deleted_at END,
-        '%Y-%m-%d %H:%M:%S.%f') AS deleted_at,
-    strftime(CASE WHEN reopen THEN TIMESTAMP '9999-12-01' ELSE __effective_to_date END, '%Y-%m-%d %H:%M:%S.%f')
-        AS __effective_to_date,
+    strftime(
+        CASE WHEN reopen AND deleted_at IS NOT NULL THEN TIMESTAMP '9999-12-01' ELSE deleted_at END,
+        '%Y-%m-%d %H:%M:%S.%f'
+    ) AS deleted_at,
+    strftime(
+        CASE WHEN reopen THEN TIMESTAMP '9999-12-01' ELSE __effective_to_date END, '%Y-%m-%d %H:%M:%S.%f'
+    ) AS __effective_to_date,
     CASE WHEN reopen THEN 1 ELSE __is_active END AS __is_active
 )
 FROM kept

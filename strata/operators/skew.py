@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and shuffling and joining around them."""
+"""Keeping shuffles even and small: finding the keys too large for one task, and the rows that need not move."""
 
 import math
 from collections.abc import Sequence
@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from strata.columns import quote
 from strata.operators.keyed import join_on_keys
 
-# The number of rows above which a key is hot. Unless it is set, that is twice the size of an average
-# shuffle partition, but no less than a task gets through faster than the key could be split.
-HOT_KEY_ROWS_SETTING = "spark.strata.hotKeyRows"
-MIN_HOT_KEY_ROWS = 250_000
+# The number of rows that a task gets through faster than further jobs could relieve it. A key is hot
+# if it has more and, unless the number is set, would also fill two average shuffle partitions.
+TASK_ROWS_SETTING = "spark.strata.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 # Bounds the hot keys and their slices, and with them everything that is broadcast about either.
 MAX_SLICES = 32_768
-# Up to this many changes, their keys are broadcast, at eight bytes each.
-MAX_BROADCAST_KEYS = 2_000_000
+# The filter of changed keys is broadcast. It has at most this many 64-bit words, however many keys change.
+FILTER_WORDS = 2**21
 
 _SAMPLES_PER_HOT_KEY = 50
 _SLICES_OF_SMALLEST_HOT_KEY = 8
 _MAX_SLICES_PER_PARTITION = 8
-# Sparing stored rows a shuffle costs a second scan of them, so they must outnumber the changes.
-_MIN_STORED_ROWS_PER_CHANGE = 10
+# With more keys in a word than this, the filter would let over 40 % of the unchanged rows through.
+_MAX_KEYS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -67,9 +67,8 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], at_most: int | None = Non
 
     ``at_most`` is a known bound on the rows of any one key, which can save taking the sample.
     """
-    settings, key_hash = rows.sparkSession.conf, _key_hash(rows, keys)
-    chosen_rows = settings.get(HOT_KEY_ROWS_SETTING, None)
-    least_rows = int(chosen_rows or MIN_HOT_KEY_ROWS)
+    key_hash, chosen_rows = _key_hash(rows, keys), _chosen_task_rows(rows.sparkSession)
+    least_rows = chosen_rows or DEFAULT_TASK_ROWS
     if at_most is not None and at_most <= least_rows:
         return Skew(tuple(keys), key_hash)
 
@@ -98,14 +97,23 @@ def split_touched(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows whose key may be among the ``changes``, and the others, which need no shuffle.
 
-    A hash of every changed key is broadcast. If there are too many for that, all rows count as touched.
+    The changed keys go into a Bloom filter: a table of words, in one of which each key sets two bits.
+    If too few rows would be spared to pay for scanning them twice, all count as touched.
     """
-    if change_count > min(MAX_BROADCAST_KEYS, stored_count / _MIN_STORED_ROWS_PER_CHANGE):
+    least_spared = max(stored_count / 2, _chosen_task_rows(stored.sparkSession) or DEFAULT_TASK_ROWS)
+    if change_count > min(stored_count - least_spared, FILTER_WORDS * _MAX_KEYS_PER_WORD):
         return stored, stored.where("false")
     key_hash = _key_hash(stored, keys)
-    touched = F.broadcast(changes.selectExpr(f"{key_hash} AS _touched").distinct())
-    is_touched = F.expr(f"{key_hash} = _touched")
-    return stored.join(touched, is_touched, "left_semi"), stored.join(touched, is_touched, "left_anti")
+    word = f"pmod({key_hash}, {FILTER_WORDS})"
+    bits = f"(1L << int({key_hash} >>> 58)) | (1L << int(({key_hash} >>> 52) & 63))"
+    words = F.broadcast(changes.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    is_touched = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return stored.join(words, is_touched, "left_semi"), stored.join(words, is_touched, "left_anti")
+
+
+def _chosen_task_rows(spark: SparkSession) -> int | None:
+    chosen = spark.conf.get(TASK_ROWS_SETTING, None)
+    return int(chosen) if chosen else None
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

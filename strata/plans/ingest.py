@@ -87,9 +87,8 @@ def append_new_files(landing: Landing, raw: Table, listing: DataFrame | None = N
         base = raw.latest()
         # Described only now, so that a load time taken from the clock is later than all that ``base`` has.
         new_files = landing.describe(listing).select(*FILE_COLUMNS, FILE_ID, *INGEST_COLUMNS)
-        if base:
-            loaded = raw.read(base, [_LOADED_FILES], new_files.schema).select(FILE_ID)
-            new_files = new_files.join(loaded, FILE_ID, "left_anti")
+        if _LOADED_FILES in all_parts(base):
+            new_files = new_files.join(raw.read_state(base, _LOADED_FILES).select(FILE_ID), FILE_ID, "left_anti")
         receipts = raw.stage(with_headers(new_files), _LOADED_FILES)
         new_files = raw.read_staged(receipts)
         if base and new_files.isEmpty():

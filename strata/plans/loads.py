@@ -5,7 +5,7 @@ result unpublished, so that the caller can publish it together with its log entr
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -45,8 +45,7 @@ def full_load(source: DataFrame, sink: Table, spec: HistorySpec, run_time: datet
 
 def incremental_load(source: DataFrame, sink: Table, base: Version, spec: HistorySpec, run_time: datetime) -> Load:
     """Merge the source rows and deletes that lie above the marks of the sink's version ``base``."""
-    noted = _noted_marks(base, spec)
-    marks = noted or read_marks(sink.read(base), spec)
+    marks, noted = sink_marks(sink, base, spec), _noted_marks(base, spec)
     changes = sum(backlog(source, spec, marks, run_time).first())
     if not changes:
         return Load(_counts(marks, {}))
@@ -70,7 +69,7 @@ def incremental_load(source: DataFrame, sink: Table, base: Version, spec: Histor
 
 def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: HistorySpec, run_time: datetime) -> Load:
     """Close the active rows of keys with a waiting delete, and leave new source rows for a later load."""
-    marks = _noted_marks(base, spec) or read_marks(sink.read(base), spec)
+    marks = sink_marks(sink, base, spec)
     stored = sink.read(base, open_parts(base))
     deletes = pending_deletes(source, spec, marks, run_time)
     closed = close_deleted(stored.where(is_active()), deletes, spec, marks.active_rows)
@@ -80,7 +79,15 @@ def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: Histor
     if not counts["hard_delete"]:
         sink.discard(staged)
         return Load(counts)
-    return Load(counts, staged, settled_parts(base))
+    # Marks are passed on but not begun here, as they also vouch that no key has several active rows.
+    note = _marks_note(_advanced(marks, seen, counts), spec) if _noted_marks(base, spec) else {}
+    return Load(counts, staged, settled_parts(base), note)
+
+
+def sink_marks(sink: Table, version: Version, spec: HistorySpec) -> Marks:
+    """The marks of a stored history, which may date from before its delete column was configured."""
+    stored_spec = spec if spec.delete_column in version.schema.names else replace(spec, delete_column=None)
+    return _noted_marks(version, spec) or read_marks(sink.read(version), stored_spec)
 
 
 def preview_counts(source: DataFrame, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:

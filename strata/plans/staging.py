@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from strata.columns import quoted
-from strata.operators.marks import read_marks, source_as_of
+from strata.operators.marks import source_as_of
 from strata.plans.dispatch import HARD_DELETE, Action, Decision, Flavour, decide
-from strata.plans.loads import Load, delete_only_load, full_load, incremental_load
+from strata.plans.loads import Load, delete_only_load, full_load, incremental_load, sink_marks
 from strata.plans.run_log import ENTRY_NOTE, FAIL, INCREMENTAL_LOAD, SKIPPED, SUCCESS, LogEntry, RunLog
 from strata.session import PARALLEL_TABLES, in_parallel, local_frame
 from strata.sources.config import LoadConfig
@@ -102,8 +102,7 @@ class Staging:
             row = (config.source_table_name, config.sink_table_name, decision.action.value)
             spec = self.flavour.spec(config)
             if decision.action is Action.INCREMENTAL:
-                marks = read_marks(self.sink(config).read(base), replace(spec, delete_column=None))
-                source = source.where(marks.is_pending())
+                source = source.where(sink_marks(self.sink(config), base, spec).is_pending())
             elif not decision.action.is_full_load:
                 return *row, None, None
             return *row, ",".join(spec.tracked(decision.columns)), source.count()

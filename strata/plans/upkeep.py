@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,12 @@ from pyspark.sql import functions as F
 from strata.columns import ACTIVE, END, quoted, without
 from strata.functions.rows import is_active
 from strata.functions.times import instant
-from strata.operators.keyed import stack
 from strata.operators.rebuild import backfill, repair, restate_late_rows, roll_back
 from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 from strata.plans.layout import ACTIVE_PART, ARCHIVE_PREFIX, CLOSED_PART, MARKS_NOTE, archive_parts, history_part
 from strata.session import in_parallel, local_frame
-from strata.sources.tables import DEFAULT_PART, PART_COLUMN, REARRANGED_NOTE, Table, Version, retry_on_conflict
+from strata.sources.tables import DEFAULT_PART, REARRANGED_NOTE, Table, Version, retry_on_conflict
 
 SMALL_FOLDER_BYTES = 2**30
 
@@ -71,18 +71,19 @@ def archive(history: Table, before: datetime) -> None:
 def consolidate(table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
     """Merge the small folders that many loads or appends have left in each part; large ones are not read."""
 
-    def attempt() -> None:
+    def merge(part: str) -> None:
         base = table.current()
-        small = {part: [f for f in base.parts[part] if table.size_of(f) < small_bytes] for part in base.row_parts}
-        scattered = replace(base, parts={part: folders for part, folders in small.items() if len(folders) > 1})
-        if not scattered.parts:
+        small = [folder for folder in base.folders([part]) if table.size_of(folder) < small_bytes]
+        if len(small) < 2:
             return
-        rows = stack(*[table.read(scattered, [part]).withColumn(PART_COLUMN, F.lit(part)) for part in scattered.parts])
-        staged = table.stage(rows.hint("rebalance", PART_COLUMN), F.col(PART_COLUMN))
-        rest = {part: without(folders, scattered.folders([part])) for part, folders in base.parts.items()}
-        table.publish(replace(base, parts=rest), staged, keep=rest, note=_rearranged(base))
-
-    retry_on_conflict(attempt)
+        scattered = replace(base, parts={part: small})
+        rows = table.read(scattered) if part in base.row_parts else table.read_state(scattered, part)
+        merged = replace(table.stage(rows.hint("rebalance"), part), schema=base.schema)
+        rest = replace(base, parts=base.parts | {part: without(base.parts[part], small)})
+        table.publish(rest, merged, keep=rest.parts, note=_rearranged(base))
+
+    for part in table.current().parts:
+        retry_on_conflict(partial(merge, part))
 
 
 def read_stores(history: Table) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZTy
 
 from strata.columns import LOADED_AT, SOFT_DELETE_FLAG, business_columns, quote, without
 from strata.functions.rows import all_present, fingerprint
-from strata.functions.times import time_of, unless_open
+from strata.functions.times import OPEN_END, instant, time_of
 
 SUGGESTION_SCHEMA = (
     "primary_key string, incremental_column string, hard_delete_column string, has_soft_deletes boolean, "
@@ -25,6 +25,8 @@ _MOSTLY = 0.8
 _MIN_RECURRENCE = 0.5
 # A single column this unique is an identifier with some dirt, so no composite key is looked for.
 _IDENTIFIER_UNIQUENESS = 0.9
+# Fewer different rows than this under one key speak against the key, and not for a runaway record.
+_MIN_RUNAWAY_ROWS = 100
 _MAX_KEY_PARTS = 3
 _MAX_KEY_CANDIDATES = 8
 # Each further key part has to raise the score by a percent.
@@ -37,6 +39,7 @@ class Suggestion:
 
     Attributes:
         key_uniqueness: the share of the largest load's rows whose key belongs to no different row there.
+            One runaway record is overlooked, as long as it has at most half of the rows.
         key_recurrence: the share of all other rows whose key is in that load.
     """
 
@@ -48,6 +51,9 @@ class Suggestion:
     key_recurrence: float | None
 
 
+Key = tuple[str, ...]
+
+
 def suggest_settings(source: DataFrame) -> Suggestion:
     """Propose the key, incremental column and delete column of a raw table, for a person to confirm.
 
@@ -66,87 +72,105 @@ def suggest_settings(source: DataFrame) -> Suggestion:
         for name in without(columns, [delete_column, *clocks])
         if isinstance(source.schema[name].dataType, _KEY_TYPES) and traits[name].filled >= _MOSTLY
     ]
-    most_varied = sorted(parts, key=lambda name: -traits[name].different)[:_MAX_KEY_CANDIDATES]
-    best = _find_key(source, [name for name in parts if name in most_varied], without(columns, [delete_column]))
-    key, *evidence = best or (None, None, None)
+    key, *evidence = _find_key(source, _most_varied(source, parts), without(columns, [delete_column]))
     return Suggestion(key, clock, delete_column, SOFT_DELETE_FLAG in source.columns, *evidence)
 
 
-def _traits(source: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
-    """For each column, its number of different values and the averages of its ``_cell_traits``."""
-    cells = source.select(*[_cell_traits(source, name).alias(name) for name in columns])
+def _traits(source: DataFrame, columns: Sequence[str]) -> Row:
+    """Per column, the shares of values that are ``filled``, mean ``never`` or lie in the ``past`` of their load.
+
+    ``lag`` is their average distance from the load time.
+    """
 
     def summary(name: str) -> Column:
-        cell = quote(name)
-        shares = [f"coalesce(avg(int({cell}.{trait})), 0) AS {trait}" for trait in ("filled", "never", "past")]
-        different = f"hll_sketch_estimate(hll_sketch_agg({cell}.hash)) AS different"
-        return F.expr(f"struct({', '.join(shares)}, avg({cell}.lag) AS lag, {different})").alias(name)
-
-    return cells.agg(*map(summary, columns)).first().asDict()
-
-
-def _cell_traits(source: DataFrame, name: str) -> Column:
-    """Whether a value is ``filled``, means ``never`` or lies in the ``past`` of its load, and by what ``lag``."""
-    is_time = isinstance(source.schema[name].dataType, _TIME_TYPES)
-    time = time_of(source, name) if is_time else F.lit(None).cast("timestamp_ntz")
-    return F.struct(
-        fingerprint([name]).alias("hash"),
-        all_present([name]).alias("filled"),
-        (time.isNotNull() & unless_open(time).isNull()).alias("never"),
-        (time <= F.col(LOADED_AT)).eqNullSafe(True).alias("past"),
-        F.abs(F.col(LOADED_AT) - time).cast("bigint").alias("lag"),
-    )
+        is_time = isinstance(source.schema[name].dataType, _TIME_TYPES)
+        time = time_of(source, name) if is_time else F.lit(None).cast("timestamp_ntz")
+        traits = {"filled": all_present([name]), "never": time >= instant(OPEN_END), "past": time <= F.col(LOADED_AT)}
+        shares = [(F.count_if(holds) / F.greatest(F.count("*"), F.lit(1))).alias(n) for n, holds in traits.items()]
+        return F.struct(*shares, F.avg(F.abs(F.col(LOADED_AT) - time).cast("bigint")).alias("lag")).alias(name)
+
+    return source.agg(*map(summary, columns)).first()
 
 
 def _is_delete_time(traits: Row) -> bool:
     return traits.never > 0 and traits.never + 1 - traits.filled >= _MOSTLY
 
 
-def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -> Row | None:
-    """The best single column among ``parts`` or, if that is not unique enough, the best combination."""
-    if not parts:
-        return None
-    load = fingerprint([LOADED_AT])
-    largest_load = source.groupBy(load.alias("load")).count().orderBy(F.desc("count"), "load").first().load
-    state = F.when(load == largest_load, fingerprint(tracked))
-
-    best = _best_key(source, parts, state, max_parts=1)
-    if best and best.uniqueness >= _IDENTIFIER_UNIQUENESS:
-        return best
-    return _best_key(source, parts, state, _MAX_KEY_PARTS)
+def _most_varied(source: DataFrame, parts: Sequence[str]) -> Sequence[str]:
+    """As many of the columns as can be tried in all combinations, preferring those with many different values."""
+    if len(parts) <= _MAX_KEY_CANDIDATES:
+        return parts
+    variety = source.agg(*[F.approx_count_distinct(quote(name)).alias(name) for name in parts]).first()
+    return without(parts, sorted(parts, key=lambda name: -variety[name])[_MAX_KEY_CANDIDATES:])
 
 
-def _best_key(source: DataFrame, parts: Sequence[str], state: Column, max_parts: int) -> Row | None:
-    """Measure all combinations in one pass; ``state`` tells the largest load's rows apart and is null elsewhere.
+def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -> tuple:
+    """The setting, uniqueness and recurrence of the best key made of ``parts``; nulls if none will do.
 
     A missing part merges records, which lowers uniqueness. A surplus attribute makes a record a new
-    one whenever it changes, which lowers recurrence. Merging does more harm, so it counts twice.
+    one whenever it changes, which lowers recurrence. All candidates are tried on the largest load,
+    and only the promising ones on the whole table.
     """
-    candidates = [keys for size in range(1, max_parts + 1) for keys in itertools.combinations(parts, size)]
-    # Each part is hashed once. A key is the XOR of its parts' hashes, padded with the zero at place 0.
-    hashes = [f"nvl2({quote(name)}, xxhash64({place}, {quote(name)}), NULL)" for place, name in enumerate(parts)]
-    places = [[parts.index(name) + 1 for name in keys] + [0] * (max_parts - len(keys)) for keys in candidates]
-    per_key = (
-        source.select(state.alias("state"), F.expr(f"array(0L, {', '.join(hashes)}) AS hashes"))
-        .selectExpr("*", f"posexplode(from_json('{places}', 'array<array<int>>')) AS (candidate, places)")
-        .withColumn("key", F.expr(" ^ ".join(f"hashes[places[{part}]]" for part in range(max_parts))))
-        .where("key IS NOT NULL")
-        .groupBy("candidate", "key")
-        .agg(
-            F.count("state").alias("inside"),
-            F.count_if(F.col("state").isNull()).alias("outside"),
-            (F.min("state") == F.max("state")).alias("is_unique"),
-        )
-    )
-    measures = per_key.groupBy("candidate").agg(
-        F.expr("try_divide(sum(if(is_unique, inside, 0)), sum(inside))").alias("uniqueness"),
-        F.expr("coalesce(try_divide(sum(if(inside > 0, outside, 0)), sum(outside)), 1)").alias("recurrence"),
-    )
-    setting = F.lit(["|".join(keys) for keys in candidates])[F.col("candidate")]
-    score = F.pow("uniqueness", 2) * F.col("recurrence") * F.pow(_PART_DISCOUNT, F.size(F.split(setting, r"\|")))
-    return (
-        measures.where((F.col("uniqueness") >= _MOSTLY) & (F.col("recurrence") >= _MIN_RECURRENCE))
-        .orderBy(F.desc(score), "candidate")
-        .select(setting, "uniqueness", "recurrence")
-        .first()
+    loads = source.groupBy(F.col(LOADED_AT).cast("timestamp_ntz").alias("time")).count()
+    largest = loads.orderBy(F.desc("count"), "time").first()
+    if not (parts and largest):
+        return None, None, None
+    is_inside = F.col(LOADED_AT) == instant(largest.time)
+    load = source.where(is_inside).withColumn("_state", fingerprint(tracked))
+
+    uniqueness = _uniqueness(load, [(name,) for name in parts])
+    identifiers = [key for key, share in uniqueness.items() if share >= _IDENTIFIER_UNIQUENESS]
+    recurrence = _recurrence(source, is_inside, identifiers)
+    if not recurrence:
+        sizes = range(2, _MAX_KEY_PARTS + 1)
+        uniqueness |= _uniqueness(load, [key for size in sizes for key in itertools.combinations(parts, size)])
+        recurrence = _recurrence(source, is_inside, _promising(uniqueness))
+    if not recurrence:
+        return None, None, None
+    best = max(recurrence, key=lambda key: _merit(key, uniqueness) * recurrence[key])
+    return "|".join(best), uniqueness[best], recurrence[best]
+
+
+def _merit(key: Key, uniqueness: dict[Key, float]) -> float:
+    """Merging records does more harm than splitting them, so uniqueness counts twice."""
+    return uniqueness[key] ** 2 * _PART_DISCOUNT ** len(key)
+
+
+def _promising(uniqueness: dict[Key, float]) -> list[Key]:
+    """The keys that are unique enough, and clearly more so than with any of their parts left out."""
+
+    def is_minimal(key: Key) -> bool:
+        return all(_merit(other, uniqueness) < _merit(key, uniqueness) for other in uniqueness if set(other) < set(key))
+
+    return [key for key, share in uniqueness.items() if share >= _MOSTLY and is_minimal(key)]
+
+
+def _uniqueness(load: DataFrame, keys: Sequence[Key]) -> dict[Key, float]:
+    """Each key's ``key_uniqueness`` in a load whose different rows have different values of ``_state``."""
+    per_value = ["count(*) AS all_rows", "if(min(_state) = max(_state), 0, count(*)) AS mixed_rows"]
+    runaway = f"if(max(mixed_rows) BETWEEN {_MIN_RUNAWAY_ROWS} AND sum(all_rows) / 2, max(mixed_rows), 0)"
+    return _measure(load, keys, per_value, f"sum(all_rows - mixed_rows) / (sum(all_rows) - {runaway})")
+
+
+def _recurrence(source: DataFrame, is_inside: Column, keys: Sequence[Key]) -> dict[Key, float]:
+    """The ``key_recurrence`` of those keys that have enough of it."""
+    per_value = ["max(_is_inside) AS is_known", "count_if(NOT _is_inside) AS other_rows"]
+    overall = "coalesce(try_divide(sum(if(is_known, other_rows, 0)), sum(other_rows)), 1)"
+    shares = _measure(source.withColumn("_is_inside", is_inside), keys, per_value, overall)
+    return {key: share for key, share in shares.items() if share >= _MIN_RECURRENCE}
+
+
+def _measure(rows: DataFrame, keys: Sequence[Key], per_value: Sequence[str], overall: str) -> dict[Key, float]:
+    """For all keys in one pass: aggregate the rows ``per_value`` of the key, and those results ``overall``."""
+    if not keys:
+        return {}
+    values = F.array(*[F.when(all_present(key), fingerprint(key)) for key in keys])
+    measures = (
+        rows.select("*", F.posexplode(values).alias("_key", "_value"))
+        .where("_value IS NOT NULL")
+        .groupBy("_key", "_value")
+        .agg(*map(F.expr, per_value))
+        .groupBy("_key")
+        .agg(F.expr(overall))
     )
+    return {keys[number]: measure for number, measure in sorted(measures.collect())}

@@ -15,6 +15,13 @@ from pyspark.sql.types import StructType
 SCRATCH_SETTING = "spark.checkpoint.dir"
 PARALLEL_TABLES = 5
 
+# Keeps the state of long-running streams off the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SESSION_DEFAULTS = {
     # Recording where each column expression was written takes longer than a small table's load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,12 +38,8 @@ SESSION_DEFAULTS = {
     # The default, INT96, has no statistics, so a load mark could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
-    # Keeps the state of long-running streams on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    **STATE_ON_DISK,
 }
 
 Item = TypeVar("Item")

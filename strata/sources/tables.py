@@ -126,15 +126,14 @@ class Table:
         record = self.folder.read_record(f"versions/{number}")
         return Version(**record | {"schema": StructType.fromJson(record["schema"])})
 
-    def read(
-        self,
-        version: Version | None = None,
-        parts: Iterable[str] | None = None,
-        schema: StructType | None = None,
-    ) -> DataFrame:
+    def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some parts. Later writes do not affect the returned frame."""
         version = version or self.current()
-        return self._scan(version.folders(version.row_parts if parts is None else parts), schema or version.schema)
+        return self._scan(version.folders(version.row_parts if parts is None else parts), version.schema)
+
+    def read_state(self, version: Version, part: str) -> DataFrame:
+        """One of the version's state parts, whose columns need not be the table's."""
+        return self.spark.read.parquet(*map(self._locate, version.parts[part]))
 
     def find_rows(self) -> DataFrame | None:
         """The rows of this table or of another tool's table at its path; None if there is neither."""

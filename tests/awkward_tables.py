@@ -31,7 +31,7 @@ _LANDMARKS = [
 _NUDGES = [timedelta(seconds=seconds) for seconds in (-61, -60, -1e-6, 0, 0, 1e-6, 30, 60)]
 _TIMES = [landmark + nudge for landmark in _LANDMARKS for nudge in _NUDGES]
 _PAST = [time for time in _TIMES if time < datetime(2024, 4, 20)]
-_TEXTS = [None, "", " ", "a", "A", "a|b", "é", "\U0001f600", "￿"]
+_TEXTS = [None, "", " ", "a", "A", "a|b", "é", "\U0001f600", "\uffff"]
 _TIME_TEXTS = [None, "n/a", "2024-02-30 08:00:00", "2024-5-1 00:00:00", "2024-05-01 00:00:00\n", *map(str, _LANDMARKS)]
 
 _CUSTOMER = {
@@ -39,7 +39,7 @@ _CUSTOMER = {
     "full_name": (pa.string(), ["Ann"]),
     "email": (pa.string(), [None, ""]),
     "phone": (pa.string(), [None]),
-    "city": (pa.string(), ["\U0001f600", "￿"]),
+    "city": (pa.string(), ["\U0001f600", "\uffff"]),
     "segment": (pa.string(), [None, "retail", "retail", "retail "]),
     "parent_id": (pa.int64(), [None, *range(1, 42)]),
     "balance": (MONEY, [None, Decimal("-0.50"), Decimal("0.00")]),
@@ -109,11 +109,12 @@ _VALIDITY = {
 }
 
 _CONFIG_COLUMNS = "source_table_name sink_table_name primary_key incremental_column hard_delete_column selected_columns"
+_STORED_SUBSCRIPTION = ",".join(_SUBSCRIPTION).replace("sales_channel,", "")
 _CONFIG = [
     ("raw_customer", "stg_customer", "customer_id", "modified_at", "deleted_at", None),
     ("raw_stock", "stg_stock", "site_code|bin_code|sku", "__data_loaded_at", "deleted_at", None),
     ("raw_product", "stg_product", "sku", "modified_at", None, " sku,title , category,list_price,modified_at "),
-    ("raw_subscription", "stg_subscription", "id", "modified_at", None, ",".join(_SUBSCRIPTION).replace("sales_channel,", "")),
+    ("raw_subscription", "stg_subscription", "id", "modified_at", None, _STORED_SUBSCRIPTION),
     ("raw_payment", "keyless", None, "paid_at", None, None),
     ("raw_payment", "half_key", "receipt_no|customer_id", "paid_at", None, "receipt_no, paid_at"),
     ("raw_payment", "no_clock", "receipt_no", None, None, None),
@@ -189,12 +190,13 @@ def _landing_files(dice: random.Random) -> list[dict]:
         csv.writer(text, quoting=quoting, lineterminator=dice.choice(["\n", "\r\n"])).writerow(fields)
         return dice.choice(["", "", "", "\n", "\r\n"]) + text.getvalue()
 
-    contents = ["", "﻿", "\r\n\n"]
+    contents = ["", "\ufeff", "\r\n\n"]
     for _ in range(24):
         header = dice.sample(list(_FIELDS), dice.choice([1, 7, 9, 9, 9]))
         records = [[dice.choice(_FIELDS[name]) for name in header] + ["", "surplus"] for _ in range(dice.randrange(20))]
-        text = line(header) + "".join(line(record[: len(header) + dice.choice([-1, 0, 0, 0, 1, 2])]) for record in records)
-        contents.append(dice.choice(["", "﻿"]) + dice.choice([text, text.removesuffix("\n").removesuffix("\r")]))
+        uneven = (record[: len(header) + dice.choice([-1, 0, 0, 0, 1, 2])] for record in records)
+        text = line(header) + "".join(map(line, uneven))
+        contents.append(dice.choice(["", "\ufeff"]) + dice.choice([text, text.removesuffix("\n").removesuffix("\r")]))
     return [
         {
             "file_id": file_id,

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
@@ -39,14 +40,16 @@ def input_columns(data_dir: str, name: str) -> list[str]:
     return pq.read_schema(f"{data_dir}/{name}.parquet").names
 
 
-def sql_rows(data_dir: str, statement: str) -> list[dict]:
+def sql_table(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
-        result = connection.execute(statement)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+        return pa.table(connection.sql(statement))
+
+
+def sql_rows(data_dir: str, statement: str) -> list[dict]:
+    return sql_table(data_dir, statement).to_pylist()
 
 
 def with_text_dates(rows: Iterable[dict]) -> list[dict]:

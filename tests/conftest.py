@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from strata import Lake, Staging, build_session
-from strata.operators.skew import HOT_KEY_ROWS_SETTING
+from strata.operators.skew import TASK_ROWS_SETTING
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -57,10 +57,10 @@ def staging(lake) -> Staging:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Makes keys of a few rows count as too large for one task."""
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "4")
+    """Makes a few rows count as too many for one task, so that small tables are treated like large ones."""
+    spark.conf.set(TASK_ROWS_SETTING, "4")
     yield
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    spark.conf.unset(TASK_ROWS_SETTING)
 
 
 @pytest.fixture(params=["whole keys", "sliced keys"])

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 from statistics import mean, median
 
 from strata.columns import LOADED_AT, SOURCE_NAME
@@ -13,11 +14,15 @@ from tests import model
 from tests.compare import assert_same_rows, input_rows, rows_of, sql_rows
 
 
+def load_month(row: dict) -> date:
+    return row[LOADED_AT].date().replace(day=1)
+
+
 def test_key_estimates_are_within_five_percent(spark, data_dir):
     periods = [
         row | {"grain": grain, "period_start": start}
         for row in input_rows(data_dir, "raw_customer")
-        for grain, start in [("day", row[LOADED_AT].date()), ("month", row[LOADED_AT].date().replace(day=1)), ("all", None)]
+        for grain, start in [("day", row[LOADED_AT].date()), ("month", load_month(row)), ("all", None)]
     ]
     exact = model.grouped(periods, [SOURCE_NAME, "grain", "period_start"])
     result = audits.approx_daily_keys(spark, data_dir).collect()
@@ -31,7 +36,7 @@ def test_key_estimates_are_within_five_percent(spark, data_dir):
 
 def test_lag_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     timed = [row for row in input_rows(data_dir, "raw_customer") if row["modified_at"]]
-    exact = model.grouped([row | {"month": row[LOADED_AT].date().replace(day=1)} for row in timed], [SOURCE_NAME, "month"])
+    exact = model.grouped([row | {"month": load_month(row)} for row in timed], [SOURCE_NAME, "month"])
     result = audits.approx_ingest_lag(spark, data_dir).collect()
     assert len(result) == len(exact)
     for estimate in result:
@@ -91,7 +96,8 @@ def test_volume_model_beats_each_sinks_median_on_later_loads(spark, sample_dir):
     assert_same_rows(result.drop("expected", "is_anomaly"), later)
     scored = rows_of(result)
     assert all(load["is_anomaly"] == (error(load, load["expected"]) > math.log(5)) for load in scored)
-    assert mean(error(load, load["expected"]) for load in scored) < mean(error(load, medians[sink_of(load)]) for load in scored)
+    baseline = mean(error(load, medians[sink_of(load)]) for load in scored)
+    assert mean(error(load, load["expected"]) for load in scored) < baseline
 
 
 def test_failure_model_keeps_up_with_going_by_the_previous_outcome(spark, sample_dir):

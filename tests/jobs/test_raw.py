@@ -32,12 +32,13 @@ def records(files):
 
 def typed(record: dict) -> tuple[dict, list[str]]:
     """A record's typed values and the names of those that are not acceptable."""
-    text = {name.lower(): (record[name] or "").strip(" ") for name in ("Customer_Id", "Modified_At", "Deleted_At", "Balance")}
+    text = {name.lower(): (record[name] or "").strip(" ") for name in jobs.PARTNER_COLUMNS}
+    is_amount = re.fullmatch(r"-?[0-9]{1,10}(\.[0-9][0-9]?)?", text["balance"])
     values = {
         "customer_id": int(text["customer_id"]) if re.fullmatch("[0-9]{1,18}", text["customer_id"]) else None,
         "modified_at": model.as_time(text["modified_at"]),
         "deleted_at": model.as_time(text["deleted_at"]),
-        "balance": Decimal(text["balance"]) if re.fullmatch(r"-?[0-9]{1,10}(\.[0-9][0-9]?)?", text["balance"]) else None,
+        "balance": Decimal(text["balance"]) if is_amount else None,
     }
     required = ("customer_id", "modified_at")
     return values, [name for name, value in values.items() if value is None and (text[name] or name in required)]

@@ -75,10 +75,11 @@ def cases(data_dir: str, soft: bool = False, with_sinks: bool = True) -> list[Ca
         source, sink = row["source_table_name"], row["sink_table_name"]
         columns = input_columns(data_dir, source) if source in RAW_TABLES else []
         keys = tuple(row["primary_key"].split("|")) if row["primary_key"] else ()
-        spec = HistorySpec(keys, row["incremental_column"], None if soft else row["hard_delete_column"], timedelta(seconds=soft))
+        delete_column = None if soft else row["hard_delete_column"]
+        spec = HistorySpec(keys, row["incremental_column"], delete_column, timedelta(seconds=soft))
         selected = columns
         if row["selected_columns"]:
-            added = [name for name in columns if name.startswith("__")] if soft else [*INGEST_COLUMNS, spec.delete_column]
+            added = [name for name in columns if name.startswith("__")] if soft else [*INGEST_COLUMNS, delete_column]
             selected = [name.strip() for name in row["selected_columns"].split(",")] + [name for name in added if name]
         has_sink = with_sinks and sink in HISTORY_TABLES
         found.append(
@@ -112,7 +113,8 @@ def test_soft_delete_run_logs_every_table(spark, data_dir):
 
 
 def test_resumed_run_logs_every_table_once(spark, data_dir):
-    assert_entries(jobs.staging_run_restart(spark, data_dir), [case.entry() for case in cases(data_dir, with_sinks=False)])
+    entries = [case.entry() for case in cases(data_dir, with_sinks=False)]
+    assert_entries(jobs.staging_run_restart(spark, data_dir), entries)
 
 
 def test_plan_tells_each_action(spark, data_dir):
@@ -169,7 +171,8 @@ def test_key_check_counts_as_a_loop_over_the_rows_does(spark, data_dir):
 
 
 def test_restarted_load_equals_an_undisturbed_one(spark, data_dir):
-    assert_same_rows(jobs.scd2_load_restart(spark, data_dir), sql_rows(data_dir, reference_sql()["scd2_incremental_load"]))
+    undisturbed = sql_rows(data_dir, reference_sql()["scd2_incremental_load"])
+    assert_same_rows(jobs.scd2_load_restart(spark, data_dir), undisturbed)
 
 
 def test_overlapping_runs_equal_one_run_after_the_other(spark, data_dir):

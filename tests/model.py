@@ -32,8 +32,10 @@ def greatest(values: Iterable):
 def as_time(value) -> datetime | None:
     if not isinstance(value, str):
         return value
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", value, re.ASCII):
+        return None
     try:
-        return datetime.fromisoformat(value) if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", value, re.ASCII) else None
+        return datetime.fromisoformat(value)
     except ValueError:
         return None
 
@@ -63,7 +65,11 @@ def first_load(source: list[dict], spec: HistorySpec, run_time: datetime) -> lis
 
 
 def next_load(
-    history: list[dict], source: list[dict], spec: HistorySpec, run_time: datetime, counts_for_mark: Callable | None = None
+    history: list[dict],
+    source: list[dict],
+    spec: HistorySpec,
+    run_time: datetime,
+    counts_for_mark: Callable | None = None,
 ) -> tuple[list[dict], dict]:
     """The history after an incremental load, and the load's counts."""
     counts_for_mark = counts_for_mark or (lambda time: time.date() != NEVER.date())
@@ -75,7 +81,8 @@ def next_load(
     batch = [row for row in source if load_mark is None or row[LOADED_AT] > load_mark]
     arrivals = grouped(map(_collapse, grouped(batch, tracked).values()), spec.keys)
     active = grouped((dict(row) for row in history if row[ACTIVE] == 1), spec.keys)
-    feed = grouped((row for row in source if delete_mark < (row.get(spec.delete_column) or NEVER) <= run_time), spec.keys)
+    deletes = [row for row in source if delete_mark < (row.get(spec.delete_column) or NEVER) <= run_time]
+    feed = grouped(deletes, spec.keys)
 
     result = [row for row in history if row[ACTIVE] != 1]
     counts = {"new": 0, "updated": 0, "hard_delete": 0, "inactive": len(result)}

@@ -59,10 +59,10 @@ def test_windows_reach_across_slices_that_a_filter_has_emptied(spark, either_sli
 def test_a_key_with_a_third_of_all_rows_is_spread_over_many_tasks(spark, at):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "16")
-    rows = session.range(6 * skew.MIN_HOT_KEY_ROWS).selectExpr("if(id % 3 = 0, NULL, id) AS key", f"{at} AS at")
+    rows = session.range(6 * skew.DEFAULT_TASK_ROWS).selectExpr("if(id % 3 = 0, NULL, id) AS key", f"{at} AS at")
     ordered = order_by_key(rows, ["key"], ["at"])
     assert ordered.whole.where("key IS NULL").isEmpty()
-    assert ordered.sliced.count() == 2 * skew.MIN_HOT_KEY_ROWS
+    assert ordered.sliced.count() == 2 * skew.DEFAULT_TASK_ROWS
     assert largest_share(ordered.sliced, "_slice") < 0.3
 
 
@@ -84,12 +84,19 @@ def test_lookups_match_null_keys_and_keys_of_another_width(spark, either_slicing
     assert in_order(measure_skew(rows, ["key"]).lookup(rows, table, how)) == expected
 
 
-def test_few_changes_spare_the_other_rows(spark):
+def test_few_changes_spare_the_other_rows(spark, tiny_slices):
     touched, others = split_touched(spark.range(100), 100, spark.range(98, 103), 5, ["id"])
     assert (in_order(touched), others.count()) == ([(98,), (99,)], 98)
 
 
-def test_too_many_changed_keys_are_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 4)
-    touched, others = split_touched(spark.range(100), 100, spark.range(98, 103), 5, ["id"])
+def test_a_crowded_filter_misses_no_changed_key(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 64)
+    touched, others = split_touched(spark.range(10_000), 10_000, spark.range(1_000), 1_000, ["id"])
+    assert others.where("id < 1000").isEmpty()
+    assert touched.count() == 10_000 - others.count() < 3_000
+
+
+def test_with_too_many_changes_for_the_filter_all_rows_count_as_touched(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1)
+    touched, others = split_touched(spark.range(100), 100, spark.range(40), 40, ["id"])
     assert (touched.count(), others.count()) == (100, 0)

@@ -8,6 +8,7 @@ import pytest
 from strata.functions.parsing import parse_id
 from strata.operators.records import FieldRule
 from strata.plans.ingest import Landing, append_new_files, from_sender, load_csv_folder, type_new_records
+from strata.plans.upkeep import consolidate
 from strata.sources import csv_files
 from strata.sources.tables import Table
 from tests.people import in_order
@@ -60,6 +61,10 @@ def test_each_file_is_appended_once_whatever_its_date(folder, landing, raw):
     assert in_order(raw.read().select("Id", "Tier", "__source_name")) == [("1", None, "crm"), ("2", "gold", "crm")]
     assert raw.current().number == 2
 
+    consolidate(raw)
+    append_new_files(landing, raw)
+    assert ([len(folders) for folders in raw.current().parts.values()], raw.read().count()) == ([1, 1], 2)
+
 
 def test_files_loaded_earlier_are_not_opened_again(folder, landing, raw):
     old = folder / "old.csv.gz"

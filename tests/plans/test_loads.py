@@ -109,6 +109,13 @@ def test_a_delete_only_run_leaves_new_rows_for_the_next_load(spark, staging, sin
     assert load(staging).new == 1
 
 
+def test_a_delete_column_can_be_configured_later(staging, sink):
+    config = replace(CONFIG, selected_columns="id, name, changed")
+    load(staging, sent(1, "A", day(1), deleted=day(4)), config=replace(config, hard_delete_column=None))
+    assert load(staging, config=config).hard_delete == 1
+    assert versions(sink.read()) == [(1, "A", day(1), day(4), 0)]
+
+
 def test_an_empty_sink_takes_every_source_row(spark, staging, sink):
     sink.write(history_of(spark), "error")
     assert load(staging, sent(1, "A", day(1), deleted=None), sent(1, "B", day(2))).process_type == "SCD"
@@ -168,7 +175,7 @@ def test_tables_with_zoned_times_and_awkward_names_load_too(spark, staging):
     assert in_order(history.select("name", F.col(END).cast("timestamp_ntz"))) == [("A", before(2)), ("B", NEVER)]
 
 
-def test_small_loads_of_a_large_table_never_rewrite_closed_rows(staging, sink):
+def test_small_loads_of_a_large_table_never_rewrite_closed_rows(staging, sink, tiny_slices):
     dice = random.Random(5)
     load(staging, *[sent(key, "first", day(1)) for key in [None, *range(400)]], at=day(1))
     history, closed_folders = rows_of(sink.read()), []

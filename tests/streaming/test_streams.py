@@ -53,7 +53,7 @@ def test_a_history_does_not_depend_on_where_batches_are_cut(feed, table, batch_s
     ]
 
 
-def test_a_small_batch_leaves_the_other_keys_of_a_history_as_they_are(feed, table):
+def test_a_small_batch_leaves_the_other_keys_of_a_history_as_they_are(feed, table, tiny_slices):
     feed("history")
     feed("history", *[sent(key, "A", None, day(1)) for key in range(30)])
     feed("history", state("B", 2))
