@@ -1,5 +1,6 @@
 """Load and look after the history tables of a lake. Tables are named as lakehouse.schema.table."""
 
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -24,6 +25,8 @@ from strata.sources.tables import Table, TableError
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command. The exit status is 1 if it, or the load of any table, failed."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("strata").setLevel(logging.INFO)
     try:
         args.command(Lake(build_session(settings=dict(args.conf)), args.lake), args)
     except (ConfigError, LoadFailed, TableError) as error:

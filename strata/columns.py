@@ -2,16 +2,19 @@
 
 from collections.abc import Iterable, Sequence
 
+# Ingest adds when a row was loaded, which system sent it and what it describes.
 LOADED_AT = "__data_loaded_at"
 SOURCE_NAME = "__source_name"
 ENTITY_NAME = "__entity_name"
 INGEST_COLUMNS = (LOADED_AT, SOURCE_NAME, ENTITY_NAME)
 
+# A history adds when a version starts and ends, and whether it is its key's current one (1) or not (0).
 START = "__effective_from_date"
 END = "__effective_to_date"
 ACTIVE = "__is_active"
 VALIDITY_COLUMNS = (START, END, ACTIVE)
 
+# Sources with soft deletes send whether and when a record was deleted.
 SOFT_DELETE_FLAG = "__is_deleted"
 SOFT_DELETE_TIME = "__deleted_at"
 
@@ -47,6 +50,15 @@ def without(names: Iterable[str], unwanted: Iterable[str | None]) -> list[str]:
     return unique(name for name in names if name not in excluded)
 
 
+def up_to_last(names: Sequence[str], wanted: Iterable[str]) -> list[str]:
+    """The names, without repeats, as far as the last ``wanted`` one.
+
+    Rows that tie in these have the same wanted values, so a ranking need not read the other columns.
+    """
+    ranking = unique(names)
+    return ranking[: max(map(ranking.index, wanted)) + 1]
+
+
 def quote(name: str) -> str:
     """Escape a name so that Spark does not read its dots as struct access."""
     return "`" + name.replace("`", "``") + "`"

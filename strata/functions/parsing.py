@@ -8,6 +8,11 @@ _ID = r"^[0-9]{1,18}\z"
 _AMOUNT = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
 _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# Possessive quantifiers keep the matching of CSV text linear, however long it is.
+QUOTED_TEXT = '"[^"]*+"'
+_FIRST_RECORD = f'^(?:{QUOTED_TEXT}|[^"\r\n]++)*+'
+_FIELD_AND_COMMA = f'((?:{QUOTED_TEXT}|[^",]++)*+),'
+
 
 def parse_id(text: Column) -> Column:
     """One to eighteen ASCII digits, as a bigint."""
@@ -24,5 +29,12 @@ def parse_time(text: Column) -> Column:
     return _cast_matching(text, _TIME, "timestamp_ntz")
 
 
+def first_csv_record(text: Column) -> Column:
+    """The unquoted fields of the record that CSV text begins with."""
+    record = F.concat(F.regexp_extract(text, _FIRST_RECORD, 0), F.lit(","))
+    fields = F.regexp_extract_all(record, F.lit(_FIELD_AND_COMMA))
+    return F.transform(fields, lambda field: F.regexp_replace(F.regexp_replace(field, r'^"|"\z', ""), '""', '"'))
+
+
 def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(data_type))

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.columns import unique
+from strata.columns import up_to_last
 from strata.functions.rows import packed
 from strata.functions.times import instant, seconds_between
 from strata.monitoring.entries import SINK, count_or_zero, has_status, in_log_order
@@ -35,7 +35,7 @@ def freshness(log: DataFrame, max_age: timedelta) -> DataFrame:
     """Each sink's latest outcome; it ``is_stale`` without a good load within ``max_age`` of the log's last entry."""
     newest = log.agg(F.max("log_date").cast("timestamp_ntz")).first()[0]
     is_fresh = F.col("last_good_at") >= instant(newest - max_age) if newest else F.lit(False)
-    entry = packed(unique(["log_date", *log.columns]))
+    entry = packed(up_to_last(["log_date", *log.columns], ["status", "row_count"]))
     return (
         log.groupBy(*SINK)
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.columns import LOADED_AT, quoted
 from strata.functions.rows import is_active
-from strata.functions.times import OPEN_END, instant, unless_open
+from strata.functions.times import OPEN_END, if_due, instant, unless_open
 from strata.operators.spec import HistorySpec
 
 # The delete mark of a history that has seen no delete.
@@ -61,9 +61,13 @@ def mark_aggregates(delete_time: Column) -> list[Column]:
     ]
 
 
-def read_marks(history: DataFrame, spec: HistorySpec) -> Marks:
-    """Find the marks in one pass over three columns. As literals they then prune the source's scan."""
-    return Marks.parse(history.agg(*mark_aggregates(unless_open(spec.delete_time(history)))).first().asDict())
+def read_marks(history: DataFrame, spec: HistorySpec, last_run: datetime | None = None) -> Marks:
+    """Find the marks in one pass over three columns. As literals they then prune the source's scan.
+
+    If the time of the ``last_run`` is known, later delete times are only announcements and do not count.
+    """
+    deleted = if_due(spec.delete_time(history), last_run) if last_run else unless_open(spec.delete_time(history))
+    return Marks.parse(history.agg(*mark_aggregates(deleted)).first().asDict())
 
 
 def backlog(source: DataFrame, spec: HistorySpec, marks: Marks, run_time: datetime) -> DataFrame:

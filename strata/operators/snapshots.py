@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.columns import END, LOADED_AT, START, quote, quoted, without
+from strata.columns import END, LOADED_AT, START, quote, quoted, up_to_last, without
 from strata.functions.rows import all_present, packed
 from strata.functions.times import duration, instant, month_of, seconds_between
 from strata.operators.keyed import greatest_per_key
@@ -41,7 +41,7 @@ def diff(history: DataFrame, spec: HistorySpec, old: datetime, new: datetime) ->
     Both snapshots come from one scan and one aggregate, with no join.
     """
     values = without(spec.tracked(history.columns), spec.keys)
-    ranked = packed(without([START, LOADED_AT, *history.columns], spec.keys))
+    ranked = packed(up_to_last(without([START, LOADED_AT, *history.columns], spec.keys), [START, *values]))
     sides = {"old": holds_at(spec, old), "new": holds_at(spec, new)}
     fields = [f"_{side}.{quote(name)} AS {quote(f'{side}_{name}')}" for name in values for side in sides]
     old_values, new_values = (packed(f"{side}_{name}" for name in values) for side in sides)

@@ -5,12 +5,12 @@ is quadratic for a busy key. These joins sort each key's timeline instead, so th
 size of their input and output.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from strata.columns import LOADED_AT, START, quote, quoted, unique
+from strata.columns import LOADED_AT, START, quote, quoted, unique, up_to_last
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, instant
 from strata.operators.keyed import greatest_per_key, stack
@@ -69,7 +69,9 @@ def attach_current(
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``attach_version``, but with the ``attributes`` of each key's active version."""
-    current = greatest_per_key(history.where(is_active() & all_present(spec.keys)), spec.keys, [START, LOADED_AT])
+    ranking = _ranking(history, spec, attributes.values())
+    active = history.where(is_active() & all_present(spec.keys)).select(*quoted(ranking))
+    current = greatest_per_key(active, spec.keys, ranking)
     wanted = [F.col(quote(source)).alias(name) for name, source in attributes.items()]
     skew = measure_skew(facts if sized_by is None else sized_by, spec.keys)
     return skew.lookup(facts, current.select(*quoted(spec.keys), *wanted))
@@ -115,6 +117,11 @@ def overlapping_periods(
     )
 
 
+def _ranking(history: DataFrame, spec: HistorySpec, attributes: Iterable[str]) -> list[str]:
+    """The key, and the columns that decide which of its versions gives the ``attributes``."""
+    return up_to_last([*spec.keys, START, LOADED_AT, *history.columns], [START, *attributes])
+
+
 def _holding_rows(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows that have a key and hold for some time, from ``_start`` up to ``_until``."""
     rows = history.withColumns({"_start": F.col(START), "_until": held_until(spec)})
@@ -127,7 +134,7 @@ def _ranked_versions(history: DataFrame, spec: HistorySpec, attributes: Sequence
     If the version that started last is over, an earlier one can only hold if it ``_outlasts_next``.
     A sound history has no such version.
     """
-    ordered = order_by_key(_holding_rows(history, spec), spec.keys, [START, LOADED_AT, *history.columns])
+    ordered = order_by_key(_holding_rows(history, spec), spec.keys, _ranking(history, spec, attributes))
     versions = ordered.annotate(_rank=running_count(), _next=following(packed(["_start", "_until"]))).rows()
     return versions.withColumn("_version", packed(["_rank", "_until", *attributes])).selectExpr(
         *quoted(spec.keys),

@@ -13,15 +13,9 @@ from strata.plans.run_log import LogEntry, utc_now
 from strata.plans.staging import Staging
 from strata.session import in_parallel, materialize
 from strata.sources.config import LoadConfig
-from strata.sources.csv_files import (
-    FILE_COLUMNS,
-    FILE_NAME,
-    FILE_PATH,
-    list_files,
-    read_csv_files,
-    with_headers,
-    write_files,
-)
+from strata.sources.csv_files import read_csv_files
+from strata.sources.csv_headers import with_headers
+from strata.sources.files import FILE_COLUMNS, FILE_NAME, FILE_PATH, list_files, write_files
 from strata.sources.tables import Table, all_parts, retry_on_conflict
 
 # A bookkeeping name, so that a record that comes again in another file is not taken for a change.
@@ -70,7 +64,7 @@ def deliver(register: DataFrame, folder: str) -> None:
 def load_csv_folder(spark: SparkSession, folder: str, table_path: str, expected_columns: Sequence[str] = ()) -> Table:
     """Replace the table at ``table_path`` by the records of all CSV files in ``folder``, as text."""
     table = Table(spark, table_path)
-    files = materialize(with_headers(list_files(spark, folder)), "headers")
+    files = materialize(with_headers(folder, list_files(spark, folder)), "headers")
     table.write(read_csv_files(folder, files, expected_columns), "overwrite")
     return table
 
@@ -89,7 +83,7 @@ def append_new_files(landing: Landing, raw: Table, listing: DataFrame | None = N
         new_files = landing.describe(listing).select(*FILE_COLUMNS, FILE_ID, *INGEST_COLUMNS)
         if _LOADED_FILES in all_parts(base):
             new_files = new_files.join(raw.read_state(base, _LOADED_FILES).select(FILE_ID), FILE_ID, "left_anti")
-        receipts = raw.stage(with_headers(new_files), _LOADED_FILES)
+        receipts = raw.stage(with_headers(landing.folder, new_files), _LOADED_FILES)
         new_files = raw.read_staged(receipts)
         if base and new_files.isEmpty():
             raw.discard(receipts)

@@ -17,6 +17,8 @@ CLOSED_PART = "closed"
 ARCHIVE_PREFIX = "archive-"
 # The key in a version's note under which a load leaves the history's marks.
 MARKS_NOTE = "marks"
+# The table property that holds the run time of the last load.
+LAST_RUN = "last_run"
 
 
 def history_part() -> Column:

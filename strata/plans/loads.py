@@ -20,7 +20,7 @@ from strata.operators.marks import Marks, backlog, mark_aggregates, pending_dele
 from strata.operators.scd2 import ADDED_AS, CLOSED_BY_DELETE, first_versions, merge_versions
 from strata.operators.skew import split_touched
 from strata.operators.spec import HistorySpec
-from strata.plans.layout import MARKS_NOTE, history_part, load_time_last, open_parts, settled_parts
+from strata.plans.layout import LAST_RUN, MARKS_NOTE, history_part, load_time_last, open_parts, settled_parts
 from strata.plans.run_log import SKIPPED, SUCCESS
 from strata.sources.tables import Staged, Table, Version
 
@@ -70,11 +70,14 @@ def incremental_load(source: DataFrame, sink: Table, base: Version, spec: Histor
 def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: HistorySpec, run_time: datetime) -> Load:
     """Close the active rows of keys with a waiting delete, and leave new source rows for a later load."""
     marks = sink_marks(sink, base, spec)
-    stored = sink.read(base, open_parts(base))
-    deletes = pending_deletes(source, spec, marks, run_time)
-    closed = close_deleted(stored.where(is_active()), deletes, spec, marks.active_rows)
-    counter = F.count_if(CLOSED_BY_DELETE).alias("hard_delete")
-    staged, seen = _stage(stack(closed, stored.where(~is_active())), sink, spec, run_time, counter)
+    waiting = backlog(source, spec, marks, run_time).first().pending_deletes
+    if not waiting:
+        return Load(_counts(marks, {}))
+
+    stored, deletes = sink.read(base, open_parts(base)), pending_deletes(source, spec, marks, run_time)
+    touched, passing = split_touched(stored.where(is_active()), marks.active_rows, deletes, waiting, spec.keys)
+    rows = stack(close_deleted(touched, deletes, spec, marks.active_rows), passing, stored.where(~is_active()))
+    staged, seen = _stage(rows, sink, spec, run_time, F.count_if(CLOSED_BY_DELETE).alias("hard_delete"))
     counts = _counts(marks, seen)
     if not counts["hard_delete"]:
         sink.discard(staged)
@@ -87,7 +90,8 @@ def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: Histor
 def sink_marks(sink: Table, version: Version, spec: HistorySpec) -> Marks:
     """The marks of a stored history, which may date from before its delete column was configured."""
     stored_spec = spec if spec.delete_column in version.schema.names else replace(spec, delete_column=None)
-    return _noted_marks(version, spec) or read_marks(sink.read(version), stored_spec)
+    last_run = datetime.fromisoformat(version.properties[LAST_RUN]) if LAST_RUN in version.properties else None
+    return _noted_marks(version, spec) or read_marks(sink.read(version), stored_spec, last_run)
 
 
 def preview_counts(source: DataFrame, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:

@@ -7,9 +7,11 @@ from datetime import UTC, datetime
 from strata.session import local_frame
 from strata.sources.tables import Table, all_parts, retry_on_conflict
 
+# The values of ``process_type``.
 FULL_LOAD = "FL"
 INCREMENTAL_LOAD = "SCD"
 
+# The values of ``status``.
 SUCCESS = "Success"
 SKIPPED = "Skipped"
 FAIL = "Fail"

@@ -1,6 +1,7 @@
 """A staging run: load every configured table as it needs, a few at a time, and log each outcome."""
 
 import hashlib
+import logging
 import traceback
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from strata.columns import quoted
 from strata.operators.marks import source_as_of
 from strata.plans.dispatch import HARD_DELETE, Action, Decision, Flavour, decide
+from strata.plans.layout import LAST_RUN
 from strata.plans.loads import Load, delete_only_load, full_load, incremental_load, sink_marks
 from strata.plans.run_log import ENTRY_NOTE, FAIL, INCREMENTAL_LOAD, SKIPPED, SUCCESS, LogEntry, RunLog
 from strata.session import PARALLEL_TABLES, in_parallel, local_frame
@@ -26,6 +28,8 @@ PLAN_SCHEMA = "source_table string, sink_table string, action string, tracked_co
 # The key in a sink version's note that tells which step of which named run wrote it.
 _STEP_NOTE = "run_step"
 
+_logger = logging.getLogger(__name__)
+
 
 class LoadFailed(RuntimeError):
     """At least one table could not be loaded."""
@@ -114,15 +118,19 @@ class Staging:
         spark, log, shared = self.lake.spark, self.log, self._shared_sinks(configs)
         journal = log.table.folder
 
-        def settle(config: LoadConfig) -> LogEntry:
-            spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"strata-{config.sink_table_name}")
-            if run.run_id is None:
-                return self._load(config, run, shared, step=None)
+        def load_once(config: LoadConfig) -> LogEntry:
             step = f"runs/{_digest(run.run_id)}/{_digest(repr(config))}"
             if not journal.has_record(step):
                 journal.create_record(step, self._load(config, run, shared, step).as_json())
             return LogEntry.parse(journal.read_record(step))
 
+        def settle(config: LoadConfig) -> LogEntry:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"strata-{config.sink_table_name}")
+            spark.sparkContext.setJobDescription(f"Load {config.sink_table_name}")
+            entry = load_once(config) if run.run_id else self._load(config, run, shared, step=None)
+            _logger.info("%s: %s (%s)", entry.sink_table, entry.status, entry.status_message.partition("\n")[0])
+            return entry
+
         entries = in_parallel(spark, settle, configs, self.parallel_tables)
         # A skipped sink is included, since an earlier run may have stopped before it could log its load.
         sinks = [self.sink(config) for config, entry in zip(configs, entries) if entry.row_count is not None]
@@ -180,7 +188,7 @@ class Staging:
         entry = _entry(config, process_type, SUCCESS, decision.reason, **load.counts)
         try:
             note = load.note | {ENTRY_NOTE: entry.as_json(), _STEP_NOTE: step}
-            sink.publish(base, load.staged, keep=load.keep, note=note)
+            sink.publish(base, load.staged, keep=load.keep, properties={LAST_RUN: run.time.isoformat()}, note=note)
         except WriteConflict:
             sink.discard(load.staged)
             raise

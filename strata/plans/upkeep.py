@@ -12,10 +12,10 @@ from strata.columns import ACTIVE, END, quoted, without
 from strata.functions.rows import is_active
 from strata.functions.times import instant
 from strata.operators.rebuild import backfill, repair, restate_late_rows, roll_back
-from strata.operators.skew import measure_skew
+from strata.operators.skew import measure_skew, split_touched
 from strata.operators.spec import HistorySpec
 from strata.plans.layout import ACTIVE_PART, ARCHIVE_PREFIX, CLOSED_PART, MARKS_NOTE, archive_parts, history_part
-from strata.session import in_parallel, local_frame
+from strata.session import in_parallel, local_frame, materialize
 from strata.sources.tables import DEFAULT_PART, REARRANGED_NOTE, Table, Version, retry_on_conflict
 
 SMALL_FOLDER_BYTES = 2**30
@@ -99,10 +99,13 @@ def purge(tables: Mapping[str, Table], keys: DataFrame) -> DataFrame:
     Rows with a null key stay. So do the old files, until someone removes the tables' ``unused_folders``.
     """
     spark, key_columns = keys.sparkSession, keys.columns
-    keys = keys.dropna().distinct()
+    keys = materialize(keys.dropna().distinct(), "purged-keys")
+    key_count = keys.count()
 
     def drop_keys(rows: DataFrame) -> DataFrame:
-        return measure_skew(rows, key_columns).lookup(rows, keys, "left_anti")
+        row_count = rows.count()
+        touched, others = split_touched(rows, row_count, keys, key_count, key_columns)
+        return measure_skew(touched, key_columns, at_most=row_count).lookup(touched, keys, "left_anti").union(others)
 
     def purge_table(name: str) -> tuple:
         table = tables[name]

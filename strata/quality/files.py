@@ -4,14 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.columns import quote
+from strata.functions.parsing import QUOTED_TEXT, first_csv_record
 from strata.operators.skew import measure_skew
 from strata.session import materialize
 
-# Possessive quantifiers keep the matching linear, whatever the size of a file.
 _LEAD_IN = "^\N{BYTE ORDER MARK}?[\r\n]*+"
-_QUOTED = '"[^"]*+"'
-_FIRST_RECORD = f'^(?:{_QUOTED}|[^"\r\n]++)*+'
-_FIELD_AND_COMMA = f'((?:{_QUOTED}|[^",]++)*+),'
 
 
 def audit_files(files: DataFrame, id_column: str, content_column: str) -> DataFrame:
@@ -24,7 +21,8 @@ def audit_files(files: DataFrame, id_column: str, content_column: str) -> DataFr
         file_id, F.sha2(content, 256).alias("_digest"), F.regexp_replace(content, _LEAD_IN, "").alias("_text")
     )
     text = F.col("_text")
-    measures = files.withColumns({"header": _header(text), "_commas": _commas_per_record(text)}).selectExpr(
+    header = F.when(text != "", F.array_join(first_csv_record(text), "|"))
+    measures = files.withColumns({"header": header, "_commas": _commas_per_record(text)}).selectExpr(
         file_id,
         "_digest",
         "header",
@@ -38,15 +36,7 @@ def audit_files(files: DataFrame, id_column: str, content_column: str) -> DataFr
     return audited.selectExpr("*", f"nullif(_original, {file_id}) AS repeat_of").drop("_digest", "_original")
 
 
-def _header(text: Column) -> Column:
-    """The first record's unquoted fields joined by ``|``; null if there is no record."""
-    record = F.concat(F.regexp_extract(text, _FIRST_RECORD, 0), F.lit(","))
-    fields = F.regexp_extract_all(record, F.lit(_FIELD_AND_COMMA))
-    names = F.transform(fields, lambda field: F.regexp_replace(F.regexp_replace(field, r'^"|"\z', ""), '""', '"'))
-    return F.when(text != "", F.array_join(names, "|"))
-
-
 def _commas_per_record(text: Column) -> Column:
     """With quoted stretches masked, every remaining comma and line break is a real one."""
-    records = F.filter(F.split(F.regexp_replace(text, _QUOTED, "x"), "\r?\n"), lambda line: line != "")
+    records = F.filter(F.split(F.regexp_replace(text, QUOTED_TEXT, "x"), "\r?\n"), lambda line: line != "")
     return F.transform(records, lambda line: F.regexp_count(line, F.lit(",")))

@@ -4,27 +4,14 @@ Spark's CSV reader takes one header for all files and matches fields by position
 position as usual, and a table with one row per file says which position holds which column.
 """
 
-import csv
-import io
-import itertools
-import uuid
 from collections.abc import Sequence
-from urllib.parse import quote as percent_encode
 
-import pandas as pd
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted, without
-from strata.sources.folders import Folder
-
-FILE_PATH = "_file_path"
-FILE_NAME = "_file_name"
-FILE_SIZE = "_file_size"
-FILE_TIME = "_file_time"
-FILE_COLUMNS = (FILE_PATH, FILE_NAME, FILE_SIZE, FILE_TIME)
-HEADER = "_header"
+from strata.sources.csv_headers import HEADER
+from strata.sources.files import FILE_COLUMNS, FILE_PATH, extent_of, file_identity
 
 # Up to this many files, and files times columns, their layouts are broadcast; beyond, the records are shuffled.
 MAX_BROADCAST_FILES = 500_000
@@ -39,23 +26,6 @@ _DIALECT = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIV
 _SMALL_FILE_BYTES = 2**20
 
 
-def file_identity() -> list[Column]:
-    """The ``FILE_COLUMNS`` of the file that a row of a file scan comes from."""
-    values = ("file_path", "file_name", "file_size", "file_modification_time")
-    return [F.col("_metadata")[value].alias(name) for value, name in zip(values, FILE_COLUMNS)]
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``FILE_COLUMNS`` of the non-empty files in and below ``folder``; none is opened."""
-    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(*file_identity())
-
-
-def with_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``HEADER``, reading no further than its first record."""
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, FILE_PATH)
-    return spread.withColumn(HEADER, _read_header(F.col(FILE_PATH)))
-
-
 def read_csv_files(folder: str, files: DataFrame, expected_columns: Sequence[str] = ()) -> DataFrame:
     """The records of ``files``, which lie in ``folder``, as text columns matched by header name.
 
@@ -70,18 +40,15 @@ def read_csv_files(folder: str, files: DataFrame, expected_columns: Sequence[str
     if clashes := {name.lower() for name in columns} & {name.lower() for name in stamps}:
         raise ValueError(f"Files in {folder} have columns that the load adds itself: {sorted(clashes)}.")
 
-    extent = files.selectExpr("count(*)", f"avg({FILE_SIZE})", f"unix_micros(min({FILE_TIME}))").first()
-    count, average_size, oldest = (value or 0 for value in extent)
-    # Spark tests this filter on the listing, so files that were loaded long ago are not opened again.
-    records = _read_by_position(files.sparkSession, folder, width).where(f"{FILE_TIME} >= timestamp_micros({oldest})")
-
+    extent = extent_of(files)
+    records = _read_by_position(files.sparkSession, folder, width).where(extent.is_recent)
     layouts = files.withColumn("_wanted", F.lit([name.lower() for name in columns])).selectExpr(
         FILE_PATH,
         *quoted(stamps),
         f"transform(_wanted, name -> int(array_position({HEADER}.folded, name)) - 1) AS _positions",
         f"{HEADER}.unskipped AS _unskipped",
     )
-    if count <= MAX_BROADCAST_FILES and count * len(columns) <= MAX_BROADCAST_POSITIONS:
+    if extent.count <= MAX_BROADCAST_FILES and extent.count * len(columns) <= MAX_BROADCAST_POSITIONS:
         layouts = F.broadcast(layouts)
 
     values = [f"nullif(get(_fields, _positions[{i}]), '') AS {quote(name)}" for i, name in enumerate(columns)]
@@ -90,26 +57,7 @@ def read_csv_files(folder: str, files: DataFrame, expected_columns: Sequence[str
         .where("_unskipped IS NULL OR _unskipped != array_join(_fields, '')")
         .selectExpr(*values, *quoted(stamps))
     )
-    return matched.hint("rebalance") if average_size < _SMALL_FILE_BYTES else matched
-
-
-def write_files(payloads: DataFrame, folder: str, name: Column, content: Column) -> None:
-    """Write one file per row into ``folder``. Each appears whole, and a retried task writes it again."""
-    target = Folder(payloads.sparkSession, folder)
-    target.create()
-
-    @F.pandas_udf("boolean")
-    def write(folders: pd.Series, names: pd.Series, contents: pd.Series) -> pd.Series:
-        file_system, base = FileSystem.from_uri(folders.iloc[0])
-        for file_name, text in zip(names, contents):
-            hidden = f"{base}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(text.encode())
-            file_system.move(hidden, f"{base}/{file_name}")
-        return names.notna()
-
-    written = payloads.select(write(_arrow_uri(F.lit(target.uri)), name, content))
-    written.write.format("noop").mode("append").save()
+    return matched.hint("rebalance") if extent.average_size < _SMALL_FILE_BYTES else matched
 
 
 def _read_by_position(spark: SparkSession, folder: str, width: int) -> DataFrame:
@@ -124,37 +72,6 @@ def _read_by_position(spark: SparkSession, folder: str, width: int) -> DataFrame
     )
 
 
-def _read_header(path: Column) -> Column:
-    """A file's column ``names``, with underscores for spaces, and the same ``folded`` to lower case.
-
-    Spark takes an empty CRLF line at the top of a file for the header and returns the real one as a
-    record. ``unskipped`` then has that record's fields run together, so that it can be left out.
-    """
-
-    @F.pandas_udf("names array<string>, folded array<string>, unskipped string")
-    def read(uris: pd.Series) -> pd.DataFrame:
-        file_system, headers = None, []
-        for uri in uris:
-            own_system, location = FileSystem.from_uri(percent_encode(uri, safe="%/:@"))
-            file_system = file_system or own_system
-            with file_system.open_input_stream(location) as stream:
-                lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-                is_unskipped, line = False, lines.readline()
-                while line in ("\n", "\r\n"):
-                    is_unskipped, line = is_unskipped or line == "\r\n", lines.readline()
-                fields = next(csv.reader(itertools.chain([line], lines)), [])
-            names = [field.replace(" ", "_") for field in fields]
-            headers.append((names, [name.lower() for name in names], "".join(fields) if is_unskipped else None))
-        return pd.DataFrame(headers, columns=["names", "folded", "unskipped"])
-
-    return read(_arrow_uri(path))
-
-
-def _arrow_uri(hadoop_uri: Column) -> Column:
-    """The same location for Arrow, which knows S3 under one scheme only."""
-    return F.regexp_replace(hadoop_uri, "^s3[an]:", "s3:")
-
-
 def _all_columns(files: DataFrame, expected: Sequence[str]) -> tuple[list[str], int]:
     """The expected and the found column names, and the number of fields in the widest header."""
     found = (

@@ -15,7 +15,7 @@ from strata.operators.spec import HistorySpec
 from strata.plans.current import stage_upsert
 from strata.plans.ingest import Landing, append_new_files
 from strata.session import tuned_session
-from strata.sources.csv_files import file_identity
+from strata.sources.files import file_identity
 from strata.sources.tables import Table, Version, all_parts
 from strata.streaming.batches import BatchResult, Progress, merge_batches
 

@@ -2,13 +2,16 @@
 
 import gzip
 import os
+import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 
 from strata.functions.parsing import parse_id
 from strata.operators.records import FieldRule
 from strata.plans.ingest import Landing, append_new_files, from_sender, load_csv_folder, type_new_records
 from strata.plans.upkeep import consolidate
+from strata.session import tuned_session
 from strata.sources import csv_files
 from strata.sources.tables import Table
 from tests.people import in_order
@@ -31,16 +34,28 @@ def raw(lake) -> Table:
     return lake.table("raw", "dbo", "person")
 
 
+@pytest.fixture(params=["local", "known to Hadoop only"])
+def place(request, spark, tmp_path) -> tuple[SparkSession, str]:
+    """A session, and the name by which it reaches the test's temporary folder."""
+    if request.param == "local":
+        return spark, str(tmp_path)
+    mount = uuid.uuid4().hex
+    return tuned_session(spark, {f"fs.viewfs.mounttable.{mount}.link./top": tmp_path.as_uri()}), f"viewfs://{mount}/top"
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100], ids=["shuffled", "broadcast"])
-def test_files_with_different_headers_are_matched_by_name(spark, folder, raw, monkeypatch, broadcast_limit):
+def test_files_with_different_headers_are_matched_by_name(place, folder, monkeypatch, broadcast_limit):
+    session, top = place
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_FILES", broadcast_limit)
     (folder / "plain.csv").write_bytes(b'Id,Full Name\n1,"two\nlines, ""quoted"""\n\n2\n3,back\\,surplus')
     (folder / "2024" / "50% ü+.csv").write_bytes("\ufefffull name,City,Id\r\n,Köln,004\r\n".encode())
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b'"Id","City"\n"5",""\n'))
     (folder / "header only.csv").write_bytes(b"Id\n")
+    (folder / "blank first line.csv").write_bytes(b"\r\nId,City\r\n6,Ulm")
+    (folder / "blank.csv").write_bytes(b"\r\n\n")
     (folder / "empty.csv").write_bytes(b"")
     for _ in range(2):
-        table = load_csv_folder(spark, str(folder), raw.path, ["Id", "Full_Name", "Never_Sent"])
+        table = load_csv_folder(session, f"{top}/{folder.name}", f"{top}/table", ["Id", "Full_Name", "Never_Sent"])
     assert table.read().columns == ["Id", "Full_Name", "Never_Sent", "City"]
     assert in_order(table.read().drop("Never_Sent")) == [
         ("004", None, "Köln"),
@@ -48,6 +63,7 @@ def test_files_with_different_headers_are_matched_by_name(spark, folder, raw, mo
         ("2", None, None),
         ("3", "back\\", None),
         ("5", None, None),
+        ("6", None, "Ulm"),
     ]
 
 

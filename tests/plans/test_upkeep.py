@@ -36,6 +36,12 @@ def test_repairing_twice_changes_nothing_more(spark, sink, quarantine):
         assert quarantine.read().count() == 2
 
 
+def test_an_announced_delete_hides_no_other_after_a_repair(staging, sink, quarantine):
+    load(staging, sent(1, "A", day(1), deleted=day(20)), sent(2, "B", day(1)), at=day(2))
+    upkeep.repair_table(sink, quarantine, SPEC, day(3))
+    assert load(staging, sent(2, "B", day(1), deleted=day(5)), at=day(10)).hard_delete == 1
+
+
 def test_a_missed_change_is_spliced_in_once(spark, sink):
     sink.write(history_of(spark, stored(1, "A", day(1), before(5)), stored(1, "C", day(5))), "error")
     source = source_of(spark, sent(1, "B", day(3)), sent(1, "C", day(5)), sent(1, "still waiting", day(6)))

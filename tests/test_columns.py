@@ -1,4 +1,13 @@
-from strata.columns import business_columns, column_drift, merged_order, quote, split_key, split_names, without
+from strata.columns import (
+    business_columns,
+    column_drift,
+    merged_order,
+    quote,
+    split_key,
+    split_names,
+    up_to_last,
+    without,
+)
 
 
 def test_lists_are_split_at_commas_and_trimmed():
@@ -17,6 +26,10 @@ def test_without_keeps_the_order_and_drops_repeats():
     assert without(["b", "a", "b", "c"], ["c", None]) == ["b", "a"]
 
 
+def test_a_ranking_ends_with_the_last_wanted_column():
+    assert up_to_last(["start", "a", "b", "notes", "start"], ["b", "start"]) == ["start", "a", "b"]
+
+
 def test_backticks_in_names_are_escaped():
     assert quote("a.`b") == "`a.``b`"
 
