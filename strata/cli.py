@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from strata.columns import quoted
 from strata.monitoring.reports import freshness
 from strata.operators.spec import HistorySpec
 from strata.plans import upkeep
@@ -17,7 +18,7 @@ from strata.plans.run_log import COUNT_COLUMNS, LogEntry, utc_now
 from strata.plans.staging import LoadFailed, Staging, raise_on_failure
 from strata.quality.history import chain_faults
 from strata.session import PARALLEL_TABLES, build_session
-from strata.sources.config import ConfigError, read_config
+from strata.sources.config import ConfigError, LoadConfig, read_config
 from strata.sources.lake import Lake
 from strata.sources.tables import Table, TableError
 
@@ -99,6 +100,18 @@ def _repair(lake: Lake, args: Namespace) -> None:
     upkeep.repair_table(history, lake.table(*args.quarantine), spec, args.run_time)
 
 
+def _backfill(lake: Lake, args: Namespace) -> None:
+    """Replace a history by one with every change that its source holds; unusable rows go to a quarantine table."""
+    history, spec = _history(lake, args)
+    upkeep.backfill_table(_source(lake, args), history, lake.table(*args.quarantine), spec, args.run_time)
+
+
+def _restate(lake: Lake, args: Namespace) -> None:
+    """Splice the changes that slipped under the load mark into a history."""
+    history, spec = _history(lake, args)
+    upkeep.restate_table(history, _source(lake, args), spec)
+
+
 def _roll_back(lake: Lake, args: Namespace) -> None:
     """Undo the loads of a history after a load time, so that the next run takes those rows again."""
     upkeep.roll_back_table(*_history(lake, args), args.to)
@@ -122,13 +135,27 @@ def _staging(lake: Lake, args: Namespace) -> Staging:
     return Staging(lake, args.source_lakehouse, args.sink_lakehouse, args.schema, flavour, args.parallel_tables)
 
 
-def _history(lake: Lake, args: Namespace) -> tuple[Table, HistorySpec]:
-    """The table and the settings of the one configured sink that the command names."""
+def _config(lake: Lake, args: Namespace) -> LoadConfig:
+    """The row of the configuration for the sink that the command names."""
     configs = [config for config in read_config(lake.spark, args.config) if config.sink_table_name == args.sink]
     if len(configs) != 1:
         raise ConfigError(f"{len(configs)} rows of {args.config} name the sink {args.sink}; exactly one must.")
-    staging = _staging(lake, args)
-    return staging.sink(configs[0]), staging.flavour.spec(configs[0])
+    if not configs[0].keys:
+        raise ConfigError(f"{args.sink} has no key, and so no chains of versions.")
+    return configs[0]
+
+
+def _history(lake: Lake, args: Namespace) -> tuple[Table, HistorySpec]:
+    staging, config = _staging(lake, args), _config(lake, args)
+    return staging.sink(config), staging.flavour.spec(config)
+
+
+def _source(lake: Lake, args: Namespace) -> DataFrame:
+    staging, config = _staging(lake, args), _config(lake, args)
+    rows = staging.source(config).find_rows()
+    if rows is None:
+        raise ConfigError(f"The source {config.source_table_name} does not exist.")
+    return rows.select(*quoted(staging.flavour.selection(config, rows.columns)))
 
 
 def _report(rows: DataFrame, lake: Lake, args: Namespace) -> None:
@@ -192,6 +219,8 @@ def _parser() -> ArgumentParser:
     add("health", _health, table, reporting).add_argument("--stale-after-hours", type=float, default=48)
     add("audit", _audit, configured, sink, reporting)
     add("repair", _repair, configured, sink).add_argument("--quarantine", type=_address, required=True)
+    add("backfill", _backfill, configured, sink).add_argument("--quarantine", type=_address, required=True)
+    add("restate", _restate, configured, sink)
     add("roll-back", _roll_back, configured, sink).add_argument("--to", type=datetime.fromisoformat, required=True)
     add("archive", _archive, table).add_argument("--before", type=datetime.fromisoformat, required=True)
     add("consolidate", _consolidate, table)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted, without
+from strata.functions.rows import fingerprint
 from strata.operators.keyed import join_on_keys
 from strata.operators.skew import Skew, measure_skew
 from strata.session import materialize
@@ -24,6 +25,8 @@ from strata.session import materialize
 # The slice of a hot key's row, and a number that orders the slice's rows.
 _SLICE = "_slice"
 _PLACE = "_place_in_slice"
+# Leads the sort, which is fast only where the first eight bytes of two rows differ. Those of text keys often tie.
+_KEY_HASH = "_key_hash"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -131,7 +134,7 @@ class OrderedRows:
 
     def annotate(self, **windows: KeyWindow) -> "OrderedRows":
         """Add one new column per window."""
-        per_key = Window.partitionBy(*quoted(self.keys)).orderBy(*quoted(self.order))
+        per_key = Window.partitionBy(_KEY_HASH, *quoted(self.keys)).orderBy(*quoted(self.order))
         whole = self.whole.withColumns({name: window.within(per_key) for name, window in windows.items()})
         sliced = None if self.sliced is None else _annotate_slices(self.sliced, self.keys, windows)
         return replace(self, whole=whole, sliced=sliced)
@@ -143,11 +146,16 @@ class OrderedRows:
 
     def rows(self) -> DataFrame:
         """All rows with their new columns."""
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE, _PLACE))
+        whole = self.whole.drop(_KEY_HASH)
+        return whole if self.sliced is None else whole.unionByName(self.sliced.drop(_SLICE, _PLACE))
 
 
 def order_by_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], collapse: Step | None = None, skew: Skew | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    collapse: Step = lambda rows: rows,
+    skew: Skew | None = None,
 ) -> OrderedRows:
     """Put each key's rows in ascending ``order``. Nulls match in keys and rank lowest.
 
@@ -158,11 +166,9 @@ def order_by_key(
     """
     skew, order = skew or measure_skew(rows, keys), without(order, keys)
     whole, hot = skew.split(rows)
-    if collapse:
-        whole = collapse(whole.repartition(*quoted(keys)))
-    if hot is None:
-        return OrderedRows(keys, order, whole)
-    return OrderedRows(keys, order, whole, _slice(collapse(hot) if collapse else hot, [*keys, *order], skew.slices))
+    whole = collapse(whole.repartition(*quoted(keys))).withColumn(_KEY_HASH, fingerprint(keys))
+    sliced = None if hot is None else _slice(collapse(hot), [*keys, *order], skew.slices)
+    return OrderedRows(keys, order, whole, sliced)
 
 
 def _slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:

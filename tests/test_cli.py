@@ -1,6 +1,7 @@
 """The command line, from files in a folder to an audited history. The files are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata import cli
 from tests.model import NEVER
@@ -62,6 +63,24 @@ def test_an_imported_history_can_be_audited_repaired_and_rolled_back(spark, stra
     assert versions(staging.sink(CONFIG).read()) == [(1, "A", day(1), NEVER, 1)]
 
 
+def test_loads_go_on_after_a_backfill_and_a_restatement(spark, strata, staging, config):
+    def append(*rows: tuple) -> None:
+        as_text = {name: F.col(name).cast("string") for name in ("changed", "deleted_at")}
+        staging.source(CONFIG).write(source_of(spark, *rows).withColumns(as_text), "append")
+
+    append(sent(1, "A", day(1)), sent(1, "C", day(5)))
+    strata("backfill", config, "person_history", "--quarantine", "staging.dbo.rejected")
+    append(sent(1, "B", day(3)), sent(1, "D", day(7), deleted=day(8)))
+    strata("restate", config, "person_history")
+    assert strata("run", config) == 0
+    assert versions(staging.sink(CONFIG).read()) == [
+        (1, "A", day(1), before(3), 0),
+        (1, "B", day(3), before(5), 0),
+        (1, "C", day(5), before(7), 0),
+        (1, "D", day(7), day(8), 0),
+    ]
+
+
 def test_a_backlog_is_worked_off_up_to_the_run_time(spark, strata, staging, config):
     rows = source_of(spark, sent(1, "A", day(1)), sent(1, "B", day(4), deleted=day(6)))
     staging.source(CONFIG).write(rows, "error")
