@@ -52,6 +52,11 @@ def _import(lake: Lake, args: Namespace) -> None:
     lake.write(lake.spark.read.load(args.path, format=args.format), *args.table, mode="error")
 
 
+def _export(lake: Lake, args: Namespace) -> None:
+    """Copy a table to a new folder that other tools can read."""
+    lake.read(*args.table).write.save(args.path, format=args.format)
+
+
 def _sql(lake: Lake, args: Namespace) -> None:
     """Run a SQL statement in which each given table goes by the last part of its name."""
     for address in args.tables:
@@ -132,7 +137,8 @@ def _consolidate(lake: Lake, args: Namespace) -> None:
 
 def _staging(lake: Lake, args: Namespace) -> Staging:
     flavour = SOFT_DELETE if args.soft_delete else HARD_DELETE
-    return Staging(lake, args.source_lakehouse, args.sink_lakehouse, args.schema, flavour, args.parallel_tables)
+    defaults = (args.source_lakehouse, args.sink_lakehouse, args.schema)
+    return Staging(lake, *defaults, flavour, args.parallel_tables, args.sources_in_catalog)
 
 
 def _config(lake: Lake, args: Namespace) -> LoadConfig:
@@ -152,7 +158,7 @@ def _history(lake: Lake, args: Namespace) -> tuple[Table, HistorySpec]:
 
 def _source(lake: Lake, args: Namespace) -> DataFrame:
     staging, config = _staging(lake, args), _config(lake, args)
-    rows = staging.source(config).find_rows()
+    rows = staging.source_rows(config)
     if rows is None:
         raise ConfigError(f"The source {config.source_table_name} does not exist.")
     return rows.select(*quoted(staging.flavour.selection(config, rows.columns)))
@@ -201,9 +207,9 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--source-name", required=True, help="the system that sends the files")
     ingest.add_argument("--entity-name", required=True, help="what their records describe")
     add("load-csv", _load_csv, table).add_argument("folder", help="a CSV file, or a folder of them")
-    copy = add("import", _import, table)
-    copy.add_argument("path", help="where the existing table is")
-    copy.add_argument("--format", default="parquet", help="the Spark format that reads it (default: %(default)s)")
+    for copy in (add("import", _import, table), add("export", _export, table)):
+        copy.add_argument("path", help="the table outside the lake")
+        copy.add_argument("--format", default="parquet", help="its Spark format (default: %(default)s)")
     sql = add("sql", _sql, reporting)
     sql.add_argument("statement")
     sql.add_argument("tables", type=_address, nargs="+")
@@ -235,6 +241,7 @@ def _shared_arguments() -> list[ArgumentParser]:
     configured.add_argument("config", help="the CSV file with one row per history table")
     configured.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
     configured.add_argument("--soft-delete", action="store_true", help="carry delete flags and widen drifted sinks")
+    configured.add_argument("--sources-in-catalog", action="store_true", help="read sources from Spark's catalogs")
     configured.add_argument("--parallel-tables", type=int, default=PARALLEL_TABLES, help="default: %(default)s")
     for option, default in (("--source-lakehouse", "raw"), ("--sink-lakehouse", "staging"), ("--schema", "dbo")):
         configured.add_argument(option, default=default, help="where the file leaves it blank (default: %(default)s)")

@@ -5,8 +5,25 @@ a DataFrame. Inputs are never changed: a job that writes works in a lake of its
 A ``.sql`` file of a job's name beside its module states the same result in DuckDB's SQL.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job, by name."""
+    modules = [import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(job).parameters) == ["spark", "data_dir"]
+    }
+
 
 def reference_sql() -> dict[str, str]:
     """The SQL statements of the jobs that have one, by job name."""

@@ -53,6 +53,7 @@ class Staging:
         source_lakehouse, sink_lakehouse, schema: used where the configuration leaves them blank.
             The run log is the table ``monitor.staging_log`` of ``sink_lakehouse``.
         parallel_tables: how many tables are loaded at a time.
+        sources_in_catalog: find sources by name in Spark's catalogs, a lakehouse being a catalog, and not in the lake.
     """
 
     lake: Lake
@@ -61,6 +62,7 @@ class Staging:
     schema: str = "dbo"
     flavour: Flavour = HARD_DELETE
     parallel_tables: int = PARALLEL_TABLES
+    sources_in_catalog: bool = False
 
     @property
     def log(self) -> RunLog:
@@ -69,8 +71,16 @@ class Staging:
 
     def source(self, config: LoadConfig) -> Table:
         """The raw table that a row of the configuration reads."""
-        lakehouse, schema = config.source_lh or self.source_lakehouse, config.source_schema or self.schema
-        return self.lake.table(lakehouse, schema, config.source_table_name)
+        return self.lake.table(*self._source_address(config))
+
+    def source_rows(self, config: LoadConfig) -> DataFrame | None:
+        """The rows of the configured source, or None if it does not exist."""
+        if config.source_table_name is None:
+            return None
+        if not self.sources_in_catalog:
+            return self.source(config).find_rows()
+        spark, name = self.lake.spark, ".".join(quoted(self._source_address(config)))
+        return spark.read.table(name) if spark.catalog.tableExists(name) else None
 
     def sink(self, config: LoadConfig) -> Table:
         """The history table that a row of the configuration writes."""
@@ -101,7 +111,7 @@ class Staging:
         shared = self._shared_sinks(configs)
 
         def describe(config: LoadConfig) -> tuple:
-            source, base = self._read_source(config), self._sink_version(config)
+            source, base = self.source_rows(config), self._sink_version(config)
             decision = self._decide(config, source, base, shared)
             row = (config.source_table_name, config.sink_table_name, decision.action.value)
             spec = self.flavour.spec(config)
@@ -143,7 +153,7 @@ class Staging:
 
         def attempt() -> LogEntry:
             nonlocal process_type
-            base, source = self._sink_version(config), self._read_source(config)
+            base, source = self._sink_version(config), self.source_rows(config)
             if step and base and base.note.get(_STEP_NOTE) == step:
                 return LogEntry.parse(base.note[ENTRY_NOTE])
             decision = self._decide(config, source, base, shared)
@@ -200,12 +210,12 @@ class Staging:
         sink_columns = base.schema.names if base else None
         return decide(config, self.flavour, source, sink_columns, self._sink_address(config) in shared)
 
-    def _read_source(self, config: LoadConfig) -> DataFrame | None:
-        return None if config.source_table_name is None else self.source(config).find_rows()
-
     def _sink_version(self, config: LoadConfig) -> Version | None:
         return None if config.sink_table_name is None else self.sink(config).latest()
 
+    def _source_address(self, config: LoadConfig) -> tuple[str, str, str]:
+        return config.source_lh or self.source_lakehouse, config.source_schema or self.schema, config.source_table_name
+
     def _sink_address(self, config: LoadConfig) -> tuple[str, str, str]:
         return config.sink_lh or self.sink_lakehouse, config.sink_schema or self.schema, config.sink_table_name
 

@@ -37,6 +37,14 @@ def test_a_plain_parquet_folder_can_be_the_source(spark, staging):
     assert staging.run([CONFIG], day(31))[0].row_count == 1
 
 
+def test_sources_can_be_found_in_the_catalog(spark, staging):
+    spark.sql("CREATE SCHEMA dbo")
+    source_of(spark, sent(1, "A", day(1))).write.saveAsTable("dbo.person")
+    by_name = replace(staging, source_lakehouse="spark_catalog", sources_in_catalog=True)
+    found, absent = by_name.run([CONFIG, replace(SECOND, source_table_name="nobody")], day(31))
+    assert (found.row_count, absent.status_message) == (1, "ConfigError: The source nobody does not exist")
+
+
 def test_a_failing_table_keeps_its_rows_and_stops_no_other(spark, staging):
     load(staging, sent(1, "7", day(1)))
     retyped = source_of(spark, sent(1, "B", day(2))).selectExpr("id", "true AS name", "* EXCEPT (id, name)")

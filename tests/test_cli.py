@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import cli
+from strata.jobs import __main__ as job_cli
 from tests.model import NEVER
 from tests.people import CONFIG, before, day, history_of, in_order, sent, source_of, stored, versions
 
@@ -44,9 +45,11 @@ def test_landed_files_become_a_history(strata, staging, config, tmp_path, capsys
     assert all(word in printed for word in ("Bo", "incremental", "is_stale"))
 
 
-def test_a_single_file_replaces_a_table(strata, lake, config):
+def test_a_single_file_becomes_a_table_that_can_be_exported(spark, strata, lake, config, tmp_path):
     assert strata("load-csv", "raw.dbo.loads", config) == 0
     assert in_order(lake.read("raw", "dbo", "loads", "primary_key")) == [("id",)]
+    strata("export", "raw.dbo.loads", tmp_path / "copy", "--format", "orc")
+    assert in_order(spark.read.orc(str(tmp_path / "copy"))) == in_order(lake.read("raw", "dbo", "loads"))
 
 
 def test_an_imported_history_can_be_audited_repaired_and_rolled_back(spark, strata, lake, staging, config, tmp_path):
@@ -90,6 +93,12 @@ def test_a_backlog_is_worked_off_up_to_the_run_time(spark, strata, staging, conf
     assert staging.log.table.read().count() == 4
 
 
+def test_a_ready_made_job_runs_by_name(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(job_cli, "build_session", lambda: spark)
+    job_cli.main(["load_marks", awkward_dir, "--out", str(tmp_path / "marks")])
+    assert spark.read.parquet(str(tmp_path / "marks")).count() == 4
+
+
 def test_failures_show_in_the_exit_status(strata, config, capsys):
     assert [strata("run", config), strata("audit", config, "unknown"), strata("consolidate", "a.b.c")] == [1, 1, 1]
     assert "The source person does not exist" in capsys.readouterr().err
