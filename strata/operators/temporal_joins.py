@@ -14,14 +14,16 @@ from strata.columns import LOADED_AT, START, quote, quoted, unique, up_to_last
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, instant
 from strata.operators.keyed import greatest_per_key, stack
-from strata.operators.ordering import following, last_known, order_by_key, running_count, running_sum
-from strata.operators.skew import Skew, measure_skew
+from strata.operators.ordering import following, key_max, last_known, order_by_key, running_count, running_sum
+from strata.operators.skew import measure_skew
 from strata.operators.snapshots import held_until
 from strata.operators.spec import HistorySpec
 from strata.session import materialize
 
-# Partners are looked up in runs of this many, so a version meets at most twice that many in vain.
+# Partners are collected and looked up in runs of at most this many, so a version meets few of them in vain.
 _PARTNERS_PER_RUN = 32
+# Spark sizes an exploded frame by its input, and might take a huge one for small enough to broadcast.
+_NO_BROADCAST = "merge"
 
 
 def attach_version(
@@ -45,7 +47,7 @@ def attach_version(
     enclosing, count = versions.where("_outlasts_next"), seen.get.get("enclosing", 0)
     timeline = stack(
         versions.where("_is_visible").selectExpr(*keys, "_start AS _at", "_version"),
-        _best_at_each_edge(enclosing.where(F.lit(count > 0)), measure_skew(enclosing, spec.keys, at_most=count)),
+        _best_at_each_edge(enclosing.where(F.lit(count > 0)), spec, count),
         facts.select(*keys, F.col(quote(time_column)).alias("_at"), packed(facts.columns).alias("_fact")),
     ).selectExpr("*", "_fact IS NOT NULL AS _is_fact")
 
@@ -89,22 +91,24 @@ def overlapping_periods(
     """
     keys = quoted(spec.keys)
     spans = stack(_spans(left, spec, left_columns, "_left"), _spans(right, spec, right_columns, "_right"))
-    numbered = _number_starts(spans, spec)
+    numbered = materialize(_number_starts(spans, spec), "spans")
 
     def run(number: str) -> Column:
         return F.floor(F.col(number) / _PARTNERS_PER_RUN)
 
     is_left, version = F.col("_left").isNotNull(), packed(numbered.columns)
+    runs = numbered.groupBy(*keys, is_left.alias("_side"), run("_number").alias("_run"))
     holding = numbered.where("_first_partner <= _last_partner").select(
         *keys,
         (~is_left).alias("_side"),
         F.explode(F.sequence(run("_first_partner"), run("_last_partner"))).alias("_run"),
         version.alias("_holding"),
     )
-    starting = numbered.select(*keys, is_left.alias("_side"), run("_number").alias("_run"), version.alias("_starting"))
     until = F.least("_holding._until", "_starting._until")
     return (
-        holding.join(starting, [*spec.keys, "_side", "_run"])
+        measure_skew(holding, [*spec.keys, "_side", "_run"])
+        .lookup(holding, runs.agg(F.collect_list(version).alias("_members")).hint(_NO_BROADCAST), "inner")
+        .withColumn("_starting", F.explode("_members"))
         .where("_starting._number BETWEEN _holding._first_partner AND _holding._last_partner")
         .select(
             *keys,
@@ -145,16 +149,16 @@ def _ranked_versions(history: DataFrame, spec: HistorySpec, attributes: Sequence
     )
 
 
-def _best_at_each_edge(versions: DataFrame, skew: Skew) -> DataFrame:
-    """At each instant where one of ``versions`` starts or stops holding, the ``_best`` of them from then on.
+def _best_at_each_edge(versions: DataFrame, spec: HistorySpec, count: int) -> DataFrame:
+    """At each instant where one of the ``count`` versions starts or stops holding, the ``_best`` of them from then on.
 
     A key's edges are numbered, so that a version holds over a range of numbers. Each range is cut
     into aligned blocks of 1, 2, 4, ... numbers, and an edge looks up the one block of each size that
     contains it. No two versions are paired, even if all of a key's overlap.
     """
-    keys = quoted(skew.keys)
+    keys, skew = quoted(spec.keys), measure_skew(versions, spec.keys, at_most=count)
     edges = versions.selectExpr(*keys, "_version", "explode(array(_start, _version._until)) AS _at")
-    edges = order_by_key(edges, skew.keys, ["_at", "_version"], skew=skew).annotate(_edge=running_count()).rows()
+    edges = order_by_key(edges, spec.keys, ["_at", "_version"], skew=skew).annotate(_edge=running_count()).rows()
     best_per_block = (
         edges.groupBy(*keys, "_version")
         .agg(F.min("_edge").alias("_from"), F.max("_edge").alias("_to"))
@@ -167,12 +171,15 @@ def _best_at_each_edge(versions: DataFrame, skew: Skew) -> DataFrame:
         .groupBy(*keys, "_level", "_block")
         .agg(F.max("_version").alias("_version"))
     )
-    return (
+    blocks_of_edges = (
         edges.groupBy(*keys, "_at")
         .agg(F.max("_edge").alias("_edge"))
         .selectExpr("*", _levels_up_to("_edge"))
         .selectExpr(*keys, "_at", "_level", "shiftright(_edge, _level) AS _block")
-        .join(best_per_block, [*skew.keys, "_level", "_block"], "left")
+    )
+    return (
+        measure_skew(blocks_of_edges, [*spec.keys, "_level", "_block"], at_most=count)
+        .lookup(blocks_of_edges, best_per_block.hint(_NO_BROADCAST))
         .groupBy(*keys, "_at")
         .agg(F.struct(F.max("_version").alias("_version")).alias("_best"))
     )
@@ -188,7 +195,10 @@ def _spans(history: DataFrame, spec: HistorySpec, columns: Sequence[str], side:
 
 
 def _number_starts(spans: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Each distinct span with its ``_number`` among its side's starts, and the range of its partners' numbers."""
+    """Each distinct span with its ``_number`` among its side's starts, and the range of its partners' numbers.
+
+    Keys that only one side has are left out.
+    """
 
     def distinct_edges(rows: DataFrame) -> DataFrame:
         return rows.distinct().selectExpr("*", "stack(2, _start, true, _until, false) AS (_at, _is_start)")
@@ -197,10 +207,12 @@ def _number_starts(spans: DataFrame, spec: HistorySpec) -> DataFrame:
     edges = order_by_key(spans, spec.keys, ["_at", "_is_start", *spans.columns], distinct_edges).annotate(
         _lefts=running_sum((is_start & is_left).cast("int")),
         _rights=running_sum((is_start & ~is_left).cast("int")),
+        _has_left=key_max(is_left),
+        _has_right=key_max(~is_left),
     )
     own_side = F.when(is_left, F.col("_lefts")).otherwise(F.col("_rights"))
     other_side = F.when(is_left, F.col("_rights")).otherwise(F.col("_lefts"))
-    both_edges = edges.rows().groupBy(*quoted(spans.columns))
+    both_edges = edges.rows().where("_has_left AND _has_right").groupBy(*quoted(spans.columns))
     return both_edges.agg(
         F.min(own_side).alias("_number"),
         (F.min(other_side) + 1).alias("_first_partner"),
