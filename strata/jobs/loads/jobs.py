@@ -94,8 +94,11 @@ def scd2_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_catch_up_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the stock backlog in nine weekly loads, so that a value that returns is a version of its own."""
-    staging = working_staging(spark, data_dir, [STOCK_LOAD])
+    """Work off the stock backlog in nine weekly loads, so that a value that returns is a version of its own.
+
+    Like the firm's earlier loads, each takes its marks from the history's rows alone.
+    """
+    staging = working_staging(spark, data_dir, [STOCK_LOAD], replace(HARD_DELETE, reread_dropped_rows=True))
     raise_on_failure(staging.catch_up([STOCK_LOAD], CATCH_UP_MONDAYS, series_id="stock-backlog"))
     return with_text_dates(load_time_last(staging.sink(STOCK_LOAD).read()))
 
@@ -144,7 +147,7 @@ def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
         source, history = read_inputs(spark, data_dir, config.source_table_name, config.sink_table_name)
         spec = HARD_DELETE.spec(config)
         marks = read_marks(history, spec)
-        rows, deletes = backlog(source, spec, marks, RUN_TIME).first()
+        rows, deletes, _ = backlog(source, spec, marks, RUN_TIME).first()
         of_deletes = (marks.deleted_at, deletes) if spec.delete_column else (None, None)
         return config.sink_table_name, marks.loaded_at, rows, *of_deletes
 

@@ -1,7 +1,7 @@
 """High-water marks: how far a history has been loaded, and what is waiting beyond that."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,11 @@ class Marks:
         """The marks with their times as text."""
         return {name: str(value) if isinstance(value, datetime) else value for name, value in vars(self).items()}
 
+    def raised_to(self, other: "Marks") -> "Marks":
+        """These marks with each time raised to that of ``other``, if that is later."""
+        loaded_at = max(filter(None, [self.loaded_at, other.loaded_at]), default=None)
+        return replace(self, loaded_at=loaded_at, deleted_at=max(self.deleted_at, other.deleted_at))
+
     def is_pending(self) -> Column:
         """Whether a source row was loaded after the mark; for an empty history, every row was."""
         return F.lit(True) if self.loaded_at is None else F.col(LOADED_AT) > instant(self.loaded_at)
@@ -51,10 +56,15 @@ class Marks:
         return (delete_time > instant(self.deleted_at)) & (delete_time <= instant(run_time))
 
 
+def newest_load() -> Column:
+    """The aggregate that ``Marks.parse`` takes a load mark from."""
+    return F.max(LOADED_AT).cast("string").alias("loaded_at")
+
+
 def mark_aggregates(delete_time: Column) -> list[Column]:
     """The aggregates over history rows that ``Marks.parse`` reads."""
     return [
-        F.max(LOADED_AT).cast("string").alias("loaded_at"),
+        newest_load(),
         F.max(delete_time).cast("string").alias("deleted_at"),
         F.count(F.when(is_active(), 1)).alias("active_rows"),
         F.count(F.when(~is_active(), 1)).alias("closed_rows"),
@@ -71,10 +81,10 @@ def read_marks(history: DataFrame, spec: HistorySpec, last_run: datetime | None
 
 
 def backlog(source: DataFrame, spec: HistorySpec, marks: Marks, run_time: datetime) -> DataFrame:
-    """One row that counts the source's ``pending_rows`` and ``pending_deletes``, repeats included."""
+    """One row with the source's ``pending_rows`` and ``pending_deletes``, repeats included, and their ``loaded_at``."""
     is_row, is_delete = marks.is_pending(), marks.is_pending_delete(spec.delete_time(source), run_time)
     return source.where(is_row | is_delete).agg(
-        F.count_if(is_row).alias("pending_rows"), F.count_if(is_delete).alias("pending_deletes")
+        F.count_if(is_row).alias("pending_rows"), F.count_if(is_delete).alias("pending_deletes"), newest_load()
     )
 
 

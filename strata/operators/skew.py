@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from strata.columns import quote
 from strata.operators.keyed import join_on_keys
@@ -123,6 +124,7 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
-    """SQL for a hash of the key in the types that ``rows`` has, as an int and a bigint would hash differently."""
-    parts = [f"try_cast({quote(name)} AS {rows.schema[name].dataType.simpleString()})" for name in keys]
-    return f"xxhash64({', '.join(parts)})"
+    """SQL for a hash of the key that is the same in frames of other types; an int and a bigint would differ."""
+    kinds = [rows.schema[name].dataType for name in keys]
+    types = ["bigint" if isinstance(kind, IntegralType) else kind.simpleString() for kind in kinds]
+    return f"xxhash64({', '.join(f'try_cast({quote(name)} AS {kind})' for name, kind in zip(keys, types))})"

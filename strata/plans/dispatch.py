@@ -22,12 +22,15 @@ class Flavour:
         evolve: when columns are added or dropped, keep the history; if false, load the table anew.
         skip_absent_sources: log a missing source as skipped and not as failed.
         start_offset: how long after its change a version starts.
+        reread_dropped_rows: take the load mark from the sink's rows alone, as tools without other state
+            do. A newer row that made no version is then read again, and may revive a deleted key.
     """
 
     hard_deletes: bool = True
     evolve: bool = False
     skip_absent_sources: bool = False
     start_offset: timedelta = timedelta(0)
+    reread_dropped_rows: bool = False
 
     def spec(self, config: LoadConfig) -> HistorySpec:
         """How the configured table's rows become versions."""

@@ -5,7 +5,7 @@ result unpublished, so that the caller can publish it together with its log entr
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,7 +16,7 @@ from strata.functions.rows import is_active
 from strata.functions.times import if_due
 from strata.operators.deletes import close_deleted
 from strata.operators.keyed import stack
-from strata.operators.marks import Marks, backlog, mark_aggregates, pending_deletes, read_marks
+from strata.operators.marks import Marks, backlog, mark_aggregates, newest_load, pending_deletes, read_marks
 from strata.operators.scd2 import ADDED_AS, CLOSED_BY_DELETE, first_versions, merge_versions
 from strata.operators.skew import split_touched
 from strata.operators.spec import HistorySpec
@@ -27,26 +27,43 @@ from strata.sources.tables import Staged, Table, Version
 
 @dataclass(frozen=True)
 class Load:
-    """A load's counts, and what to publish; ``staged`` is None if it found nothing to change."""
+    """A load's counts, and what to publish.
+
+    Attributes:
+        staged: the written rows; None if there was nothing to change.
+        keep: the parts of the sink that stay as they are.
+        marks: those of the sink's rows afterwards. They are given only if no key can have several active rows.
+        source_marks: how far the source was read, which is further if its newest rows made no version.
+    """
 
     counts: dict[str, int]
     staged: Staged | None = None
     keep: Sequence[str] = ()
-    note: dict = field(default_factory=dict)
+    marks: Marks | None = None
+    source_marks: Marks = Marks()
+
+    def note(self, spec: HistorySpec, reread_dropped_rows: bool) -> dict:
+        """What the next load needs to know, to be stored with the sink's new version."""
+        if self.marks is None:
+            return {}
+        marks = self.marks if reread_dropped_rows else self.marks.raised_to(self.source_marks)
+        return {MARKS_NOTE: marks.as_json() | {"settings": [spec.delete_column, *spec.keys]}}
 
 
 def full_load(source: DataFrame, sink: Table, spec: HistorySpec, run_time: datetime) -> Load:
     """Build the sink anew from each key's latest source row."""
-    staged, seen = _stage(first_versions(source, spec, run_time), sink, spec, run_time)
+    read = Observation()
+    staged, seen = _stage(first_versions(source.observe(read, newest_load()), spec, run_time), sink, spec, run_time)
     marks = Marks.parse(seen)
     row_count = marks.active_rows + marks.closed_rows
-    return Load({"row_count": row_count, "new": row_count}, staged, note=_marks_note(marks, spec))
+    return Load({"row_count": row_count, "new": row_count}, staged, marks=marks, source_marks=Marks.parse(read.get))
 
 
 def incremental_load(source: DataFrame, sink: Table, base: Version, spec: HistorySpec, run_time: datetime) -> Load:
     """Merge the source rows and deletes that lie above the marks of the sink's version ``base``."""
     marks, noted = sink_marks(sink, base, spec), _noted_marks(base, spec)
-    changes = sum(backlog(source, spec, marks, run_time).first())
+    waiting = backlog(source, spec, marks, run_time).first()
+    changes = waiting.pending_rows + waiting.pending_deletes
     if not changes:
         return Load(_counts(marks, {}))
 
@@ -64,7 +81,7 @@ def incremental_load(source: DataFrame, sink: Table, base: Version, spec: Histor
     if not (counts["new"] or counts["updated"] or counts["hard_delete"]):
         sink.discard(staged)
         return Load(counts)
-    return Load(counts, staged, settled_parts(base), _marks_note(_advanced(marks, seen, counts), spec))
+    return Load(counts, staged, settled_parts(base), _advanced(marks, seen, counts), Marks.parse(waiting.asDict()))
 
 
 def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: HistorySpec, run_time: datetime) -> Load:
@@ -82,9 +99,7 @@ def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: Histor
     if not counts["hard_delete"]:
         sink.discard(staged)
         return Load(counts)
-    # Marks are passed on but not begun here, as they also vouch that no key has several active rows.
-    note = _marks_note(_advanced(marks, seen, counts), spec) if _noted_marks(base, spec) else {}
-    return Load(counts, staged, settled_parts(base), note)
+    return Load(counts, staged, settled_parts(base), _noted_marks(base, spec) and _advanced(marks, seen, counts))
 
 
 def sink_marks(sink: Table, version: Version, spec: HistorySpec) -> Marks:
@@ -158,16 +173,7 @@ def _as_stored(rows: DataFrame, base: Version, spec: HistorySpec) -> DataFrame:
 def _advanced(before: Marks, seen: dict, counts: dict[str, int]) -> Marks:
     """The marks of the whole sink after a merge, from those before it and those of the rewritten rows."""
     written = Marks.parse(seen)
-    return Marks(
-        loaded_at=max(filter(None, [before.loaded_at, written.loaded_at]), default=None),
-        deleted_at=max(before.deleted_at, written.deleted_at),
-        active_rows=written.active_rows,
-        closed_rows=counts["row_count"] - written.active_rows,
-    )
-
-
-def _marks_note(marks: Marks, spec: HistorySpec) -> dict:
-    return {MARKS_NOTE: marks.as_json() | {"settings": [spec.delete_column, *spec.keys]}}
+    return replace(written.raised_to(before), closed_rows=counts["row_count"] - written.active_rows)
 
 
 def _noted_marks(version: Version, spec: HistorySpec) -> Marks | None:

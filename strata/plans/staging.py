@@ -196,9 +196,10 @@ class Staging:
             return _entry(config, process_type, SKIPPED, "Nothing has changed", **load.counts)
 
         entry = _entry(config, process_type, SUCCESS, decision.reason, **load.counts)
+        note = load.note(spec, self.flavour.reread_dropped_rows) | {ENTRY_NOTE: entry.as_json(), _STEP_NOTE: step}
+        last_run = max(run.time.isoformat(), base.properties.get(LAST_RUN, "") if base else "")
         try:
-            note = load.note | {ENTRY_NOTE: entry.as_json(), _STEP_NOTE: step}
-            sink.publish(base, load.staged, keep=load.keep, properties={LAST_RUN: run.time.isoformat()}, note=note)
+            sink.publish(base, load.staged, keep=load.keep, properties={LAST_RUN: last_run}, note=note)
         except WriteConflict:
             sink.discard(load.staged)
             raise

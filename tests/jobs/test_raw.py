@@ -74,7 +74,7 @@ def test_files_become_a_history(spark, data_dir, records):
                 | {"modified_at": values["modified_at"], LOADED_AT: record[LOADED_AT], SOURCE_NAME: "", ENTITY_NAME: ""}
             )
     history = model.first_load([row for row in source if row[LOADED_AT] < BACKLOG_START], spec, BACKLOG_START)
-    history, _ = model.next_load(history, source, spec, RUN_TIME)
+    history, _ = model.next_load(history, [row for row in source if row[LOADED_AT] >= BACKLOG_START], spec, RUN_TIME)
 
     result = jobs.csv_to_history(spark, data_dir)
     assert_same_rows(result, with_text_dates([{name: row[name] for name in result.columns} for row in history]))

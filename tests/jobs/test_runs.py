@@ -179,7 +179,8 @@ def test_overlapping_runs_equal_one_run_after_the_other(spark, data_dir):
     source, cut = input_rows(data_dir, "raw_customer"), jobs.EARLIER_RUN_TIME
     early = [row for row in source if row[LOADED_AT] < cut]
     history, _ = model.next_load(input_rows(data_dir, "stg_customer"), early, CUSTOMER, cut)
-    history, _ = model.next_load(history, source, CUSTOMER, RUN_TIME, counts_for_mark=lambda time: time <= cut)
+    read_up_to = max(row[LOADED_AT] for row in early)
+    history, _ = model.next_load(history, source, CUSTOMER, RUN_TIME, lambda time: time <= cut, read_up_to)
     assert_same_rows(jobs.scd2_concurrent_loads(spark, data_dir), with_text_dates(history))
 
 

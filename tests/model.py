@@ -70,10 +70,11 @@ def next_load(
     spec: HistorySpec,
     run_time: datetime,
     counts_for_mark: Callable | None = None,
+    read_up_to: datetime | None = None,
 ) -> tuple[list[dict], dict]:
     """The history after an incremental load, and the load's counts."""
     counts_for_mark = counts_for_mark or (lambda time: time.date() != NEVER.date())
-    load_mark = greatest(row[LOADED_AT] for row in history)
+    load_mark = greatest([read_up_to, *[row[LOADED_AT] for row in history]])
     stored_deletes = filter(None, (row.get(spec.delete_column) for row in history))
     delete_mark = greatest(filter(counts_for_mark, stored_deletes)) or datetime(1900, 1, 1)
     tracked = spec.tracked(source[0]) if source else []

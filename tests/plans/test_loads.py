@@ -88,6 +88,18 @@ def test_a_delete_is_applied_once_even_without_new_rows(staging, sink, with_ann)
     assert (entry.hard_delete, load(staging).status) == (1, "Skipped")
 
 
+def test_the_row_that_brought_a_delete_does_not_revive_its_key_in_the_next_run(staging, sink, with_ann):
+    load(staging, sent(1, "Ann", day(1), loaded=day(4), deleted=day(4)))
+    assert load(staging).status == "Skipped"
+    assert versions(sink.read()) == [(1, "Ann", day(1), day(4), 0)]
+
+
+def test_an_old_row_that_a_full_load_passed_over_is_not_merged_by_the_next_run(staging, sink):
+    load(staging, sent(1, "new", day(3)), sent(1, "old, but sent last", day(1), loaded=day(9)))
+    assert load(staging).status == "Skipped"
+    assert versions(sink.read()) == [(1, "new", day(3), NEVER, 1)]
+
+
 def test_a_key_can_come_back_after_its_delete(staging, sink, with_ann):
     load(staging, sent(1, "Ann", day(1), loaded=day(4), deleted=day(4)), sent(1, "Back", day(6)))
     assert versions(sink.read()) == [(1, "Ann", day(1), day(4), 0), (1, "Back", day(6), NEVER, 1)]
