@@ -60,8 +60,8 @@ def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each change of a subscription on once, however often and however late it is sent again."""
-    spark = tuned_session(spark, STATE_ON_DISK)
-    changes = read_input(spark, data_dir, "raw_subscription").drop(SOURCE_NAME, ENTITY_NAME)
+    stream_session = tuned_session(spark, STATE_ON_DISK)
+    changes = read_input(stream_session, data_dir, "raw_subscription").drop(SOURCE_NAME, ENTITY_NAME)
     passed, identity = _target(spark, "subscription_changes"), without(changes.columns, INGEST_COLUMNS)
     replay(changes, DELIVERY_CUTS, lambda stream: pass_on_once(stream, passed, identity, _progress(passed)))
     return passed.read()

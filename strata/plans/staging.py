@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from strata.columns import quoted
+from strata.columns import quoted, without
 from strata.operators.marks import source_as_of
 from strata.plans.dispatch import HARD_DELETE, Action, Decision, Flavour, decide
 from strata.plans.layout import LAST_RUN
@@ -183,19 +183,20 @@ class Staging:
         if action.is_full_load and run.merge is delete_only_load:
             return _entry(config, process_type, SKIPPED, "The table needs a full load first")
 
-        sink, spec = self.sink(config), self.flavour.spec(config)
+        sink, spec, reason = self.sink(config), self.flavour.spec(config), decision.reason
         rows = source.selectExpr(*quoted(decision.columns))
         if run.hide_later_rows:
             rows = source_as_of(rows, spec, run.time)
         if action.is_full_load:
-            has_key = set(spec.keys) <= set(decision.columns)
-            load = full_load(rows, sink, spec if has_key else replace(spec, keys=()), run.time)
+            if unselected := without(spec.keys, decision.columns):
+                spec, reason = replace(spec, keys=()), f"{reason}, and without a key as {unselected} are not selected"
+            load = full_load(rows, sink, spec, run.time)
         else:
             load = run.merge(rows, sink, base, spec, run.time)
         if load.staged is None:
             return _entry(config, process_type, SKIPPED, "Nothing has changed", **load.counts)
 
-        entry = _entry(config, process_type, SUCCESS, decision.reason, **load.counts)
+        entry = _entry(config, process_type, SUCCESS, reason, **load.counts)
         note = load.note(spec, self.flavour.reread_dropped_rows) | {ENTRY_NOTE: entry.as_json(), _STEP_NOTE: step}
         last_run = max(run.time.isoformat(), base.properties.get(LAST_RUN, "") if base else "")
         try:

@@ -4,7 +4,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.columns import split_key
+from strata.columns import split_key, without
 
 # Every row becomes at least one Spark job, so a longer file is certainly not a configuration.
 MAX_LOADS = 100_000
@@ -46,7 +46,7 @@ class LoadConfig:
 
 
 def read_config(spark: SparkSession, path: str) -> list[LoadConfig]:
-    """Read the configuration from CSV with a header; columns that the file lacks are blank."""
+    """Read the configuration from CSV with a header; optional columns that the file lacks are blank."""
     return config_rows(spark.read.csv(path, multiLine=True, **_DIALECT))
 
 
@@ -57,6 +57,8 @@ def write_config(config: DataFrame, path: str) -> None:
 
 def config_rows(config: DataFrame) -> list[LoadConfig]:
     """The rows of a configuration table."""
+    if missing := without(["source_table_name", "sink_table_name"], config.columns):
+        raise ConfigError(f"The configuration lacks the columns {missing}; it has {config.columns}.")
     known = [field.name for field in fields(LoadConfig) if field.name in config.columns]
     rows = config.select(*known).take(MAX_LOADS + 1)
     if len(rows) > MAX_LOADS:

@@ -154,6 +154,12 @@ def test_a_table_without_a_key_is_replaced_by_each_run(staging, sink):
     assert versions(sink.read()) == [(1, "A", day(1), NEVER, 1)] * 2
 
 
+def test_a_key_that_is_not_selected_is_ignored_and_the_log_says_so(staging):
+    config = replace(CONFIG, selected_columns="name, changed")
+    entry = load(staging, sent(1, "A", day(1)), sent(1, "B", day(2)), config=config)
+    assert entry.row_count == 2 and "without a key" in entry.status_message
+
+
 @pytest.mark.parametrize("selections", [("id, changed", None), (None, "id, changed")], ids=["added", "removed"])
 def test_changed_columns_make_a_full_load(staging, sink, selections):
     first, second = (replace(CONFIG, selected_columns=selection) for selection in selections)

@@ -113,6 +113,11 @@ def test_an_overtaken_run_starts_over_and_doubles_nothing(staging):
     assert len(logged(staging)) == 3
 
 
+def test_catching_up_can_begin_before_the_first_row(staging):
+    append(staging, sent(1, "A", day(2)))
+    assert [entry.row_count for entry in staging.catch_up([CONFIG], [day(1), day(2)], "backlog")] == [0, 1]
+
+
 def test_catching_up_goes_on_after_the_last_finished_run(staging):
     append(staging, sent(1, "A", day(1)), sent(1, "B", day(2), deleted=day(3)))
     staging.catch_up([CONFIG], [day(1), day(2)], "backlog")
