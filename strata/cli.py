@@ -21,6 +21,8 @@ from strata.session import PARALLEL_TABLES, build_session
 from strata.sources.config import ConfigError, LoadConfig, read_config
 from strata.sources.lake import Lake
 from strata.sources.tables import Table, TableError
+from strata.streaming.batches import Progress
+from strata.streaming.feeds import watch_landing
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,7 +41,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(lake: Lake, args: Namespace) -> None:
     """Append the new CSV files of a folder to a raw table, each once, with the ingest columns."""
     landing = Landing(args.folder, from_sender(args.source_name, args.entity_name))
-    append_new_files(landing, lake.table(*args.table))
+    raw = lake.table(*args.table)
+    if args.watch_every:
+        watch_landing(landing, raw, Progress.beside(raw, args.watch_every)).awaitTermination()
+    else:
+        append_new_files(landing, raw)
 
 
 def _load_csv(lake: Lake, args: Namespace) -> None:
@@ -206,6 +212,7 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("folder", help="where the files land")
     ingest.add_argument("--source-name", required=True, help="the system that sends the files")
     ingest.add_argument("--entity-name", required=True, help="what their records describe")
+    ingest.add_argument("--watch-every", help="keep running and look for files at this interval, such as '5 minutes'")
     add("load-csv", _load_csv, table).add_argument("folder", help="a CSV file, or a folder of them")
     for copy in (add("import", _import, table), add("export", _export, table)):
         copy.add_argument("path", help="the table outside the lake")

@@ -11,6 +11,8 @@ from strata.functions.parsing import parse_time
 
 # The end of an active version, and the delete time of a live row.
 OPEN_END = datetime(9999, 12, 1)
+# Every real delete time is due by this one.
+BEFORE_OPEN_END = OPEN_END - timedelta(microseconds=1)
 # A version ends this long before its successor starts.
 VERSION_GAP = timedelta(minutes=1)
 

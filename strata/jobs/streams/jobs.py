@@ -36,7 +36,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, raw = partner_landing(lake, register), partner_table(lake)
     for files in split_by_landing(register, *DELIVERY_CUTS):
         deliver(files, landing.folder)
-        watch_landing(landing, raw, _progress(raw)).awaitTermination()
+        watch_landing(landing, raw, Progress.beside(raw)).awaitTermination()
     # A stream that has found no file has not created its table either.
     if not raw.exists():
         append_new_files(landing, raw)
@@ -46,14 +46,15 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the stock history from a stream, keeping every change and hard delete."""
     stock, history = read_input(spark, data_dir, "raw_stock"), _target(spark, "stg_stock")
-    replay(stock, DELIVERY_CUTS, lambda stream: keep_history(stream, history, STOCK, _progress(history), RUN_TIME))
+    progress = Progress.beside(history)
+    replay(stock, DELIVERY_CUTS, lambda stream: keep_history(stream, history, STOCK, progress, RUN_TIME))
     return with_text_dates(history.read().drop(DELETE_COLUMN))
 
 
 def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a one-row-per-customer table up to date from changes that come late, repeated and out of order."""
     customers, current = read_input(spark, data_dir, "raw_customer"), _target(spark, "current_customer")
-    progress = _progress(current)
+    progress = Progress.beside(current)
     replay(customers, DELIVERY_CUTS, lambda stream: keep_current(stream, current, CUSTOMER, progress, RUN_TIME))
     return current.read().select(*CUSTOMER.tracked(customers.columns))
 
@@ -63,7 +64,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_session = tuned_session(spark, STATE_ON_DISK)
     changes = read_input(stream_session, data_dir, "raw_subscription").drop(SOURCE_NAME, ENTITY_NAME)
     passed, identity = _target(spark, "subscription_changes"), without(changes.columns, INGEST_COLUMNS)
-    replay(changes, DELIVERY_CUTS, lambda stream: pass_on_once(stream, passed, identity, _progress(passed)))
+    replay(changes, DELIVERY_CUTS, lambda stream: pass_on_once(stream, passed, identity, Progress.beside(passed)))
     return passed.read()
 
 
@@ -71,14 +72,10 @@ def stream_change_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running counts of customer changes per source system and day, corrected as late rows come in."""
     customers, metrics = read_input(spark, data_dir, "raw_customer"), _target(spark, "customer_change_metrics")
     changes = customers.select(*CUSTOMER.keys, CUSTOMER.incremental_column, *INGEST_COLUMNS)
-    progress = _progress(metrics)
+    progress = Progress.beside(metrics)
     replay(changes, DELIVERY_CUTS, lambda stream: count_changes(stream, metrics, CUSTOMER, progress, LATE_AFTER))
     return metrics.read()
 
 
 def _target(spark: SparkSession, name: str) -> Table:
     return working_lake(spark).table(STAGING_LAKEHOUSE, SCHEMA, name)
-
-
-def _progress(target: Table) -> Progress:
-    return Progress(f"{target.path}/stream")

@@ -22,6 +22,11 @@ class Progress:
     checkpoint: str
     interval: str | None = None
 
+    @classmethod
+    def beside(cls, table: Table, interval: str | None = None) -> "Progress":
+        """For the only stream that writes ``table``: keeps its progress in the table's folder."""
+        return cls(f"{table.path}/stream", interval)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer for ``stream`` with these settings."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.columns import LOADED_AT, SOURCE_NAME, quote, quoted, without
 from strata.functions.rows import all_present
-from strata.functions.times import duration
+from strata.functions.times import BEFORE_OPEN_END, duration
 from strata.operators.current import as_changes
 from strata.operators.spec import HistorySpec
 from strata.plans.current import stage_upsert
@@ -41,9 +41,12 @@ def watch_landing(landing: Landing, raw: Table, progress: Progress) -> Streaming
 
 
 def keep_current(
-    stream: DataFrame, current: Table, spec: HistorySpec, progress: Progress, deletes_due_by: datetime
+    stream: DataFrame, current: Table, spec: HistorySpec, progress: Progress, deletes_due_by: datetime = BEFORE_OPEN_END
 ) -> StreamingQuery:
-    """Start a stream that keeps each key's newest undeleted row in ``current``, whatever order rows come in."""
+    """Start a stream that keeps each key's newest undeleted row in ``current``, whatever order rows come in.
+
+    A delete counts as soon as it arrives, unless its time is after ``deletes_due_by``.
+    """
 
     def merge(batch: DataFrame, base: Version | None) -> BatchResult:
         return BatchResult(stage_upsert(current, base, spec, as_changes(batch, spec, deletes_due_by)))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.columns import ACTIVE, END, LOADED_AT, START, quoted, without
 from strata.functions.rows import packed
-from strata.functions.times import duration, if_due, instant
+from strata.functions.times import BEFORE_OPEN_END, duration, if_due, instant
 from strata.operators.keyed import stack
 from strata.operators.ordering import following, order_by_key, previous, running_max
 from strata.operators.scd2 import with_end
@@ -33,7 +33,7 @@ _FRONTIER = "frontier"
 
 
 def keep_history(
-    stream: DataFrame, history: Table, spec: HistorySpec, progress: Progress, deletes_due_by: datetime
+    stream: DataFrame, history: Table, spec: HistorySpec, progress: Progress, deletes_due_by: datetime = BEFORE_OPEN_END
 ) -> StreamingQuery:
     """Start a stream that makes a version of each run of equal tracked values, starting at its first load time.
 

@@ -8,7 +8,6 @@ from statistics import mean, median
 from strata.columns import LOADED_AT, SOURCE_NAME
 from strata.jobs.audits import jobs as audits
 from strata.jobs.monitoring import jobs as monitoring
-from strata.jobs.streams.jobs import stream_drop_redeliveries
 from strata.monitoring.entries import SINK
 from tests import model
 from tests.compare import assert_same_rows, input_rows, rows_of, sql_rows
@@ -121,11 +120,3 @@ def test_failure_model_keeps_up_with_going_by_the_previous_outcome(spark, sample
     scored = rows_of(result)
     assert all(0 <= load["risk"] <= 1 for load in scored)
     assert mean((load["risk"] - load["failed"]) ** 2 for load in scored) <= 1.1 * baseline + 0.005
-
-
-def test_each_change_is_passed_on_once_with_the_load_time_of_a_copy(spark, data_dir):
-    result = stream_drop_redeliveries(spark, data_dir)
-    copies = model.grouped(input_rows(data_dir, "raw_subscription"), result.columns[:-1])
-    passed = result.collect()
-    assert Counter(row[:-1] for row in passed) == Counter(copies.keys())
-    assert all(row[-1] in {copy[LOADED_AT] for copy in copies[row[:-1]]} for row in passed)

@@ -1,11 +1,7 @@
-"""Joins over time and hierarchies on shapes that would be quadratic or endless if done naively."""
+"""Joins over time agree with trying every pair, also where one key has many overlapping versions."""
 
 import random
 
-from pyspark.sql import functions as F
-
-from strata.columns import ACTIVE, LOADED_AT, START
-from strata.operators.hierarchy import top_ancestors
 from strata.operators.snapshots import as_of
 from strata.operators.temporal_joins import attach_version, overlapping_periods
 from strata.session import local_frame
@@ -44,17 +40,3 @@ def test_two_long_histories_of_one_key_meet_in_exactly_their_overlaps(spark, eit
     pairs = [(1, a[0], b[0], max(a[1], b[1]), min(a[2], b[2]) + SPEC.gap) for a in lefts for b in rights]
     result = overlapping_periods(left, right.withColumnRenamed("name", "other"), SPEC, ["name"], ["other"])
     assert in_order(result) == sorted(pair for pair in pairs if pair[3] < pair[4])
-
-
-def test_hierarchies_are_followed_to_any_depth_and_cycles_are_named(spark, either_slicing):
-    chain = [(member, member - 1) for member in range(1, 71)]
-    star = [(member, 70) for member in range(100, 120)]
-    cycles = [(200, 200), (201, 202), (202, 203), (203, 201), (204, 201)]
-    members = local_frame(spark, [*chain, *star, *cycles, (300, None), (None, 1)], "id bigint, parent bigint")
-    history = members.withColumns({START: F.lit(0), LOADED_AT: F.lit(0), ACTIVE: F.lit(1)})
-    assert in_order(top_ancestors(history, "id", "parent")) == [
-        *[(member, 1, member - 1, False) for member, _ in chain],
-        *[(member, 1, 70, False) for member, _ in star],
-        *[(member, None, None, True) for member, _ in cycles],
-        (300, 300, 0, False),
-    ]

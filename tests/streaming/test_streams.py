@@ -13,8 +13,8 @@ from tests.model import NEVER
 from tests.people import SOURCE_SCHEMA, SPEC, before, day, in_order, sent, source_of, versions
 
 STREAMS = {
-    "history": lambda stream, table, progress: keep_history(stream, table, SPEC, progress, day(31)),
-    "current": lambda stream, table, progress: keep_current(stream, table, SPEC, progress, day(31)),
+    "history": lambda stream, table, progress: keep_history(stream, table, SPEC, progress),
+    "current": lambda stream, table, progress: keep_current(stream, table, SPEC, progress),
     "once": lambda stream, table, progress: pass_on_once(stream, table, ["id", "name"], progress),
     "counts": lambda stream, table, progress: count_changes(stream, table, SPEC, progress, timedelta(days=1)),
 }

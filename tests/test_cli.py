@@ -1,10 +1,14 @@
 """The command line, from files in a folder to an audited history. The files are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata import cli
 from strata.jobs import __main__ as job_cli
+from strata.streaming.feeds import watch_landing
 from tests.model import NEVER
 from tests.people import CONFIG, before, day, history_of, in_order, sent, source_of, stored, versions
 
@@ -45,6 +49,31 @@ def test_landed_files_become_a_history(strata, staging, config, tmp_path, capsys
     assert all(word in printed for word in ("Bo", "incremental", "is_stale"))
 
 
+def test_a_watched_folder_is_ingested_until_the_stream_is_stopped(strata, staging, tmp_path, monkeypatch):
+    def start_and_remember(*arguments):
+        queries.append(watch_landing(*arguments))
+        return queries[-1]
+
+    monkeypatch.setattr(cli, "watch_landing", start_and_remember)
+    landing, raw, queries = tmp_path / "landing", staging.source(CONFIG), []
+    landing.mkdir()
+    options = ("--source-name", "crm", "--entity-name", "person", "--watch-every", "1 second")
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(strata, "ingest", "raw.dbo.person", landing, *options)
+        try:
+            for number in (1, 2):
+                (tmp_path / "upload").write_text(f"id\n{number}\n")
+                (tmp_path / "upload").rename(landing / f"{number}.csv")
+                deadline = time.monotonic() + 120
+                while not (raw.exists() and raw.current().number == number):
+                    assert time.monotonic() < deadline and not watching.done()
+                    time.sleep(0.2)
+        finally:
+            for query in queries:
+                query.stop()
+    assert (watching.result(), in_order(raw.read().select("id"))) == (0, [("1",), ("2",)])
+
+
 def test_a_single_file_becomes_a_table_that_can_be_exported(spark, strata, lake, config, tmp_path):
     assert strata("load-csv", "raw.dbo.loads", config) == 0
     assert in_order(lake.read("raw", "dbo", "loads", "primary_key")) == [("id",)]
