@@ -93,16 +93,21 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], at_most: int | None = Non
     return Skew(tuple(keys), key_hash, tuple(hot), min(slices, _MAX_SLICES_PER_PARTITION * partitions, MAX_SLICES))
 
 
+def are_few_changes(spark: SparkSession, stored_count: int, change_count: int) -> bool:
+    """Whether the changes fit the filter, and leave so many stored rows alone that a second scan of them pays."""
+    least_spared = max(stored_count / 2, _chosen_task_rows(spark) or DEFAULT_TASK_ROWS)
+    return change_count <= min(stored_count - least_spared, FILTER_WORDS * _MAX_KEYS_PER_WORD)
+
+
 def split_touched(
     stored: DataFrame, stored_count: int, changes: DataFrame, change_count: int, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows whose key may be among the ``changes``, and the others, which need no shuffle.
 
     The changed keys go into a Bloom filter: a table of words, in one of which each key sets two bits.
-    If too few rows would be spared to pay for scanning them twice, all count as touched.
+    Unless ``are_few_changes``, all rows count as touched.
     """
-    least_spared = max(stored_count / 2, _chosen_task_rows(stored.sparkSession) or DEFAULT_TASK_ROWS)
-    if change_count > min(stored_count - least_spared, FILTER_WORDS * _MAX_KEYS_PER_WORD):
+    if not are_few_changes(stored.sparkSession, stored_count, change_count):
         return stored, stored.where("false")
     key_hash = _key_hash(stored, keys)
     word = f"pmod({key_hash}, {FILTER_WORDS})"

@@ -18,10 +18,11 @@ from strata.operators.deletes import close_deleted
 from strata.operators.keyed import stack
 from strata.operators.marks import Marks, backlog, mark_aggregates, newest_load, pending_deletes, read_marks
 from strata.operators.scd2 import ADDED_AS, CLOSED_BY_DELETE, first_versions, merge_versions
-from strata.operators.skew import split_touched
+from strata.operators.skew import are_few_changes, split_touched
 from strata.operators.spec import HistorySpec
 from strata.plans.layout import LAST_RUN, MARKS_NOTE, history_part, load_time_last, open_parts, settled_parts
 from strata.plans.run_log import SKIPPED, SUCCESS
+from strata.session import in_parallel, materialize
 from strata.sources.tables import Staged, Table, Version
 
 
@@ -67,11 +68,16 @@ def incremental_load(source: DataFrame, sink: Table, base: Version, spec: Histor
     if not changes:
         return Load(_counts(marks, {}))
 
+    # Rows that a source gains from now on wait for the next load, so that all jobs of this one see the same batch.
+    source_marks = Marks.parse(waiting.asDict())
+    batch = source.where(marks.is_pending() & ~source_marks.is_pending())
+    deletes = pending_deletes(source, spec, marks, run_time)
+
     stored = sink.read(base, open_parts(base))
     active, passing = stored.where(is_active()), stored.where(~is_active())
-    batch, deletes = source.where(marks.is_pending()), pending_deletes(source, spec, marks, run_time)
     # Only a load's own output is known to have one active row per key and nothing else to mend.
-    if noted:
+    if noted and are_few_changes(sink.spark, marks.active_rows, changes):
+        batch, deletes = in_parallel(sink.spark, _set_aside, [batch, deletes])
         active, passing = split_touched(stored, marks.active_rows, stack(batch, deletes), changes, spec.keys)
     largest_key = changes + (1 if noted else marks.active_rows)
     merged = stack(merge_versions(active, batch, deletes, spec, run_time, largest_key), passing)
@@ -81,7 +87,7 @@ def incremental_load(source: DataFrame, sink: Table, base: Version, spec: Histor
     if not (counts["new"] or counts["updated"] or counts["hard_delete"]):
         sink.discard(staged)
         return Load(counts)
-    return Load(counts, staged, settled_parts(base), _advanced(marks, seen, counts), Marks.parse(waiting.asDict()))
+    return Load(counts, staged, settled_parts(base), _advanced(marks, seen, counts), source_marks)
 
 
 def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: HistorySpec, run_time: datetime) -> Load:
@@ -136,6 +142,11 @@ def preview_rows(source: DataFrame, history: DataFrame, spec: HistorySpec, run_t
     ).where("added_as IS NOT NULL OR closed_as IS NOT NULL")
 
 
+def _set_aside(changes: DataFrame) -> DataFrame:
+    """Store a few changes that are used several times, as each scan of their source would open all its files."""
+    return materialize(changes.hint("rebalance"), "changes")
+
+
 def _dry_run(source: DataFrame, history: DataFrame, marks: Marks, spec: HistorySpec, run_time: datetime) -> DataFrame:
     batch, deletes = source.where(marks.is_pending()), pending_deletes(source, spec, marks, run_time)
     return merge_versions(history.where(is_active()), batch, deletes, spec, run_time)

@@ -198,12 +198,7 @@ class Staging:
 
         entry = _entry(config, process_type, SUCCESS, reason, **load.counts)
         note = load.note(spec, self.flavour.reread_dropped_rows) | {ENTRY_NOTE: entry.as_json(), _STEP_NOTE: step}
-        last_run = max(run.time.isoformat(), base.properties.get(LAST_RUN, "") if base else "")
-        try:
-            sink.publish(base, load.staged, keep=load.keep, properties={LAST_RUN: last_run}, note=note)
-        except WriteConflict:
-            sink.discard(load.staged)
-            raise
+        _publish(sink, base, load, run.time, note)
         return entry
 
     def _decide(
@@ -231,6 +226,16 @@ def raise_on_failure(entries: Sequence[LogEntry]) -> None:
         raise LoadFailed("\n".join(failures))
 
 
+def _publish(sink: Table, base: Version | None, load: Load, run_time: datetime, note: dict) -> None:
+    """Make a load's rows the sink's next version, or remove them if another writer was faster."""
+    last_run = max(run_time.isoformat(), base.properties.get(LAST_RUN, "") if base else "")
+    try:
+        sink.publish(base, load.staged, keep=load.keep, properties={LAST_RUN: last_run}, note=note)
+    except WriteConflict:
+        sink.discard(load.staged)
+        raise
+
+
 def _entry(config: LoadConfig, process_type: str, status: str, message: str, **counts: int) -> LogEntry:
     names = (config.source_schema, config.source_table_name, config.sink_schema, config.sink_table_name)
     return LogEntry(process_type, *names, status=status, status_message=message, **counts)

@@ -210,6 +210,13 @@ def test_small_loads_of_a_large_table_never_rewrite_closed_rows(staging, sink, t
     assert_same_rows(sink.read(), history)
 
 
+def test_a_small_load_needs_no_delete_column(staging, sink, tiny_slices):
+    config = replace(CONFIG, hard_delete_column=None)
+    load(staging, *[sent(key, "A", day(1)) for key in range(20)], config=config)
+    assert load(staging, sent(0, "B", day(2)), config=config).row_count == sink.read().count() == 21
+    assert versions(sink.read())[:2] == [(0, "A", day(1), before(2), 0), (0, "B", day(2), NEVER, 1)]
+
+
 def test_tasks_that_die_half_way_are_not_counted_twice(spark, sink):
     def die_once(batches):
         for number, batch in enumerate(batches):
