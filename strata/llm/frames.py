@@ -19,9 +19,9 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def id_or_last() -> Column:
+def id_or_last(column: str = "doc_id") -> Column:
     """A document's id as a key to order and join by; a null comes after all others."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return F.coalesce(F.col(column).cast("long"), F.lit(_LAST_ID))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -55,6 +55,13 @@ class Scratch:
         for table in tables:
             self._folder.discard(self._entries.pop(table))
 
+    def finish(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store the job's result, and discard all the tables that led to it."""
+        earlier = list(self._entries)
+        result = self.store(rows, name)
+        self.discard(*earlier)
+        return result
+
     @contextmanager
     def _freeing_shuffles(self) -> Iterator[None]:
         before = self._spark.conf.get(_FREE_SHUFFLE_FILES)

@@ -36,7 +36,7 @@ class RepetitionRules:
     The base rule wants ``min_words``, of which at most ``max_repeat_percent`` lie in a window of
     ``repeat_window`` words that occurs twice or more. The coverage rules limit the share of word characters
     in *later* occurrences: of the most frequent n-gram, of any n-gram, and of any line. A first occurrence
-    is not redundant, so a heading that returns once as a footer condemns no text.
+    is not redundant, and does not count.
     """
 
     min_words: int = 10

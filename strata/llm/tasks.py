@@ -72,19 +72,21 @@ def map_batches(
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
-            yield from pa.table(columns).select(schema.names).cast(schema).to_batches()
+            yield from pa.table(columns, schema).to_batches()
 
     return rows.mapInArrow(converted, spark_schema)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, at_least_bytes: int = 0) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by a numeric ``key``, so that no key's rows lie in two tables."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_group = int(run_offsets(batch[key].to_numpy())[-2])
-        if last_group or (held and held[-1][key][0] != batch[key][0]):
+        completes_group = last_group or (held and held[-1][key][-1] != batch[key][0])
+        if completes_group and sum(part.nbytes for part in (*held, batch)) >= at_least_bytes:
             yield pa.Table.from_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
+            held = [batch[last_group:]]
+        else:
+            held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
