@@ -6,6 +6,7 @@ decoding are done here, and each distinct stretch between two ``stable_boundarie
 
 import json
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import count
 
@@ -104,12 +105,13 @@ class Vocabulary:
         ids = self._recall_or_encode(stretches.dictionary).take(stretches.indices)
         return list_array(ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)], ids.values)
 
-    def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The text of each list of ids, special tokens included. Null and unknown ids are left out."""
+    def decode(self, ids: pa.ListArray, added_tokens: Sequence[str] = ()) -> pa.StringArray:
+        """The text of each list of ids, without null and unknown ones. ``added_tokens`` have the ids from ``size`` on."""
+        spellings = pa.concat_arrays([self.spellings.to_arrow(), pa.array(added_tokens, pa.large_binary())])
         numbers = ids.flatten().fill_null(-1).to_numpy()
-        known = (numbers >= 0) & (numbers < self.size)
+        known = (numbers >= 0) & (numbers < len(spellings))
         offsets = offsets_of(known)[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        joined = pc.binary_join(list_array(offsets, self.spellings.to_arrow().take(numbers[known])), self._separator)
+        joined = pc.binary_join(list_array(offsets, spellings.take(numbers[known])), self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _recall_or_encode(self, stretches: pa.LargeBinaryArray) -> pa.ListArray:
