@@ -9,13 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe
+from strata.llm.chat_trees import build_prefix_trees, read_conversations
 from strata.llm.decontamination import find_contamination
+from strata.llm.near_dedup import near_duplicate_classes
+from strata.llm.page_archives import page_payloads, page_records
+from strata.llm.quality_model import fit_quality_model
 from strata.llm.repetition import measure_repetition
+from strata.llm.substring_dedup import find_repeats
 from strata.llm.token_counts import count_tokens
+from strata.llm.toxicity_model import fit_toxicity_model
+from strata.llm.warc_source import write_archives
+from strata.session import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 512
+FOLDS, HELD_OUT_FOLD = 4, 2
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +34,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a factorisation machine that has not seen the labels of the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, _training_labels(spark, data_dir, "quality"), metadata=["n_chars"])
+    return _with_verdict(model.score(docs), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a subword model that has not seen the labels of the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    return _with_verdict(model.score(docs), TOXICITY_THRESHOLD)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, storing large payloads once, and report what the archives hold for each page."""
+    pages, folder = read_table(spark, data_dir, "pages"), scratch_folder(spark, "archives")
+    write_archives(page_records(pages), folder)
+    return page_payloads(spark, folder)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that the corpus has had before."""
+    return find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -63,5 +111,34 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), "n_chunks")
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format turns into prefix trees, and digest each conversation as it is read back from their tokens."""
+    tokenizer = bpe.tokenizer_file(BYTE_VOCABULARY)
+    restored = read_conversations(build_prefix_trees(conversations, tokenizer), tokenizer)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return restored.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        _sha256(F.col("loss_text")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)
