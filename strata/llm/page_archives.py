@@ -48,14 +48,14 @@ def page_payloads(spark: SparkSession, folder: str) -> DataFrame:
     ``refers_to``. Each payload is decoded once, however many pages revisit it.
     """
     page_id = F.try_element_at("headers", F.lit(PAGE_HEADER.lower())).cast("long")
-    stored = read_archives(spark, folder).where(F.col("record_type") == "response")
+    stored = read_archives(spark, folder, F.col("record_type") == "response")
     payloads = stored.select(
         F.col("record_id").alias("holder"),
         page_id.alias("holding_page"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
     ).distinct()
-    records = read_archives(spark, folder, payloads=False).where(F.col("record_type").isin("response", "revisit"))
+    records = read_archives(spark, folder, F.col("record_type").isin("response", "revisit"), payloads=False)
     pages = records.select(page_id.alias("page_id"), "record_type", F.coalesce("refers_to", "record_id").alias("holder"))
     refers_to = F.when(F.col("record_type") == "revisit", F.col("holding_page"))
     return pages.join(payloads, "holder", "left").select(

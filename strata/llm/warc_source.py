@@ -22,6 +22,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,15 +69,20 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder; none if it has none.
+def read_archives(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
+    """The records that match ``where``, of a file or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    A missing header is null. Of an HTTP response, ``payload`` is the body, and otherwise the whole block. A file
-    that is cut short fails the read.
+    A missing header is null. Of an HTTP response, ``payload`` is the body, and otherwise the whole block. A folder
+    without archives has no records, and a file that is cut short fails the read.
+
+    Only ``where`` is pushed down, and no filter that is applied later. Spark 4.1 remembers just one set of pushed
+    filters for each ``load`` of a Python source, so a frame that was filtered in two ways would lose rows.
     """
     register(spark)
     options = {"payloads": payloads, "minPartitions": spark.sparkContext.defaultParallelism}
-    return spark.read.format(WarcSource.name()).options(**options).load(path)
+    records = spark.read.format(WarcSource.name()).options(**options).load(path).where(where)
+    # The optimiser moves no filter past one that it takes for nondeterministic.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_archives(records: DataFrame, folder: str, **options: str | int) -> None:
