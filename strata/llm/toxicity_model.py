@@ -2,7 +2,7 @@
 
 A word stands for the hashed character n-grams of ``<word>``, so a spelling that the training data lacks still
 shares most of its vectors with the one that it had. A word's vector is the sum of its n-grams' vectors, and a
-text's is the mean over its words. The vectors and the softmax are trained together.
+text's is the mean over its words and a few neutral ones. The vectors and the softmax are trained together.
 """
 
 from dataclasses import dataclass
@@ -21,6 +21,12 @@ _GRAM_LENGTHS = range(3, 7)
 _ROLLING_FACTOR = np.uint64(0x2545F4914F6CDD1D)
 _TRAINING_BLOCK_BYTES = 1 << 18
 _CLASSES = 2
+# Every mean includes this many words with a vector of zeros, so that one ambiguous word cannot decide a short text.
+_NEUTRAL_WORDS = 100
+# In choosing the n-grams, a text is a full witness only of those that it has once in this many words.
+_WITNESS_WORDS = 200
+# All vectors fade by this share at each step, so those that no example needs return to zero.
+_DECAY = 2e-3
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ class ToxicityModel:
         rows = self.rows[buckets]
         known = np.flatnonzero(rows >= 0)
         entries, counts = _per_text(words.owners, words.codes, rows[known], np.searchsorted(known, offsets))
-        shares = (counts / words.counts[entries >> 32]).astype(np.float32)
+        shares = (counts / (words.counts[entries >> 32] + _NEUTRAL_WORDS)).astype(np.float32)
         return SparseRows(entries.astype(np.int32), shares, np.searchsorted(entries >> 32, np.arange(len(texts) + 1)))
 
     def embed(self, bags: SparseRows) -> np.ndarray:
@@ -76,26 +82,27 @@ def fit_toxicity_model(
     dimensions: int = 16,
     n_buckets: int = 1 << 21,
     max_vectors: int = 50_000,
-    min_evidence: float = 15.0,
-    training: Training = Training(),
+    min_evidence: float = 10.8,
+    training: Training = Training(epochs=12, min_steps=1_000),
 ) -> ToxicityModel:
     """Fit on a bounded sample of the documents that ``labels`` (``doc_id``, ``label``) marks as 0 or 1.
 
     A few words decide whether a text is toxic, and vectors for all the others would only memorise the sample. So
     an n-gram gets a vector only if a likelihood-ratio test ties it to the label with a statistic of at least
-    ``min_evidence`` (15 is about p < 0.0001). Without any labelled document, every score is 0.5.
+    ``min_evidence`` (10.8 is p = 0.001). Without any labelled document, every score is 0.5.
     """
     sample = labelled_sample(docs, labels, training)
     targets = sample["label"].to_numpy()
     blocks = [(Texts.of(sample["text"][part]), targets[part]) for part in text_blocks(sample["text"], _TRAINING_BLOCK_BYTES)]
-    holders = np.zeros((_CLASSES, n_buckets), np.int32)
+    holders = np.zeros((_CLASSES, n_buckets), np.float32)
     for texts, block_targets in blocks:
         words = texts.plain_words()
-        entries, _ = _per_text(words.owners, words.codes, *subwords(words.vocabulary, n_buckets))
-        np.add.at(holders.ravel(), block_targets[entries >> 32] * n_buckets + (entries & 0xFFFFFFFF), np.int32(1))
+        entries, counts = _per_text(words.owners, words.codes, *subwords(words.vocabulary, n_buckets))
+        witnessed = np.minimum(counts * _WITNESS_WORDS / words.counts[entries >> 32], 1, dtype=np.float32)
+        np.add.at(holders.ravel(), block_targets[entries >> 32] * n_buckets + (entries & 0xFFFFFFFF), witnessed)
 
     seen = np.flatnonzero(holders.any(axis=0))
-    evidence = _likelihood_ratio(holders[:, seen], np.bincount(targets, minlength=_CLASSES))
+    evidence = _likelihood_ratio(holders[:, seen].astype(np.float64), np.bincount(targets, minlength=_CLASSES))
     strongest = np.argsort(-evidence, kind="stable")[:max_vectors]
     chosen = seen[strongest[evidence[strongest] >= min_evidence]]
     rows = np.full(n_buckets, -1, np.int32)
@@ -137,17 +144,18 @@ def _likelihood_ratio(holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarra
     for observed in (holders, class_sizes[:, None] - holders):
         for counts, class_size in zip(observed, class_sizes):
             expected = observed.sum(axis=0) * class_size / max(class_sizes.sum(), 1)
-            statistic += 2 * counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-12))
+            statistic += 2 * counts * np.log(np.maximum(counts, 1e-12) / np.maximum(expected, 1e-12))
     return statistic
 
 
 def _descend(model: ToxicityModel, bags: SparseRows, targets: np.ndarray, training: Training) -> None:
     """Minimise the cross entropy over the vectors and the output layer at once."""
-    vectors, output = Adagrad(model.vectors, rate=0.5, damping=1e-6), Adagrad(model.output, rate=0.2, damping=1e-6)
+    vectors, output = Adagrad(model.vectors, rate=2, damping=1e-2), Adagrad(model.output, rate=0.2, damping=1e-6)
     for numbers in training.batches(len(targets)):
         batch = bags.take(numbers)
         embedded = model.embed(batch)
         errors = (model.classify(embedded) - np.eye(_CLASSES)[targets[numbers]]).astype(np.float32)
         per_entry = np.repeat(errors @ model.output[:-1].T, batch.sizes, axis=0)
+        model.vectors[:] *= 1 - _DECAY
         vectors.step(batch.features, per_entry * batch.values[:, None])
         output.step(np.arange(len(model.output)), np.vstack([embedded.T @ errors, errors.sum(axis=0)]))
