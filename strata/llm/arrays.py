@@ -16,6 +16,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Which of ``n_buckets`` equal, ascending ranges each 64-bit hash falls in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where sequences of these sizes start when laid end to end, followed by the total."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -160,11 +160,14 @@ def _tree_batches(batches: Iterator[pa.RecordBatch], definition: Broadcast, pack
         }
 
 
-def _tokenise(rows: pa.RecordBatch, vocabulary: Vocabulary, packing: Packing) -> Iterator[tuple[int | None, list[_Turn]]]:
+def _tokenise(
+    rows: pa.RecordBatch, vocabulary: Vocabulary, packing: Packing
+) -> Iterator[tuple[int | None, list[_Turn]]]:
     """Headers and texts are encoded apart, so that no token straddles the edge of the loss mask."""
     conversations = [[(turn["role"], turn["text"]) for turn in turns] for turns in rows["turns"].to_pylist()]
     distinct = list(dict.fromkeys(turn for turns in conversations for turn in turns))
-    encoded = vocabulary.encode(Texts.of(["\n", *(part for role, text in distinct for part in (header(role), escape(text)))]))
+    escaped = [part for role, text in distinct for part in (header(role), escape(text))]
+    encoded = vocabulary.encode(Texts.of(["\n", *escaped]))
     line_feed, *parts = np.split(encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[1:-1])
     tokenised = {}
     for (role, text), head, body in zip(distinct, parts[::2], parts[1::2]):

@@ -78,7 +78,8 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     sizes = np.bincount(text)
     n_smaller = np.bincount(text[smaller], minlength=len(sizes))
     ends = np.cumsum(sizes)
-    holds_smaller = np.repeat(np.tile([False, True], len(sizes)), np.column_stack([sizes - n_smaller, n_smaller]).ravel())
+    halves = np.column_stack([sizes - n_smaller, n_smaller]).ravel()
+    holds_smaller = np.repeat(np.tile([False, True], len(sizes)), halves)
     order = np.where(holds_smaller, np.int32(_INERT), np.int32(_PENDING))
     n_seeds = np.bincount(text[seeds], minlength=len(sizes))
     order[ranges(ends - n_seeds, n_seeds)] = seeds

@@ -189,5 +189,6 @@ def _in_mixed_buckets(buckets: DataFrame) -> DataFrame:
     by_size = F.struct("count", (-F.col("component")).alias("order"), "component")
     shares = buckets.groupBy("bucket", "component").count()
     cores = shares.groupBy("bucket").agg(F.max(by_size)["component"].alias("group"), F.count("*").alias("n_components"))
-    members = buckets.join(cores.where(F.col("n_components") > 1), "bucket").select("group", "node", "component", "size")
+    mixed = cores.where(F.col("n_components") > 1)
+    members = buckets.join(mixed, "bucket").select("group", "node", "component", "size")
     return members.distinct().withColumn("is_probe", F.col("component") != F.col("group"))

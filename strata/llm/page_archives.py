@@ -33,7 +33,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
         F.when(is_revisit, _record_id(F.col("original"))).alias("refers_to"),
         F.concat(F.lit("sha1:"), F.sha1("payload")).alias("payload_digest"),
         F.create_map(
-            F.lit(PAGE_HEADER), F.col("page_id").cast("string"), F.lit("WARC-Profile"), F.when(is_revisit, _REVISIT_PROFILE)
+            *(F.lit(PAGE_HEADER), F.col("page_id").cast("string")),
+            *(F.lit("WARC-Profile"), F.when(is_revisit, _REVISIT_PROFILE)),
         ).alias("headers"),
         F.lit(200).alias("http_status"),
         F.create_map(F.lit("Content-Type"), F.lit("text/html; charset=utf-8")).alias("http_headers"),
@@ -56,7 +57,8 @@ def page_payloads(spark: SparkSession, folder: str) -> DataFrame:
         F.sha1("payload").alias("payload_digest"),
     ).distinct()
     records = read_archives(spark, folder, F.col("record_type").isin("response", "revisit"), payloads=False)
-    pages = records.select(page_id.alias("page_id"), "record_type", F.coalesce("refers_to", "record_id").alias("holder"))
+    holder = F.coalesce("refers_to", "record_id")
+    pages = records.select(page_id.alias("page_id"), "record_type", holder.alias("holder"))
     refers_to = F.when(F.col("record_type") == "revisit", F.col("holding_page"))
     return pages.join(payloads, "holder", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strata.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets, sums_of, value_counts
+from strata.llm.arrays import bucket_of, mix, offsets_of, owners_of, ranges, run_offsets, sums_of, value_counts
 from strata.llm.tasks import Columns, map_batches
 from strata.llm.texts import Texts
 
@@ -79,7 +79,7 @@ def _deal_shingles(batches: Iterator[pa.RecordBatch], size: int, n_ranges: int)
         bounds = run_offsets(blocks)
         for begin, end in zip(bounds[:-1], bounds[1:]):
             shingles = Shingles.of(Texts.of(batch["text"][begin:end]), size)
-            hash_ranges = ((shingles.hashes >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
+            hash_ranges = bucket_of(shingles.hashes, n_ranges)
             offsets = run_offsets(hash_ranges)
             yield {
                 "hash_range": hash_ranges[offsets[:-1]],

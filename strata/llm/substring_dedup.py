@@ -124,7 +124,8 @@ def _repeated_windows(docs: DataFrame, window: int, sharding: Sharding) -> DataF
 
 def _edges_by(spans: DataFrame, keys: list[str]) -> DataFrame:
     """All starts and ends of one document's spans. Lists do not shrink when combined, so that is not tried."""
-    return spans.repartition(*keys).groupBy(*keys).agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("edges"))
+    edges = F.flatten(F.collect_list(F.array("start", "end")))
+    return spans.repartition(*keys).groupBy(*keys).agg(edges.alias("edges"))
 
 
 def _unique_ranges(texts: DataFrame, docs: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -164,7 +165,7 @@ def _piece_batches(
         ends = pieces.starts + pieces.windows + window - 1
         for part in bounded_slices(ends - pieces.starts, _PIECE_BATCH_BYTES):
             columns = _locate(excerpts, texts, pieces.owners[part], pieces.starts[part])
-            columns |= {"anchor": pieces.anchors[part], "windows": pieces.windows[part], "periodic": pieces.periodic[part]}
+            columns.update(anchor=pieces.anchors[part], windows=pieces.windows[part], periodic=pieces.periodic[part])
             if with_data:
                 columns["data"] = texts.excerpts(pieces.starts[part], ends[part]).to_arrow()
             yield columns

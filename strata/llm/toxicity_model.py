@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import mix, offsets_of, owners_of, ranges, sums_of, value_counts
+from strata.llm.arrays import bucket_of, mix, offsets_of, owners_of, ranges, sums_of, value_counts
 from strata.llm.tasks import per_text, text_blocks
-from strata.llm.texts import CONTINUATION, Texts
+from strata.llm.texts import CONTINUATION, Texts, Words
 from strata.llm.training import Adagrad, SparseRows, Training, labelled_sample
 
 _GRAM_LENGTHS = range(3, 7)
@@ -61,7 +61,7 @@ class ToxicityModel:
         buckets, offsets = subwords(words.vocabulary, len(self.rows))
         rows = self.rows[buckets]
         known = np.flatnonzero(rows >= 0)
-        entries, counts = _per_text(words.owners, words.codes, rows[known], np.searchsorted(known, offsets))
+        entries, counts = _per_text(words, rows[known], np.searchsorted(known, offsets))
         shares = (counts / (words.counts[entries >> 32] + _NEUTRAL_WORDS)).astype(np.float32)
         return SparseRows(entries.astype(np.int32), shares, np.searchsorted(entries >> 32, np.arange(len(texts) + 1)))
 
@@ -93,11 +93,12 @@ def fit_toxicity_model(
     """
     sample = labelled_sample(docs, labels, training)
     targets = sample["label"].to_numpy()
-    blocks = [(Texts.of(sample["text"][part]), targets[part]) for part in text_blocks(sample["text"], _TRAINING_BLOCK_BYTES)]
+    parts = text_blocks(sample["text"], _TRAINING_BLOCK_BYTES)
+    blocks = [(Texts.of(sample["text"][part]), targets[part]) for part in parts]
     holders = np.zeros((_CLASSES, n_buckets), np.float32)
     for texts, block_targets in blocks:
         words = texts.plain_words()
-        entries, counts = _per_text(words.owners, words.codes, *subwords(words.vocabulary, n_buckets))
+        entries, counts = _per_text(words, *subwords(words.vocabulary, n_buckets))
         witnessed = np.minimum(counts * _WITNESS_WORDS / words.counts[entries >> 32], 1, dtype=np.float32)
         np.add.at(holders.ravel(), block_targets[entries >> 32] * n_buckets + (entries & 0xFFFFFFFF), witnessed)
 
@@ -115,12 +116,14 @@ def fit_toxicity_model(
 
 def subwords(words: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the n-grams of three to six characters in each ``<word>``, and each word's offsets."""
-    char_starts = np.flatnonzero(~CONTINUATION[words.data])
+    starts_char = ~CONTINUATION[words.data]
+    starts_char[words.offsets[:-1]] = True
+    char_starts = np.flatnonzero(starts_char)
     n_chars = np.diff(np.searchsorted(char_starts, words.offsets))
     offsets = offsets_of(n_chars + 2)
     letters = np.zeros(offsets[-1] + _GRAM_LENGTHS[-1], np.uint64)
     letters[offsets[:-1]], letters[offsets[1:] - 1] = mix(np.frombuffer(b"<>", np.uint8))
-    letters[ranges(offsets[:-1] + 1, n_chars)] = words.excerpts(char_starts, np.append(char_starts, len(words.data))[1:]).hashes()
+    letters[ranges(offsets[:-1] + 1, n_chars)] = Texts(words.data, np.append(char_starts, len(words.data))).hashes()
 
     owners = owners_of(offsets)
     fits = (offsets[1:][owners] - np.arange(len(owners)))[:, None] >= np.array(_GRAM_LENGTHS)
@@ -128,14 +131,14 @@ def subwords(words: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     for length in range(1, _GRAM_LENGTHS.stop):
         rolled = (rolled + letters[length - 1 : length - 1 + len(owners)]) * _ROLLING_FACTOR
         if length in _GRAM_LENGTHS:
-            buckets[:, _GRAM_LENGTHS.index(length)] = ((rolled >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
+            buckets[:, _GRAM_LENGTHS.index(length)] = bucket_of(rolled, n_buckets)
     return buckets[fits], offsets_of(sum(np.maximum(n_chars + 3 - length, 0) for length in _GRAM_LENGTHS))
 
 
-def _per_text(owners: np.ndarray, codes: np.ndarray, grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs ``text << 32 | gram`` of words whose ``codes`` point into ragged ``grams``, and their counts."""
-    sizes = np.diff(offsets)[codes]
-    return value_counts(np.repeat(owners << 32, sizes) | grams[ranges(offsets[codes], sizes)])
+def _per_text(words: Words, grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs ``text << 32 | gram`` and their counts, given the ragged ``grams`` of the vocabulary."""
+    sizes = np.diff(offsets)[words.codes]
+    return value_counts(np.repeat(words.owners << 32, sizes) | grams[ranges(offsets[words.codes], sizes)])
 
 
 def _likelihood_ratio(holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:

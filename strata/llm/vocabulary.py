@@ -106,7 +106,7 @@ class Vocabulary:
         return list_array(ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)], ids.values)
 
     def decode(self, ids: pa.ListArray, added_tokens: Sequence[str] = ()) -> pa.StringArray:
-        """The text of each list of ids, without null and unknown ones. ``added_tokens`` have the ids from ``size`` on."""
+        """The text of each list of ids, without null and unknown ones. ``added_tokens`` are numbered from ``size``."""
         spellings = pa.concat_arrays([self.spellings.to_arrow(), pa.array(added_tokens, pa.large_binary())])
         numbers = ids.flatten().fill_null(-1).to_numpy()
         known = (numbers >= 0) & (numbers < len(spellings))
@@ -166,7 +166,8 @@ def check_definition(parts: dict) -> bool:
         raise ValueError(f"The decoder {parts['decoder']['type']} is not supported.")
     for token in parts["added_tokens"]:
         needs_context = any(map(token.get, ("single_word", "lstrip", "rstrip")))
-        if needs_context or (token["normalized"] and parts["normalizer"]) or not re.fullmatch(r"\S\S+", token["content"]):
+        is_normalised = token["normalized"] and parts["normalizer"]
+        if needs_context or is_normalised or not re.fullmatch(r"\S\S+", token["content"]):
             raise ValueError(f"The added token {token['content']!r} is not matched literally within a word.")
     return follows(_LOSSLESS_STEPS) and bool(parts["decoder"]) and not model.get("end_of_word_suffix")
 

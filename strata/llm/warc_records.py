@@ -106,7 +106,8 @@ class _Member(io.RawIOBase):
 
 def _head(first_line: str, fields: Mapping[str, str | None]) -> bytes:
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-    return "\r\n".join([first_line, *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines), "", ""]).encode()
+    unbroken = (line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
+    return "\r\n".join([first_line, *unbroken, "", ""]).encode()
 
 
 def _scan_stream(stream: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
