@@ -118,7 +118,7 @@ def _repeated_windows(docs: DataFrame, window: int, sharding: Sharding) -> DataF
     judge = partial(_original_ranges, window=window, shard_bytes=sharding.shard_bytes)
     originals = map_batches(shards, judge, "doc long, variant long, start long, end long")
     suspect_end = F.col("start") + F.length("data") - window + 1
-    switches = originals.unionByName(suspects.select(*_DOCUMENT, "start", suspect_end.alias("end")))
+    switches = originals.unionByName(suspects.select(*_DOCUMENT, "start", suspect_end.alias("end")).distinct())
     return scratch.finish(_edges_by(switches, _DOCUMENT), "edges")
 
 
