@@ -55,7 +55,13 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
 
 
 def _exact_part(row: dict) -> tuple:
-    return tuple((name, row[name]) for name in sorted(row) if not isinstance(row[name], float))
+    return tuple((name, _hashable(row[name])) for name in sorted(row) if not isinstance(row[name], float))
+
+
+def _hashable(value):
+    if isinstance(value, dict):
+        return tuple((name, _hashable(value[name])) for name in sorted(value))
+    return tuple(map(_hashable, value)) if isinstance(value, list) else value
 
 
 def _floats(rows: list[dict]) -> list[float]:
