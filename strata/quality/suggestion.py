@@ -1,14 +1,14 @@
 """Proposing load settings for a raw table from its contents."""
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType, TimestampType
 
-from strata.columns import LOADED_AT, SOFT_DELETE_FLAG, business_columns, quote, without
+from strata.columns import LOADED_AT, SOFT_DELETE_FLAG, business_columns, quoted, without
 from strata.functions.rows import all_present, fingerprint
 from strata.functions.times import OPEN_END, instant, time_of
 
@@ -21,16 +21,14 @@ _TIME_TYPES = (TimestampType, TimestampNTZType, DateType, StringType)
 _KEY_TYPES = (IntegralType, StringType, DateType)
 # Raw data is dirty, so a trait needs to hold in this share of the rows only.
 _MOSTLY = 0.8
-# If most rows belong to no record of the largest load, the table collects facts and has no key.
+# If most rows are the only ones of their record, the table collects facts and has no key.
 _MIN_RECURRENCE = 0.5
-# A single column this unique is an identifier with some dirt, so no composite key is looked for.
-_IDENTIFIER_UNIQUENESS = 0.9
-# Fewer different rows than this under one key speak against the key, and not for a runaway record.
-_MIN_RUNAWAY_ROWS = 100
-_MAX_KEY_PARTS = 3
-_MAX_KEY_CANDIDATES = 8
-# Each further key part has to raise the score by a percent.
+# A source of records has sent at least this share of them at once, at some time.
+_MIN_COVERAGE = 0.2
+# Each further key part has to raise the merit by a percent.
 _PART_DISCOUNT = 0.99
+# Bounds the size of one query plan; further keys take further passes.
+_KEYS_PER_PASS = 128
 
 
 @dataclass(frozen=True)
@@ -38,9 +36,9 @@ class Suggestion:
     """Proposed settings, with the evidence for the key.
 
     Attributes:
-        key_uniqueness: the share of the largest load's rows whose key belongs to no different row there.
-            One runaway record is overlooked, as long as it has at most half of the rows.
-        key_recurrence: the share of all other rows whose key is in that load.
+        key_uniqueness: the share of a record's rows that meet no different row of it in their load, averaged over
+            all records. So a runaway record counts once, however many rows it has.
+        key_recurrence: the share of records in loads other than the largest that some other load has too.
     """
 
     primary_key: str | None
@@ -54,6 +52,21 @@ class Suggestion:
 Key = tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class _Evidence:
+    """What all loads say about a key: its different values, their ``sightings`` in loads, and three shares."""
+
+    values: int
+    sightings: int
+    uniqueness: float
+    recurrence: float
+    coverage: float
+
+    @property
+    def is_credible(self) -> bool:
+        return self.uniqueness >= _MOSTLY and self.recurrence >= _MIN_RECURRENCE and self.coverage >= _MIN_COVERAGE
+
+
 def suggest_settings(source: DataFrame) -> Suggestion:
     """Propose the key, incremental column and delete column of a raw table, for a person to confirm.
 
@@ -72,7 +85,7 @@ def suggest_settings(source: DataFrame) -> Suggestion:
         for name in without(columns, [delete_column, *clocks])
         if isinstance(source.schema[name].dataType, _KEY_TYPES) and traits[name].filled >= _MOSTLY
     ]
-    key, *evidence = _find_key(source, _most_varied(source, parts), without(columns, [delete_column]))
+    key, *evidence = _find_key(source, parts, without(columns, [delete_column]))
     return Suggestion(key, clock, delete_column, SOFT_DELETE_FLAG in source.columns, *evidence)
 
 
@@ -96,81 +109,77 @@ def _is_delete_time(traits: Row) -> bool:
     return traits.never > 0 and traits.never + 1 - traits.filled >= _MOSTLY
 
 
-def _most_varied(source: DataFrame, parts: Sequence[str]) -> Sequence[str]:
-    """As many of the columns as can be tried in all combinations, preferring those with many different values."""
-    if len(parts) <= _MAX_KEY_CANDIDATES:
-        return parts
-    variety = source.agg(*[F.approx_count_distinct(quote(name)).alias(name) for name in parts]).first()
-    return without(parts, sorted(parts, key=lambda name: -variety[name])[_MAX_KEY_CANDIDATES:])
-
-
 def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -> tuple:
     """The setting, uniqueness and recurrence of the best key made of ``parts``; nulls if none will do.
 
-    A missing part merges records, which lowers uniqueness. A surplus attribute makes a record a new
-    one whenever it changes, which lowers recurrence. All candidates are tried on the largest load,
-    and only the promising ones on the whole table.
+    A missing part merges records, which lowers uniqueness. A surplus attribute makes a record a new one whenever
+    it changes, which lowers recurrence. Keys grow level by level over all columns, and are measured on all loads,
+    until one more part improves on no credible key.
     """
-    loads = source.groupBy(F.col(LOADED_AT).cast("timestamp_ntz").alias("time")).count()
-    largest = loads.orderBy(F.desc("count"), "time").first()
-    if not (parts and largest):
+    loads = source.groupBy(F.col(LOADED_AT).cast("timestamp_ntz").alias("time")).agg(F.count("*").alias("rows"))
+    largest = loads.orderBy(F.desc("rows"), "time").first()
+    if largest is None:
         return None, None, None
-    is_inside = F.col(LOADED_AT) == instant(largest.time)
-    load = source.where(is_inside).withColumn("_state", fingerprint(tracked))
-
-    uniqueness = _uniqueness(load, [(name,) for name in parts])
-    identifiers = [key for key, share in uniqueness.items() if share >= _IDENTIFIER_UNIQUENESS]
-    recurrence = _recurrence(source, is_inside, identifiers)
-    if not recurrence:
-        sizes = range(2, _MAX_KEY_PARTS + 1)
-        uniqueness |= _uniqueness(load, [key for size in sizes for key in itertools.combinations(parts, size)])
-        recurrence = _recurrence(source, is_inside, _promising(uniqueness))
-    if not recurrence:
-        return None, None, None
-    best = max(recurrence, key=lambda key: _merit(key, uniqueness) * recurrence[key])
-    return "|".join(best), uniqueness[best], recurrence[best]
-
+    in_largest = F.col(LOADED_AT) == instant(largest.time)
+    rows = source.withColumns({"_state": fingerprint(tracked), "_in_largest": in_largest})
 
-def _merit(key: Key, uniqueness: dict[Key, float]) -> float:
-    """Merging records does more harm than splitting them, so uniqueness counts twice."""
-    return uniqueness[key] ** 2 * _PART_DISCOUNT ** len(key)
+    evidence: dict[Key, _Evidence] = {}
+    best, level = None, [(name,) for name in parts]
 
+    def merit(key: Key) -> float:
+        """Merging records does more harm than splitting them, so uniqueness counts twice."""
+        return evidence[key].uniqueness ** 2 * evidence[key].recurrence * _PART_DISCOUNT ** len(key)
 
-def _promising(uniqueness: dict[Key, float]) -> list[Key]:
-    """The keys that are unique enough, and clearly more so than with any of their parts left out."""
+    def can_grow(key: Key) -> bool:
+        """Further parts only add values. And a part that tells no rows apart here will not in a longer key."""
+        found = evidence[key]
+        has_idle_part = any(evidence[rest].sightings == found.sightings for rest in _without_one_part(key) if rest)
+        return found.values * _MIN_COVERAGE <= largest.rows and not has_idle_part
 
-    def is_minimal(key: Key) -> bool:
-        return all(_merit(other, uniqueness) < _merit(key, uniqueness) for other in uniqueness if set(other) < set(key))
+    while level and not (best and merit(best) >= _PART_DISCOUNT ** len(level[0])):
+        for keys in batched(level, _KEYS_PER_PASS):
+            evidence |= _measure(rows, keys)
+        level = [key for key in level if key in evidence]
+        rival = max((key for key in level if evidence[key].is_credible), key=merit, default=None)
+        if best and not (rival and merit(rival) > merit(best)):
+            break
+        best, level = rival, _next_level(filter(can_grow, level), parts)
+    return ("|".join(best), evidence[best].uniqueness, evidence[best].recurrence) if best else (None, None, None)
 
-    return [key for key, share in uniqueness.items() if share >= _MOSTLY and is_minimal(key)]
 
+def _without_one_part(key: Key) -> Iterable[Key]:
+    return combinations(key, len(key) - 1)
 
-def _uniqueness(load: DataFrame, keys: Sequence[Key]) -> dict[Key, float]:
-    """Each key's ``key_uniqueness`` in a load whose different rows have different values of ``_state``."""
-    per_value = ["count(*) AS all_rows", "if(min(_state) = max(_state), 0, count(*)) AS mixed_rows"]
-    runaway = f"if(max(mixed_rows) BETWEEN {_MIN_RUNAWAY_ROWS} AND sum(all_rows) / 2, max(mixed_rows), 0)"
-    return _measure(load, keys, per_value, f"sum(all_rows - mixed_rows) / (sum(all_rows) - {runaway})")
 
+def _next_level(growing: Iterable[Key], parts: Sequence[str]) -> list[Key]:
+    """The keys of one more part in which every shorter key can still grow."""
+    shorter = dict.fromkeys(growing)
+    longer = ((*key, name) for key in shorter for name in parts[parts.index(key[-1]) + 1 :])
+    return [key for key in longer if all(rest in shorter for rest in _without_one_part(key))]
 
-def _recurrence(source: DataFrame, is_inside: Column, keys: Sequence[Key]) -> dict[Key, float]:
-    """The ``key_recurrence`` of those keys that have enough of it."""
-    per_value = ["max(_is_inside) AS is_known", "count_if(NOT _is_inside) AS other_rows"]
-    overall = "coalesce(try_divide(sum(if(is_known, other_rows, 0)), sum(other_rows)), 1)"
-    shares = _measure(source.withColumn("_is_inside", is_inside), keys, per_value, overall)
-    return {key: share for key, share in shares.items() if share >= _MIN_RECURRENCE}
 
-
-def _measure(rows: DataFrame, keys: Sequence[Key], per_value: Sequence[str], overall: str) -> dict[Key, float]:
-    """For all keys in one pass: aggregate the rows ``per_value`` of the key, and those results ``overall``."""
-    if not keys:
-        return {}
-    values = F.array(*[F.when(all_present(key), fingerprint(key)) for key in keys])
-    measures = (
-        rows.select("*", F.posexplode(values).alias("_key", "_value"))
+def _measure(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, _Evidence]:
+    """The evidence for several keys in one pass. Rows with a null in a key say nothing about it."""
+    values = ", ".join(map(_value_of, keys))
+    sightings = (
+        rows.selectExpr(LOADED_AT, "_in_largest", "_state", f"posexplode(array({values})) AS (_key, _value)")
         .where("_value IS NOT NULL")
-        .groupBy("_key", "_value")
-        .agg(*map(F.expr, per_value))
-        .groupBy("_key")
-        .agg(F.expr(overall))
+        .groupBy("_key", "_value", LOADED_AT, "_in_largest")
+        .agg(F.count("*").alias("_rows"), (F.min("_state") == F.max("_state")).alias("_agree"))
+    )
+    records = sightings.groupBy("_key", "_value").agg(
+        F.count("*").alias("_loads"),
+        F.count_if("_in_largest").alias("_in_largest"),
+        F.expr("sum(if(_agree, _rows, 0)) / sum(_rows)").alias("_uniqueness"),
     )
-    return {keys[number]: measure for number, measure in sorted(measures.collect())}
+    recurrence = F.expr("coalesce(try_divide(sum(_loads - 1), sum(_loads - _in_largest)), 1)")
+    measures = records.groupBy("_key").agg(
+        F.count("*"), F.sum("_loads"), F.avg("_uniqueness"), recurrence, F.avg("_in_largest")
+    )
+    return {keys[number]: _Evidence(*found) for number, *found in measures.collect()}
+
+
+def _value_of(key: Key) -> str:
+    """SQL for a hash of the key's value, or null if a part is."""
+    names = quoted(key)
+    return f"if({' OR '.join(f'{name} IS NULL' for name in names)}, NULL, xxhash64({', '.join(names)}))"

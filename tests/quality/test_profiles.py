@@ -54,3 +54,26 @@ def test_a_composite_key_is_suggested_despite_a_runaway_record(spark):
     )
     found = suggest_settings(rows)
     assert (found.primary_key, found.incremental_column, found.hard_delete_column) == ("shop|shelf", "touched", "gone")
+
+
+def extracts_of(spark, n_records: int, *columns: str):
+    """Six complete extracts, with a payload that differs in every row."""
+    rows = spark.range(6 * n_records).selectExpr("id", f"id % {n_records} AS record", f"id DIV {n_records} AS load")
+    return rows.selectExpr(*columns, "double(id) AS payload", f"{ORIGIN} + INTERVAL 1 DAY * load AS {LOADED_AT}")
+
+
+def test_a_key_part_with_few_values_is_found_among_many_columns(spark):
+    noise = [f"pmod(hash(id, {number}), {20 * number}) AS noise_{number}" for number in range(1, 11)]
+    rows = extracts_of(spark, 600, *noise, "record % 2 AS site", "record DIV 2 AS item")
+    assert suggest_settings(rows).primary_key == "site|item"
+
+
+def test_a_key_of_four_parts_is_found(spark):
+    parts = [f"record DIV {5**place} % 5 AS {name}" for place, name in enumerate("abcd")]
+    assert suggest_settings(extracts_of(spark, 625, "pmod(hash(id), 50) AS noise", *parts)).primary_key == "a|b|c|d"
+
+
+def test_a_key_part_that_the_largest_load_hides_is_found(spark):
+    both_sites = extracts_of(spark, 1_000, "record % 2 AS site", "record DIV 2 AS item")
+    one_site = spark.range(1_001).selectExpr("0L", "id", "-double(id)", f"{ORIGIN} - INTERVAL 1 DAY")
+    assert suggest_settings(both_sites.union(one_site)).primary_key == "site|item"
