@@ -65,7 +65,7 @@ def load_csv_folder(spark: SparkSession, folder: str, table_path: str, expected_
     """Replace the table at ``table_path`` by the records of all CSV files in ``folder``, as text."""
     table = Table(spark, table_path)
     files = materialize(with_headers(folder, list_files(spark, folder)), "headers")
-    table.write(read_csv_files(folder, files, expected_columns), "overwrite")
+    table.write(read_csv_files(folder, files, expected_columns, whole_folder=True), "overwrite")
     return table
 
 

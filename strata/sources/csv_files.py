@@ -6,12 +6,12 @@ position as usual, and a table with one row per file says which position holds w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.columns import quote, quoted, without
 from strata.sources.csv_headers import HEADER
-from strata.sources.files import FILE_COLUMNS, FILE_PATH, extent_of, file_identity
+from strata.sources.files import FILE_COLUMNS, FILE_PATH, FileScan, file_identity
 
 # Up to this many files, and files times columns, their layouts are broadcast; beyond, the records are shuffled.
 MAX_BROADCAST_FILES = 500_000
@@ -26,58 +26,72 @@ _DIALECT = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIV
 _SMALL_FILE_BYTES = 2**20
 
 
-def read_csv_files(folder: str, files: DataFrame, expected_columns: Sequence[str] = ()) -> DataFrame:
+def read_csv_files(
+    folder: str, files: DataFrame, expected_columns: Sequence[str] = (), whole_folder: bool = False
+) -> DataFrame:
     """The records of ``files``, which lie in ``folder``, as text columns matched by header name.
 
     ``files`` comes from ``with_headers`` and is used several times, so it should be stored. Any further
-    columns that it has are added to each of the file's records.
+    columns that it has are added to each of the file's records. ``whole_folder`` tells that it lists all files.
 
     Spaces in names become underscores. ``expected_columns`` come first and exist even if no file
     has them. Empty and missing fields are null, and surplus fields are dropped.
     """
     stamps = without(files.columns, [*FILE_COLUMNS, HEADER])
-    columns, width = _all_columns(files, expected_columns)
+    columns, width, has_unskipped = _all_columns(files, expected_columns)
     if clashes := {name.lower() for name in columns} & {name.lower() for name in stamps}:
         raise ValueError(f"Files in {folder} have columns that the load adds itself: {sorted(clashes)}.")
 
-    extent = extent_of(files)
-    records = _read_by_position(files.sparkSession, folder, width).where(extent.is_recent)
+    scan = FileScan.of(folder, files, whole_folder)
+    records = _read_by_position(scan, width).withColumn("_is_mended", F.lit(False))
+    if has_unskipped:
+        unskipped = _read_by_position(FileScan.of(folder, files.where(f"{HEADER}.is_unskipped")), width)
+        records = records.union(_without_first_records(unskipped).withColumn("_is_mended", F.lit(True)))
     layouts = files.withColumn("_wanted", F.lit([name.lower() for name in columns])).selectExpr(
         FILE_PATH,
         *quoted(stamps),
         f"transform(_wanted, name -> int(array_position({HEADER}.folded, name)) - 1) AS _positions",
-        f"{HEADER}.unskipped AS _unskipped",
+        f"{HEADER}.is_unskipped AS _is_mended",
     )
-    if extent.count <= MAX_BROADCAST_FILES and extent.count * len(columns) <= MAX_BROADCAST_POSITIONS:
+    if scan.count <= MAX_BROADCAST_FILES and scan.count * len(columns) <= MAX_BROADCAST_POSITIONS:
         layouts = F.broadcast(layouts)
 
     values = [f"nullif(get(_fields, _positions[{i}]), '') AS {quote(name)}" for i, name in enumerate(columns)]
-    matched = (
-        records.join(layouts, FILE_PATH)
-        .where("_unskipped IS NULL OR _unskipped != array_join(_fields, '')")
-        .selectExpr(*values, *quoted(stamps))
-    )
-    return matched.hint("rebalance") if extent.average_size < _SMALL_FILE_BYTES else matched
+    matched = records.join(layouts, [FILE_PATH, "_is_mended"]).selectExpr(*values, *quoted(stamps))
+    return matched.hint("rebalance") if scan.average_size < _SMALL_FILE_BYTES else matched
 
 
-def _read_by_position(spark: SparkSession, folder: str, width: int) -> DataFrame:
+def _read_by_position(scan: FileScan, width: int) -> DataFrame:
     """Every record below the headers, as its file and an array of its first ``width`` ``_fields``."""
     fields = [f"_c{position}" for position in range(width)]
     stripped = ", ".join(f"rtrim('\\r', {field})" for field in fields)
     return (
-        spark.read.schema(", ".join(f"{field} string" for field in fields))
-        .csv(folder, recursiveFileLookup=True, **_DIALECT)
+        scan.session.read.schema(", ".join(f"{field} string" for field in fields))
+        .csv(scan.paths, recursiveFileLookup=True, **_DIALECT)
         .where("NOT _c0 <=> '\\r'")
         .select(*file_identity(), F.expr(f"array({stripped}) AS _fields"))
+        .where(scan.is_wanted)
     )
 
 
-def _all_columns(files: DataFrame, expected: Sequence[str]) -> tuple[list[str], int]:
-    """The expected and the found column names, and the number of fields in the widest header."""
+def _without_first_records(records: DataFrame) -> DataFrame:
+    """One task reads all of a file, so the numbers that it gives its records are in file order."""
+    numbered = records.withColumn("_place", F.monotonically_increasing_id())
+    rank = F.row_number().over(Window.partitionBy(FILE_PATH).orderBy("_place"))
+    return numbered.withColumn("_place", rank).where("_place > 1").drop("_place")
+
+
+def _all_columns(files: DataFrame, expected: Sequence[str]) -> tuple[list[str], int, bool]:
+    """The expected and the found column names, the widest header's number of fields, and whether any is unskipped."""
     found = (
         files.select(HEADER, F.posexplode(f"{HEADER}.names").alias("position", "name"))
         .groupBy(F.expr(f"{HEADER}.folded[position]"))
-        .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.min("name").alias("name"))
+        .agg(
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
+            F.min("name").alias("name"),
+            F.max(f"{HEADER}.is_unskipped").alias("is_unskipped"),
+        )
         .orderBy("first", "name")
         .take(MAX_COLUMNS + 1)
     )
@@ -85,4 +99,5 @@ def _all_columns(files: DataFrame, expected: Sequence[str]) -> tuple[list[str],
         raise ValueError(f"The files have more than {MAX_COLUMNS} different column names; do they all have a header?")
     taken = {"", *(name.lower() for name in expected)}
     columns = [*expected, *[column.name for column in found if column.name.lower() not in taken]]
-    return columns, max((column.last + 1 for column in found), default=1)
+    width = max((column.last + 1 for column in found), default=1)
+    return columns, width, any(column.is_unskipped for column in found)

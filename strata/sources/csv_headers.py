@@ -4,8 +4,8 @@
 
 * ``names``: the file's column names, with underscores for spaces.
 * ``folded``: the same in lower case.
-* ``unskipped``: usually null. Spark takes an empty CRLF line at the top of a file for the header and
-  returns the real one as a record; this is then that record's fields run together.
+* ``is_unskipped``: whether an empty CRLF line precedes the header. Spark takes that line for the header, and
+  returns the real one as the file's first record.
 """
 
 import csv
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import first_csv_record
-from strata.sources.files import ARROW_SCHEME, FILE_PATH, arrow_reaches, extent_of, file_identity
+from strata.sources.files import ARROW_SCHEME, FILE_PATH, FileScan, arrow_reaches, file_identity
 
 HEADER = "_header"
 
@@ -38,7 +38,7 @@ def with_headers(folder: str, files: DataFrame) -> DataFrame:
 
 
 def _peek_header(uri: Column) -> Column:
-    @F.pandas_udf("names array<string>, folded array<string>, unskipped string")
+    @F.pandas_udf("names array<string>, folded array<string>, is_unskipped boolean")
     def peek(uris: pd.Series) -> pd.DataFrame:
         file_system, headers = None, []
         for file_uri in uris:
@@ -51,18 +51,18 @@ def _peek_header(uri: Column) -> Column:
                     is_unskipped, line = is_unskipped or line == "\r\n", lines.readline()
                 fields = next(csv.reader(itertools.chain([line], lines)), [])
             names = [field.replace(" ", "_") for field in fields]
-            headers.append((names, [name.lower() for name in names], "".join(fields) if is_unskipped else None))
-        return pd.DataFrame(headers, columns=["names", "folded", "unskipped"])
+            headers.append((names, [name.lower() for name in names], is_unskipped))
+        return pd.DataFrame(headers, columns=["names", "folded", "is_unskipped"])
 
     return peek(uri)
 
 
 def _scan_headers(folder: str, files: DataFrame) -> DataFrame:
-    line, fields = F.col("value"), F.col("_fields")
+    line, fields, scan = F.col("value"), F.col("_fields"), FileScan.of(folder, files)
     lines = (
-        files.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        scan.session.read.text(scan.paths, lineSep="\n", recursiveFileLookup=True)
         .select(*file_identity(), line, "_metadata.file_block_start")
-        .where(extent_of(files).is_recent & (line != ""))
+        .where(scan.is_wanted & (line != ""))
         .withColumn("_place", F.struct("file_block_start", F.monotonically_increasing_id()))
     )
     first_lines = lines.groupBy(FILE_PATH).agg(
@@ -73,6 +73,6 @@ def _scan_headers(folder: str, files: DataFrame) -> DataFrame:
     header = F.struct(
         names.alias("names"),
         F.transform(names, F.lower).alias("folded"),
-        F.when(F.col("_is_unskipped"), F.array_join(fields, "")).alias("unskipped"),
+        F.col("_is_unskipped").alias("is_unskipped"),
     )
     return first_lines.select(FILE_PATH, header.alias(HEADER))

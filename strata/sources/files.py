@@ -3,6 +3,7 @@
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pandas as pd
 from pyarrow import ArrowException
@@ -10,6 +11,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import tuned_session
 from strata.sources.folders import Folder
 
 FILE_PATH = "_file_path"
@@ -20,15 +22,41 @@ FILE_COLUMNS = (FILE_PATH, FILE_NAME, FILE_SIZE, FILE_TIME)
 
 # A pattern and its replacement: Arrow knows S3 under only one of the schemes that Hadoop has for it.
 ARROW_SCHEME = ("^s3[an]:", "s3:")
+MAX_NAMED_FILES = 200_000
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 
 @dataclass(frozen=True)
-class Extent:
-    """The number and size of some files. ``is_recent`` keeps a scan of their folder from opening any older file."""
+class FileScan:
+    """How to read the ``count`` files of a listing, and as few others as possible.
+
+    Up to ``MAX_NAMED_FILES`` are named to Spark one by one, so it neither lists nor opens any other file. More are
+    found by listing their folder again, in which ``is_wanted`` passes over all that are older than the oldest.
+    """
 
+    session: SparkSession
+    paths: list[str]
+    is_wanted: Column
     count: int
     average_size: float
-    is_recent: Column
+
+    @classmethod
+    def of(cls, folder: str, files: DataFrame, whole_folder: bool = False) -> "FileScan":
+        """The scan of ``files``, which lie in ``folder`` and may be known to be all that it holds."""
+        spark = files.sparkSession
+        measures = files.selectExpr("count(*)", f"avg({FILE_SIZE})", f"unix_micros(min({FILE_TIME}))").first()
+        count, average_size, oldest = (value or 0 for value in measures)
+        if whole_folder or count > MAX_NAMED_FILES:
+            return cls(spark, [folder], F.expr(f"{FILE_TIME} >= timestamp_micros({oldest})"), count, average_size)
+        paths = [_WILDCARD.sub(r"\\\g<0>", unquote(path)) for (path,) in files.select(FILE_PATH).collect()]
+        return cls(listing_session(spark), paths, F.lit(True), count, average_size)
+
+
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A session that does not start a task for each named file only to look up its size."""
+    return tuned_session(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
 
 
 def file_identity() -> list[Column]:
@@ -42,13 +70,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(*file_identity())
 
 
-def extent_of(files: DataFrame) -> Extent:
-    """Measure a listing."""
-    measures = files.selectExpr("count(*)", f"avg({FILE_SIZE})", f"unix_micros(min({FILE_TIME}))").first()
-    count, average_size, oldest = (value or 0 for value in measures)
-    return Extent(count, average_size, F.expr(f"{FILE_TIME} >= timestamp_micros({oldest})"))
-
-
 def arrow_reaches(spark: SparkSession, folder: str) -> bool:
     """Whether Arrow knows the folder's file system and has access to it without Hadoop's settings."""
     try:

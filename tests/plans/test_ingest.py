@@ -12,7 +12,7 @@ from strata.operators.records import FieldRule
 from strata.plans.ingest import Landing, append_new_files, from_sender, load_csv_folder, type_new_records
 from strata.plans.upkeep import consolidate
 from strata.session import tuned_session
-from strata.sources import csv_files
+from strata.sources import csv_files, files
 from strata.sources.tables import Table
 from tests.people import in_order
 
@@ -121,3 +121,31 @@ def test_records_are_typed_once_and_bad_ones_keep_their_text(lake, folder, landi
     assert in_order(typed.read().select("id")) == [(1,), (2,)]
     rejected = quarantine.read().selectExpr("reason", "original.Id", "right(__file_id, 5)")
     assert in_order(rejected) == [("id", "x", "a.csv")]
+
+
+def test_only_the_header_is_skipped_after_an_empty_first_line(place, folder):
+    session, top = place
+    (folder / "a.csv").write_bytes(b"\r\nA,B\r\nA,B\r\nAB\r\n1,2\r\n")
+    table = load_csv_folder(session, f"{top}/{folder.name}", f"{top}/table")
+    assert in_order(table.read()) == [("1", "2"), ("A", "B"), ("AB", None)]
+
+
+def test_a_new_file_with_an_old_date_opens_no_file_that_was_loaded_before(place, folder):
+    session, top = place
+    landing, raw = Landing(f"{top}/{folder.name}", from_sender("crm", "person")), Table(session, f"{top}/raw")
+    (folder / "loaded.csv.gz").write_bytes(gzip.compress(b"Id\n1\n"))
+    append_new_files(landing, raw)
+    (folder / "loaded.csv.gz").write_bytes(b"no longer readable")
+    copied = folder / "2024" / "copy [2] {a,b} 50%+*.csv"
+    copied.write_text("Id\n2\n")
+    os.utime(copied, (1, 1))
+    append_new_files(landing, raw)
+    assert in_order(raw.read().select("Id")) == [("1",), ("2",)]
+
+
+def test_too_many_new_files_to_name_are_found_by_listing(folder, landing, raw, monkeypatch):
+    monkeypatch.setattr(files, "MAX_NAMED_FILES", 0)
+    for number in (1, 2):
+        (folder / f"{number}.csv").write_bytes(b"\r\nId\r\n%d" % number)
+        append_new_files(landing, raw)
+    assert in_order(raw.read().select("Id")) == [("1",), ("2",)]
