@@ -1,7 +1,7 @@
 """Keep the history of tables with Spark: CSV ingest, type 2 loads, upkeep, audits and reports."""
 
 from strata.operators.spec import HistorySpec
-from strata.plans.dispatch import HARD_DELETE, SOFT_DELETE, Flavour
+from strata.plans.dispatch import FULL_EXTRACTS, HARD_DELETE, SOFT_DELETE, Flavour
 from strata.plans.staging import Staging
 from strata.session import build_session
 from strata.sources.config import LoadConfig, read_config
@@ -9,6 +9,7 @@ from strata.sources.lake import Lake
 from strata.sources.tables import Table
 
 __all__ = [
+    "FULL_EXTRACTS",
     "HARD_DELETE",
     "SOFT_DELETE",
     "Flavour",

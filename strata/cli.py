@@ -4,6 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from strata.columns import quoted
 from strata.monitoring.reports import freshness
 from strata.operators.spec import HistorySpec
 from strata.plans import upkeep
-from strata.plans.dispatch import HARD_DELETE, SOFT_DELETE
+from strata.plans.dispatch import FULL_EXTRACTS, HARD_DELETE, SOFT_DELETE
 from strata.plans.ingest import Landing, append_new_files, from_sender, load_csv_folder
 from strata.plans.run_log import COUNT_COLUMNS, LogEntry, utc_now
 from strata.plans.staging import LoadFailed, Staging, raise_on_failure
-from strata.quality.history import chain_faults
+from strata.quality.history import chain_faults, missed_rows
 from strata.session import PARALLEL_TABLES, build_session
 from strata.sources.config import ConfigError, LoadConfig, read_config
 from strata.sources.lake import Lake
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("strata").setLevel(logging.INFO)
     try:
-        args.command(Lake(build_session(settings=dict(args.conf)), args.lake), args)
+        args.command(Lake(build_session(settings=dict(args.conf)), args.lake, args.publish), args)
     except (ConfigError, LoadFailed, TableError) as error:
         print(error, file=sys.stderr)
         return 1
@@ -105,6 +106,17 @@ def _audit(lake: Lake, args: Namespace) -> None:
     _report(chain_faults(history.read(), spec, args.run_time), lake, args)
 
 
+def _preview(lake: Lake, args: Namespace) -> None:
+    """List the versions that the next incremental load of a history will add, supersede or delete."""
+    _report(_staging(lake, args).next_merge(_config(lake, args), args.run_time).preview_rows(), lake, args)
+
+
+def _missed(lake: Lake, args: Namespace) -> None:
+    """Find the source rows that never reached a history and that no later load will take."""
+    history, spec = _history(lake, args)
+    _report(missed_rows(_staging(lake, args).feed(_config(lake, args)), history.read(), spec), lake, args)
+
+
 def _repair(lake: Lake, args: Namespace) -> None:
     """Give each key of a history one consistent chain; rows without key or start go to a quarantine table."""
     history, spec = _history(lake, args)
@@ -120,7 +132,7 @@ def _backfill(lake: Lake, args: Namespace) -> None:
 def _restate(lake: Lake, args: Namespace) -> None:
     """Splice the changes that slipped under the load mark into a history."""
     history, spec = _history(lake, args)
-    upkeep.restate_table(history, _source(lake, args), spec)
+    upkeep.restate_table(history, _staging(lake, args).existing_source(_config(lake, args)), spec)
 
 
 def _roll_back(lake: Lake, args: Namespace) -> None:
@@ -142,7 +154,7 @@ def _consolidate(lake: Lake, args: Namespace) -> None:
 
 
 def _staging(lake: Lake, args: Namespace) -> Staging:
-    flavour = SOFT_DELETE if args.soft_delete else HARD_DELETE
+    flavour = replace(args.flavour or HARD_DELETE, mend_all_keys=not args.changed_keys_only)
     defaults = (args.source_lakehouse, args.sink_lakehouse, args.schema)
     return Staging(lake, *defaults, flavour, args.parallel_tables, args.sources_in_catalog)
 
@@ -164,9 +176,7 @@ def _history(lake: Lake, args: Namespace) -> tuple[Table, HistorySpec]:
 
 def _source(lake: Lake, args: Namespace) -> DataFrame:
     staging, config = _staging(lake, args), _config(lake, args)
-    rows = staging.source_rows(config)
-    if rows is None:
-        raise ConfigError(f"The source {config.source_table_name} does not exist.")
+    rows = staging.existing_source(config).rows
     return rows.select(*quoted(staging.flavour.selection(config, rows.columns)))
 
 
@@ -200,6 +210,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="strata", description=__doc__)
     parser.add_argument("--lake", required=True, help="the root folder of the lake")
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as name=value")
+    parser.add_argument("--publish", metavar="LAKEHOUSE", help="keep its tables readable in SQL as schema.table")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable[[Lake, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
@@ -231,6 +242,8 @@ def _parser() -> ArgumentParser:
 
     add("health", _health, table, reporting).add_argument("--stale-after-hours", type=float, default=48)
     add("audit", _audit, configured, sink, reporting)
+    add("preview", _preview, configured, sink, reporting)
+    add("missed", _missed, configured, sink, reporting)
     add("repair", _repair, configured, sink).add_argument("--quarantine", type=_address, required=True)
     add("backfill", _backfill, configured, sink).add_argument("--quarantine", type=_address, required=True)
     add("restate", _restate, configured, sink)
@@ -247,7 +260,13 @@ def _shared_arguments() -> list[ArgumentParser]:
 
     configured.add_argument("config", help="the CSV file with one row per history table")
     configured.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
-    configured.add_argument("--soft-delete", action="store_true", help="carry delete flags and widen drifted sinks")
+    flavours = configured.add_mutually_exclusive_group()
+    for option, flavour, purpose in (
+        ("--soft-delete", SOFT_DELETE, "carry delete flags and widen drifted sinks"),
+        ("--full-extracts", FULL_EXTRACTS, "take each load time as a complete extract, and close the keys it lacks"),
+    ):
+        flavours.add_argument(option, action="store_const", const=flavour, dest="flavour", help=purpose)
+    configured.add_argument("--changed-keys-only", action="store_true", help="leave the faults of all other keys")
     configured.add_argument("--sources-in-catalog", action="store_true", help="read sources from Spark's catalogs")
     configured.add_argument("--parallel-tables", type=int, default=PARALLEL_TABLES, help="default: %(default)s")
     for option, default in (("--source-lakehouse", "raw"), ("--sink-lakehouse", "staging"), ("--schema", "dbo")):

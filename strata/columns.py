@@ -79,9 +79,3 @@ def merged_order(stored: Sequence[str], incoming: Sequence[str]) -> list[str]:
         else:
             merged.insert(position, name)
     return merged
-
-
-def column_drift(selected: Sequence[str], stored: Sequence[str]) -> dict[str, str]:
-    """Label every name of either list as ``added``, ``removed`` or ``kept``."""
-    drift = {name: "kept" if name in stored else "added" for name in selected}
-    return drift | {name: "removed" for name in stored if name not in drift}

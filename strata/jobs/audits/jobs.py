@@ -6,9 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.columns import split_key, without
+from strata.columns import split_key
 from strata.jobs.firm import (
     CUSTOMER,
+    CUSTOMER_LOAD,
     DELETE_COLUMN,
     QUARTER_END,
     RAW_TABLES,
@@ -18,6 +19,7 @@ from strata.jobs.firm import (
     STOCK,
     STOCK_LOAD,
     SUBSCRIPTION,
+    feed_and_history,
     read_input,
     read_inputs,
     working_lake,
@@ -53,20 +55,20 @@ def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each customer that the active version agrees with what the source had delivered."""
-    return history.reconcile(*read_inputs(spark, data_dir, "raw_customer", "stg_customer"), CUSTOMER)
+    return history.reconcile(*feed_and_history(spark, data_dir, CUSTOMER_LOAD), CUSTOMER)
 
 
 def missed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, for reloading, the customer rows below the load mark that never reached the history."""
-    source, stored = read_inputs(spark, data_dir, "raw_customer", "stg_customer")
+    feed, stored = feed_and_history(spark, data_dir, CUSTOMER_LOAD)
     missed = working_lake(spark).table(STAGING_LAKEHOUSE, SCHEMA, "missed_customer")
-    missed.write(history.missed_rows(source, stored, CUSTOMER), "overwrite")
+    missed.write(history.missed_rows(feed, stored, CUSTOMER), "overwrite")
     return missed.read()
 
 
 def missed_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who are still active although their delete lies below the delete mark, out of any load's sight."""
-    return history.missed_deletes(*read_inputs(spark, data_dir, "raw_customer", "stg_customer"), CUSTOMER)
+    return history.missed_deletes(*feed_and_history(spark, data_dir, CUSTOMER_LOAD), CUSTOMER)
 
 
 def missed_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def missed_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose newest change the next load would bury under an older one that arrived later."""
-    return lateness.stale_arrivals(*read_inputs(spark, data_dir, "raw_customer", "stg_customer"), CUSTOMER)
+    return lateness.stale_arrivals(*feed_and_history(spark, data_dir, CUSTOMER_LOAD), CUSTOMER)
 
 
 def late_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +90,14 @@ def late_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each customer column makes a new version, to see which are costly to track."""
-    stored = read_input(spark, data_dir, "stg_customer")
-    attributes = without(CUSTOMER.tracked(stored.columns), [*CUSTOMER.keys, CUSTOMER.incremental_column])
-    return change_causes(stored, CUSTOMER, attributes)
+    return change_causes(read_input(spark, data_dir, "stg_customer"), CUSTOMER)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that payments and subscriptions refer to but the history lacks, and why."""
     names = ("raw_payment", "raw_subscription")
-    *referring, source, stored = read_inputs(spark, data_dir, *names, "raw_customer", "stg_customer")
-    return history.orphans(dict(zip(names, referring)), source, stored, CUSTOMER)
+    referring = dict(zip(names, read_inputs(spark, data_dir, *names)))
+    return history.orphans(referring, *feed_and_history(spark, data_dir, CUSTOMER_LOAD), CUSTOMER)
 
 
 def key_order_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata.columns import END, merged_order
 from strata.functions.times import time_as_text
 from strata.operators.keyed import stack
+from strata.operators.marks import Feed
 from strata.operators.scd2 import first_versions
 from strata.plans.dispatch import HARD_DELETE, SOFT_DELETE, Flavour
 from strata.plans.staging import Staging
@@ -32,12 +33,16 @@ RUN_TIME = datetime(2024, 7, 1)
 # The last quarter that the histories cover in full.
 QUARTER_START = datetime(2024, 1, 1)
 QUARTER_END = datetime(2024, 4, 1)
+# The first run after the first ingest of the backlog.
+FIRST_RUN_TIME = datetime(2024, 5, 1, 1)
 
 CUSTOMER_LOAD = LoadConfig("raw_customer", "stg_customer", "customer_id", "modified_at", DELETE_COLUMN)
 STOCK_LOAD = LoadConfig("raw_stock", "stg_stock", "site_code|bin_code|sku", "__data_loaded_at", DELETE_COLUMN)
 SUBSCRIPTION_LOAD = LoadConfig("raw_subscription", "stg_subscription", "subscription_id", "modified_at")
 PRODUCT_LOAD = LoadConfig("raw_product", "stg_product", "sku", "modified_at")
 PAYMENT_LOAD = LoadConfig("raw_payment", "stg_payment", None, "paid_at")
+DELIVERY_LOAD = LoadConfig("customer_delivery", "stg_customer", "customer_id", "modified_at", DELETE_COLUMN)
+ASSET_LOAD = LoadConfig("asset_extracts", "asset_history", "asset_id", "__data_loaded_at")
 
 CUSTOMER = HARD_DELETE.spec(CUSTOMER_LOAD)
 STOCK = HARD_DELETE.spec(STOCK_LOAD)
@@ -59,9 +64,9 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return in_parallel(spark, lambda name: read_input(spark, data_dir, name), names)
 
 
-def working_lake(spark: SparkSession) -> Lake:
+def working_lake(spark: SparkSession, published: str | None = None) -> Lake:
     """An empty lake for one job."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+    return Lake(spark, scratch_folder(spark, "lake"), published)
 
 
 def working_copy(lake: Lake, data_dir: str, name: str) -> Table:
@@ -71,9 +76,26 @@ def working_copy(lake: Lake, data_dir: str, name: str) -> Table:
     return table
 
 
-def empty_staging(spark: SparkSession, flavour: Flavour = HARD_DELETE) -> Staging:
-    """The staging layer of an empty lake."""
-    return Staging(working_lake(spark), RAW_LAKEHOUSE, STAGING_LAKEHOUSE, SCHEMA, flavour)
+def empty_staging(spark: SparkSession, flavour: Flavour = HARD_DELETE, by_name: bool = False) -> Staging:
+    """The staging layer of an empty lake. The firm tells its tables apart by their names alone."""
+    lake = working_lake(spark, STAGING_LAKEHOUSE if by_name else None)
+    return Staging(lake, RAW_LAKEHOUSE, STAGING_LAKEHOUSE, SCHEMA, flavour, unique_sink_names=True)
+
+
+def staging_of(spark: SparkSession, data_dir: str, config: LoadConfig, flavour: Flavour = HARD_DELETE) -> Staging:
+    """A staging layer with copies of one load's source and sink."""
+    staging = empty_staging(spark, flavour)
+    copies = {config.source_table_name: staging.source(config), config.sink_table_name: staging.sink(config)}
+    in_parallel(spark, lambda name: copies[name].adopt(input_path(data_dir, name)), copies)
+    return staging
+
+
+def feed_and_history(
+    spark: SparkSession, data_dir: str, config: LoadConfig, flavour: Flavour = HARD_DELETE
+) -> tuple[Feed, DataFrame]:
+    """A load's source as its next run will see it, and its history."""
+    staging = staging_of(spark, data_dir, config, flavour)
+    return staging.feed(config), staging.sink(config).read()
 
 
 def working_staging(
@@ -82,9 +104,10 @@ def working_staging(
     configs: Sequence[LoadConfig],
     flavour: Flavour = HARD_DELETE,
     with_sinks: bool = True,
+    by_name: bool = False,
 ) -> Staging:
     """A staging layer with copies of the input tables at the addresses where ``configs`` look for them."""
-    staging = empty_staging(spark, flavour)
+    staging = empty_staging(spark, flavour, by_name)
     wanted = [(staging.source(c), c.source_table_name) for c in configs if c.source_table_name in RAW_TABLES]
     if with_sinks:
         wanted += [(staging.sink(c), c.sink_table_name) for c in configs if c.sink_table_name in HISTORY_TABLES]

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.firm import (
+    ASSET_LOAD,
     CUSTOMER,
     CUSTOMER_LOAD,
+    DELIVERY_LOAD,
+    FIRST_RUN_TIME,
     PAYMENT_LOAD,
     PRODUCT_LOAD,
     RUN_TIME,
@@ -16,17 +19,17 @@ from strata.jobs.firm import (
     STOCK_LOAD,
     SUBSCRIPTION,
     SUBSCRIPTION_LOAD,
+    feed_and_history,
     loaded_history,
-    read_inputs,
+    staging_of,
     with_text_dates,
     working_staging,
 )
 from strata.operators.deletes import due_deletes
-from strata.operators.marks import backlog, read_marks
+from strata.operators.marks import delete_rows
 from strata.operators.scd2 import classify_batch, collapse_batch
-from strata.plans.dispatch import HARD_DELETE, SOFT_DELETE, Flavour
+from strata.plans.dispatch import FULL_EXTRACTS, HARD_DELETE, SOFT_DELETE, Flavour
 from strata.plans.layout import load_time_last
-from strata.plans.loads import preview_counts, preview_rows
 from strata.plans.run_log import COUNT_COLUMNS
 from strata.plans.staging import raise_on_failure
 from strata.session import in_parallel, local_frame
@@ -65,6 +68,20 @@ def scd2_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, CUSTOMER_LOAD)
 
 
+def scd2_small_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge one ingest run into the customer history, writing only the customers that it touches."""
+    staging = staging_of(spark, data_dir, DELIVERY_LOAD, replace(HARD_DELETE, mend_all_keys=False))
+    raise_on_failure(staging.run([DELIVERY_LOAD], FIRST_RUN_TIME))
+    return with_text_dates(staging.sink(DELIVERY_LOAD).read())
+
+
+def scd2_full_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version the equipment register from its complete extracts, and close the assets that it no longer lists."""
+    staging = staging_of(spark, data_dir, ASSET_LOAD, FULL_EXTRACTS)
+    raise_on_failure(staging.run([ASSET_LOAD], RUN_TIME))
+    return with_text_dates(staging.sink(ASSET_LOAD).read())
+
+
 def scd2_incremental_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting stock rows and hard deletes into the stock history."""
     return load_time_last(_load(spark, data_dir, STOCK_LOAD))
@@ -112,44 +129,41 @@ def apply_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and status that the next customer load will log, without running it."""
-    counts = preview_counts(*read_inputs(spark, data_dir, "raw_customer", "stg_customer"), CUSTOMER, RUN_TIME)
+    counts = staging_of(spark, data_dir, CUSTOMER_LOAD).next_merge(CUSTOMER_LOAD, RUN_TIME).preview_counts()
     return counts.withColumns({name: F.col(name).cast("int") for name in COUNT_COLUMNS})
 
 
 def scd2_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the next customer load will add, supersede or delete, to be checked before it runs."""
-    source, history = read_inputs(spark, data_dir, "raw_customer", "stg_customer")
-    return with_text_dates(preview_rows(source, history, CUSTOMER, RUN_TIME))
+    merge = staging_of(spark, data_dir, CUSTOMER_LOAD).next_merge(CUSTOMER_LOAD, RUN_TIME)
+    return with_text_dates(merge.preview_rows())
 
 
 def incremental_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription rows above the load mark as a load sees them, with repeated deliveries collapsed."""
-    source, history = read_inputs(spark, data_dir, "raw_subscription", "stg_subscription")
-    batch = source.where(read_marks(history, SUBSCRIPTION).is_pending())
-    return collapse_batch(batch, SUBSCRIPTION, F.count("*").alias("copies"))
+    feed, _ = feed_and_history(spark, data_dir, SUBSCRIPTION_LOAD, SOFT_DELETE)
+    return collapse_batch(feed.pending, SUBSCRIPTION, F.count("*").alias("copies"))
 
 
 def change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting stock rows, collapsed and labelled as new, updated or unchanged."""
-    source, history = read_inputs(spark, data_dir, "raw_stock", "stg_stock")
-    return classify_batch(source.where(read_marks(history, STOCK).is_pending()), history, STOCK)
+    feed, history = feed_and_history(spark, data_dir, STOCK_LOAD)
+    return classify_batch(feed.pending, history, STOCK)
 
 
 def delete_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer deletes that have come due since the last one in the history, for downstream systems."""
-    return due_deletes(*read_inputs(spark, data_dir, "raw_customer", "stg_customer"), CUSTOMER, RUN_TIME)
+    return due_deletes(*feed_and_history(spark, data_dir, CUSTOMER_LOAD), CUSTOMER, RUN_TIME)
 
 
 def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history's load mark and delete mark, and how many source rows and deletes wait above them."""
 
     def describe(config: LoadConfig) -> tuple:
-        source, history = read_inputs(spark, data_dir, config.source_table_name, config.sink_table_name)
-        spec = HARD_DELETE.spec(config)
-        marks = read_marks(history, spec)
-        rows, deletes, _ = backlog(source, spec, marks, RUN_TIME).first()
-        of_deletes = (marks.deleted_at, deletes) if spec.delete_column else (None, None)
-        return config.sink_table_name, marks.loaded_at, rows, *of_deletes
+        feed, spec = staging_of(spark, data_dir, config).feed(config), HARD_DELETE.spec(config)
+        deletes = delete_rows(feed.rows, spec, feed.marks, RUN_TIME)
+        of_deletes = (feed.marks.deleted_at, deletes.count()) if spec.delete_column else (None, None)
+        return config.sink_table_name, feed.marks.loaded_at, feed.pending.count(), *of_deletes
 
     configs = (CUSTOMER_LOAD, STOCK_LOAD, SUBSCRIPTION_LOAD, PRODUCT_LOAD)
     return local_frame(spark, in_parallel(spark, describe, configs), _MARKS_SCHEMA)

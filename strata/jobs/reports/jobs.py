@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.columns import START, business_columns
-from strata.functions.times import month_of
+from strata.columns import LOADED_AT, START, business_columns
+from strata.functions.times import instant, month_of
 from strata.jobs.firm import (
     CUSTOMER,
+    CUSTOMER_LOAD,
     QUARTER_END,
     QUARTER_START,
     REPORTING_LAKEHOUSE,
@@ -18,17 +19,22 @@ from strata.jobs.firm import (
     SUBSCRIPTION,
     read_input,
     read_inputs,
+    staging_of,
     working_lake,
 )
 from strata.operators import snapshots
 from strata.operators.changes import change_feed, column_changes
 from strata.operators.current import current_rows
 from strata.operators.hierarchy import top_ancestors
+from strata.operators.keyed import join_on_keys
 from strata.operators.temporal_joins import attach_current, attach_version, overlapping_periods
+from strata.plans.staging import raise_on_failure
+from strata.plans.warehouse import update_dimension, update_facts
 
 FIRST_DAY = date(2023, 1, 1)
 LAST_DAY = date(2024, 4, 30)
 SNAPSHOT_TIME = datetime(2024, 3, 15, 12)
+FIRST_WAREHOUSE_RUN = datetime(2024, 6, 1)
 AUDITED_COLUMNS = ("full_name", "email", "phone", "city", "segment", "parent_id", "balance", "notes")
 
 
@@ -110,6 +116,35 @@ def report_as_was_and_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(report, "payments_by_segment")
 
 
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed a customer dimension and a payment fact table before and after a staging load; returns the facts.
+
+    ``action`` tells whether the second run inserted a payment, left it, or repointed it to a version that came late.
+    """
+    staging, payments = staging_of(spark, data_dir, CUSTOMER_LOAD), read_input(spark, data_dir, "raw_payment")
+    dimension = staging.lake.table(REPORTING_LAKEHOUSE, SCHEMA, "dim_customer")
+    facts = staging.lake.table(REPORTING_LAKEHOUSE, SCHEMA, "fact_payment")
+    measures = business_columns(payments.columns)
+
+    def feed_warehouse(arrived: DataFrame) -> DataFrame:
+        history = staging.sink(CUSTOMER_LOAD).read()
+        update_dimension(dimension, history, CUSTOMER, "customer_key")
+        update_facts(facts, arrived.select(*measures), dimension, history, CUSTOMER, "paid_at", "customer_key")
+        return facts.read()
+
+    is_early = F.col(LOADED_AT) < instant(FIRST_WAREHOUSE_RUN)
+    first = feed_warehouse(payments.where(is_early)).withColumnRenamed("customer_key", "first_key")
+    raise_on_failure(staging.run([CUSTOMER_LOAD], RUN_TIME))
+    final = join_on_keys(feed_warehouse(payments.where(~is_early)), first, measures, "left")
+
+    first_key = F.col("first_key")
+    action = F.when(first_key.isNull(), "inserted").when(first_key == F.col("customer_key"), "unchanged")
+    members = dimension.read().select("customer_key", F.col(START).alias("version_start"), "city", "segment")
+    return final.join(members, "customer_key").select(
+        *measures, "first_key", "customer_key", action.otherwise("repointed").alias("action"), *members.columns[1:]
+    )
+
+
 def hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current customer's top parent company, for roll-ups."""
     return top_ancestors(read_input(spark, data_dir, "stg_customer"), "customer_id", "parent_id")

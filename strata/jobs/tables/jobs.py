@@ -5,11 +5,25 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.columns import LOADED_AT
+from strata.columns import ACTIVE, END, LOADED_AT
 from strata.functions import hashing
-from strata.functions.times import instant
-from strata.jobs.firm import BACKLOG_START, RAW_LAKEHOUSE, SCHEMA, STOCK, STOCK_LOAD, read_input, working_lake
+from strata.functions.times import OPEN_END, instant
+from strata.jobs.firm import (
+    BACKLOG_START,
+    CUSTOMER_LOAD,
+    PAYMENT_LOAD,
+    PRODUCT_LOAD,
+    RAW_LAKEHOUSE,
+    RUN_TIME,
+    SCHEMA,
+    STOCK,
+    STOCK_LOAD,
+    read_input,
+    working_lake,
+    working_staging,
+)
 from strata.operators.keyed import stack
+from strata.plans.staging import raise_on_failure
 from strata.session import in_parallel
 from strata.sources.lake import preview
 from strata.sources.tables import WRITE_MODES, TableExistsError
@@ -54,6 +68,16 @@ def table_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(*in_parallel(spark, write_and_read_back, itertools.product(WRITE_MODES, (False, True))))
 
 
+def sink_sql_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe three sinks before and after their loads, by SQL that knows nothing but their names."""
+    configs = [CUSTOMER_LOAD, PRODUCT_LOAD, PAYMENT_LOAD]
+    staging = working_staging(spark, data_dir, configs, by_name=True)
+    staging.sink(PAYMENT_LOAD).refresh_name()
+    before = [_describe_by_name(spark, "before", config.sink_table_name) for config in configs]
+    raise_on_failure(staging.run(configs, RUN_TIME))
+    return stack(*before, *[_describe_by_name(spark, "after", config.sink_table_name) for config in configs])
+
+
 def row_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stock's tracked columns with their change-detection checksum."""
     stock = read_input(spark, data_dir, "raw_stock")
@@ -66,3 +90,16 @@ def composite_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     setting = STOCK_LOAD.primary_key
     keys = read_input(spark, data_dir, "raw_stock").select(*STOCK.keys).distinct()
     return keys.withColumns({"primary_key": hashing.joined_key(setting), "safe_key": hashing.safe_key(setting)})
+
+
+def _describe_by_name(spark: SparkSession, stage: str, table: str) -> DataFrame:
+    name, labels = f"{SCHEMA}.{table}", f"'{stage}' AS stage, '{table}' AS sink_table"
+    if not spark.catalog.tableExists(name):
+        return spark.sql(f"SELECT {labels}, false AS found")
+    statement = f"""
+        SELECT {labels}, true AS found, :columns AS column_names, count(*) AS row_count,
+            count_if({ACTIVE} = 1) AS active_rows, max({LOADED_AT}) AS last_loaded_at,
+            max({END}) FILTER (WHERE {END} < TIMESTAMP_NTZ '{OPEN_END}') AS last_closed_at
+        FROM {name}
+    """
+    return spark.sql(statement, {"columns": ",".join(sorted(spark.sql(f"SELECT * FROM {name}").columns))})

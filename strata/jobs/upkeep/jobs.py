@@ -9,6 +9,7 @@ from strata.columns import END, ENTITY_NAME, SOURCE_NAME
 from strata.functions.times import month_of
 from strata.jobs.firm import (
     CUSTOMER,
+    CUSTOMER_LOAD,
     DELETE_COLUMN,
     RUN_TIME,
     SCHEMA,
@@ -19,7 +20,9 @@ from strata.jobs.firm import (
     with_text_dates,
     working_copy,
     working_lake,
+    working_staging,
 )
+from strata.jobs.runs.drills import run_and_stop
 from strata.operators.current import label_actions
 from strata.operators.deletes import long_deleted_keys
 from strata.operators.keyed import stack
@@ -29,6 +32,7 @@ from strata.operators.spec import HistorySpec
 from strata.plans import upkeep
 from strata.plans.current import apply_batch, start_current_table
 from strata.plans.layout import history_part
+from strata.plans.staging import raise_on_failure
 from strata.session import in_parallel
 from strata.sources.lake import Lake
 from strata.sources.tables import Table
@@ -103,6 +107,19 @@ def purge_deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.purge(tables, purged.read())
 
 
+def sink_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a purge final: load, stop, resume, purge and vacuum a history; returns the rows of all files left."""
+    source, stored = read_inputs(spark, data_dir, "raw_customer", "stg_customer")
+    staging = working_staging(spark, data_dir, [CUSTOMER_LOAD], with_sinks=False)
+    sink = staging.sink(CUSTOMER_LOAD)
+    sink.write(stored, "error", history_part())
+    run_and_stop(staging, [CUSTOMER_LOAD], RUN_TIME, "customer-load", writes=0)
+    raise_on_failure(staging.run([CUSTOMER_LOAD], RUN_TIME, "customer-load"))
+    upkeep.purge({"stg_customer": sink}, long_deleted_keys(stored, source, CUSTOMER, PURGE_DELETED_BEFORE))
+    sink.vacuum()
+    return with_text_dates(sink.read_all_files())
+
+
 def current_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting batch to a one-row-per-customer table, and tell what happened to each row."""
     source, history = read_inputs(spark, data_dir, "raw_customer", "stg_customer")

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.columns import LOADED_AT, START, quote, quoted
+from strata.columns import LOADED_AT, START, quote, quoted, without
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import if_due
 from strata.operators.ordering import OrderedRows, order_by_key, previous, running_count, running_sum
 from strata.operators.spec import HistorySpec
+from strata.session import local_frame
 
 
 def column_changes(history: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
@@ -29,11 +30,13 @@ def column_changes(history: DataFrame, spec: HistorySpec, columns: Sequence[str]
     )
 
 
-def change_causes(history: DataFrame, spec: HistorySpec, columns: Sequence[str]) -> DataFrame:
-    """For each of ``columns`` that ever changes: its ``changes``, their ``keys``, and its ``sole_changes``.
+def change_causes(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """For each tracked column but the key: its ``changes``, their ``keys``, and its ``sole_changes``.
 
-    A sole change is one in which no other of the columns took part, so not tracking the column saves a version.
+    A sole change is one in which no other tracked column took part, so not tracking the column saves a version.
     """
+    columns = without(spec.tracked(history.columns), spec.keys)
+    unchanged = local_frame(history.sparkSession, [(name,) for name in columns], "column_name string")
     differing = [F.when(~F.col(quote(name)).eqNullSafe(F.col("_before")[name]), name) for name in columns]
     return (
         _ordered_versions(history, spec)
@@ -44,8 +47,10 @@ def change_causes(history: DataFrame, spec: HistorySpec, columns: Sequence[str])
         .withColumn("column_name", F.explode("_changed"))
         .groupBy(*quoted(spec.keys), "column_name")
         .agg(F.count("*").alias("_changes"), F.count_if(F.size("_changed") == 1).alias("_sole"))
+        .unionByName(unchanged, allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(F.sum("_changes").alias("changes"), F.count("*").alias("keys"), F.sum("_sole").alias("sole_changes"))
+        .agg(F.sum("_changes").alias("changes"), F.count("_sole").alias("keys"), F.sum("_sole").alias("sole_changes"))
+        .fillna(0)
     )
 
 

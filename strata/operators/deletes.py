@@ -9,16 +9,16 @@ from strata.columns import ACTIVE, END, START, quoted
 from strata.functions.rows import is_active
 from strata.functions.times import instant, unless_open
 from strata.operators.keyed import join_on_keys
-from strata.operators.marks import DELETE_TIME, FEED_ROWS, pending_deletes, read_marks
+from strata.operators.marks import DELETE_TIME, FEED_ROWS, Feed, pending_deletes
 from strata.operators.scd2 import CLOSED_BY_DELETE
 from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
 
 
-def due_deletes(source: DataFrame, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
+def due_deletes(feed: Feed, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """The deletes that came due since the history's last one, and whether each key is still active."""
     keys = quoted(spec.keys)
-    deletes = pending_deletes(source, spec, read_marks(history, spec), run_time)
+    deletes = pending_deletes(feed.rows, spec, feed.marks, run_time)
     active_keys = history.where(is_active()).select(*keys).distinct().withColumn("_is_active_key", F.lit(True))
     return join_on_keys(deletes, active_keys, spec.keys, "left").select(
         *keys,

@@ -1,6 +1,6 @@
 """High-water marks: how far a history has been loaded, and what is waiting beyond that."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -56,6 +56,33 @@ class Marks:
         return (delete_time > instant(self.deleted_at)) & (delete_time <= instant(run_time))
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A source as one history sees it. For a stored history, ``Staging.feed`` gives the one that its loads use.
+
+    Attributes:
+        rows: all of the source.
+        delivered, pending: those of them that earlier loads have passed, and those that the next load takes.
+        marks: how far the source has been read.
+        stored_marks: how far the history's own rows reach.
+    """
+
+    rows: DataFrame
+    delivered: DataFrame
+    pending: DataFrame
+    marks: Marks
+    stored_marks: Marks
+
+    @classmethod
+    def at(cls, source: DataFrame, marks: Marks) -> "Feed":
+        """The source divided at a load mark."""
+        return cls(source, source.where(~marks.is_pending()), source.where(marks.is_pending()), marks, marks)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Feed":
+        """The feed with a projection or filter applied to its rows."""
+        return replace(self, rows=step(self.rows), delivered=step(self.delivered), pending=step(self.pending))
+
+
 def newest_load() -> Column:
     """The aggregate that ``Marks.parse`` takes a load mark from."""
     return F.max(LOADED_AT).cast("string").alias("loaded_at")
@@ -80,22 +107,17 @@ def read_marks(history: DataFrame, spec: HistorySpec, last_run: datetime | None
     return Marks.parse(history.agg(*mark_aggregates(deleted)).first().asDict())
 
 
-def backlog(source: DataFrame, spec: HistorySpec, marks: Marks, run_time: datetime) -> DataFrame:
-    """One row with the source's ``pending_rows`` and ``pending_deletes``, repeats included, and their ``loaded_at``."""
-    is_row, is_delete = marks.is_pending(), marks.is_pending_delete(spec.delete_time(source), run_time)
-    return source.where(is_row | is_delete).agg(
-        F.count_if(is_row).alias("pending_rows"), F.count_if(is_delete).alias("pending_deletes"), newest_load()
-    )
+def delete_rows(source: DataFrame, spec: HistorySpec, marks: Marks, run_time: datetime) -> DataFrame:
+    """The key and ``DELETE_TIME`` of each source row with a waiting delete."""
+    delete_time = spec.delete_time(source)
+    waiting = source.where(marks.is_pending_delete(delete_time, run_time))
+    return waiting.select(*quoted(spec.keys), delete_time.alias(DELETE_TIME))
 
 
 def pending_deletes(source: DataFrame, spec: HistorySpec, marks: Marks, run_time: datetime) -> DataFrame:
     """One row per key with a waiting delete: its latest ``DELETE_TIME`` and its number of ``FEED_ROWS``."""
-    delete_time = spec.delete_time(source)
-    return (
-        source.where(marks.is_pending_delete(delete_time, run_time))
-        .groupBy(*quoted(spec.keys))
-        .agg(F.max(delete_time).alias(DELETE_TIME), F.count("*").alias(FEED_ROWS))
-    )
+    per_key = delete_rows(source, spec, marks, run_time).groupBy(*quoted(spec.keys))
+    return per_key.agg(F.max(DELETE_TIME).alias(DELETE_TIME), F.count("*").alias(FEED_ROWS))
 
 
 def source_as_of(source: DataFrame, spec: HistorySpec, time: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from strata.columns import ACTIVE, END, LOADED_AT, START, VALIDITY_COLUMNS, quot
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
 from strata.operators.keyed import greatest_per_key, stack
-from strata.operators.marks import read_marks
+from strata.operators.marks import Feed
 from strata.operators.ordering import Step, after_run, following, order_by_key, previous, running_sum
 from strata.operators.scd2 import with_end
 from strata.operators.skew import measure_skew, split_touched
@@ -44,15 +44,14 @@ def repair(history: DataFrame, spec: HistorySpec, run_time: datetime) -> tuple[D
     return repaired.select(*quoted(history.columns)), history.where(~is_usable)
 
 
-def restate_late_rows(history: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Splice in the changes that were loaded at or below the history's mark but never reached it.
+def restate_late_rows(history: DataFrame, feed: Feed, spec: HistorySpec) -> DataFrame:
+    """Splice in the changes that the history's loads have passed but that never reached it.
 
     Only the late versions and the rows directly before them get new ends. If there are few, the rows
     of all other keys are not shuffled.
     """
-    marks = read_marks(history, spec)
-    columns = without(history.columns, [IS_LATE])
-    late = materialize(_late_versions(source.where(~marks.is_pending()), history, spec), "late-versions")
+    marks, columns = feed.marks, without(history.columns, [IS_LATE])
+    late = materialize(_late_versions(feed.delivered, history, spec), "late-versions")
     stored = history if IS_LATE in history.columns else history.withColumn(IS_LATE, F.lit(False))
     stored_count, late_count = marks.active_rows + marks.closed_rows, late.count()
     touched, untouched = split_touched(stored, stored_count, late, late_count, spec.keys)

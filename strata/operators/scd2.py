@@ -18,7 +18,7 @@ from strata.columns import (
     unique,
     without,
 )
-from strata.functions.rows import is_active, packed
+from strata.functions.rows import fingerprint, is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
 from strata.operators.keyed import greatest_per_key, stack
 from strata.operators.marks import DELETE_TIME
@@ -69,11 +69,7 @@ def collapse_batch(batch: DataFrame, spec: HistorySpec, *extra: Column) -> DataF
 
     The ingest columns come from the last copy; delete times and flags take their greatest value.
     """
-    tracked = unique([*spec.tracked(batch.columns), *spec.keys])
-    stamps = [name for name in without(INGEST_COLUMNS, tracked) if name in batch.columns]
-    carried = [F.max(quote(name)).alias(name) for name in without(batch.columns, [*tracked, *stamps])]
-    collapsed = batch.groupBy(*quoted(tracked)).agg(F.max(packed(stamps)).alias("_last_copy"), *carried, *extra)
-    return collapsed.select("*", "_last_copy.*").drop("_last_copy")
+    return _collapse(batch, unique([*spec.tracked(batch.columns), *spec.keys]), *extra)
 
 
 def classify_batch(batch: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -107,7 +103,7 @@ def merge_versions(
     run_time: datetime,
     at_most: int | None = None,
 ) -> DataFrame:
-    """Merge a batch of source rows and its ``pending_deletes`` into a history's active rows.
+    """Merge a batch of source rows and its ``delete_rows`` into a history's active rows, with one shuffle.
 
     Each key's active rows, ordered by start, and its collapsed batch rows, ordered by load time, form
     one chain. A row that repeats its predecessor is dropped, every other row closes its predecessor,
@@ -123,7 +119,8 @@ def merge_versions(
         _chain_rows(active, batch, deletes, spec, run_time),
         spec.keys,
         ["_kind", "_arrived_at", *ties, *columns],
-        skew=measure_skew(stack(active, batch), spec.keys, at_most),
+        collapse=lambda rows: _collapse_chain_rows(rows, spec.tracked(batch.columns), spec),
+        skew=measure_skew(stack(active, batch, deletes), spec.keys, at_most),
     )
     chain = _link(_drop_repeats(ordered, packed(spec.tracked(batch.columns))))
 
@@ -143,15 +140,35 @@ def _chain_rows(
     active: DataFrame, batch: DataFrame, deletes: DataFrame, spec: HistorySpec, run_time: datetime
 ) -> DataFrame:
     """Stored rows, arrived rows and deletes as one frame, so that one shuffle brings them together."""
-    sent_delete = F.max(if_due(spec.delete_time(batch), run_time)).alias("_sent_delete")
-    rows = stack(
-        active.withColumns({"_kind": F.lit(_STORED), "_arrived_at": F.col(START)}),
-        collapse_batch(batch, spec, sent_delete).withColumns(
-            {"_kind": F.lit(_ARRIVED), "_arrived_at": F.col(LOADED_AT), START: spec.start_time(batch)}
-        ),
+    stored = {"_kind": F.lit(_STORED), "_arrived_at": F.col(START), "_copy": F.monotonically_increasing_id()}
+    arrived = {
+        "_kind": F.lit(_ARRIVED),
+        "_arrived_at": F.col(LOADED_AT),
+        START: spec.start_time(batch),
+        "_sent_delete": if_due(spec.delete_time(batch), run_time),
+    }
+    return stack(
+        active.withColumns(stored),
+        batch.withColumns(arrived),
         deletes.select(*quoted(spec.keys), DELETE_TIME, F.lit(_DELETE).alias("_kind")),
     )
-    return rows.withColumn("_changed_at", spec.change_time(rows))
+
+
+def _collapse_chain_rows(rows: DataFrame, tracked: list[str], spec: HistorySpec) -> DataFrame:
+    """Combine the copies of each arrived row, and each key's deletes. Stored rows differ in ``_copy`` and all stay.
+
+    A hash leads the grouping, because the sort behind it is fast only where the first eight bytes differ.
+    """
+    identity = unique([*tracked, *spec.keys, "_kind", "_copy"])
+    collapsed = _collapse(rows.withColumn("_hash", fingerprint(identity)), ["_hash", *identity])
+    return collapsed.drop("_hash", "_copy").withColumn("_changed_at", spec.change_time(rows))
+
+
+def _collapse(rows: DataFrame, identity: list[str], *extra: Column) -> DataFrame:
+    stamps = [name for name in without(INGEST_COLUMNS, identity) if name in rows.columns]
+    carried = [F.max(quote(name)).alias(name) for name in without(rows.columns, [*identity, *stamps])]
+    collapsed = rows.groupBy(*quoted(identity)).agg(F.max(packed(stamps)).alias("_last_copy"), *carried, *extra)
+    return collapsed.select("*", "_last_copy.*").drop("_last_copy")
 
 
 def _drop_repeats(chain: OrderedRows, values: Column) -> OrderedRows:

@@ -159,6 +159,7 @@ def _best_at_each_edge(versions: DataFrame, spec: HistorySpec, count: int) -> Da
     keys, skew = quoted(spec.keys), measure_skew(versions, spec.keys, at_most=count)
     edges = versions.selectExpr(*keys, "_version", "explode(array(_start, _version._until)) AS _at")
     edges = order_by_key(edges, spec.keys, ["_at", "_version"], skew=skew).annotate(_edge=running_count()).rows()
+    edges = materialize(edges, "edges") if count else edges
     best_per_block = (
         edges.groupBy(*keys, "_version")
         .agg(F.min("_edge").alias("_from"), F.max("_edge").alias("_to"))

@@ -10,9 +10,9 @@ from strata.functions.rows import is_active
 from strata.operators.current import LAST_DELETE, as_changes, as_deletes, is_live, upsert
 from strata.operators.keyed import stack
 from strata.operators.marks import Marks
-from strata.operators.skew import split_touched
 from strata.operators.spec import HistorySpec
-from strata.sources.tables import DEFAULT_PART, Staged, Table, Version, retry_on_conflict
+from strata.sources.patches import Split, split_by_change
+from strata.sources.tables import DEFAULT_PART, PART_COLUMN, Patch, Staged, Table, Version, retry_on_conflict
 
 _TOMBSTONES = "_deleted"
 
@@ -30,18 +30,21 @@ def apply_batch(current: Table, source: DataFrame, spec: HistorySpec, marks: Mar
 
     def attempt() -> None:
         base = current.latest()
-        current.publish(base, stage_upsert(current, base, spec, *changes))
+        staged, patch = stage_upsert(current, base, spec, *changes)
+        current.publish(base, staged, patch=patch)
 
     retry_on_conflict(attempt)
 
 
-def stage_upsert(current: Table, base: Version | None, spec: HistorySpec, *changes: DataFrame) -> Staged:
-    """Write the rows and tombstones that result from applying ``changes`` to version ``base``."""
+def stage_upsert(
+    current: Table, base: Version | None, spec: HistorySpec, *changes: DataFrame
+) -> tuple[Staged, Patch | None]:
+    """Write the rows and tombstones that ``changes`` make of version ``base``; of few changes, only their keys'."""
     arrived = stack(*changes)
-    if base is None:
-        rows = upsert(spec, arrived)
-    else:
-        stored = current.read(base, [*base.row_parts, _TOMBSTONES])
-        touched, untouched = split_touched(stored, stored.count(), arrived, arrived.count(), spec.keys)
-        rows = stack(upsert(spec, touched, arrived), untouched)
-    return current.stage(rows, F.when(is_live(rows, spec), DEFAULT_PART).otherwise(_TOMBSTONES))
+    split = Split(arrived.limit(0), arrived.limit(0))
+    if base:
+        parts = [*base.row_parts, _TOMBSTONES]
+        stored_count = current.stored_rows(base, parts)
+        split = split_by_change(current, base, parts, stored_count, arrived, arrived.count(), spec.keys)
+    rows = stack(upsert(spec, split.touched.drop(PART_COLUMN), arrived), split.carried)
+    return current.stage(rows, F.when(is_live(rows, spec), DEFAULT_PART).otherwise(_TOMBSTONES)), split.stage_patch()

@@ -24,6 +24,9 @@ class Flavour:
         start_offset: how long after its change a version starts.
         reread_dropped_rows: take the load mark from the sink's rows alone, as tools without other state
             do. A newer row that made no version is then read again, and may revive a deleted key.
+        mend_all_keys: when first loading a sink that other means wrote, leave no key with several active rows.
+            If false, keys without a change keep their rows whatever their faults, and are not written again.
+        full_extracts: each load time of a source is a complete extract, and a key that it lacks is deleted.
     """
 
     hard_deletes: bool = True
@@ -31,6 +34,8 @@ class Flavour:
     skip_absent_sources: bool = False
     start_offset: timedelta = timedelta(0)
     reread_dropped_rows: bool = False
+    mend_all_keys: bool = True
+    full_extracts: bool = False
 
     def spec(self, config: LoadConfig) -> HistorySpec:
         """How the configured table's rows become versions."""
@@ -47,6 +52,7 @@ class Flavour:
 
 HARD_DELETE = Flavour()
 SOFT_DELETE = Flavour(hard_deletes=False, evolve=True, skip_absent_sources=True, start_offset=timedelta(seconds=1))
+FULL_EXTRACTS = Flavour(full_extracts=True)
 
 
 class Action(StrEnum):
@@ -83,14 +89,14 @@ def decide(
     flavour: Flavour,
     source: DataFrame | None,
     sink_columns: list[str] | None,
-    sink_is_shared: bool = False,
+    sink_problem: str | None = None,
 ) -> Decision:
     """Choose the action for one table. ``source`` and ``sink_columns`` are None for absent tables."""
     if source is None:
         return Decision(Action.NO_SOURCE, f"The source {config.source_table_name} does not exist")
     spec, columns = flavour.spec(config), flavour.selection(config, source.columns)
     load = _choose_load(spec, flavour, columns, sink_columns)
-    problem = _find_problem(config, columns, source.columns, sink_is_shared)
+    problem = _find_problem(config, columns, source.columns, sink_problem)
     if source.select().isEmpty():
         nothing = Decision(Action.EMPTY_SOURCE, "The source has no rows")
         return nothing if flavour.skip_absent_sources else problem or nothing
@@ -99,12 +105,10 @@ def decide(
 
 
 def _find_problem(
-    config: LoadConfig, columns: list[str], source_columns: list[str], sink_is_shared: bool
+    config: LoadConfig, columns: list[str], source_columns: list[str], sink_problem: str | None
 ) -> Decision | None:
-    if config.sink_table_name is None:
-        return Decision(Action.BAD_SINK, "The sink has no name")
-    if sink_is_shared:
-        return Decision(Action.BAD_SINK, f"Several rows of the configuration write {config.sink_table_name}")
+    if sink_problem:
+        return Decision(Action.BAD_SINK, sink_problem)
     if missing := without(columns, source_columns):
         return Decision(Action.BAD_COLUMNS, f"The source lacks the columns {missing}")
     if config.incremental_column not in columns:

@@ -13,6 +13,8 @@ from strata.sources.tables import Version
 
 ACTIVE_PART = "active"
 CLOSED_PART = "closed"
+# Rows that a delete-only load has closed, until a merge has seen their keys' waiting rows.
+DELETED_PART = "deleted"
 # Followed by the year and month in which the part's versions ended.
 ARCHIVE_PREFIX = "archive-"
 # The key in a version's note under which a load leaves the history's marks.

@@ -1,4 +1,4 @@
-"""The three ways to load one history table: in full, incrementally, and by its deletes alone.
+"""The ways to load one history table: in full, incrementally, from complete extracts, and by its deletes alone.
 
 Each writes its rows once and takes its counts and new marks from that same pass. It returns the
 result unpublished, so that the caller can publish it together with its log entry.
@@ -11,19 +11,27 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from strata.columns import END, START, quoted
+from strata.columns import END, START, quoted, without
 from strata.functions.rows import is_active
-from strata.functions.times import if_due
+from strata.functions.times import OPEN_END, if_due, instant
 from strata.operators.deletes import close_deleted
+from strata.operators.extracts import merge_extracts
 from strata.operators.keyed import stack
-from strata.operators.marks import Marks, backlog, mark_aggregates, newest_load, pending_deletes, read_marks
+from strata.operators.marks import DELETE_TIME, Feed, Marks, delete_rows, mark_aggregates, newest_load
 from strata.operators.scd2 import ADDED_AS, CLOSED_BY_DELETE, first_versions, merge_versions
-from strata.operators.skew import are_few_changes, split_touched
+from strata.operators.skew import are_few_changes
 from strata.operators.spec import HistorySpec
-from strata.plans.layout import LAST_RUN, MARKS_NOTE, history_part, load_time_last, open_parts, settled_parts
+from strata.plans.dispatch import HARD_DELETE, Flavour
+from strata.plans.layout import DELETED_PART, history_part, load_time_last, open_parts, settled_parts
+from strata.plans.receipts import is_sound
 from strata.plans.run_log import SKIPPED, SUCCESS
 from strata.session import in_parallel, materialize
-from strata.sources.tables import Staged, Table, Version
+from strata.sources.patches import Split, can_patch, split_by_change
+from strata.sources.tables import PART_COLUMN, Patch, Staged, Table, Version, widened_schema
+
+# Whether a stored row was active before the load; null for an added one.
+_WAS_ACTIVE = "_was_active"
+_HELPERS = (ADDED_AS, CLOSED_BY_DELETE, _WAS_ACTIVE)
 
 
 @dataclass(frozen=True)
@@ -32,128 +40,197 @@ class Load:
 
     Attributes:
         staged: the written rows; None if there was nothing to change.
-        keep: the parts of the sink that stay as they are.
-        marks: those of the sink's rows afterwards. They are given only if no key can have several active rows.
-        source_marks: how far the source was read, which is further if its newest rows made no version.
+        keep, patch: what stays of the sink, as ``Table.publish`` takes it.
+        marks: those of the sink's rows afterwards.
+        read: how far the source was read, which is further if its newest rows made no version.
+        sound: whether no key can have several active rows afterwards.
     """
 
     counts: dict[str, int]
     staged: Staged | None = None
     keep: Sequence[str] = ()
-    marks: Marks | None = None
-    source_marks: Marks = Marks()
+    patch: Patch | None = None
+    marks: Marks = Marks()
+    read: Marks = Marks()
+    sound: bool = True
+
+
+@dataclass(frozen=True)
+class _Backlog:
+    """The waiting rows and deletes. ``has_news`` is false if there are only deletes that the sink shows already."""
 
-    def note(self, spec: HistorySpec, reread_dropped_rows: bool) -> dict:
-        """What the next load needs to know, to be stored with the sink's new version."""
-        if self.marks is None:
-            return {}
-        marks = self.marks if reread_dropped_rows else self.marks.raised_to(self.source_marks)
-        return {MARKS_NOTE: marks.as_json() | {"settings": [spec.delete_column, *spec.keys]}}
+    batch: DataFrame
+    deletes: DataFrame
+    count: int
+    has_news: bool
+    newest: Marks = Marks()
 
 
 def full_load(source: DataFrame, sink: Table, spec: HistorySpec, run_time: datetime) -> Load:
     """Build the sink anew from each key's latest source row."""
     read = Observation()
-    staged, seen = _stage(first_versions(source.observe(read, newest_load()), spec, run_time), sink, spec, run_time)
+    versions = first_versions(source.observe(read, newest_load()), spec, run_time)
+    staged, seen = _stage(versions, sink, spec, run_time, history_part())
     marks = Marks.parse(seen)
     row_count = marks.active_rows + marks.closed_rows
-    return Load({"row_count": row_count, "new": row_count}, staged, marks=marks, source_marks=Marks.parse(read.get))
-
-
-def incremental_load(source: DataFrame, sink: Table, base: Version, spec: HistorySpec, run_time: datetime) -> Load:
-    """Merge the source rows and deletes that lie above the marks of the sink's version ``base``."""
-    marks, noted = sink_marks(sink, base, spec), _noted_marks(base, spec)
-    waiting = backlog(source, spec, marks, run_time).first()
-    changes = waiting.pending_rows + waiting.pending_deletes
-    if not changes:
-        return Load(_counts(marks, {}))
-
-    # Rows that a source gains from now on wait for the next load, so that all jobs of this one see the same batch.
-    source_marks = Marks.parse(waiting.asDict())
-    batch = source.where(marks.is_pending() & ~source_marks.is_pending())
-    deletes = pending_deletes(source, spec, marks, run_time)
-
-    stored = sink.read(base, open_parts(base))
-    active, passing = stored.where(is_active()), stored.where(~is_active())
-    # Only a load's own output is known to have one active row per key and nothing else to mend.
-    if noted and are_few_changes(sink.spark, marks.active_rows, changes):
-        batch, deletes = in_parallel(sink.spark, _set_aside, [batch, deletes])
-        active, passing = split_touched(stored, marks.active_rows, stack(batch, deletes), changes, spec.keys)
-    largest_key = changes + (1 if noted else marks.active_rows)
-    merged = stack(merge_versions(active, batch, deletes, spec, run_time, largest_key), passing)
-
-    staged, seen = _stage(_as_stored(merged, base, spec), sink, spec, run_time, *_change_counters())
-    counts = _counts(marks, seen)
-    if not (counts["new"] or counts["updated"] or counts["hard_delete"]):
-        sink.discard(staged)
-        return Load(counts)
-    return Load(counts, staged, settled_parts(base), _advanced(marks, seen, counts), source_marks)
-
-
-def delete_only_load(source: DataFrame, sink: Table, base: Version, spec: HistorySpec, run_time: datetime) -> Load:
-    """Close the active rows of keys with a waiting delete, and leave new source rows for a later load."""
-    marks = sink_marks(sink, base, spec)
-    waiting = backlog(source, spec, marks, run_time).first().pending_deletes
-    if not waiting:
-        return Load(_counts(marks, {}))
-
-    stored, deletes = sink.read(base, open_parts(base)), pending_deletes(source, spec, marks, run_time)
-    touched, passing = split_touched(stored.where(is_active()), marks.active_rows, deletes, waiting, spec.keys)
-    rows = stack(close_deleted(touched, deletes, spec, marks.active_rows), passing, stored.where(~is_active()))
-    staged, seen = _stage(rows, sink, spec, run_time, F.count_if(CLOSED_BY_DELETE).alias("hard_delete"))
-    counts = _counts(marks, seen)
-    if not counts["hard_delete"]:
-        sink.discard(staged)
-        return Load(counts)
-    return Load(counts, staged, settled_parts(base), _noted_marks(base, spec) and _advanced(marks, seen, counts))
-
-
-def sink_marks(sink: Table, version: Version, spec: HistorySpec) -> Marks:
-    """The marks of a stored history, which may date from before its delete column was configured."""
-    stored_spec = spec if spec.delete_column in version.schema.names else replace(spec, delete_column=None)
-    last_run = datetime.fromisoformat(version.properties[LAST_RUN]) if LAST_RUN in version.properties else None
-    return _noted_marks(version, spec) or read_marks(sink.read(version), stored_spec, last_run)
-
-
-def preview_counts(source: DataFrame, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
-    """One row with the counts and status that an incremental load would log; nothing is written."""
-    marks = read_marks(history, spec)
-    counts = _dry_run(source, history, marks, spec, run_time).agg(*_change_counters())
-    added = F.col("new") + F.col("updated")
-    return counts.select(
-        (added + marks.active_rows + marks.closed_rows).alias("row_count"),
-        "*",
-        F.lit(marks.closed_rows).cast("bigint").alias("inactive"),
-        F.when(added + F.col("hard_delete") > 0, SUCCESS).otherwise(SKIPPED).alias("status"),
-    )
-
-
-def preview_rows(source: DataFrame, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
-    """The versions that an incremental load would add or close; nothing is written.
-
-    ``added_as`` is ``new``, ``updated`` or null; ``closed_as`` is ``superseded``, ``deleted`` or null.
-    """
-    merged = _dry_run(source, history, read_marks(history, spec), spec, run_time)
-    closed_as = F.when(F.col(CLOSED_BY_DELETE), "deleted").when(~is_active(), "superseded")
-    return merged.select(
-        *quoted([*spec.tracked(source.columns), START, END]),
-        F.col(ADDED_AS).alias("added_as"),
-        closed_as.alias("closed_as"),
-    ).where("added_as IS NOT NULL OR closed_as IS NOT NULL")
+    counts = {"row_count": row_count, "new": row_count}
+    return Load(counts, staged, marks=marks, read=marks.raised_to(Marks.parse(read.get)))
 
 
-def _set_aside(changes: DataFrame) -> DataFrame:
-    """Store a few changes that are used several times, as each scan of their source would open all its files."""
-    return materialize(changes.hint("rebalance"), "changes")
+@dataclass(frozen=True)
+class Merge:
+    """What waits in ``feed`` at ``run_time``, to be merged into the sink's version ``base`` or only previewed.
 
+    Once a load has left the sink sound, later ones touch only the keys that change, and if these are few, write no
+    others.
+    """
 
-def _dry_run(source: DataFrame, history: DataFrame, marks: Marks, spec: HistorySpec, run_time: datetime) -> DataFrame:
-    batch, deletes = source.where(marks.is_pending()), pending_deletes(source, spec, marks, run_time)
-    return merge_versions(history.where(is_active()), batch, deletes, spec, run_time)
+    feed: Feed
+    sink: Table
+    base: Version
+    spec: HistorySpec
+    run_time: datetime
+    flavour: Flavour = HARD_DELETE
+
+    def load_changes(self) -> Load:
+        """Merge the waiting rows and deletes."""
+        backlog = self._backlog()
+        if not backlog.has_news:
+            return self._nothing()
+        load = self._write(*self._chain(backlog), history_part())
+        sound = self.flavour.mend_all_keys or is_sound(self.base, self.spec)
+        return replace(load, read=load.read.raised_to(load.marks).raised_to(backlog.newest), sound=sound)
+
+    def load_deletes(self) -> Load:
+        """Close the active rows of keys with a waiting delete, and leave new source rows for a later load.
+
+        Some of those rows may precede the delete. So the marks stay, and the closed rows go to a part of their own,
+        from which the next merge takes them up again.
+        """
+        backlog, active_rows = self._waiting_deletes(), self.feed.marks.active_rows
+        if not backlog.count:
+            return self._nothing()
+        split = self._split(without(open_parts(self.base), [DELETED_PART]), backlog.deletes, backlog.count)
+        latest = backlog.deletes.groupBy(*quoted(self.spec.keys)).agg(F.max(DELETE_TIME).alias(DELETE_TIME))
+        closed = close_deleted(split.touched.where(is_active()), latest, self.spec, active_rows)
+        closed = closed.withColumn(ADDED_AS, F.lit(None).cast("string"))
+        part = F.when(F.col(CLOSED_BY_DELETE), DELETED_PART).otherwise(history_part())
+        load = self._write(stack(closed, split.touched.where(~is_active())), split, part)
+        return replace(load, keep=[*load.keep, DELETED_PART], sound=is_sound(self.base, self.spec))
+
+    def preview_counts(self) -> DataFrame:
+        """One row with the counts and status that ``load_changes`` would log; no table is written."""
+        marks, added = self.feed.marks, F.col("new") + F.col("updated")
+        counts = self._dry_run().agg(*_change_counters())
+        return counts.select(
+            (added + marks.active_rows + marks.closed_rows).alias("row_count"),
+            "*",
+            F.lit(marks.closed_rows).cast("bigint").alias("inactive"),
+            F.when(added + F.col("hard_delete") > 0, SUCCESS).otherwise(SKIPPED).alias("status"),
+        )
+
+    def preview_rows(self) -> DataFrame:
+        """The versions that ``load_changes`` would add or close; no table is written.
+
+        ``added_as`` is ``new``, ``updated`` or null; ``closed_as`` is ``superseded``, ``deleted`` or null.
+        """
+        closed_as = F.when(_newly_deleted(), "deleted").when(~is_active() & ~F.col(CLOSED_BY_DELETE), "superseded")
+        versions = self._dry_run().select(
+            *quoted([*self.spec.tracked(self.feed.rows.columns), START, END]),
+            F.col(ADDED_AS).alias("added_as"),
+            closed_as.alias("closed_as"),
+        )
+        return versions.where("added_as IS NOT NULL OR closed_as IS NOT NULL")
+
+    def _nothing(self) -> Load:
+        return Load(_counts(self.feed.marks, {}))
+
+    def _dry_run(self) -> DataFrame:
+        backlog = self._backlog()
+        return self._chain(backlog)[0].where(F.lit(backlog.has_news))
+
+    def _backlog(self) -> _Backlog:
+        """Rows that a source gains from now on wait for the next load, so that all jobs see the same batch."""
+        # The late rest of an extract would pass for a complete one, so extracts go by their load time alone.
+        pending = Feed.at(self.feed.rows, self.feed.marks).pending if self.flavour.full_extracts else self.feed.pending
+        steps = [pending.agg(F.count("*").alias("rows"), newest_load()).first, self._waiting_deletes]
+        waiting, deletes = in_parallel(self.sink.spark, lambda step: step(), steps)
+        newest = Marks.parse(waiting.asDict())
+        batch = pending.where(~newest.is_pending())
+        has_news = waiting.rows > 0 or deletes.has_news
+        return _Backlog(batch, deletes.deletes, waiting.rows + deletes.count, has_news, newest)
+
+    def _waiting_deletes(self) -> _Backlog:
+        """A delete may be written into a row of any age, so the whole source is searched, once."""
+        source = self.feed.rows
+        deletes, no_rows = delete_rows(source, self.spec, self.feed.marks, self.run_time), source.limit(0)
+        if self.spec.delete_column is None or self.flavour.full_extracts:
+            return _Backlog(no_rows, deletes, 0, False)
+        seen, is_news = Observation(), F.col(DELETE_TIME) > instant(self.feed.stored_marks.deleted_at)
+        counted = deletes.observe(seen, F.count("*").alias("all"), F.count_if(is_news).alias("news"))
+        deletes = materialize(counted, "deletes")
+        return _Backlog(no_rows, deletes, seen.get.get("all", 0), seen.get.get("news", 0) > 0)
+
+    def _chain(self, backlog: _Backlog) -> tuple[DataFrame, Split]:
+        """The rows that replace the touched ones."""
+        spec, parts, batch = self.spec, open_parts(self.base), backlog.batch
+        if self.flavour.full_extracts:
+            split = self._split(parts, batch, change_count=None)
+            merged = merge_extracts(split.touched.where(is_active()), batch, spec)
+            return stack(merged, split.touched.where(~is_active())), split
+
+        sound, stored_count = is_sound(self.base, spec), self.feed.marks.active_rows
+        change_count = backlog.count if sound or not self.flavour.mend_all_keys else None
+        if change_count is not None and (
+            can_patch(self.base, parts, spec.keys, stored_count, change_count)
+            or are_few_changes(self.sink.spark, stored_count, change_count)
+        ):
+            # A small batch is used several times, and each scan of its source would open all the source's files.
+            batch = materialize(batch.hint("rebalance"), "changes")
+        keeps_faults = not (sound or self.flavour.mend_all_keys)
+        split = self._split(parts, stack(batch, backlog.deletes), change_count, exact=keeps_faults)
+
+        is_reopened = F.col(PART_COLUMN) == DELETED_PART
+        in_chain = is_active() | is_reopened
+        active = split.touched.where(in_chain)
+        if DELETED_PART in parts:
+            active = spec.with_delete_time(active, F.when(is_reopened, instant(OPEN_END)))
+        largest_key = backlog.count + (1 if sound else stored_count)
+        merged = merge_versions(active.drop(PART_COLUMN), batch, backlog.deletes, spec, self.run_time, largest_key)
+        rows = stack(merged, split.touched.where(~in_chain))
+        return load_time_last(rows) if len(spec.keys) > 1 else rows, split
+
+    def _split(self, parts: Sequence[str], changes: DataFrame, change_count: int | None, exact: bool = False) -> Split:
+        """The stored rows to write again, with ``_WAS_ACTIVE``. Without a ``change_count``, all are touched."""
+        stored_count = self.feed.marks.active_rows
+        change_count = stored_count + 1 if change_count is None else change_count
+        split = split_by_change(self.sink, self.base, parts, stored_count, changes, change_count, self.spec.keys, exact)
+        touched, carried = (rows.withColumn(_WAS_ACTIVE, is_active()) for rows in (split.touched, split.carried))
+        return replace(split, touched=touched, carried=carried)
+
+    def _write(self, changed: DataFrame, split: Split, part: Column) -> Load:
+        """Write the ``changed`` and the carried rows. The marks of the source stay for the caller to raise."""
+        base, before, keep = self.base, self.feed.stored_marks, settled_parts(self.base)
+        rows = stack(changed, split.carried)
+        rows = rows.withColumns({name: F.col(name).cast(base.schema[name].dataType) for name in (START, END)})
+        if base.folders(keep):
+            # Refuses rows of other types before any is written.
+            widened_schema(base.schema, rows.schema)
+        counters = [*_change_counters(), F.count_if(_WAS_ACTIVE).alias("were_active")]
+        staged, seen = _stage(rows, self.sink, self.spec, self.run_time, part, *counters)
+        counts = _counts(before, seen)
+        if not (counts["new"] or counts["updated"] or counts["hard_delete"] or self.flavour.full_extracts):
+            self.sink.discard(staged)
+            return Load(counts)
+        written = Marks.parse(seen)
+        active_rows = before.active_rows - seen.get("were_active", 0) + written.active_rows
+        closed_rows = counts["row_count"] - active_rows
+        marks = replace(written.raised_to(before), active_rows=active_rows, closed_rows=closed_rows)
+        return Load(counts, staged, keep, split.stage_patch(), marks, self.feed.marks)
 
 
 def _stage(
-    rows: DataFrame, sink: Table, spec: HistorySpec, run_time: datetime, *counters: Column
+    rows: DataFrame, sink: Table, spec: HistorySpec, run_time: datetime, part: Column, *counters: Column
 ) -> tuple[Staged, dict]:
     """Write history rows, observing their marks and ``counters`` in the stage that writes them.
 
@@ -161,33 +238,19 @@ def _stage(
     """
     seen = Observation()
     observed = rows.observe(seen, *mark_aggregates(if_due(spec.delete_time(rows), run_time)), *counters)
-    return sink.stage(observed.drop(ADDED_AS, CLOSED_BY_DELETE), history_part()), seen.get
+    return sink.stage(observed.withColumn(PART_COLUMN, part).drop(*_HELPERS), F.col(PART_COLUMN)), seen.get
+
+
+def _newly_deleted() -> Column:
+    return F.col(CLOSED_BY_DELETE) & ~F.col(_WAS_ACTIVE).eqNullSafe(False)
 
 
 def _change_counters() -> list[Column]:
     added = [F.count_if(F.col(ADDED_AS) == kind).alias(kind) for kind in ("new", "updated")]
-    return [*added, F.count_if(CLOSED_BY_DELETE).alias("hard_delete")]
+    return [*added, F.count_if(_newly_deleted()).alias("hard_delete")]
 
 
 def _counts(before: Marks, seen: dict) -> dict[str, int]:
     counts = {name: seen.get(name, 0) for name in ("new", "updated", "hard_delete")}
     row_count = before.active_rows + before.closed_rows + counts["new"] + counts["updated"]
     return counts | {"row_count": row_count, "inactive": before.closed_rows}
-
-
-def _as_stored(rows: DataFrame, base: Version, spec: HistorySpec) -> DataFrame:
-    """Merged rows in the sink's timestamp type and column order."""
-    rows = rows.withColumns({name: F.col(name).cast(base.schema[name].dataType) for name in (START, END)})
-    return load_time_last(rows) if len(spec.keys) > 1 else rows
-
-
-def _advanced(before: Marks, seen: dict, counts: dict[str, int]) -> Marks:
-    """The marks of the whole sink after a merge, from those before it and those of the rewritten rows."""
-    written = Marks.parse(seen)
-    return replace(written.raised_to(before), closed_rows=counts["row_count"] - written.active_rows)
-
-
-def _noted_marks(version: Version, spec: HistorySpec) -> Marks | None:
-    """The marks that a load with the same settings stored in this version, which saves scanning the history."""
-    noted = version.note.get(MARKS_NOTE)
-    return Marks.parse(noted) if noted and noted["settings"] == [spec.delete_column, *spec.keys] else None

@@ -1,11 +1,12 @@
 """The run log: one entry for every attempt to load a table."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, astuple, dataclass, field
 from datetime import UTC, datetime
 
 from strata.session import local_frame
-from strata.sources.tables import Table, all_parts, retry_on_conflict
+from strata.sources.tables import Table, Version, all_parts, retry_on_conflict
 
 # The values of ``process_type``.
 FULL_LOAD = "FL"
@@ -26,6 +27,8 @@ LOG_SCHEMA = (
 
 # The key in a sink version's note under which a load leaves its entry.
 ENTRY_NOTE = "log_entry"
+# The key in the note of a version of the log that names the run which appended it.
+_RUN_NOTE = "run"
 
 
 def utc_now() -> datetime:
@@ -85,14 +88,13 @@ class RunLog:
         Nothing is appended if the log already has the run of that ``run_id``.
         """
         sink_versions = {version.table_id: (sink, version) for sink in sinks if (version := sink.latest())}
-        run_receipt = {f"run:{run_id}": True} if run_id else {}
 
         def attempt() -> None:
             base = self.table.latest()
             receipts = base.properties if base else {}
-            if run_receipt.keys() & receipts.keys():
+            if run_id and self._has_run(run_id, base):
                 return
-            rows, new_receipts = [entry for entry in entries if entry.status != SUCCESS], dict(run_receipt)
+            rows, new_receipts = [entry for entry in entries if entry.status != SUCCESS], {}
             for table_id, (sink, latest) in sink_versions.items():
                 for number in range(receipts.get(table_id, 0) + 1, latest.number + 1):
                     new_receipts[table_id] = number
@@ -100,6 +102,19 @@ class RunLog:
                         rows.append(LogEntry.parse(noted))
             if rows or run_id:
                 staged = self.table.stage(local_frame(self.table.spark, map(astuple, rows), LOG_SCHEMA).coalesce(1))
-                self.table.publish(base, staged, keep=all_parts(base), properties=new_receipts)
+                note = {_RUN_NOTE: run_id}
+                self.table.publish(base, staged, keep=all_parts(base), properties=new_receipts, note=note)
 
         retry_on_conflict(attempt)
+
+    def _has_run(self, run_id: str, base: Version | None) -> bool:
+        """A run records where the log stood when it first tried to append, so only later versions are searched."""
+        marker, latest = f"{journal_of(run_id)}/first-append", base.number if base else 0
+        self.table.folder.create_record(marker, {"after": latest})
+        since = range(self.table.folder.read_record(marker)["after"] + 1, latest + 1)
+        return any(self.table.version(number).note.get(_RUN_NOTE) == run_id for number in since)
+
+
+def journal_of(run_id: str, *steps: str) -> str:
+    """Where in the log's folder a named run, or one of its steps, keeps what it needs to be resumed."""
+    return "/".join(["runs", *(hashlib.sha256(name.encode()).hexdigest()[:32] for name in (run_id, *steps))])

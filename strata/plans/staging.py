@@ -1,24 +1,24 @@
 """A staging run: load every configured table as it needs, a few at a time, and log each outcome."""
 
-import hashlib
 import logging
 import traceback
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from strata.columns import quoted, without
-from strata.operators.marks import source_as_of
+from strata.operators.marks import Feed, source_as_of
 from strata.plans.dispatch import HARD_DELETE, Action, Decision, Flavour, decide
 from strata.plans.layout import LAST_RUN
-from strata.plans.loads import Load, delete_only_load, full_load, incremental_load, sink_marks
-from strata.plans.run_log import ENTRY_NOTE, FAIL, INCREMENTAL_LOAD, SKIPPED, SUCCESS, LogEntry, RunLog
+from strata.plans.loads import Load, Merge, full_load
+from strata.plans.receipts import RECEIPT, Source, last_commit, marks_note, receipt_for, sink_feed
+from strata.plans.run_log import ENTRY_NOTE, FAIL, INCREMENTAL_LOAD, SKIPPED, SUCCESS, LogEntry, RunLog, journal_of
 from strata.session import PARALLEL_TABLES, in_parallel, local_frame
-from strata.sources.config import LoadConfig
-from strata.sources.lake import Lake
+from strata.sources.config import ConfigError, LoadConfig
+from strata.sources.lake import Lake, is_usable_name
 from strata.sources.tables import Table, Version, WriteConflict, retry_on_conflict
 
 MONITOR_SCHEMA = "monitor"
@@ -41,7 +41,7 @@ class _Run:
 
     time: datetime
     run_id: str | None = None
-    merge: Callable[..., Load] = incremental_load
+    deletes_only: bool = False
     hide_later_rows: bool = False
 
 
@@ -54,6 +54,7 @@ class Staging:
             The run log is the table ``monitor.staging_log`` of ``sink_lakehouse``.
         parallel_tables: how many tables are loaded at a time.
         sources_in_catalog: find sources by name in Spark's catalogs, a lakehouse being a catalog, and not in the lake.
+        unique_sink_names: refuse two sinks of the same table name even if their schemas or lakehouses differ.
     """
 
     lake: Lake
@@ -63,6 +64,7 @@ class Staging:
     flavour: Flavour = HARD_DELETE
     parallel_tables: int = PARALLEL_TABLES
     sources_in_catalog: bool = False
+    unique_sink_names: bool = False
 
     @property
     def log(self) -> RunLog:
@@ -73,19 +75,38 @@ class Staging:
         """The raw table that a row of the configuration reads."""
         return self.lake.table(*self._source_address(config))
 
-    def source_rows(self, config: LoadConfig) -> DataFrame | None:
-        """The rows of the configured source, or None if it does not exist."""
-        if config.source_table_name is None:
+    def find_source(self, config: LoadConfig) -> Source | None:
+        """The configured source as it is now, or None if it does not exist."""
+        address = self._source_address(config)
+        if not all(map(is_usable_name, address)):
             return None
         if not self.sources_in_catalog:
-            return self.source(config).find_rows()
-        spark, name = self.lake.spark, ".".join(quoted(self._source_address(config)))
-        return spark.read.table(name) if spark.catalog.tableExists(name) else None
+            return Source.of(self.source(config))
+        spark, name = self.lake.spark, ".".join(quoted(address))
+        return Source(spark.read.table(name)) if spark.catalog.tableExists(name) else None
+
+    def existing_source(self, config: LoadConfig) -> Source:
+        """Like ``find_source``, for a source that must exist."""
+        if source := self.find_source(config):
+            return source
+        raise ConfigError(f"The source {config.source_table_name} does not exist.")
 
     def sink(self, config: LoadConfig) -> Table:
         """The history table that a row of the configuration writes."""
         return self.lake.table(*self._sink_address(config))
 
+    def feed(self, config: LoadConfig) -> Feed:
+        """The selected source columns, divided into what the sink's loads have passed and what the next one takes."""
+        source, sink = self.existing_source(config), self.sink(config)
+        columns = quoted(self.flavour.selection(config, source.rows.columns))
+        feed = sink_feed(source, sink, sink.current(), self.flavour.spec(config))
+        return feed.transform(lambda rows: rows.selectExpr(*columns))
+
+    def next_merge(self, config: LoadConfig, run_time: datetime) -> Merge:
+        """The merge that ``run`` would carry out now, to be previewed."""
+        sink, spec = self.sink(config), self.flavour.spec(config)
+        return Merge(self.feed(config), sink, sink.current(), spec, run_time, self.flavour)
+
     def run(self, configs: Sequence[LoadConfig], run_time: datetime, run_id: str | None = None) -> list[LogEntry]:
         """Load the tables and log one entry for each. A failing table stops no other and keeps its rows.
 
@@ -96,7 +117,7 @@ class Staging:
 
     def apply_deletes(self, configs: Sequence[LoadConfig], run_time: datetime) -> list[LogEntry]:
         """Like ``run``, but only close the versions of hard-deleted keys; tables due for a full load are skipped."""
-        return self._execute(configs, _Run(run_time, merge=delete_only_load))
+        return self._execute(configs, _Run(run_time, deletes_only=True))
 
     def catch_up(self, configs: Sequence[LoadConfig], run_times: Iterable[datetime], series_id: str) -> list[LogEntry]:
         """Work off a backlog as if a run had taken place at each time, so that changes in between are kept.
@@ -111,15 +132,17 @@ class Staging:
         shared = self._shared_sinks(configs)
 
         def describe(config: LoadConfig) -> tuple:
-            source, base = self.source_rows(config), self._sink_version(config)
+            source, base = self.find_source(config), self._sink_version(config)
             decision = self._decide(config, source, base, shared)
             row = (config.source_table_name, config.sink_table_name, decision.action.value)
             spec = self.flavour.spec(config)
             if decision.action is Action.INCREMENTAL:
-                source = source.where(sink_marks(self.sink(config), base, spec).is_pending())
-            elif not decision.action.is_full_load:
+                pending = sink_feed(source, self.sink(config), base, spec).pending
+            elif decision.action.is_full_load:
+                pending = source.rows
+            else:
                 return *row, None, None
-            return *row, ",".join(spec.tracked(decision.columns)), source.count()
+            return *row, ",".join(spec.tracked(decision.columns)), pending.count()
 
         spark = self.lake.spark
         return local_frame(spark, in_parallel(spark, describe, configs, self.parallel_tables), PLAN_SCHEMA)
@@ -129,7 +152,7 @@ class Staging:
         journal = log.table.folder
 
         def load_once(config: LoadConfig) -> LogEntry:
-            step = f"runs/{_digest(run.run_id)}/{_digest(repr(config))}"
+            step = journal_of(run.run_id, repr(config))
             if not journal.has_record(step):
                 journal.create_record(step, self._load(config, run, shared, step).as_json())
             return LogEntry.parse(journal.read_record(step))
@@ -153,7 +176,7 @@ class Staging:
 
         def attempt() -> LogEntry:
             nonlocal process_type
-            base, source = self._sink_version(config), self.source_rows(config)
+            base, source = self._sink_version(config), self.find_source(config)
             if step and base and base.note.get(_STEP_NOTE) == step:
                 return LogEntry.parse(base.note[ENTRY_NOTE])
             decision = self._decide(config, source, base, shared)
@@ -170,7 +193,7 @@ class Staging:
         self,
         decision: Decision,
         config: LoadConfig,
-        source: DataFrame | None,
+        source: Source | None,
         base: Version | None,
         run: _Run,
         step: str | None,
@@ -180,35 +203,47 @@ class Staging:
             return _entry(config, process_type, SKIPPED, decision.reason)
         if action is not Action.INCREMENTAL and not action.is_full_load:
             return _entry(config, process_type, FAIL, f"ConfigError: {decision.reason}")
-        if action.is_full_load and run.merge is delete_only_load:
+        if action.is_full_load and run.deletes_only:
             return _entry(config, process_type, SKIPPED, "The table needs a full load first")
 
         sink, spec, reason = self.sink(config), self.flavour.spec(config), decision.reason
-        rows = source.selectExpr(*quoted(decision.columns))
-        if run.hide_later_rows:
-            rows = source_as_of(rows, spec, run.time)
+
+        def visible(rows: DataFrame) -> DataFrame:
+            selected = rows.selectExpr(*quoted(decision.columns))
+            return source_as_of(selected, spec, run.time) if run.hide_later_rows else selected
+
         if action.is_full_load:
             if unselected := without(spec.keys, decision.columns):
                 spec, reason = replace(spec, keys=()), f"{reason}, and without a key as {unselected} are not selected"
-            load = full_load(rows, sink, spec, run.time)
+            load = full_load(visible(source.rows), sink, spec, run.time)
         else:
-            load = run.merge(rows, sink, base, spec, run.time)
+            feed = sink_feed(source, sink, base, spec).transform(visible)
+            merge = Merge(feed, sink, base, spec, run.time, self.flavour)
+            load = merge.load_deletes() if run.deletes_only else merge.load_changes()
         if load.staged is None:
             return _entry(config, process_type, SKIPPED, "Nothing has changed", **load.counts)
 
         entry = _entry(config, process_type, SUCCESS, reason, **load.counts)
-        note = load.note(spec, self.flavour.reread_dropped_rows) | {ENTRY_NOTE: entry.as_json(), _STEP_NOTE: step}
-        _publish(sink, base, load, run.time, note)
+        note = marks_note(load.marks, spec, load.sound) | {ENTRY_NOTE: entry.as_json(), _STEP_NOTE: step}
+        receipt = receipt_for(load.read, spec, last_commit(base) if run.deletes_only else source.commit)
+        _publish(sink, base, load, run.time, {RECEIPT: None} if self.flavour.reread_dropped_rows else receipt, note)
         return entry
 
-    def _decide(
-        self, config: LoadConfig, source: DataFrame | None, base: Version | None, shared: set[tuple]
-    ) -> Decision:
+    def _decide(self, config: LoadConfig, source: Source | None, base: Version | None, shared: set[tuple]) -> Decision:
         sink_columns = base.schema.names if base else None
-        return decide(config, self.flavour, source, sink_columns, self._sink_address(config) in shared)
+        return decide(config, self.flavour, source and source.rows, sink_columns, self._sink_problem(config, shared))
+
+    def _sink_problem(self, config: LoadConfig, shared: set[tuple]) -> str | None:
+        if config.sink_table_name is None:
+            return "The sink has no name"
+        if unusable := [name for name in self._sink_address(config) if not is_usable_name(name)]:
+            return f"{unusable[0]!r} cannot name a lakehouse, schema or table"
+        if self._sink_identity(config) in shared:
+            return f"Several rows of the configuration write {config.sink_table_name}"
+        return None
 
     def _sink_version(self, config: LoadConfig) -> Version | None:
-        return None if config.sink_table_name is None else self.sink(config).latest()
+        return self.sink(config).latest() if all(map(is_usable_name, self._sink_address(config))) else None
 
     def _source_address(self, config: LoadConfig) -> tuple[str, str, str]:
         return config.source_lh or self.source_lakehouse, config.source_schema or self.schema, config.source_table_name
@@ -216,8 +251,11 @@ class Staging:
     def _sink_address(self, config: LoadConfig) -> tuple[str, str, str]:
         return config.sink_lh or self.sink_lakehouse, config.sink_schema or self.schema, config.sink_table_name
 
+    def _sink_identity(self, config: LoadConfig) -> tuple:
+        return (config.sink_table_name,) if self.unique_sink_names else self._sink_address(config)
+
     def _shared_sinks(self, configs: Sequence[LoadConfig]) -> set[tuple]:
-        return {address for address, rows in Counter(map(self._sink_address, configs)).items() if rows > 1}
+        return {identity for identity, rows in Counter(map(self._sink_identity, configs)).items() if rows > 1}
 
 
 def raise_on_failure(entries: Sequence[LogEntry]) -> None:
@@ -226,11 +264,12 @@ def raise_on_failure(entries: Sequence[LogEntry]) -> None:
         raise LoadFailed("\n".join(failures))
 
 
-def _publish(sink: Table, base: Version | None, load: Load, run_time: datetime, note: dict) -> None:
+def _publish(sink: Table, base: Version | None, load: Load, run_time: datetime, receipt: dict, note: dict) -> None:
     """Make a load's rows the sink's next version, or remove them if another writer was faster."""
     last_run = max(run_time.isoformat(), base.properties.get(LAST_RUN, "") if base else "")
+    properties = receipt | {LAST_RUN: last_run}
     try:
-        sink.publish(base, load.staged, keep=load.keep, properties={LAST_RUN: last_run}, note=note)
+        sink.publish(base, load.staged, keep=load.keep, patch=load.patch, properties=properties, note=note)
     except WriteConflict:
         sink.discard(load.staged)
         raise
@@ -239,7 +278,3 @@ def _publish(sink: Table, base: Version | None, load: Load, run_time: datetime,
 def _entry(config: LoadConfig, process_type: str, status: str, message: str, **counts: int) -> LogEntry:
     names = (config.source_schema, config.source_table_name, config.sink_schema, config.sink_table_name)
     return LogEntry(process_type, *names, status=status, status_message=message, **counts)
-
-
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:32]

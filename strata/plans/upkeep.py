@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 from strata.columns import ACTIVE, END, quoted, without
 from strata.functions.rows import is_active
 from strata.functions.times import instant
+from strata.operators.marks import Marks, newest_load, read_marks
 from strata.operators.rebuild import backfill, repair, restate_late_rows, roll_back
 from strata.operators.skew import measure_skew, split_touched
 from strata.operators.spec import HistorySpec
-from strata.plans.layout import ACTIVE_PART, ARCHIVE_PREFIX, CLOSED_PART, MARKS_NOTE, archive_parts, history_part
+from strata.plans.layout import (
+    ACTIVE_PART,
+    ARCHIVE_PREFIX,
+    CLOSED_PART,
+    DELETED_PART,
+    MARKS_NOTE,
+    archive_parts,
+    history_part,
+)
+from strata.plans.receipts import Source, receipt_for, receipt_up_to, sink_feed
 from strata.session import in_parallel, local_frame, materialize
 from strata.sources.tables import DEFAULT_PART, REARRANGED_NOTE, Table, Version, retry_on_conflict
 
@@ -27,7 +37,9 @@ def backfill_table(source: DataFrame, history: Table, quarantine: Table, spec: H
     """Replace ``history`` by a ``backfill``, and ``quarantine`` by the source rows that it cannot place."""
     versions, unusable = backfill(source, spec, run_time)
     quarantine.write(unusable, "overwrite")
-    history.write(versions, "overwrite", history_part())
+    newest, staged = Marks.parse(source.agg(newest_load()).first().asDict()), history.stage(versions, history_part())
+    receipt = receipt_for(read_marks(history.read_staged(staged), spec, run_time).raised_to(newest), spec, commit=None)
+    retry_on_conflict(lambda: history.publish(history.latest(), staged, properties=receipt))
 
 
 def repair_table(history: Table, quarantine: Table, spec: HistorySpec, run_time: datetime) -> None:
@@ -41,14 +53,26 @@ def repair_table(history: Table, quarantine: Table, spec: HistorySpec, run_time:
     history.rewrite(mend, history_part())
 
 
-def restate_table(history: Table, source: DataFrame, spec: HistorySpec) -> None:
-    """Splice the source's missed changes into a stored history; a second call finds none."""
-    history.rewrite(lambda rows: restate_late_rows(rows, source, spec), history_part())
+def restate_table(history: Table, source: Source | Table | DataFrame, spec: HistorySpec) -> None:
+    """Splice in the source's changes that no later load will take; a second call finds none."""
+
+    def attempt() -> None:
+        base = history.current()
+        restated = restate_late_rows(history.read(base), sink_feed(Source.of(source), history, base, spec), spec)
+        history.publish(base, history.stage(restated, history_part()), keep=base.state_parts)
+
+    retry_on_conflict(attempt)
 
 
 def roll_back_table(history: Table, spec: HistorySpec, cut: datetime) -> None:
-    """Undo a stored history's loads after ``cut``; the next load then takes those rows again."""
-    history.rewrite(lambda rows: roll_back(rows, spec, cut), history_part())
+    """Undo a stored history's loads after ``cut`` and lower its marks, so that the next load takes those rows again."""
+
+    def attempt() -> None:
+        base = history.current()
+        staged = history.stage(roll_back(history.read(base), spec, cut), history_part())
+        history.publish(base, staged, keep=base.state_parts, properties=receipt_up_to(base, cut))
+
+    retry_on_conflict(attempt)
 
 
 def archive(history: Table, before: datetime) -> None:
@@ -61,7 +85,7 @@ def archive(history: Table, before: datetime) -> None:
 
     def attempt() -> None:
         base = history.current()
-        keep = [*archive_parts(base), *base.state_parts]
+        keep = [*archive_parts(base), DELETED_PART, *base.state_parts]
         staged = history.stage(history.read(base, without(base.row_parts, keep)), part)
         history.publish(base, staged, keep=keep, note=_rearranged(base))
 
@@ -96,7 +120,8 @@ def read_stores(history: Table) -> dict[str, DataFrame]:
 def purge(tables: Mapping[str, Table], keys: DataFrame) -> DataFrame:
     """Rewrite each named table without the rows of ``keys``, and account for what it lost.
 
-    Rows with a null key stay. So do the old files, until someone removes the tables' ``unused_folders``.
+    Rows with a null key stay. The keys also leave the state that streams and upserts keep in a table, but not the
+    files of earlier versions: see ``Table.vacuum``.
     """
     spark, key_columns = keys.sparkSession, keys.columns
     keys = materialize(keys.dropna().distinct(), "purged-keys")
@@ -107,10 +132,19 @@ def purge(tables: Mapping[str, Table], keys: DataFrame) -> DataFrame:
         touched, others = split_touched(rows, row_count, keys, key_count, key_columns)
         return measure_skew(touched, key_columns, at_most=row_count).lookup(touched, keys, "left_anti").union(others)
 
+    def rewrite(table: Table) -> None:
+        base = table.current()
+        part = history_part() if ACTIVE in base.schema.names else DEFAULT_PART
+        staged, states = table.stage(drop_keys(table.read(base)), part), {}
+        for name in base.state_parts:
+            if set(key_columns) <= set((state := table.read_state(base, name)).columns):
+                states |= table.stage(drop_keys(state), name).parts
+        table.publish(base, replace(staged, parts=staged.parts | states), keep=without(base.state_parts, states))
+
     def purge_table(name: str) -> tuple:
         table = tables[name]
         before = table.read()
-        table.rewrite(drop_keys, history_part() if ACTIVE in before.columns else DEFAULT_PART)
+        retry_on_conflict(partial(rewrite, table))
         removed = before.groupBy(*quoted(key_columns)).count().join(keys, key_columns, "left_semi")
         rows_removed, keys_removed = removed.agg(F.sum("count"), F.count("*")).first()
         return name, rows_removed or 0, table.read().count(), keys_removed

@@ -10,7 +10,7 @@ from strata.columns import END, LOADED_AT, SOFT_DELETE_FLAG, SOFT_DELETE_TIME, S
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import OPEN_END, duration, if_due, instant
 from strata.operators.keyed import greatest_per_key, join_on_keys, stack
-from strata.operators.marks import read_marks
+from strata.operators.marks import Feed
 from strata.operators.ordering import order_by_key, previous
 from strata.operators.spec import HistorySpec
 
@@ -51,12 +51,11 @@ def chain_faults(history: DataFrame, spec: HistorySpec, run_time: datetime) -> D
     return counted.where(F.greatest(*faults) > 0)
 
 
-def reconcile(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+def reconcile(feed: Feed, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """A ``verdict`` per key on whether its active version agrees with what the source delivered up to the last load."""
-    marks = read_marks(history, spec)
+    source, marks = feed.rows, feed.marks
     keys, values = quoted(spec.keys), packed(spec.tracked(history.columns))
-    delivered = source.where(~marks.is_pending() & all_present(spec.keys))
-    delivered = delivered.withColumn("_changed", spec.change_time(source))
+    delivered = feed.delivered.where(all_present(spec.keys)).withColumn("_changed", spec.change_time(source))
     is_deleted = if_due(spec.delete_time(source), marks.loaded_at or datetime.min).isNotNull()
     expected = greatest_per_key(delivered, spec.keys, ["_changed", LOADED_AT]).select(
         *keys, values.alias("_expected"), is_deleted.alias("_is_deleted")
@@ -80,10 +79,10 @@ def reconcile(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataF
     )
 
 
-def missed_rows(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Tracked values that the source delivered at or below the load mark, but that no version has."""
+def missed_rows(feed: Feed, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Tracked values that no later load will take from the source, and that no version has."""
     tracked = quoted(spec.tracked(history.columns))
-    delivered = source.where(~read_marks(history, spec).is_pending()).select(*tracked, LOADED_AT)
+    delivered = feed.delivered.select(*tracked, LOADED_AT)
     return (
         stack(delivered, history.select(*tracked))
         .groupBy(*tracked)
@@ -93,15 +92,15 @@ def missed_rows(source: DataFrame, history: DataFrame, spec: HistorySpec) -> Dat
     )
 
 
-def missed_deletes(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+def missed_deletes(feed: Feed, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Keys that are still active although a delete at or below the delete mark came after their last start.
 
     No later load looks at such a delete again.
     """
     keys = quoted(spec.keys)
-    delete_time = spec.delete_time(source)
+    delete_time = spec.delete_time(feed.rows)
     deletes = (
-        source.where(delete_time <= instant(read_marks(history, spec).deleted_at))
+        feed.rows.where(delete_time <= instant(feed.marks.deleted_at))
         .groupBy(*keys)
         .agg(F.max(delete_time).alias("missed_delete_at"))
     )
@@ -127,7 +126,7 @@ def missed_flags(source: DataFrame, history: DataFrame, spec: HistorySpec) -> Da
     return join_on_keys(deleted, live, tracked, "inner")
 
 
-def orphans(referring: Mapping[str, DataFrame], source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+def orphans(referring: Mapping[str, DataFrame], feed: Feed, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Keys that the named raw tables refer to but that the history lacks.
 
     The ``finding`` is ``waiting`` if the next load will bring the key, ``missed`` if an earlier one
@@ -137,7 +136,9 @@ def orphans(referring: Mapping[str, DataFrame], source: DataFrame, history: Data
     references = stack(
         *[rows.select(F.lit(name).alias("referring_table"), *keys, LOADED_AT) for name, rows in referring.items()]
     )
-    delivered = source.groupBy(*keys).agg(F.max(read_marks(history, spec).is_pending()).alias("_is_waiting"))
+    waiting = feed.pending.select(*keys, F.lit(True).alias("_is_waiting"))
+    sent = waiting.union(feed.delivered.select(*keys, F.lit(False)))
+    delivered = sent.groupBy(*keys).agg(F.max("_is_waiting").alias("_is_waiting"))
     finding = F.when(F.col("_is_waiting"), "waiting").when(~F.col("_is_waiting"), "missed").otherwise("unknown")
     return (
         references.where(all_present(spec.keys))

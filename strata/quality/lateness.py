@@ -10,18 +10,18 @@ from strata.columns import LOADED_AT, quote, quoted, without
 from strata.functions.rows import all_present, is_active, packed
 from strata.functions.times import instant
 from strata.operators.keyed import stack
-from strata.operators.marks import read_marks
+from strata.operators.marks import Feed
 from strata.operators.spec import HistorySpec
 
 
-def stale_arrivals(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+def stale_arrivals(feed: Feed, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """The keys whose last waiting row is not their newest change, with both change times.
 
     A load chains rows in order of arrival, so it would let the older values supersede the newer ones.
     """
-    keys, batch = quoted(spec.keys), source.where(read_marks(history, spec).is_pending())
+    keys, batch = quoted(spec.keys), feed.pending
     changes = stack(
-        batch.select(*keys, spec.change_time(source).alias("_changed"), LOADED_AT),
+        batch.select(*keys, spec.change_time(batch).alias("_changed"), LOADED_AT),
         history.where(is_active()).select(*keys, spec.change_time(history).alias("_changed")),
     )
     return (

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _RECORD_FILE = "record.json"
+# The full paths that ``new_entry`` has given out in this process. Nothing outside them is ever removed.
+_made_here: set[str] = set()
 
 
 class Folder:
@@ -50,12 +52,24 @@ class Folder:
         """A name below ``parent`` that nothing has had before."""
         name = f"{parent}/{uuid.uuid4().hex}"
         self._own_entries.add(name)
+        _made_here.add(f"{self.path}/{name}")
         return name
 
     def discard(self, name: str) -> None:
-        """Remove what was written under a name from this object's ``new_entry``; nothing else can be removed."""
+        """Remove what was written under a name from this object's ``new_entry``."""
         if name not in self._own_entries:
             raise ValueError(f"{name} in {self.path} was not made by this run.")
+        self.remove_own(name)
+
+    def was_made_here(self, name: str) -> bool:
+        """Whether the entry, or the one that it lies directly in, got its name from ``new_entry`` in this process."""
+        parent, _, last = name.rpartition("/")
+        return last != ".." and not _made_here.isdisjoint([f"{self.path}/{name}", f"{self.path}/{parent}"])
+
+    def remove_own(self, name: str) -> None:
+        """Remove an entry that ``was_made_here``; nothing else can be removed."""
+        if not self.was_made_here(name):
+            raise ValueError(f"{name} in {self.path} was not made by this run.")
         self._fs.delete(self._entry(name), True)
 
     def has_record(self, name: str) -> bool:

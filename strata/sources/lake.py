@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.columns import quoted, split_names
+from strata.sources.catalog import NamedTable
 from strata.sources.tables import Table, TableError
 
 # A name becomes a folder, so it must not leave its parent or be read as a wildcard.
@@ -12,24 +13,31 @@ _UNUSABLE_NAME = re.compile(r"^\.*$|[/\\:*?\[\]{}]")
 
 
 class Lake:
-    """The tables at ``<root>/<lakehouse>/Tables/<schema>/<name>``."""
+    """The tables at ``<root>/<lakehouse>/Tables/<schema>/<name>``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Whenever a table of the lakehouse ``published`` is written, it becomes readable in SQL as ``schema.name``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, published: str | None = None):
         _require_text(root=root)
         self.spark = spark
         self.root = root.rstrip("/")
+        self.published = published
 
     def path(self, lakehouse: str, schema: str, name: str) -> str:
         """Where a table is stored."""
         _require_text(lakehouse=lakehouse, schema=schema, name=name)
         for piece in (lakehouse, schema, name):
-            if _UNUSABLE_NAME.search(piece):
+            if not is_usable_name(piece):
                 raise ValueError(f"{piece!r} cannot name a lakehouse, schema or table.")
         return f"{self.root}/{lakehouse}/Tables/{schema}/{name}"
 
     def table(self, lakehouse: str, schema: str, name: str) -> Table:
         """The table at an address, whether or not it exists."""
-        return Table(self.spark, self.path(lakehouse, schema, name))
+        path = self.path(lakehouse, schema, name)
+        if lakehouse != self.published:
+            return Table(self.spark, path)
+        return NamedTable(self.spark, path, schema, name, f"{self.root}/{lakehouse}/Views/{schema}")
 
     def exists(self, lakehouse: str, schema: str, name: str) -> bool:
         """Whether a completely written table is at the address."""
@@ -58,6 +66,11 @@ class Lake:
         self.table(lakehouse, schema, name).write(rows, mode)
 
 
+def is_usable_name(name: str | None) -> bool:
+    """Whether a lakehouse, schema or table can be called so."""
+    return name is not None and not _UNUSABLE_NAME.search(name)
+
+
 def preview(rows: DataFrame, view_name: str, newest_by: str, count: int = 10) -> DataFrame:
     """Expose ``rows`` to SQL as ``view_name`` and return the newest few; ties go to the smallest values."""
     rows.createOrReplaceTempView(view_name)

@@ -10,21 +10,24 @@ says which folders make up the table::
 
 Folders are grouped into named *parts*, so that a job can replace one part and keep the others
 without reading them. Parts whose name starts with ``_`` hold a job's own state: they change
-together with the rows but are not shown to readers.
+together with the rows but are not shown to readers. A change to a few keys can be stored as a
+``Patch`` (see ``patches``).
 
 A table that another tool keeps at the same kind of address can be read, but is never written to.
 """
 
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from strata.columns import without
+from strata.operators.keyed import join_on_keys
 from strata.session import local_frame
 from strata.sources.folders import Folder
 
@@ -41,6 +44,7 @@ _ATTEMPTS = 10
 _FOREIGN_FORMATS = {"_delta_log": "delta", "_SUCCESS": "parquet"}
 # Along each of these, the Parquet reader can read files of an earlier type as a later one.
 _WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+_MAX_DECIMAL_DIGITS = 38
 
 Result = TypeVar("Result")
 
@@ -66,9 +70,27 @@ class Staged:
     parts: dict[str, str]
 
 
+@dataclass(frozen=True)
+class Patch:
+    """Rows in the ``masked`` folders do not count if their ``keys`` are listed in ``key_folder``.
+
+    ``key_count`` bounds the length of that list, and ``keys_written`` sums it over this and all earlier patches.
+    """
+
+    keys: list[str]
+    key_folder: str
+    masked: list[str]
+    key_count: int = 0
+    keys_written: int = 0
+
+
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``properties`` pass on to later versions; ``note`` does not."""
+    """One published state of a table.
+
+    ``properties`` pass on to later versions until the table is overwritten; ``note`` does not. ``layouts`` has the
+    column types of the folders that were written with fewer or narrower columns than the table has now.
+    """
 
     table_id: str
     number: int
@@ -76,6 +98,8 @@ class Version:
     parts: dict[str, list[str]]
     properties: dict
     note: dict
+    patch: Patch | None = None
+    layouts: dict[str, dict[str, str]] = field(default_factory=dict)
 
     @property
     def row_parts(self) -> list[str]:
@@ -91,6 +115,10 @@ class Version:
         """The folders of the given parts."""
         return [folder for part in parts for folder in self.parts.get(part, [])]
 
+    def is_masked(self, folder: str) -> bool:
+        """Whether a patch hides some of the folder's rows."""
+        return self.patch is not None and folder in self.patch.masked
+
 
 class Table:
     """The table stored at ``path``, which need not exist yet."""
@@ -124,16 +152,32 @@ class Table:
     def version(self, number: int) -> Version:
         """An earlier or the current version, counted from 1."""
         record = self.folder.read_record(f"versions/{number}")
-        return Version(**record | {"schema": StructType.fromJson(record["schema"])})
+        patch = record.get("patch") and Patch(**record["patch"])
+        return Version(**record | {"schema": StructType.fromJson(record["schema"]), "patch": patch})
 
     def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some parts. Later writes do not affect the returned frame."""
         version = version or self.current()
-        return self._scan(version.folders(version.row_parts if parts is None else parts), version.schema)
+        return self._read(version, version.folders(version.row_parts if parts is None else parts), version.schema)
 
     def read_state(self, version: Version, part: str) -> DataFrame:
         """One of the version's state parts, whose columns need not be the table's."""
-        return self.spark.read.parquet(*map(self._locate, version.parts[part]))
+        folders = version.parts[part]
+        return self._read(version, folders, self.spark.read.parquet(self.locate(folders[-1])).schema)
+
+    def patched_keys(self, version: Version) -> DataFrame:
+        """The keys that the version's patch lists."""
+        return self._scan([version.patch.key_folder], StructType([version.schema[key] for key in version.patch.keys]))
+
+    def stored_rows(self, version: Version, parts: Iterable[str]) -> int:
+        """The number of rows in the files of some parts, with those that a patch hides; no column is read."""
+        return self._scan(version.folders(parts), version.schema).count()
+
+    def read_all_files(self) -> DataFrame:
+        """The rows in all of the table's own data files, used or not, to verify that erased rows are gone."""
+        if not self.folder.has("data"):
+            return self.read(parts=[])
+        return self.spark.read.schema(self.current().schema).parquet(f"{self.path}/data", recursiveFileLookup=True)
 
     def find_rows(self) -> DataFrame | None:
         """The rows of this table or of another tool's table at its path; None if there is neither."""
@@ -157,6 +201,13 @@ class Table:
                 added += without(after.folders(after.row_parts), before.folders(before.parts))
         return self._scan(added, version.schema)
 
+    def split_appended(self, since: Version, version: Version) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of ``version`` that ``since`` had, and the others; None unless rows were only appended."""
+        earlier, present = since.folders(since.row_parts), version.folders(version.row_parts)
+        if since.patch != version.patch or not set(earlier) < set(present):
+            return None
+        return self._read(version, earlier, version.schema), self._scan(without(present, earlier), version.schema)
+
     def write(self, rows: DataFrame, mode: str, part: Column | str = DEFAULT_PART) -> None:
         """Write in one of the ``WRITE_MODES``. An append matches columns by name and may add some."""
         if mode not in WRITE_MODES:
@@ -174,7 +225,10 @@ class Table:
                 # Refuses rows of other types before any is written.
                 widened_schema(base.schema, rows.schema)
             staged = staged or self.stage(rows, part)
-            self.publish(base, staged, keep=all_parts(base) if mode == "append" else ())
+            if mode == "append":
+                self.publish(base, staged, keep=all_parts(base))
+            else:
+                self.publish(base and replace(base, properties={}), staged)
 
         retry_on_conflict(attempt)
 
@@ -198,11 +252,11 @@ class Table:
             raise TableError(f"Refused to write {self.path}: it holds another tool's {foreign_format} table.")
         folder = self.folder.new_entry("data")
         if isinstance(part, str):
-            rows.write.parquet(self._locate(folder))
+            rows.write.parquet(self.locate(folder))
             return Staged(folder, rows.schema, {part: folder})
-        rows.withColumn(PART_COLUMN, part).write.partitionBy(PART_COLUMN).parquet(self._locate(folder))
+        rows.withColumn(PART_COLUMN, part).write.partitionBy(PART_COLUMN).parquet(self.locate(folder))
         names = self.folder.subfolders(folder)
-        schema = StructType([field for field in rows.schema if field.name != PART_COLUMN])
+        schema = StructType([column for column in rows.schema if column.name != PART_COLUMN])
         return Staged(folder, schema, {name.partition("=")[2]: f"{folder}/{name}" for name in names})
 
     def read_staged(self, staged: Staged) -> DataFrame:
@@ -220,59 +274,84 @@ class Table:
         *,
         state: Staged | None = None,
         keep: Iterable[str] = (),
+        patch: Patch | None = None,
         properties: dict | None = None,
         note: dict | None = None,
     ) -> Version:
         """Make ``staged``, ``state`` and the ``keep`` parts of ``base`` the version that follows ``base``.
 
-        Raises ``WriteConflict`` and changes nothing if ``base`` is no longer the current version.
+        A new ``patch`` keeps its masked folders as well. Raises ``WriteConflict`` and changes nothing if ``base``
+        is no longer the current version.
         """
-        base = base or Version(uuid.uuid4().hex, 0, StructType(), {}, {}, {})
-        parts = {part: list(base.parts[part]) for part in keep if part in base.parts}
-        stored_schema = base.schema if parts.keys() & base.row_parts else StructType()
+        base, keep = base or Version(uuid.uuid4().hex, 0, StructType(), {}, {}, {}), set(keep)
+        staying = {*base.folders(keep), *(patch.masked if patch else ())}
+        parts = {part: kept for part, folders in base.parts.items() if (kept := [f for f in folders if f in staying])}
+        schema = widened_schema(base.schema if parts.keys() & base.row_parts else StructType(), staged.schema)
+        layouts = dict.fromkeys(staying, column_types(base.schema)) | base.layouts
+        layouts |= dict.fromkeys(staged.parts.values(), column_types(staged.schema))
         for part, folder in (staged.parts | (state.parts if state else {})).items():
             parts.setdefault(part, []).append(folder)
-        version = Version(
-            table_id=base.table_id,
-            number=base.number + 1,
-            schema=widened_schema(stored_schema, staged.schema),
-            parts=parts,
-            properties=base.properties | (properties or {}),
-            note=note or {},
+        patch = patch or base.patch
+        masked = [folder for folder in patch.masked if folder in staying] if patch else []
+        properties = base.properties | (properties or {})
+        version = Version(base.table_id, base.number + 1, schema, parts, properties, note or {})
+        narrower = [folder for folder in version.folders(version.row_parts) if layouts[folder] != column_types(schema)]
+        version = replace(
+            version,
+            patch=replace(patch, masked=masked) if masked else None,
+            layouts={folder: layouts[folder] for folder in narrower},
         )
-        record = vars(version) | {"schema": version.schema.jsonValue()}
+        record = vars(version) | {"schema": schema.jsonValue(), "patch": version.patch and vars(version.patch)}
         if not self.folder.create_record(f"versions/{version.number}", record):
             raise WriteConflict(f"{self.path} was changed by another writer.")
         return version
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not use: replaced rows and abandoned writes.
+        """Data folders that the current version does not use: replaced rows and abandoned writes."""
+        return [self.locate(folder) for folder in self._unused()]
+
+    def vacuum(self) -> list[str]:
+        """Remove those ``unused_folders`` that this process has written, and return them.
 
-        The library never removes them, since a reader or a writer may still be at work there.
+        Earlier versions can then no longer be read, so call it when no reader or writer is at work on the table.
+        Adopted files are never among them, and what other processes wrote is left for their owner to remove.
         """
-        version = self.current()
-        used = set(version.folders(version.parts))
-        unused = []
-        for write in (f"data/{name}" for name in self.folder.subfolders("data")):
-            if write not in used:
-                folders = [f"{write}/{name}" for name in self.folder.subfolders(write)] or [write]
-                unused += [self._locate(folder) for folder in folders if folder not in used]
-        return unused
+        own = [folder for folder in self._unused() if self.folder.was_made_here(folder)]
+        for folder in own:
+            self.folder.remove_own(folder)
+        return [self.locate(folder) for folder in own]
 
     def size_of(self, folder: str) -> int:
         """The number of bytes in one of a version's folders."""
-        return Folder(self.spark, self._locate(folder)).size()
+        return Folder(self.spark, self.locate(folder)).size()
+
+    def locate(self, folder: str) -> str:
+        """The full path of one of a version's folders."""
+        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+
+    def _unused(self) -> list[str]:
+        version = self.current()
+        used, unused = {*version.folders(version.parts), version.patch and version.patch.key_folder}, []
+        for write in without((f"data/{name}" for name in self.folder.subfolders("data")), used):
+            folders = [f"{write}/{name}" for name in self.folder.subfolders(write)]
+            unused += without(folders, used) if used & set(folders) else [write]
+        return unused
 
     def _has_version(self, number: int) -> bool:
         return self.folder.has_record(f"versions/{number}")
 
-    def _locate(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+    def _read(self, version: Version, folders: list[str], schema: StructType) -> DataFrame:
+        masked = list(filter(version.is_masked, folders))
+        rows = self._scan(without(folders, masked), schema)
+        if not masked:
+            return rows
+        hidden = F.broadcast(self.patched_keys(version))
+        return rows.union(join_on_keys(self._scan(masked, schema), hidden, version.patch.keys, "left_anti"))
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+        return self.spark.read.schema(schema).parquet(*map(self.locate, folders))
 
 
 def all_parts(version: Version | None) -> list[str]:
@@ -290,13 +369,18 @@ def retry_on_conflict(attempt: Callable[[], Result]) -> Result:
     return attempt()
 
 
+def column_types(schema: StructType) -> dict[str, str]:
+    """The types of a schema by lower-case name, which is all that matters for reading files."""
+    return {column.name.lower(): column.dataType.simpleString() for column in schema}
+
+
 def widened_schema(stored: StructType, incoming: StructType) -> StructType:
     """The schema that reads files of both schemas; raises ``TableError`` if there is none.
 
     The stored order of columns is kept, unless the incoming rows have all of them.
     """
-    old = {field.name.lower(): field for field in stored}
-    new = {field.name.lower(): field for field in incoming}
+    old = {column.name.lower(): column for column in stored}
+    new = {column.name.lower(): column for column in incoming}
     fields = []
     for name in new if new.keys() >= old.keys() else old | new:
         before, after = old.get(name) or new[name], new.get(name) or old[name]
@@ -308,6 +392,11 @@ def _wider_type(name: str, stored: DataType, incoming: DataType) -> DataType:
     old, new = stored.simpleString(), incoming.simpleString()
     if old == new:
         return stored
+    if isinstance(stored, DecimalType) and isinstance(incoming, DecimalType):
+        scale = max(stored.scale, incoming.scale)
+        precision = scale + max(stored.precision - stored.scale, incoming.precision - incoming.scale)
+        if precision <= _MAX_DECIMAL_DIGITS:
+            return DecimalType(precision, scale)
     for widths in _WIDENINGS:
         if old in widths and new in widths:
             return incoming if widths.index(new) > widths.index(old) else stored

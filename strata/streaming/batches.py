@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from strata.sources.tables import Staged, Table, Version, retry_on_conflict
+from strata.sources.tables import Patch, Staged, Table, Version, retry_on_conflict
 
 # Spark sets this on the thread that runs a batch. It stays the same across restarts from one checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
@@ -35,9 +35,10 @@ class Progress:
 
 @dataclass(frozen=True)
 class BatchResult:
-    """What a batch makes of a table: newly written rows, parts to keep, and properties to remember."""
+    """What a batch makes of a table: newly written rows, what to keep, and properties to remember."""
 
     staged: Staged
+    patch: Patch | None = None
     keep: Sequence[str] = ()
     properties: dict = field(default_factory=dict)
 
@@ -64,7 +65,8 @@ def merge_batches(
                 batch.write.format("noop").mode("append").save()
                 return
             if result := merge(batch, base):
-                table.publish(base, result.staged, keep=result.keep, properties=result.properties | {receipt: number})
+                properties = result.properties | {receipt: number}
+                table.publish(base, result.staged, keep=result.keep, patch=result.patch, properties=properties)
 
         retry_on_conflict(attempt)
 

@@ -14,14 +14,11 @@ from strata.operators.current import as_changes
 from strata.operators.spec import HistorySpec
 from strata.plans.current import stage_upsert
 from strata.plans.ingest import Landing, append_new_files
-from strata.session import tuned_session
-from strata.sources.files import file_identity
+from strata.sources.files import file_identity, listing_session
 from strata.sources.tables import Table, Version, all_parts
 from strata.streaming.batches import BatchResult, Progress, merge_batches
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# Unless this is set, Spark starts a task for each file of a batch only to look up its size.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -32,8 +29,7 @@ def watch_landing(landing: Landing, raw: Table, progress: Progress) -> Streaming
     The stream only finds the files. The raw table knows which it has taken in, so a batch that is
     delivered again after a stop adds nothing.
     """
-    session = tuned_session(raw.spark, {_LISTING_TASKS: str(raw.spark.sparkContext.defaultParallelism)})
-    arrivals = session.readStream.load(
+    arrivals = listing_session(raw.spark).readStream.load(
         landing.folder, format="binaryFile", schema=_FILE_SCHEMA, recursiveFileLookup=True, **ANY_FILE_AGE
     )
     writer = progress.writer(arrivals.select(*file_identity()))
@@ -49,7 +45,7 @@ def keep_current(
     """
 
     def merge(batch: DataFrame, base: Version | None) -> BatchResult:
-        return BatchResult(stage_upsert(current, base, spec, as_changes(batch, spec, deletes_due_by)))
+        return BatchResult(*stage_upsert(current, base, spec, as_changes(batch, spec, deletes_due_by)))
 
     return merge_batches(stream, current, progress, merge)
 

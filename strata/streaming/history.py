@@ -5,9 +5,11 @@ newest load time, the *frontier*, can therefore still be reordered by the next b
 three parts:
 
 * ``closed``: versions whose successor starts before the frontier. They are final and only appended to.
-* ``active``: all other versions, written anew by each batch.
+* ``active``: all other versions.
 * ``_tail``: the input that those others derive from. That is the rows at the frontier, and per key
   one row that stands for the version in force before it.
+
+A small batch writes only the active and tail rows of its own keys, as a patch.
 """
 
 from datetime import datetime
@@ -22,13 +24,15 @@ from strata.functions.times import BEFORE_OPEN_END, duration, if_due, instant
 from strata.operators.keyed import stack
 from strata.operators.ordering import following, order_by_key, previous, running_max
 from strata.operators.scd2 import with_end
-from strata.operators.skew import Skew, measure_skew, split_touched
+from strata.operators.skew import Skew, measure_skew
 from strata.operators.spec import HistorySpec
 from strata.plans.layout import ACTIVE_PART, CLOSED_PART
+from strata.sources.patches import split_by_change
 from strata.sources.tables import PART_COLUMN, Table, Version
 from strata.streaming.batches import BatchResult, Progress, merge_batches
 
 _TAIL_PART = "_tail"
+_OPEN_PARTS = (ACTIVE_PART, _TAIL_PART)
 _FRONTIER = "frontier"
 
 
@@ -47,28 +51,22 @@ def keep_history(
         earliest, frontier, count = extent.first()
         if not count:
             return None if base else BatchResult(history.stage(with_end(rows, F.lit(None)), ACTIVE_PART))
-        unchanged = []
+        unchanged, patch = [], None
         if reached := base and base.properties.get(_FRONTIER):
             if earliest < reached:
                 raise ValueError(f"Rows loaded at {earliest} came after rows loaded at {reached}.")
-            stored = _read_open_parts(history, base)
-            stored_count = stored.count()
-            touched, untouched = split_touched(stored, stored_count, rows, count, spec.keys)
-            rows = touched.where(F.col(PART_COLUMN) == _TAIL_PART).drop(END, ACTIVE, PART_COLUMN).unionByName(rows)
-            unchanged, count = [untouched], count + stored_count
+            stored_count = history.stored_rows(base, _OPEN_PARTS)
+            split = split_by_change(history, base, _OPEN_PARTS, stored_count, rows, count, spec.keys)
+            tail = split.touched.where(F.col(PART_COLUMN) == _TAIL_PART)
+            rows = tail.drop(END, ACTIVE, PART_COLUMN).unionByName(rows)
+            unchanged, patch, count = [split.carried], split.stage_patch(), count + stored_count
         skew = measure_skew(rows, spec.keys, at_most=count)
         advanced = stack(_advance(rows, skew, spec, datetime.fromisoformat(frontier), deletes_due_by), *unchanged)
-        return BatchResult(history.stage(advanced, F.col(PART_COLUMN)), [CLOSED_PART], {_FRONTIER: frontier})
+        return BatchResult(history.stage(advanced, F.col(PART_COLUMN)), patch, [CLOSED_PART], {_FRONTIER: frontier})
 
     return merge_batches(stream, history, progress, merge)
 
 
-def _read_open_parts(history: Table, version: Version) -> DataFrame:
-    """The active and the tail rows, each labelled with its part."""
-    parts = (ACTIVE_PART, _TAIL_PART)
-    return stack(*[history.read(version, [part]).withColumn(PART_COLUMN, F.lit(part)) for part in parts])
-
-
 def _advance(rows: DataFrame, skew: Skew, spec: HistorySpec, frontier: datetime, deletes_due_by: datetime) -> DataFrame:
     """The versions and the next tail for the old tail plus a batch, each row labelled with its part."""
     values, at, next_at = packed(spec.tracked(rows.columns)), F.col("_at"), F.col("_next_at")

@@ -81,6 +81,14 @@ _PAYMENT = {
     "pay_method": (pa.string(), [None, "card"]),
     "paid_at": _CUSTOMER["modified_at"],
 }
+_ASSET = {
+    "asset_id": (pa.int64(), [None, 1, 1, 1, *range(2, 25)]),
+    "asset_name": (pa.string(), [None, "a", "a", "a "]),
+    "site_code": (pa.string(), ["W1"]),
+    "asset_state": (pa.string(), [""]),
+    "book_value": (MONEY, [None, Decimal("1.00")]),
+    "inspected_on": (pa.date32(), [date(2024, 1, 1)]),
+}
 _LOG = {
     "process_type": (pa.string(), ["FL", "SCD", "SCD", "SCD"]),
     "source_schema": (pa.string(), [None, "trade"]),
@@ -174,6 +182,13 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     pq.write_table(pa.Table.from_pylist(config), folder / "load_config.parquet")
     pq.write_table(pa.Table.from_pylist(_landing_files(dice)), folder / "landing_files.parquet")
 
+    known_customers = pq.read_table(folder / "stg_customer.parquet", columns=list(_CUSTOMER)).to_pylist()
+    delivered = hard_delete(_TIMES) | _ingest_columns([datetime(2024, 5, 1)])
+    write_copies("customer_delivery", _CUSTOMER, known_customers[:20] + draw(_CUSTOMER, 10), delivered, 30)
+    assets = draw(_ASSET, 40)
+    write_copies("asset_extracts", _ASSET, assets, _ingest_columns(_LANDMARKS[-6:]), 240)
+    write_copies("asset_history", _ASSET, assets, _ingest_columns(_PAST[-16:]) | _VALIDITY, 200)
+
 
 def _ingest_columns(load_times: list) -> dict:
     return {

@@ -12,7 +12,7 @@ from strata.jobs.runs import jobs
 from strata.operators.spec import HistorySpec
 from strata.plans.run_log import COUNT_COLUMNS
 from tests import model
-from tests.compare import assert_same_rows, input_columns, input_rows, sql_rows, with_text_dates
+from tests.compare import assert_same_rows, input_columns, input_rows, rows_of, sql_rows, with_text_dates
 
 
 @dataclass
@@ -175,13 +175,26 @@ def test_restarted_load_equals_an_undisturbed_one(spark, data_dir):
     assert_same_rows(jobs.scd2_load_restart(spark, data_dir), undisturbed)
 
 
-def test_overlapping_runs_equal_one_run_after_the_other(spark, data_dir):
-    source, cut = input_rows(data_dir, "raw_customer"), jobs.EARLIER_RUN_TIME
-    early = [row for row in source if row[LOADED_AT] < cut]
-    history, _ = model.next_load(input_rows(data_dir, "stg_customer"), early, CUSTOMER, cut)
-    read_up_to = max(row[LOADED_AT] for row in early)
-    history, _ = model.next_load(history, source, CUSTOMER, RUN_TIME, lambda time: time <= cut, read_up_to)
-    assert_same_rows(jobs.scd2_concurrent_loads(spark, data_dir), with_text_dates(history))
+def test_overlapping_runs_take_each_delivered_row_exactly_once(spark, data_dir):
+    source, stored = input_rows(data_dir, "raw_customer"), input_rows(data_dir, "stg_customer")
+    cut, loaded_before = jobs.EARLIER_RUN_TIME, max(row[LOADED_AT] for row in stored)
+    running = max(row[LOADED_AT] for row in source if row[LOADED_AT] < cut)
+
+    def is_early(row: dict) -> bool:
+        return model.ranked(row[LOADED_AT], row["modified_at"]) <= model.ranked(running, running - jobs.STILL_TO_APPEND)
+
+    early, late = [row for row in source if is_early(row)], [row for row in source if not is_early(row)]
+    history, _ = model.next_load(stored, early, CUSTOMER, cut)
+    history, _ = model.next_load(history, source, CUSTOMER, RUN_TIME, lambda time: time <= cut, batch=late)
+    result = rows_of(jobs.scd2_concurrent_loads(spark, data_dir))
+    assert_same_rows(result, with_text_dates(history))
+
+    tracked = CUSTOMER.tracked(source[0])
+    waiting = [row for row in early if row[LOADED_AT] > loaded_before]
+    deliveries = [model.grouped(rows, tracked) for rows in (waiting, late)]
+    before, after = model.grouped(stored, tracked), model.grouped(result, tracked)
+    for change in {*deliveries[0], *deliveries[1]}:
+        assert 1 <= len(after[change]) <= len(before[change]) + sum(change in delivery for delivery in deliveries)
 
 
 def test_catching_up_equals_nine_weekly_loads(spark, data_dir):

@@ -70,16 +70,17 @@ def next_load(
     spec: HistorySpec,
     run_time: datetime,
     counts_for_mark: Callable | None = None,
-    read_up_to: datetime | None = None,
+    batch: list[dict] | None = None,
 ) -> tuple[list[dict], dict]:
-    """The history after an incremental load, and the load's counts."""
+    """The history after an incremental load, and its counts. The ``batch`` is by default what is above the mark."""
     counts_for_mark = counts_for_mark or (lambda time: time.date() != NEVER.date())
-    load_mark = greatest([read_up_to, *[row[LOADED_AT] for row in history]])
+    load_mark = greatest(row[LOADED_AT] for row in history)
     stored_deletes = filter(None, (row.get(spec.delete_column) for row in history))
     delete_mark = greatest(filter(counts_for_mark, stored_deletes)) or datetime(1900, 1, 1)
     tracked = spec.tracked(source[0]) if source else []
 
-    batch = [row for row in source if load_mark is None or row[LOADED_AT] > load_mark]
+    if batch is None:
+        batch = [row for row in source if load_mark is None or row[LOADED_AT] > load_mark]
     arrivals = grouped(map(_collapse, grouped(batch, tracked).values()), spec.keys)
     active = grouped((dict(row) for row in history if row[ACTIVE] == 1), spec.keys)
     deletes = [row for row in source if delete_mark < (row.get(spec.delete_column) or NEVER) <= run_time]
@@ -107,10 +108,34 @@ def next_load(
 
     if not (counts["new"] or counts["updated"] or counts["hard_delete"]):
         result = history
-    columns = {name for row in result for name in row} - {"copies"}
+    columns = dict.fromkeys(name for row in result for name in row if name != "copies")
     return [{name: row.get(name) for name in columns} for row in result], counts | {"row_count": len(result)}
 
 
+def apply_extracts(history: list[dict], source: list[dict], spec: HistorySpec) -> list[dict]:
+    """The history after each complete extract above its mark, one after the other."""
+    result, mark = [dict(row) for row in history], greatest(row[LOADED_AT] for row in history)
+    extracts = grouped((row for row in source if mark is None or row[LOADED_AT] > mark), [LOADED_AT])
+    for (time,), extract in sorted(extracts.items()):
+        listed, active = grouped(extract, spec.keys), grouped((row for row in result if row[ACTIVE] == 1), spec.keys)
+        for key in {*listed, *active}:
+            row = max(listed[key], key=lambda row: ranked(*row.values()), default=None)
+            alike = [old for old in active[key] if row and all(old[name] == row[name] for name in spec.tracked(row))]
+            stays = max(alike, key=lambda old: ranked(old[START], *old.values()), default=None)
+            for old in active[key]:
+                if old is not stays:
+                    _close(old, time - spec.gap if row else time)
+            if row and not stays:
+                result.append(row | {START: time, END: NEVER, ACTIVE: 1})
+    return result
+
+
+def version_at(versions: list[dict], time: datetime | None, spec: HistorySpec) -> dict | None:
+    """The one of a key's versions that holds at ``time``."""
+    holding = [row for row in versions if time and row[START] and row[END] and row[START] <= time < row[END] + spec.gap]
+    return max(holding, key=lambda row: ranked(row[START], row[LOADED_AT], *row.values()), default=None)
+
+
 def _start(row: dict, spec: HistorySpec) -> datetime | None:
     changed = as_time(row[spec.incremental_column])
     return changed and changed + spec.start_offset

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from strata.columns import END, LOADED_AT, START
 from strata.operators import rebuild, snapshots
-from strata.operators.marks import Marks, pending_deletes
+from strata.operators.marks import Marks, delete_rows
 from strata.operators.scd2 import first_versions, merge_versions
 from strata.quality.history import chain_faults
 from strata.session import materialize
@@ -39,15 +39,14 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_a_merge_has_no_join_and_its_marks_reach_the_scans(source, history, plan_of):
-    deletes = pending_deletes(source, SPEC, MARKS, day(31))
+def test_a_merge_has_one_shuffle_and_no_join_and_its_marks_reach_the_scans(source, history, plan_of):
+    deletes = delete_rows(source, SPEC, MARKS, day(31))
     plan = plan_of(merge_versions(history, source.where(MARKS.is_pending()), deletes, SPEC, day(31)))
     assert f"GreaterThan({LOADED_AT},2024-01-02T00:00)" in plan
     assert "GreaterThan(deleted_at,2024-01-01T00:00)" in plan
     assert "ReadSchema: struct<id:bigint,deleted_at:timestamp_ntz>" in plan
     assert not [name for name in operators(plan) if "Join" in name or "Python" in name]
-    # One shuffle each to combine the batch's copies and the deletes, and one for all windows.
-    assert operators(plan).count("Exchange") == 3
+    assert operators(plan).count("Exchange") == 1
 
 
 def test_a_first_load_picks_winners_before_its_only_shuffle(source, plan_of):

@@ -51,7 +51,7 @@ def test_a_failing_table_keeps_its_rows_and_stops_no_other(spark, staging):
     staging.source(CONFIG).write(retyped, "overwrite")
     entries = staging.run([CONFIG, replace(CONFIG, sink_table_name="../outside"), SECOND], day(31))
     assert [entry.status for entry in entries] == ["Fail", "Fail", "Success"]
-    assert entries[1].status_message.startswith("ValueError: ")
+    assert entries[1].status_message.startswith("ConfigError: '../outside' cannot name")
     assert versions(staging.sink(CONFIG).read()) == [(1, "7", day(1), NEVER, 1)]
     assert len(logged(staging)) == 4
     with pytest.raises(LoadFailed, match="person_history"):
@@ -125,3 +125,31 @@ def test_catching_up_goes_on_after_the_last_finished_run(staging):
     staging.catch_up([CONFIG], [day(1), day(2), day(3)], "backlog")
     assert versions(staging.sink(CONFIG).read()) == [(1, "A", day(1), before(2), 0), (1, "B", day(2), day(3), 0)]
     assert len(logged(staging)) == 3
+
+
+def test_an_unusable_name_spoils_only_its_own_row_of_the_plan(staging):
+    append(staging, sent(1, "A", day(1)))
+    configs = [CONFIG, replace(SECOND, source_table_name="raw/person"), replace(CONFIG, sink_schema="..")]
+    assert [row.action for row in staging.plan(configs).collect()] == ["full_no_sink", "no_source", "bad_sink"]
+
+
+@pytest.mark.parametrize(("unique_names", "action"), [(False, "full_no_sink"), (True, "bad_sink")])
+def test_sinks_clash_by_address_or_if_asked_by_name(staging, unique_names, action):
+    append(staging, sent(1, "A", day(1)))
+    configs = [SECOND, replace(SECOND, sink_schema="dbo"), CONFIG, replace(CONFIG, sink_schema="other")]
+    plan = replace(staging, unique_sink_names=unique_names).plan(configs)
+    assert [row.action for row in plan.collect()] == ["bad_sink", "bad_sink", action, action]
+
+
+def test_a_wider_decimal_widens_the_history(spark, staging):
+    for number, kind in ((1, "decimal(9,2)"), (2, "decimal(9,2)"), (3, "decimal(20,3)")):
+        rows = source_of(spark, sent(1, f"{number}.5", day(number)))
+        staging.source(CONFIG).write(rows.withColumn("name", rows.name.cast(kind)), "append")
+        raise_on_failure(staging.run([CONFIG], day(31)))
+    assert [str(row[1]) for row in versions(staging.sink(CONFIG).read())] == ["1.500", "2.500", "3.500"]
+
+
+def test_the_logs_own_record_does_not_grow_with_named_runs(staging):
+    for run_id in ("monday", "tuesday", "monday"):
+        staging.run([CONFIG], day(31), run_id)
+    assert (len(logged(staging)), staging.log.table.current().properties) == (2, {})

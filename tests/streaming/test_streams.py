@@ -89,3 +89,22 @@ def test_a_batch_that_comes_again_after_a_stop_is_applied_once(feed, table, monk
         feed(kind, state(None, 1), state(None, 2))
     feed(kind, state(None, 3), state("B", 3))
     assert table.read().selectExpr(measure).first()[0] == expected
+
+
+@pytest.mark.parametrize("kind", ["history", "current"])
+def test_one_row_into_many_keys_writes_a_handful_of_rows_once(feed, table, monkeypatch, kind):
+    feed(kind, *[sent(key, "A", day(1)) for key in range(5_000)])
+    written, publish = table.read_all_files().count(), Table.publish
+
+    def publish_and_stop(*arguments, **options):
+        publish(*arguments, **options)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Table, "publish", publish_and_stop)
+        feed(kind, sent(1, "B", day(2)))
+    assert table.read_all_files().count() - written <= 5
+    feed(kind, sent(2, "A", day(1), day(3), deleted=day(3)))
+    live = table.read().where("__is_active = 1" if kind == "history" else "true")
+    assert in_order(live.groupBy("name").count()) == [("A", 4_998), ("B", 1)]
+    assert table.read().count() == (5_001 if kind == "history" else 4_999)

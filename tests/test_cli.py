@@ -103,6 +103,10 @@ def test_loads_go_on_after_a_backfill_and_a_restatement(spark, strata, staging,
     append(sent(1, "A", day(1)), sent(1, "C", day(5)))
     strata("backfill", config, "person_history", "--quarantine", "staging.dbo.rejected")
     append(sent(1, "B", day(3)), sent(1, "D", day(7), deleted=day(8)))
+    strata("missed", config, "person_history", "--save-as", "staging.monitor.missed")
+    strata("preview", config, "person_history", "--save-as", "staging.monitor.preview")
+    reports = [in_order(staging.lake.read("staging", "monitor", name, "name")) for name in ("missed", "preview")]
+    assert reports == [[("B",)], [("C",), ("D",)]]
     strata("restate", config, "person_history")
     assert strata("run", config) == 0
     assert versions(staging.sink(CONFIG).read()) == [

@@ -1,6 +1,5 @@
 from strata.columns import (
     business_columns,
-    column_drift,
     merged_order,
     quote,
     split_key,
@@ -36,7 +35,3 @@ def test_backticks_in_names_are_escaped():
 
 def test_new_columns_keep_their_neighbours():
     assert merged_order(["a", "old", "z"], ["first", "a", "new", "z", "last"]) == "first a old new z last".split()
-
-
-def test_drift_ignores_order_but_not_case():
-    assert column_drift(["b", "a", "C"], ["a", "b", "c"]) == {"a": "kept", "b": "kept", "C": "added", "c": "removed"}
