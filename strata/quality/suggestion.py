@@ -21,12 +21,14 @@ _TIME_TYPES = (TimestampType, TimestampNTZType, DateType, StringType)
 _KEY_TYPES = (IntegralType, StringType, DateType)
 # Raw data is dirty, so a trait needs to hold in this share of the rows only.
 _MOSTLY = 0.8
+_MIN_UNIQUENESS = 0.9
 # If most rows are the only ones of their record, the table collects facts and has no key.
 _MIN_RECURRENCE = 0.5
 # A source of records has sent at least this share of them at once, at some time.
 _MIN_COVERAGE = 0.2
-# Each further key part has to raise the merit by a percent.
-_PART_DISCOUNT = 0.99
+# A single identifier is forgiven some dirt, so a composite key has to be clearly better, and a longer one just better.
+_COMPOSITE_DISCOUNT = 0.95
+_PART_DISCOUNT = 0.999
 # Bounds the size of one query plan; further keys take further passes.
 _KEYS_PER_PASS = 128
 
@@ -64,7 +66,8 @@ class _Evidence:
 
     @property
     def is_credible(self) -> bool:
-        return self.uniqueness >= _MOSTLY and self.recurrence >= _MIN_RECURRENCE and self.coverage >= _MIN_COVERAGE
+        is_lasting = self.recurrence >= _MIN_RECURRENCE and self.coverage >= _MIN_COVERAGE
+        return is_lasting and self.uniqueness >= _MIN_UNIQUENESS
 
 
 def suggest_settings(source: DataFrame) -> Suggestion:
@@ -128,7 +131,7 @@ def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -
 
     def merit(key: Key) -> float:
         """Merging records does more harm than splitting them, so uniqueness counts twice."""
-        return evidence[key].uniqueness ** 2 * evidence[key].recurrence * _PART_DISCOUNT ** len(key)
+        return evidence[key].uniqueness ** 2 * evidence[key].recurrence * _discount(key)
 
     def can_grow(key: Key) -> bool:
         """Further parts only add values. And a part that tells no rows apart here will not in a longer key."""
@@ -136,7 +139,7 @@ def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -
         has_idle_part = any(evidence[rest].sightings == found.sightings for rest in _without_one_part(key) if rest)
         return found.values * _MIN_COVERAGE <= largest.rows and not has_idle_part
 
-    while level and not (best and merit(best) >= _PART_DISCOUNT ** len(level[0])):
+    while level and not (best and merit(best) >= _discount(level[0])):
         for keys in batched(level, _KEYS_PER_PASS):
             evidence |= _measure(rows, keys)
         level = [key for key in level if key in evidence]
@@ -147,6 +150,11 @@ def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -
     return ("|".join(best), evidence[best].uniqueness, evidence[best].recurrence) if best else (None, None, None)
 
 
+def _discount(key: Key) -> float:
+    """The greatest merit that a key of this length can have."""
+    return 1.0 if len(key) == 1 else _COMPOSITE_DISCOUNT * _PART_DISCOUNT ** len(key)
+
+
 def _without_one_part(key: Key) -> Iterable[Key]:
     return combinations(key, len(key) - 1)
 
