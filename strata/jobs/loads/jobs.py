@@ -26,7 +26,6 @@ from strata.jobs.firm import (
     working_staging,
 )
 from strata.operators.deletes import due_deletes
-from strata.operators.marks import delete_rows
 from strata.operators.scd2 import classify_batch, collapse_batch
 from strata.plans.dispatch import FULL_EXTRACTS, HARD_DELETE, SOFT_DELETE, Flavour
 from strata.plans.layout import load_time_last
@@ -161,7 +160,7 @@ def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(config: LoadConfig) -> tuple:
         feed, spec = staging_of(spark, data_dir, config).feed(config), HARD_DELETE.spec(config)
-        deletes = delete_rows(feed.rows, spec, feed.marks, RUN_TIME)
+        deletes = feed.deletes(spec, RUN_TIME)
         of_deletes = (feed.marks.deleted_at, deletes.count()) if spec.delete_column else (None, None)
         return config.sink_table_name, feed.marks.loaded_at, feed.pending.count(), *of_deletes
 

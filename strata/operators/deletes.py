@@ -9,7 +9,7 @@ from strata.columns import ACTIVE, END, START, quoted
 from strata.functions.rows import is_active
 from strata.functions.times import instant, unless_open
 from strata.operators.keyed import join_on_keys
-from strata.operators.marks import DELETE_TIME, FEED_ROWS, Feed, pending_deletes
+from strata.operators.marks import DELETE_TIME, Feed
 from strata.operators.scd2 import CLOSED_BY_DELETE
 from strata.operators.skew import measure_skew
 from strata.operators.spec import HistorySpec
@@ -18,22 +18,22 @@ from strata.operators.spec import HistorySpec
 def due_deletes(feed: Feed, history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """The deletes that came due since the history's last one, and whether each key is still active."""
     keys = quoted(spec.keys)
-    deletes = pending_deletes(feed.rows, spec, feed.marks, run_time)
+    deletes = _latest_per_key(feed.deletes(spec, run_time), spec)
     active_keys = history.where(is_active()).select(*keys).distinct().withColumn("_is_active_key", F.lit(True))
     return join_on_keys(deletes, active_keys, spec.keys, "left").select(
         *keys,
         F.col(DELETE_TIME).alias(spec.delete_column),
-        FEED_ROWS,
+        "feed_rows",
         F.col("_is_active_key").isNotNull().alias("has_active_row"),
     )
 
 
 def close_deleted(active: DataFrame, deletes: DataFrame, spec: HistorySpec, at_most: int | None = None) -> DataFrame:
-    """Close every active row of the keys in ``pending_deletes``, and flag it ``CLOSED_BY_DELETE``.
+    """Close every active row of the keys in ``Feed.deletes``, and flag it ``CLOSED_BY_DELETE``.
 
     ``at_most`` bounds the active rows of any one key, if that is known.
     """
-    rows = measure_skew(active, spec.keys, at_most).lookup(active, deletes.select(*quoted(spec.keys), DELETE_TIME))
+    rows = measure_skew(active, spec.keys, at_most).lookup(active, _latest_per_key(deletes, spec).drop("feed_rows"))
     is_deleted = F.col(DELETE_TIME).isNotNull()
     changes = {
         END: F.when(is_deleted, F.greatest(START, DELETE_TIME)).otherwise(F.col(END)),
@@ -55,3 +55,8 @@ def long_deleted_keys(history: DataFrame, source: DataFrame, spec: HistorySpec,
     last_changes = source.groupBy(*keys).agg(F.max(spec.change_time(source)).alias("_changed"))
     came_back = F.coalesce(F.col("_changed") > F.col("_deleted"), F.lit(False))
     return deleted.join(last_changes, list(spec.keys), "left").where(~came_back).select(*keys)
+
+
+def _latest_per_key(deletes: DataFrame, spec: HistorySpec) -> DataFrame:
+    per_key = deletes.groupBy(*quoted(spec.keys))
+    return per_key.agg(F.max(DELETE_TIME).alias(DELETE_TIME), F.count("*").alias("feed_rows"))

@@ -15,7 +15,6 @@ from strata.operators.spec import HistorySpec
 # The delete mark of a history that has seen no delete.
 NO_DELETE_YET = datetime(1900, 1, 1)
 DELETE_TIME = "_delete_time"
-FEED_ROWS = "feed_rows"
 
 
 @dataclass(frozen=True)
@@ -65,6 +64,7 @@ class Feed:
         delivered, pending: those of them that earlier loads have passed, and those that the next load takes.
         marks: how far the source has been read.
         stored_marks: how far the history's own rows reach.
+        late_deletes: pending rows that came just too late for the last load, whose deletes it would have applied.
     """
 
     rows: DataFrame
@@ -72,15 +72,24 @@ class Feed:
     pending: DataFrame
     marks: Marks
     stored_marks: Marks
+    late_deletes: DataFrame
 
     @classmethod
     def at(cls, source: DataFrame, marks: Marks) -> "Feed":
         """The source divided at a load mark."""
-        return cls(source, source.where(~marks.is_pending()), source.where(marks.is_pending()), marks, marks)
+        is_pending = marks.is_pending()
+        return cls(source, source.where(~is_pending), source.where(is_pending), marks, marks, source.limit(0))
+
+    def deletes(self, spec: HistorySpec, run_time: datetime) -> DataFrame:
+        """The key and ``DELETE_TIME`` of each row with a waiting delete."""
+        delete_time = spec.delete_time(self.rows)
+        waiting = self.rows.where(self.marks.is_pending_delete(delete_time, run_time))
+        late = self.late_deletes.where(delete_time <= instant(run_time))
+        return waiting.union(late).select(*quoted(spec.keys), delete_time.alias(DELETE_TIME))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Feed":
         """The feed with a projection or filter applied to its rows."""
-        return replace(self, rows=step(self.rows), delivered=step(self.delivered), pending=step(self.pending))
+        return replace(self, **{name: step(rows) for name, rows in vars(self).items() if isinstance(rows, DataFrame)})
 
 
 def newest_load() -> Column:
@@ -107,19 +116,6 @@ def read_marks(history: DataFrame, spec: HistorySpec, last_run: datetime | None
     return Marks.parse(history.agg(*mark_aggregates(deleted)).first().asDict())
 
 
-def delete_rows(source: DataFrame, spec: HistorySpec, marks: Marks, run_time: datetime) -> DataFrame:
-    """The key and ``DELETE_TIME`` of each source row with a waiting delete."""
-    delete_time = spec.delete_time(source)
-    waiting = source.where(marks.is_pending_delete(delete_time, run_time))
-    return waiting.select(*quoted(spec.keys), delete_time.alias(DELETE_TIME))
-
-
-def pending_deletes(source: DataFrame, spec: HistorySpec, marks: Marks, run_time: datetime) -> DataFrame:
-    """One row per key with a waiting delete: its latest ``DELETE_TIME`` and its number of ``FEED_ROWS``."""
-    per_key = delete_rows(source, spec, marks, run_time).groupBy(*quoted(spec.keys))
-    return per_key.agg(F.max(DELETE_TIME).alias(DELETE_TIME), F.count("*").alias(FEED_ROWS))
-
-
 def source_as_of(source: DataFrame, spec: HistorySpec, time: datetime) -> DataFrame:
     """The source as a run at ``time`` would have found it: without later rows and later deletes."""
     known = source.where(F.col(LOADED_AT) <= instant(time))

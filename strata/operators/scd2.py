@@ -103,7 +103,7 @@ def merge_versions(
     run_time: datetime,
     at_most: int | None = None,
 ) -> DataFrame:
-    """Merge a batch of source rows and its ``delete_rows`` into a history's active rows, with one shuffle.
+    """Merge a batch of source rows and its ``Feed.deletes`` into a history's active rows, with one shuffle.
 
     Each key's active rows, ordered by start, and its collapsed batch rows, ordered by load time, form
     one chain. A row that repeats its predecessor is dropped, every other row closes its predecessor,

@@ -17,7 +17,7 @@ from strata.functions.times import OPEN_END, if_due, instant
 from strata.operators.deletes import close_deleted
 from strata.operators.extracts import merge_extracts
 from strata.operators.keyed import stack
-from strata.operators.marks import DELETE_TIME, Feed, Marks, delete_rows, mark_aggregates, newest_load
+from strata.operators.marks import DELETE_TIME, Feed, Marks, mark_aggregates, newest_load
 from strata.operators.scd2 import ADDED_AS, CLOSED_BY_DELETE, first_versions, merge_versions
 from strata.operators.skew import are_few_changes
 from strata.operators.spec import HistorySpec
@@ -111,8 +111,7 @@ class Merge:
         if not backlog.count:
             return self._nothing()
         split = self._split(without(open_parts(self.base), [DELETED_PART]), backlog.deletes, backlog.count)
-        latest = backlog.deletes.groupBy(*quoted(self.spec.keys)).agg(F.max(DELETE_TIME).alias(DELETE_TIME))
-        closed = close_deleted(split.touched.where(is_active()), latest, self.spec, active_rows)
+        closed = close_deleted(split.touched.where(is_active()), backlog.deletes, self.spec, active_rows)
         closed = closed.withColumn(ADDED_AS, F.lit(None).cast("string"))
         part = F.when(F.col(CLOSED_BY_DELETE), DELETED_PART).otherwise(history_part())
         load = self._write(stack(closed, split.touched.where(~is_active())), split, part)
@@ -162,8 +161,7 @@ class Merge:
 
     def _waiting_deletes(self) -> _Backlog:
         """A delete may be written into a row of any age, so the whole source is searched, once."""
-        source = self.feed.rows
-        deletes, no_rows = delete_rows(source, self.spec, self.feed.marks, self.run_time), source.limit(0)
+        deletes, no_rows = self.feed.deletes(self.spec, self.run_time), self.feed.rows.limit(0)
         if self.spec.delete_column is None or self.flavour.full_extracts:
             return _Backlog(no_rows, deletes, 0, False)
         seen, is_news = Observation(), F.col(DELETE_TIME) > instant(self.feed.stored_marks.deleted_at)
@@ -190,14 +188,16 @@ class Merge:
         keeps_faults = not (sound or self.flavour.mend_all_keys)
         split = self._split(parts, stack(batch, backlog.deletes), change_count, exact=keeps_faults)
 
-        is_reopened = F.col(PART_COLUMN) == DELETED_PART
-        in_chain = is_active() | is_reopened
-        active = split.touched.where(in_chain)
+        is_reopened = F.col(PART_COLUMN) == DELETED_PART if spec.delete_column else F.lit(False)
+        active, deletes = split.touched.where(is_active()), backlog.deletes
         if DELETED_PART in parts:
-            active = spec.with_delete_time(active, F.when(is_reopened, instant(OPEN_END)))
+            # These rows bring their deletes with them, so none stays open if the source has lost its own.
+            reopened = split.touched.where(is_reopened)
+            deletes = deletes.union(reopened.select(*quoted(spec.keys), spec.delete_time(reopened)))
+            active = active.union(spec.with_delete_time(reopened, instant(OPEN_END)))
         largest_key = backlog.count + (1 if sound else stored_count)
-        merged = merge_versions(active.drop(PART_COLUMN), batch, backlog.deletes, spec, self.run_time, largest_key)
-        rows = stack(merged, split.touched.where(~in_chain))
+        merged = merge_versions(active.drop(PART_COLUMN), batch, deletes, spec, self.run_time, largest_key)
+        rows = stack(merged, split.touched.where(~is_active() & ~is_reopened))
         return load_time_last(rows) if len(spec.keys) > 1 else rows, split
 
     def _split(self, parts: Sequence[str], changes: DataFrame, change_count: int | None, exact: bool = False) -> Split:

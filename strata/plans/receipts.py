@@ -6,7 +6,8 @@ the newest load time that was read, the delete mark, and the last commit of the
 
 * it was loaded after that time, or
 * a later commit added it, and it is no older than the sink's newest row. This catches the rest of a load time
-  that was only half appended, and rows that arrive just below a run of repeats.
+  that was only half appended, and rows that arrive just below a run of repeats. Their deletes are held
+  against the delete mark that the last load began with.
 
 A sink that other means wrote has no receipt, and its rows give both marks.
 """
@@ -71,18 +72,22 @@ def sink_feed(source: Source, sink: Table, version: Version, spec: HistorySpec)
     is_current = F.col(LOADED_AT) >= instant(stored.loaded_at) if stored.loaded_at else F.lit(True)
     delivered = earlier.delivered.union(added.where(~is_current))
     pending = earlier.pending.union(added.where(is_current))
-    return Feed(source.rows, delivered, pending, marks, stored)
+    marks_before = Marks.parse({"deleted_at": receipt["deleted_before"]})
+    came_late = ~marks.is_pending() & marks_before.is_pending_delete(spec.delete_time(added), marks.deleted_at)
+    return Feed(source.rows, delivered, pending, marks, stored, added.where(is_current & came_late))
 
 
-def receipt_for(read: Marks, spec: HistorySpec, commit: list | None) -> dict:
-    """The properties of a sink that has read its source this far."""
+def receipt_for(read: Marks, spec: HistorySpec, commit: list | None = None, before: Marks = Marks()) -> dict:
+    """The properties of a sink whose last load began at the marks ``before`` and has read its source this far."""
     times = {name: read.as_json()[name] for name in ("loaded_at", "deleted_at")}
-    return {RECEIPT: times | {"delete_column": spec.delete_column, "commit": commit}}
+    source = {"delete_column": spec.delete_column, "commit": commit}
+    return {RECEIPT: times | source | {"deleted_before": str(before.deleted_at)}}
 
 
-def last_commit(version: Version) -> list | None:
-    """The last commit of its source that a sink has read."""
-    return (version.properties.get(RECEIPT) or {}).get("commit")
+def receipt_unmoved(version: Version, read: Marks, spec: HistorySpec) -> dict:
+    """The properties that hold a sink's marks at ``read``, although its rows are about to show later deletes."""
+    earlier = version.properties.get(RECEIPT) or {}
+    return receipt_for(read, spec, earlier.get("commit"), Marks.parse({"deleted_at": earlier.get("deleted_before")}))
 
 
 def receipt_up_to(version: Version, cut: datetime) -> dict:

@@ -14,7 +14,7 @@ from strata.operators.marks import Feed, source_as_of
 from strata.plans.dispatch import HARD_DELETE, Action, Decision, Flavour, decide
 from strata.plans.layout import LAST_RUN
 from strata.plans.loads import Load, Merge, full_load
-from strata.plans.receipts import RECEIPT, Source, last_commit, marks_note, receipt_for, sink_feed
+from strata.plans.receipts import RECEIPT, Source, marks_note, receipt_for, receipt_unmoved, sink_feed
 from strata.plans.run_log import ENTRY_NOTE, FAIL, INCREMENTAL_LOAD, SKIPPED, SUCCESS, LogEntry, RunLog, journal_of
 from strata.session import PARALLEL_TABLES, in_parallel, local_frame
 from strata.sources.config import ConfigError, LoadConfig
@@ -216,16 +216,20 @@ class Staging:
             if unselected := without(spec.keys, decision.columns):
                 spec, reason = replace(spec, keys=()), f"{reason}, and without a key as {unselected} are not selected"
             load = full_load(visible(source.rows), sink, spec, run.time)
+            receipt = receipt_for(load.read, spec, source.commit)
         else:
             feed = sink_feed(source, sink, base, spec).transform(visible)
             merge = Merge(feed, sink, base, spec, run.time, self.flavour)
-            load = merge.load_deletes() if run.deletes_only else merge.load_changes()
+            if run.deletes_only:
+                load, receipt = merge.load_deletes(), receipt_unmoved(base, feed.marks, spec)
+            else:
+                load = merge.load_changes()
+                receipt = receipt_for(load.read, spec, source.commit, feed.marks)
         if load.staged is None:
             return _entry(config, process_type, SKIPPED, "Nothing has changed", **load.counts)
 
         entry = _entry(config, process_type, SUCCESS, reason, **load.counts)
         note = marks_note(load.marks, spec, load.sound) | {ENTRY_NOTE: entry.as_json(), _STEP_NOTE: step}
-        receipt = receipt_for(load.read, spec, last_commit(base) if run.deletes_only else source.commit)
         _publish(sink, base, load, run.time, {RECEIPT: None} if self.flavour.reread_dropped_rows else receipt, note)
         return entry
 

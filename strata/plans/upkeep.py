@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.columns import ACTIVE, END, quoted, without
+from strata.columns import END, quoted, without
 from strata.functions.rows import is_active
 from strata.functions.times import instant
 from strata.operators.marks import Marks, newest_load, read_marks
@@ -26,7 +26,7 @@ from strata.plans.layout import (
 )
 from strata.plans.receipts import Source, receipt_for, receipt_up_to, sink_feed
 from strata.session import in_parallel, local_frame, materialize
-from strata.sources.tables import DEFAULT_PART, REARRANGED_NOTE, Table, Version, retry_on_conflict
+from strata.sources.tables import PART_COLUMN, REARRANGED_NOTE, Table, Version, retry_on_conflict
 
 SMALL_FOLDER_BYTES = 2**30
 
@@ -134,8 +134,7 @@ def purge(tables: Mapping[str, Table], keys: DataFrame) -> DataFrame:
 
     def rewrite(table: Table) -> None:
         base = table.current()
-        part = history_part() if ACTIVE in base.schema.names else DEFAULT_PART
-        staged, states = table.stage(drop_keys(table.read(base)), part), {}
+        staged, states = table.stage(drop_keys(table.read_labelled(base, base.row_parts)), F.col(PART_COLUMN)), {}
         for name in base.state_parts:
             if set(key_columns) <= set((state := table.read_state(base, name)).columns):
                 states |= table.stage(drop_keys(state), name).parts

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.columns import quoted, without
-from strata.operators.keyed import join_on_keys, stack
+from strata.operators.keyed import join_on_keys
 from strata.operators.skew import measure_skew, split_touched
-from strata.sources.tables import DEFAULT_PART, PART_COLUMN, Patch, Table, Version
+from strata.sources.tables import Patch, Table, Version
 
 # Readers broadcast the list of patched keys, so it never grows beyond this.
 MAX_PATCHED_KEYS = 1_000_000
@@ -60,7 +60,7 @@ def split_by_change(
 
     Unless ``exact``, rows of other keys may count as touched too, where that saves a join.
     """
-    stored, changed = _labelled(table, base, parts), changes.select(*quoted(keys)).distinct()
+    stored, changed = table.read_labelled(base, parts), changes.select(*quoted(keys)).distinct()
     if not can_patch(base, parts, keys, stored_count, change_count):
         touched, carried = split_touched(stored, stored_count, changes, change_count, keys)
         if not exact:
@@ -80,12 +80,6 @@ def split_by_change(
 
     return Split(
         join_on_keys(stored, F.broadcast(changed), keys, "left_semi"),
-        join_on_keys(_labelled(table, recent, parts), F.broadcast(changed), keys, "left_anti"),
+        join_on_keys(table.read_labelled(recent, parts), F.broadcast(changed), keys, "left_anti"),
         stage_patch,
     )
-
-
-def _labelled(table: Table, version: Version, parts: Sequence[str]) -> DataFrame:
-    present = [part for part in parts if part in version.parts]
-    frames = [table.read(version, [part]).withColumn(PART_COLUMN, F.lit(part)) for part in present]
-    return stack(*frames) if frames else table.read(version, []).withColumn(PART_COLUMN, F.lit(DEFAULT_PART))

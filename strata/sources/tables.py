@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from strata.columns import without
-from strata.operators.keyed import join_on_keys
+from strata.operators.keyed import join_on_keys, stack
 from strata.session import local_frame
 from strata.sources.folders import Folder
 
@@ -160,6 +160,12 @@ class Table:
         version = version or self.current()
         return self._read(version, version.folders(version.row_parts if parts is None else parts), version.schema)
 
+    def read_labelled(self, version: Version, parts: Iterable[str]) -> DataFrame:
+        """The rows of parts that have the table's columns, each with its part's name in ``PART_COLUMN``."""
+        frames = {part: self.read(version, [part]) for part in parts if part in version.parts}
+        frames = frames or {DEFAULT_PART: self.read(version, [])}
+        return stack(*[rows.withColumn(PART_COLUMN, F.lit(part)) for part, rows in frames.items()])
+
     def read_state(self, version: Version, part: str) -> DataFrame:
         """One of the version's state parts, whose columns need not be the table's."""
         folders = version.parts[part]

@@ -2,14 +2,15 @@
 
 Rows must come in load-time order, but a batch may end in the middle of a load time. Rows of the
 newest load time, the *frontier*, can therefore still be reordered by the next batch. The table has
-three parts:
+four parts:
 
 * ``closed``: versions whose successor starts before the frontier. They are final and only appended to.
-* ``active``: all other versions.
-* ``_tail``: the input that those others derive from. That is the rows at the frontier, and per key
-  one row that stands for the version in force before it.
+* ``active``: the last version of each key that has no row at the frontier.
+* ``provisional``: all other versions.
+* ``_tail``: the input that those others derive from. That is the rows at the frontier, and for each of
+  their keys one row that stands for the version in force before it.
 
-A small batch writes only the active and tail rows of its own keys, as a patch.
+A small batch writes only the rows of its own keys, as a patch.
 """
 
 from datetime import datetime
@@ -32,7 +33,8 @@ from strata.sources.tables import PART_COLUMN, Table, Version
 from strata.streaming.batches import BatchResult, Progress, merge_batches
 
 _TAIL_PART = "_tail"
-_OPEN_PARTS = (ACTIVE_PART, _TAIL_PART)
+_PROVISIONAL_PART = "provisional"
+_OPEN_PARTS = (ACTIVE_PART, _PROVISIONAL_PART, _TAIL_PART)
 _FRONTIER = "frontier"
 
 
@@ -57,8 +59,8 @@ def keep_history(
                 raise ValueError(f"Rows loaded at {earliest} came after rows loaded at {reached}.")
             stored_count = history.stored_rows(base, _OPEN_PARTS)
             split = split_by_change(history, base, _OPEN_PARTS, stored_count, rows, count, spec.keys)
-            tail = split.touched.where(F.col(PART_COLUMN) == _TAIL_PART)
-            rows = tail.drop(END, ACTIVE, PART_COLUMN).unionByName(rows)
+            earlier = split.touched.where(F.col(PART_COLUMN) != _PROVISIONAL_PART)
+            rows = earlier.drop(END, ACTIVE, PART_COLUMN).unionByName(rows)
             unchanged, patch, count = [split.carried], split.stage_patch(), count + stored_count
         skew = measure_skew(rows, spec.keys, at_most=count)
         advanced = stack(_advance(rows, skew, spec, datetime.fromisoformat(frontier), deletes_due_by), *unchanged)
@@ -68,7 +70,7 @@ def keep_history(
 
 
 def _advance(rows: DataFrame, skew: Skew, spec: HistorySpec, frontier: datetime, deletes_due_by: datetime) -> DataFrame:
-    """The versions and the next tail for the old tail plus a batch, each row labelled with its part."""
+    """The versions and the next tail for the earlier input plus a batch, each row labelled with its part."""
     values, at, next_at = packed(spec.tracked(rows.columns)), F.col("_at"), F.col("_next_at")
     order = ["_at", *without(rows.columns, [START])]
     chain = (
@@ -79,8 +81,10 @@ def _advance(rows: DataFrame, skew: Skew, spec: HistorySpec, frontier: datetime,
     )
 
     is_final = F.coalesce(next_at < instant(frontier), F.lit(False))
-    as_version = F.when(~values.eqNullSafe(F.col("_after")), F.when(is_final, CLOSED_PART).otherwise(ACTIVE_PART))
-    parts = F.array_compact(F.array(as_version, F.when(~is_final, _TAIL_PART)))
+    is_last_before_frontier = next_at.isNull() & (at < instant(frontier))
+    part = F.when(is_final, CLOSED_PART).when(is_last_before_frontier, ACTIVE_PART).otherwise(_PROVISIONAL_PART)
+    as_version = F.when(~values.eqNullSafe(F.col("_after")), part)
+    parts = F.array_compact(F.array(as_version, F.when(part == _PROVISIONAL_PART, _TAIL_PART)))
     is_frontier_row = (F.col(PART_COLUMN) == _TAIL_PART) & (at == instant(frontier))
     labelled = chain.withColumn(PART_COLUMN, F.explode(parts)).withColumn(
         START, F.when(is_frontier_row, at).otherwise(F.col("_run_start"))

@@ -185,7 +185,10 @@ def test_overlapping_runs_take_each_delivered_row_exactly_once(spark, data_dir):
 
     early, late = [row for row in source if is_early(row)], [row for row in source if not is_early(row)]
     history, _ = model.next_load(stored, early, CUSTOMER, cut)
-    history, _ = model.next_load(history, source, CUSTOMER, RUN_TIME, lambda time: time <= cut, batch=late)
+    last_delete = model.greatest(row["deleted_at"] for row in stored if row["deleted_at"] != model.NEVER)
+    held_back = [row for row in late if row[LOADED_AT] == running]
+    deletes = [row for row in held_back if last_delete < (row["deleted_at"] or model.NEVER) <= cut]
+    history, _ = model.next_load(history, source, CUSTOMER, RUN_TIME, lambda time: time <= cut, late, deletes)
     result = rows_of(jobs.scd2_concurrent_loads(spark, data_dir))
     assert_same_rows(result, with_text_dates(history))
 

@@ -71,6 +71,7 @@ def next_load(
     run_time: datetime,
     counts_for_mark: Callable | None = None,
     batch: list[dict] | None = None,
+    further_deletes: Sequence[dict] = (),
 ) -> tuple[list[dict], dict]:
     """The history after an incremental load, and its counts. The ``batch`` is by default what is above the mark."""
     counts_for_mark = counts_for_mark or (lambda time: time.date() != NEVER.date())
@@ -84,7 +85,7 @@ def next_load(
     arrivals = grouped(map(_collapse, grouped(batch, tracked).values()), spec.keys)
     active = grouped((dict(row) for row in history if row[ACTIVE] == 1), spec.keys)
     deletes = [row for row in source if delete_mark < (row.get(spec.delete_column) or NEVER) <= run_time]
-    feed = grouped(deletes, spec.keys)
+    feed = grouped([*deletes, *further_deletes], spec.keys)
 
     result = [row for row in history if row[ACTIVE] != 1]
     counts = {"new": 0, "updated": 0, "hard_delete": 0, "inactive": len(result)}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from strata.columns import END, LOADED_AT, START
 from strata.operators import rebuild, snapshots
-from strata.operators.marks import Marks, delete_rows
+from strata.operators.marks import Feed, Marks
 from strata.operators.scd2 import first_versions, merge_versions
 from strata.quality.history import chain_faults
 from strata.session import materialize
@@ -40,7 +40,7 @@ def operators(plan: str) -> list[str]:
 
 
 def test_a_merge_has_one_shuffle_and_no_join_and_its_marks_reach_the_scans(source, history, plan_of):
-    deletes = delete_rows(source, SPEC, MARKS, day(31))
+    deletes = Feed.at(source, MARKS).deletes(SPEC, day(31))
     plan = plan_of(merge_versions(history, source.where(MARKS.is_pending()), deletes, SPEC, day(31)))
     assert f"GreaterThan({LOADED_AT},2024-01-02T00:00)" in plan
     assert "GreaterThan(deleted_at,2024-01-01T00:00)" in plan

@@ -69,15 +69,16 @@ def test_such_a_row_is_reported_if_the_source_was_rewritten(spark, staging, sink
 
 
 def test_the_rest_of_a_half_appended_load_time_is_taken_once(staging, sink):
-    load(staging, sent(1, "A", day(1)), sent(2, "X", day(1)))
+    load(staging, sent(1, "A", day(1)), sent(2, "X", day(1)), sent(3, "Y", day(1)))
     load(staging, sent(1, "B", day(2), day(4)), sent(2, "X", day(1), day(4), deleted=day(4)))
-    load(staging, sent(1, "C", day(3), day(4)))
+    load(staging, sent(1, "C", day(3), day(4)), sent(3, "Y", day(1), day(4), deleted=day(3)))
     assert load(staging).status == "Skipped"
     assert versions(sink.read()) == [
         (1, "A", day(1), before(2), 0),
         (1, "B", day(2), before(3), 0),
         (1, "C", day(3), NEVER, 1),
         (2, "X", day(1), day(4), 0),
+        (3, "Y", day(1), day(3), 0),
     ]
 
 
@@ -109,6 +110,15 @@ def test_applying_deletes_first_leaves_the_history_of_a_run_alone(staging, sink)
     assert [row[0] for row in versions(sink.read()) if row[-1]] == [3, 5]
 
 
+def test_an_applied_delete_holds_even_if_the_source_loses_it(spark, staging, sink):
+    load(staging, sent(1, "A", day(1)))
+    append(staging, sent(1, "A", day(1), deleted=day(4)))
+    staging.apply_deletes([CONFIG], day(31))
+    staging.source(CONFIG).write(source_of(spark), "overwrite")
+    assert load(staging, sent(2, "B", day(5))).hard_delete == 0
+    assert versions(sink.read()) == [(1, "A", day(1), day(4), 0), (2, "B", day(5), NEVER, 1)]
+
+
 def test_a_sink_that_is_overwritten_forgets_what_it_had_read(staging, sink):
     load(staging, sent(1, "A", day(1)))
     backup = sink.read()

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from strata.plans.upkeep import purge
 from strata.sources.tables import Table
 from strata.streaming.batches import Progress
 from strata.streaming.feeds import count_changes, keep_current, pass_on_once
@@ -108,3 +109,16 @@ def test_one_row_into_many_keys_writes_a_handful_of_rows_once(feed, table, monke
     live = table.read().where("__is_active = 1" if kind == "history" else "true")
     assert in_order(live.groupBy("name").count()) == [("A", 4_998), ("B", 1)]
     assert table.read().count() == (5_001 if kind == "history" else 4_999)
+
+
+def test_a_purge_reaches_a_streams_state_and_the_stream_goes_on(spark, feed, table):
+    feed("history", *[sent(key, name, day(1)) for key in (1, 2) for name in "AB"])
+    purge({"people": table}, spark.range(2, 3))
+    table.vacuum()
+    assert table.read_all_files().where("id = 2").isEmpty()
+    feed("history", state("C", 2))
+    assert [row[1:] for row in versions(table.read())] == [
+        ("A", day(1), day(1), 0),
+        ("B", day(1), before(2), 0),
+        ("C", day(2), NEVER, 1),
+    ]
