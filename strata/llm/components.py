@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, scratch: Scratch, task_links: int = 1
         scratch.discard(links)
         if n_tasks == 1:
             return stars
-        parents = stars.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = scratch.store(stars.groupBy("node").agg(F.min("root").alias("parent")), "parents")
         placed = stars.join(parents, "node").join(parents.toDF("root", "grandparent"), "root", "left")
         is_parent = F.col("root") == F.col("parent")
         moved = placed.select(
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, scratch: Scratch, task_links: int = 1
             (~is_parent | F.col("grandparent").isNotNull()).alias("moved"),
         )
         links = scratch.store(moved.distinct(), "links")
-        scratch.discard(stars)
+        scratch.discard(stars, parents)
         if links.where("moved").isEmpty():
             return links.drop("moved")
 

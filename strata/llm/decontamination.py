@@ -109,7 +109,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, name: s
     key, earlier = unused_name(matched, "digest"), unused_name(matched, "earlier")
     stored = reduce(DataFrame.unionByName, passes).groupBy("digest").agg(F.collect_set("span")).toDF(key, earlier)
     spans = F.concat(F.col(name)["spans"], F.coalesce(earlier, F.array()))
-    joined = matched.join(stored, digest == F.col(key), "left")
+    joined = matched.join(scratch.finish(stored, "spans"), digest == F.col(key), "left")
     return joined.withColumn(name, F.col(name).withField("spans", spans)).drop(key, earlier)
 
 

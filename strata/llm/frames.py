@@ -33,7 +33,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 class Scratch:
-    """One job's intermediate Parquet tables, in a new folder below ``spark.checkpoint.dir``."""
+    """One job's intermediate Parquet tables, in a new folder below ``spark.checkpoint.dir``.
+
+    An aggregate that is joined back to its rows is stored too: adaptive execution splits a join's hot keys only if
+    both sides come straight from a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark

@@ -119,13 +119,12 @@ def _repeated_windows(docs: DataFrame, window: int, sharding: Sharding) -> DataF
     originals = map_batches(shards, judge, "doc long, variant long, start long, end long")
     suspect_end = F.col("start") + F.length("data") - window + 1
     switches = originals.unionByName(suspects.select(*_DOCUMENT, "start", suspect_end.alias("end")).distinct())
-    return scratch.finish(_edges_by(switches, _DOCUMENT), "edges")
+    return scratch.finish(switches.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(_edges()), "edges")
 
 
-def _edges_by(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """All starts and ends of one document's spans. Lists do not shrink when combined, so that is not tried."""
-    edges = F.flatten(F.collect_list(F.array("start", "end")))
-    return spans.repartition(*keys).groupBy(*keys).agg(edges.alias("edges"))
+def _edges() -> Column:
+    """All starts and ends of one document's ranges. Lists do not shrink when combined, so rows are shuffled first."""
+    return F.flatten(F.collect_list(F.array("start", "end"))).alias("edges")
 
 
 def _unique_ranges(texts: DataFrame, docs: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -145,7 +144,7 @@ def _unique_ranges(texts: DataFrame, docs: DataFrame, window: int, anchor_bytes:
     end = start + F.col("place").bitwiseAND(0xFFFFFFFF)
     unique = anchors.where(F.col("occurrences") == 1).select("doc", start.alias("start"), end.alias("end"))
     shared_ids = docs.groupBy(id_or_last().alias("doc")).count().where(F.col("count") > 1)
-    return _edges_by(unique, ["doc"]).join(shared_ids, "doc", "left_anti")
+    return unique.repartition("doc").join(shared_ids, "doc", "left_anti").groupBy("doc").agg(_edges())
 
 
 def _earliest_pieces(excerpts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:

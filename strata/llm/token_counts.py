@@ -64,8 +64,8 @@ def _count_in_chunks(docs: DataFrame, definition: Broadcast, chunk_bytes: int, o
     rounds = [encode_chunks(docs, F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes)), overlap_bytes)]
     while not (failed := rounds[-1].where(~F.col("aligned"))).isEmpty():
         overlap_bytes *= _WIDENING
-        again = docs.join(failed.groupBy("digest").agg(F.collect_set("start").alias("starts")), "digest")
-        rounds.append(encode_chunks(again, F.col("starts"), overlap_bytes))
+        again = scratch.store(failed.groupBy("digest").agg(F.collect_set("start").alias("starts")), "failed")
+        rounds.append(encode_chunks(docs.join(again, "digest"), F.col("starts"), overlap_bytes))
 
     spliced = reduce(DataFrame.unionByName, rounds).where("aligned").dropDuplicates(["digest", "start"])
     totals = spliced.groupBy("digest").agg(
@@ -73,7 +73,7 @@ def _count_in_chunks(docs: DataFrame, definition: Broadcast, chunk_bytes: int, o
     )
     is_seamless = F.col("spliced_bytes") == F.col("n_bytes")
     n_tokens = F.when(is_seamless, F.col("total")).otherwise(F.raise_error("Chunks disagree on where they meet."))
-    documents = rounds[0].where(F.col("start") == 0).join(totals, "digest")
+    documents = rounds[0].where(F.col("start") == 0).join(scratch.store(totals, "totals"), "digest")
     return documents.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), "n_chunks")
 
 
