@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, without bringing links or labels to the driver."""
+"""Connected components of a graph of any size, without gathering its links or labels in one place."""
 
 import math
 from collections.abc import Iterator
@@ -15,9 +15,9 @@ from strata.llm.tasks import Columns, map_batches
 def connected_components(links: DataFrame, scratch: Scratch, task_links: int = 1 << 20) -> DataFrame:
     """Each ``node`` with the least node of its component as ``root``; the least nodes themselves have no row.
 
-    ``links`` has two columns of node numbers. In every round, tasks of about ``task_links`` links contract what
+    ``links`` has two columns of node numbers. In every pass, tasks of about ``task_links`` links contract what
     they see to stars. Then each node's roots are hooked under the least of them, and each node jumps to its
-    root's root, which halves the depth. The rounds end when nothing is left but one star per component.
+    root's root, which halves the depth. The passes end when nothing is left but one star per component.
     """
     links = scratch.store(links.toDF("node", "root"), "links")
     while True:

@@ -61,19 +61,19 @@ def _count_in_chunks(docs: DataFrame, definition: Broadcast, chunk_bytes: int, o
         chunks = chunks.withColumn("data", F.substring("data", F.col("start") + 1, size))
         return scratch.store(map_batches(chunks.repartition("doc_id", "digest", "start"), splice, _SPLICED), "chunks")
 
-    rounds = [encode_chunks(docs, F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes)), overlap_bytes)]
-    while not (failed := rounds[-1].where(~F.col("aligned"))).isEmpty():
+    passes = [encode_chunks(docs, F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes)), overlap_bytes)]
+    while not (failed := passes[-1].where(~F.col("aligned"))).isEmpty():
         overlap_bytes *= _WIDENING
         again = scratch.store(failed.groupBy("digest").agg(F.collect_set("start").alias("starts")), "failed")
-        rounds.append(encode_chunks(docs.join(again, "digest"), F.col("starts"), overlap_bytes))
+        passes.append(encode_chunks(docs.join(again, "digest"), F.col("starts"), overlap_bytes))
 
-    spliced = reduce(DataFrame.unionByName, rounds).where("aligned").dropDuplicates(["digest", "start"])
+    spliced = reduce(DataFrame.unionByName, passes).where("aligned").dropDuplicates(["digest", "start"])
     totals = spliced.groupBy("digest").agg(
         F.sum("own_bytes").alias("spliced_bytes"), F.sum("n_tokens").alias("total"), F.count("*").alias("n_chunks")
     )
     is_seamless = F.col("spliced_bytes") == F.col("n_bytes")
     n_tokens = F.when(is_seamless, F.col("total")).otherwise(F.raise_error("Chunks disagree on where they meet."))
-    documents = rounds[0].where(F.col("start") == 0).join(scratch.store(totals, "totals"), "digest")
+    documents = passes[0].where(F.col("start") == 0).join(scratch.store(totals, "totals"), "digest")
     return documents.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), "n_chunks")
 
 
