@@ -9,8 +9,10 @@ A *class* is a connected component of these links. No bucket is capped, and no p
 3. Each text is verified against the most typical text that it shares a bucket with. That connects a family of
    copies with one comparison for each member.
 4. Where a bucket still holds several components, every text outside its largest is verified against all the rest.
+   If these are many, a few of them go first, for as long as that connects families and so shortens the work.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,11 +28,15 @@ from strata.llm.frames import Scratch, id_or_last, text_or_empty, unused_name
 from strata.llm.shingles import Shingles, pack, shared_shingles, unpack
 from strata.llm.tasks import Columns, list_array, map_batches, text_blocks
 from strata.llm.texts import Texts
-from strata.llm.verification import verified_links
+from strata.llm.verification import tile_grid, verified_links
 from strata.llm.weighted_sampling import band_keys, consistent_samples
 
 # Weights are single-precision numbers, so a similarity right at the threshold may come out a little below it.
 _ROUNDING = 1e-6
+# What a text takes of a tile besides its shingles, so that a tile of short texts does not get too many of them.
+_TEXT_OVERHEAD = 500
+# A group with more rows of tiles than this is worth a trial with one of them.
+_FEW_ROWS = 3
 _SKETCHES = "node long, total double, shared double, size long, hashes binary, weights binary, bands array<long>"
 
 
@@ -100,7 +106,7 @@ def _classes_of_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     placed = _with_components(texts.select("node", "doc_id", "digest"), _link(sketches, similarity, scratch))
     leaders = placed.groupBy("component").agg(F.min(F.struct(id_or_last(), "digest", "doc_id")).alias("leader"))
-    classes = placed.join(leaders, "component").select(
+    classes = placed.join(scratch.store(leaders, "leaders"), "component").select(
         "digest",
         F.col("leader.doc_id").alias("class_id"),
         (F.col("leader.digest") == F.col("digest")).alias("leads"),
@@ -148,7 +154,7 @@ def _sketch_block(block: pa.Table, frequent: pa.Table, n_texts: int, similarity:
             "node": block["node"].take(viable),
             "total": total[viable],
             "shared": shared[viable],
-            "size": np.diff(shared_offsets) + similarity.n_bands,
+            "size": np.diff(shared_offsets) + _TEXT_OVERHEAD,
             "hashes": pack(hashes[is_shared], shared_offsets),
             "weights": pack(weights[is_shared], shared_offsets),
             "bands": list_array(np.arange(len(viable) + 1) * similarity.n_bands, bands.ravel()),
@@ -158,37 +164,58 @@ def _sketch_block(block: pa.Table, frequent: pa.Table, n_texts: int, similarity:
 
 def _link(sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The components of the verified links, as ``node`` and ``root``."""
+    threshold = similarity.threshold - _ROUNDING
 
-    def verify(members: DataFrame) -> DataFrame:
+    def tiled(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         members = scratch.store(members, "members")
-        return verified_links(members, sketches, similarity.threshold - _ROUNDING, similarity.tile_shingles)
+        return members, scratch.store(tile_grid(members, similarity.tile_shingles), "grid")
 
     own_share = 1 - F.col("shared") / F.col("total")
     buckets = sketches.select("node", "size", own_share.alias("own_share"), F.explode("bands").alias("bucket"))
-    families = connected_components(verify(_around_pivots(buckets)), scratch)
-    remaining = verify(_in_mixed_buckets(_with_components(buckets, families)))
-    return connected_components(families.unionByName(remaining), scratch)
+    roots = connected_components(verified_links(*tiled(_around_pivots(buckets, scratch)), sketches, threshold), scratch)
+    rows_before = math.inf
+    while True:
+        members, grid = tiled(_in_mixed_buckets(_with_components(buckets, roots), threshold, scratch))
+        crowded = grid.where(F.col("n_rows") > _FEW_ROWS)
+        n_rows = crowded.agg(F.sum("n_rows")).first()[0] or 0
+        is_trial = 0 < n_rows <= rows_before / 2
+        links = verified_links(members, crowded if is_trial else grid, sketches, threshold, first_row_only=is_trial)
+        roots, rows_before = connected_components(roots.unionByName(links), scratch), n_rows
+        if not is_trial:
+            return roots
 
 
 def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _around_pivots(buckets: DataFrame) -> DataFrame:
+def _around_pivots(buckets: DataFrame, scratch: Scratch) -> DataFrame:
     """Groups of a probe and the texts that chose it: of all their bucket mates, it has the least of its own."""
     pivots = buckets.groupBy("bucket").agg(F.min(F.struct("own_share", "node", "size")).alias("pivot"))
-    choices = buckets.join(pivots, "bucket").groupBy("node", "size").agg(F.min("pivot").alias("pivot"))
+    offers = buckets.join(scratch.store(pivots, "pivots"), "bucket")
+    choices = offers.groupBy("node", "size").agg(F.min("pivot").alias("pivot"))
     pivot = F.col("pivot.node")
     both = F.array(F.struct("node", "size"), F.struct("pivot.node", "pivot.size"))
     members = choices.where(F.col("node") != pivot).select(pivot.alias("group"), F.inline(both)).distinct()
-    return members.withColumns({"component": F.col("node"), "is_probe": F.col("node") == F.col("group")})
+    is_pivot = F.col("node") == F.col("group")
+    return members.withColumns({"component": F.col("node"), "is_probe": is_pivot, "is_target": ~is_pivot})
 
 
-def _in_mixed_buckets(buckets: DataFrame) -> DataFrame:
-    """The texts of buckets with several components. Buckets with the same largest component make one group."""
+def _in_mixed_buckets(buckets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The texts of buckets with several components, in two groups for each component that is the largest of some.
+
+    Of two similar texts, one at least has no more than ``(1 - threshold) / (1 + threshold)`` of its weight to
+    itself. Such a text outside the largest component meets all others; any other meets only such texts inside.
+    """
     by_size = F.struct("count", (-F.col("component")).alias("order"), "component")
     shares = buckets.groupBy("bucket", "component").count()
     cores = shares.groupBy("bucket").agg(F.max(by_size)["component"].alias("group"), F.count("*").alias("n_components"))
-    mixed = cores.where(F.col("n_components") > 1)
-    members = buckets.join(mixed, "bucket").select("group", "node", "component", "size")
-    return members.distinct().withColumn("is_probe", F.col("component") != F.col("group"))
+    mixed = buckets.join(scratch.store(cores.where(F.col("n_components") > 1), "cores"), "bucket")
+    outside, typical = F.col("component") != F.col("group"), F.col("own_share") <= (1 - threshold) / (1 + threshold)
+    roles = [(outside & typical, F.lit(True)), (outside & ~typical, ~outside & typical)]
+    groups = [
+        F.struct((2 * F.col("group") + number).alias("group"), is_probe.alias("is_probe"), is_target.alias("is_target"))
+        for number, (is_probe, is_target) in enumerate(roles)
+    ]
+    members = mixed.select("node", "component", "size", F.inline(F.array(*groups)))
+    return members.where("is_probe OR is_target").distinct()

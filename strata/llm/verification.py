@@ -12,24 +12,32 @@ from strata.llm.arrays import offsets_of, ranges, run_offsets, sums_of
 from strata.llm.shingles import unpack
 from strata.llm.tasks import Columns, map_batches, whole_groups
 
+_ROLES = ("is_probe", "is_target")
 
-def verified_links(members: DataFrame, sketches: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
+
+def tile_grid(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Per ``group``: into how many parts of bounded size to cut its probes (``n_rows``) and targets (``n_columns``)."""
+    rows, columns = (F.ceil(F.sum(F.when(F.col(role), F.col("size"))) / tile_shingles) for role in _ROLES)
+    return members.groupBy("group").agg(rows.alias("n_rows"), columns.alias("n_columns")).dropna()
+
+
+def verified_links(
+    members: DataFrame, grid: DataFrame, sketches: DataFrame, threshold: float, first_row_only: bool = False
+) -> DataFrame:
     """Links between the components of similar members of a group, just enough of them to connect these.
 
-    ``members`` has ``group``, ``node``, ``component``, ``size`` and ``is_probe``. Each probe is held against every
-    member of its group that shares a band with it and is not yet connected to it. A large group is cut into
-    parts of about ``tile_shingles``, its probes likewise, and a task sees one part of each at a time.
+    ``members`` has ``group``, ``node``, ``component``, ``is_probe`` and ``is_target``. Each probe is held against
+    every target of its group that shares a band with it and is not yet connected to it. A task sees one tile of
+    the ``grid`` at a time: one part of the probes and one part of the targets.
     """
-    parts = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("is_probe"), F.col("size"))) / tile_shingles).alias("n_rows"),
-        F.ceil(F.sum("size") / tile_shingles).alias("n_columns"),
-    )
-    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
-    row_start, column = F.pmod(F.xxhash64("node"), n_rows) * n_columns, F.pmod(F.hash("node"), n_columns)
-    own_row = F.when(F.col("is_probe"), F.sequence(row_start, row_start + n_columns - 1)).otherwise(F.array())
-    own_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
-    placed = members.join(parts, "group").join(sketches.drop("size"), "node")
-    tiles = placed.withColumn("cell", F.explode(F.array_union(own_row, own_column))).select(
+    n_columns = F.col("n_columns")
+    n_cells = n_columns if first_row_only else F.col("n_rows") * n_columns
+    row_start = F.pmod(F.xxhash64("node"), F.col("n_rows")) * n_columns
+    own_row = F.when(F.col("is_probe") & (row_start < n_cells), F.sequence(row_start, row_start + n_columns - 1))
+    own_column = F.when(F.col("is_target"), F.sequence(F.pmod(F.hash("node"), n_columns), n_cells - 1, n_columns))
+    cells = F.array_union(own_row.otherwise(F.array()), own_column.otherwise(F.array()))
+    placed = members.join(grid, "group").join(sketches.drop("size"), "node")
+    tiles = placed.withColumn("cell", F.explode(cells)).select(
         F.xxhash64("group", "cell").alias("tile"),
         (F.col("is_probe") & F.col("cell").between(row_start, row_start + n_columns - 1)).alias("is_probe"),
         *("component", "total", "shared", "hashes", "weights", "bands"),

@@ -54,7 +54,7 @@ def test_samples_agree_as_often_as_the_weighted_sets_are_similar(scale):
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(block_bytes=9_000, tile_shingles=700)], ids=["whole", "split"]
+    "similarity", [Similarity(), Similarity(block_bytes=9_000, tile_shingles=2_000)], ids=["whole", "split"]
 )
 def test_classes_equal_those_of_all_pairs(spark, small_batches, similarity):
     families = [edited(prose(seed % 4, 150), seed, seed % 7) for seed in range(80)]
@@ -77,10 +77,11 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_same_rows(drop_near_duplicates(docs_of(spark, docs)), as_rows(kept))
 
 
-def test_a_family_of_most_of_the_corpus_is_one_class(spark):
+def test_a_family_of_most_of_the_corpus_is_one_class_even_if_its_pivot_is_no_member(spark):
     docs = [(seed, edited(prose(0, 200), seed, 1) if seed < 400 else prose(seed, 50)) for seed in range(500)]
-    leaders = near_duplicate_classes(docs_of(spark, docs), Similarity(tile_shingles=5_000)).where("is_representative")
-    assert sorted(row.doc_id for row in leaders.collect()) == [0, *range(400, 500)]
+    excerpt = (500, prose(0, 150))
+    classes = near_duplicate_classes(docs_of(spark, [*docs, excerpt]), Similarity(tile_shingles=20_000))
+    assert sorted(row.doc_id for row in classes.where("is_representative").collect()) == [0, *range(400, 501)]
 
 
 def test_components_span_the_tasks_that_see_their_links(spark):
