@@ -56,7 +56,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def run_offsets(values: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal neighbours."""
-    return np.append(np.flatnonzero(run_starts(values)), len(values))
+    is_edge = np.empty(len(values) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
+    np.not_equal(values[1:], values[:-1], out=is_edge[1:-1])
+    return is_edge.nonzero()[0]
 
 
 def value_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

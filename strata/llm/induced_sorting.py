@@ -43,14 +43,15 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     if len(text) == 1:
         return np.zeros(1, np.int32)
     smaller = _classify(text)
+    buckets = _Buckets(text, smaller)
     is_leftmost = smaller & ~np.append(True, smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
-    roughly = _induce(text, smaller, leftmost[np.argsort(text[leftmost])])
-    order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[roughly[is_leftmost[roughly]]]
+    roughly = buckets.induce(leftmost.take(np.argsort(text.take(leftmost))))
+    order = (np.cumsum(is_leftmost, dtype=np.int32) - 1).take(roughly.compress(is_leftmost.take(roughly)))
     names = _name_substrings(text, leftmost, order)
     if names.max() < len(names) - 1:
         order = _sort_suffixes(names)
-    return _induce(text, smaller, leftmost[order])
+    return buckets.induce(leftmost.take(order))
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
@@ -73,45 +74,63 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     return names
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From ordered leftmost-smaller suffixes, place the larger suffixes going up, then the smaller going down."""
-    sizes = np.bincount(text)
-    n_smaller = np.bincount(text[smaller], minlength=len(sizes))
-    ends = np.cumsum(sizes)
-    halves = np.column_stack([sizes - n_smaller, n_smaller]).ravel()
-    holds_smaller = np.repeat(np.tile([False, True], len(sizes)), halves)
-    order = np.where(holds_smaller, np.int32(_INERT), np.int32(_PENDING))
-    n_seeds = np.bincount(text[seeds], minlength=len(sizes))
-    order[ranges(ends - n_seeds, n_seeds)] = seeds
-    _sweep(order, np.where(smaller, -1, text), ends - sizes)
-    order[holds_smaller] = _PENDING
-    _sweep(order[::-1], np.where(smaller, text, -1), len(text) - ends)
-    return order
+class _Buckets:
+    """Each symbol's range of the suffix array: its larger suffixes first, then its smaller ones."""
 
+    def __init__(self, text: np.ndarray, smaller: np.ndarray):
+        halves = np.bincount(2 * text + smaller, minlength=2 * int(text.max()) + 2)
+        bounds = offsets_of(halves)[::2]
+        self._text, self._ends = text, bounds[1:]
+        self._holds_smaller = np.repeat(np.arange(len(halves)) % 2 == 1, halves)
+        self._up = _Sweep(text, ~smaller, halves[::2], bounds[:-1])
+        self._down = _Sweep(text, smaller, halves[1::2], len(text) - self._ends)
 
-def _sweep(order: np.ndarray, buckets: np.ndarray, free: np.ndarray) -> None:
-    """Walk along ``order``, and put each suffix's predecessor, if it has a bucket, in the ``free`` slot of that.
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """From ordered leftmost-smaller suffixes, place the larger suffixes going up, then the smaller going down."""
+        order = np.where(self._holds_smaller, np.int32(_INERT), np.int32(_PENDING))
+        n_seeds = np.bincount(self._text.take(seeds), minlength=len(self._ends))
+        order[ranges(self._ends - n_seeds, n_seeds)] = seeds
+        self._up.fill(order)
+        order[self._holds_smaller] = _PENDING
+        backwards = order[::-1].copy()
+        self._down.fill(backwards)
+        return backwards[::-1].copy()
+
+
+class _Sweep:
+    """Places the suffixes of one class, given how many each bucket has and which of its slots they fill first.
 
     A suffix that is alone in its bucket is placed beforehand, which makes the waves much longer.
     """
-    alone = np.flatnonzero((np.bincount(buckets + 1) == 1)[buckets + 1] & (buckets >= 0))
-    order[free[buckets[alone]]] = alone
-    buckets[alone] = -1
-    bucket_before = np.append(np.int32(-1), buckets[:-1])
-    done, reach = 0, 1
-    while done < len(order):
-        wave = order[done : done + reach]
-        if wave[gap := wave.argmin()] == _PENDING:
-            wave = wave[:gap]
-        done, reach = done + len(wave), min(4 * len(wave) + 256, _LONGEST_WAVE)
-        wanted = bucket_before[wave]
-        inducing = (wanted >= 0).nonzero()[0]
-        keys = wanted[inducing].astype(np.int64) << 32 | inducing
-        keys.sort()
-        runs = run_offsets(keys >> 32)
-        targets, counts = keys[runs[:-1]] >> 32, runs[1:] - runs[:-1]
-        order[(free[targets] - runs[:-1]).repeat(counts) + np.arange(len(keys))] = wave[keys & 0xFFFFFFFF] - 1
-        free[targets] += counts
+
+    def __init__(self, text: np.ndarray, in_class: np.ndarray, sizes: np.ndarray, first_slots: np.ndarray):
+        self._first_slots = first_slots
+        self._alone = np.flatnonzero(in_class & (sizes == 1).take(text))
+        self._alone_slots = first_slots.take(text.take(self._alone))
+        self._bucket_before = np.append(np.int32(-1), (text + 1) * in_class - 1)
+        self._bucket_before[self._alone + 1] = -1
+
+    def fill(self, order: np.ndarray) -> None:
+        """Walk along ``order``, and put each suffix's predecessor of this class in its bucket's next slot."""
+        order[self._alone_slots] = self._alone
+        free, counting = self._first_slots.copy(), np.arange(_LONGEST_WAVE)
+        done, reach = 0, 1
+        while done < len(order):
+            wave = order[done : done + reach]
+            if wave[gap := wave.argmin()] == _PENDING:
+                wave = wave[:gap]
+            done, reach = done + len(wave), min(4 * len(wave) + 256, _LONGEST_WAVE)
+            wanted = self._bucket_before.take(wave)
+            if not len(inducing := (wanted >= 0).nonzero()[0]):
+                continue
+            keys = wanted.take(inducing).astype(np.int64) << 32 | inducing
+            keys.sort()
+            targets = keys >> 32
+            runs = run_offsets(targets)
+            targets, counts = targets.take(runs[:-1]), runs[1:] - runs[:-1]
+            slots = free.take(targets)
+            order[(slots - runs[:-1]).repeat(counts) + counting[: len(keys)]] = wave.take(keys & 0xFFFFFFFF) - 1
+            free[targets] = slots + counts
 
 
 def _common_prefixes(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
