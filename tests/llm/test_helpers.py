@@ -5,6 +5,7 @@ import pytest
 
 from strata.llm.frames import Scratch
 from strata.llm.tasks import whole_groups
+from strata.session import SCRATCH_SETTING
 from strata.sources.folders import Folder
 
 
@@ -15,7 +16,8 @@ def test_a_job_leaves_only_its_result_in_the_shared_folder_and_no_setting_change
     job_folder = numbers.inputFiles()[0].rsplit("/", 3)[0]
     total = scratch.finish(numbers.selectExpr("sum(id) AS total"), "total")
     assert [len(Folder(spark, job_folder).subfolders(name)) for name in ("numbers", "total")] == [0, 1]
-    assert Folder(spark, job_folder).path.startswith(spark.sparkContext.getCheckpointDir())
+    shared = Folder(spark, spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir())
+    assert Folder(spark, job_folder).path.startswith(shared.path)
     assert (total.first().total, spark.conf.get(setting)) == (10, before)
 
 
