@@ -118,13 +118,13 @@ def _repeated_windows(docs: DataFrame, window: int, sharding: Sharding) -> DataF
     judge = partial(_original_ranges, window=window, shard_bytes=sharding.shard_bytes)
     originals = map_batches(shards, judge, "doc long, variant long, start long, end long")
     suspect_end = F.col("start") + F.length("data") - window + 1
-    switches = originals.unionByName(suspects.select(*_DOCUMENT, "start", suspect_end.alias("end")).distinct())
-    return scratch.finish(switches.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(_edges()), "edges")
-
-
-def _edges() -> Column:
-    """All starts and ends of one document's ranges. Lists do not shrink when combined, so rows are shuffled first."""
-    return F.flatten(F.collect_list(F.array("start", "end"))).alias("edges")
+    switches = originals.withColumn("is_original", F.lit(True)).union(
+        suspects.select(*_DOCUMENT, "start", suspect_end, F.lit(False))
+    )
+    # A set, since repeated rows list their suspect ranges again. It hardly shrinks, so rows are shuffled first.
+    ranges = F.collect_set(F.struct("start", "end", "is_original"))
+    edges = F.concat(ranges["start"], ranges["end"]).alias("edges")
+    return scratch.finish(switches.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(edges), "edges")
 
 
 def _unique_ranges(texts: DataFrame, docs: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -144,7 +144,8 @@ def _unique_ranges(texts: DataFrame, docs: DataFrame, window: int, anchor_bytes:
     end = start + F.col("place").bitwiseAND(0xFFFFFFFF)
     unique = anchors.where(F.col("occurrences") == 1).select("doc", start.alias("start"), end.alias("end"))
     shared_ids = docs.groupBy(id_or_last().alias("doc")).count().where(F.col("count") > 1)
-    return unique.repartition("doc").join(shared_ids, "doc", "left_anti").groupBy("doc").agg(_edges())
+    edges = F.flatten(F.collect_list(F.array("start", "end"))).alias("edges")
+    return unique.repartition("doc").join(shared_ids, "doc", "left_anti").groupBy("doc").agg(edges)
 
 
 def _earliest_pieces(excerpts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:

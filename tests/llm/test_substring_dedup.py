@@ -1,5 +1,6 @@
 """Suffix arrays and repeated spans equal those of brute force. All texts are made up for the tests."""
 
+import os
 import random
 from itertools import groupby, pairwise
 from os.path import commonprefix
@@ -71,6 +72,11 @@ def test_a_common_passage_copies_and_runs_keep_their_first_occurrence(spark):
     assert_same_rows(find_repeats(docs_of(spark, docs), sharding=Sharding(20_000, 10)), repeats_of(docs, 100))
 
 
+def test_the_sample_documents_equal_brute_force(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet").select("doc_id", "text")
+    assert_same_rows(find_repeats(docs), repeats_of(list(map(tuple, docs.collect())), 100))
+
+
 def test_removal_keeps_other_columns_and_whole_characters(spark):
     passage = prose(0, 30)
     untouched = [(1, f"é{passage}é"), *odd_docs(100)]
