@@ -3,7 +3,8 @@
 A long document is cut into chunks that are encoded in different tasks. A cut falls anywhere, so the tokens
 near a chunk's edges may be wrong. Each chunk therefore runs on into the next, and the two encodings are
 spliced at the first offset in that overlap where both have a token boundary that is provably independent of
-context (``Vocabulary.stable_boundaries``). A chunk whose overlap has none is encoded again with a wider one.
+context: before white space (``Vocabulary.stable_boundaries``) or after a word (``word_ends``). A chunk whose
+overlap has none is encoded again with a wider one.
 """
 
 from collections.abc import Iterator
@@ -21,9 +22,9 @@ from strata.llm.frames import Scratch, text_or_empty
 from strata.llm.tasks import Columns, map_batches, per_text, text_blocks
 from strata.llm.texts import Texts
 from strata.llm.vocabulary import Vocabulary, load_vocabulary
+from strata.llm.word_ends import EVIDENCE_BYTES, next_word_end
 
 _WIDENING = 16
-_SMALLEST_OVERLAP = 3
 _SPLICED = "doc_id long, digest binary, n_bytes long, start long, aligned boolean, own_bytes long, n_tokens long"
 
 
@@ -33,10 +34,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_bytes: int = 32_768, ove
     The count is that of the ``tokenizers`` library for the byte-level JSON file ``tokenizer``, whatever the
     sizes of chunks and overlaps. No special token is added, and one that is spelled out counts as one. A null
     or empty text has no tokens. Ids are passed on as they are, null or repeated, and other columns are
-    ignored. A stretch without any white space cannot be spliced, and is encoded in one piece.
+    ignored. An unbroken run of letters, of digits or of symbols cannot be spliced, and is encoded in one piece.
     """
-    if chunk_bytes < 1 or overlap_bytes < _SMALLEST_OVERLAP:
-        raise ValueError(f"Chunks need at least one byte, and overlaps {_SMALLEST_OVERLAP}.")
+    if chunk_bytes < 1 or overlap_bytes < 1:
+        raise ValueError("Chunks and overlaps need at least one byte.")
+    overlap_bytes = max(overlap_bytes, EVIDENCE_BYTES)
     definition = broadcast_definition(docs.sparkSession, tokenizer, lossless=True)
     sized = docs.select("doc_id", text_or_empty().cast("binary").alias("data"))
     sized = sized.withColumn("n_bytes", F.length("data").cast("long"))
@@ -97,7 +99,9 @@ def _splice(chunks: pa.RecordBatch, vocabulary: Vocabulary, chunk_bytes: int) ->
     begins, ends = texts.offsets[:-1], texts.offsets[1:]
 
     def first_boundary(positions: np.ndarray) -> np.ndarray:
-        return np.minimum(boundaries[np.searchsorted(boundaries, positions)], ends)
+        spaces = np.minimum(boundaries[np.searchsorted(boundaries, positions)], ends)
+        before_space = (texts.data[position:space].tobytes() for position, space in zip(positions, spaces))
+        return positions + np.array([next_word_end(data, vocabulary.special_tokens) for data in before_space])
 
     head = np.where(starts == 0, begins, first_boundary(begins))
     tail = first_boundary(np.minimum(begins + chunk_bytes, ends))

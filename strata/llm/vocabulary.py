@@ -53,7 +53,7 @@ class Vocabulary:
         self.is_lossless = check_definition(parts)
         specials = {token["content"]: token["id"] for token in parts["added_tokens"]}
         ids: dict[str, int] = model["vocab"] | specials
-        self.size = max(ids.values()) + 1
+        self.size, self.special_tokens = max(ids.values()) + 1, tuple(specials)
 
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
