@@ -5,10 +5,10 @@ walks its range of that order and adds only the turns in which a conversation de
 system prompt that most conversations share is spread over many tasks and trees, and never gathered in one.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from strata.llm.tasks import BLOCK_BYTES, Columns, list_array, map_batches
 from strata.llm.texts import Texts
 from strata.llm.vocabulary import Vocabulary, load_vocabulary
 
-_ROWS_PER_BATCH = 256
+Item = TypeVar("Item")
+
+_TOKENS_PER_BATCH = 1 << 18
 _TREES = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>>>,
@@ -136,6 +138,19 @@ class _Tree:
         return [*agree, False].index(False)
 
 
+def _in_batches(items: Iterable[Item], size_of: Callable[[Item], int]) -> Iterator[list[Item]]:
+    """Batches are bounded by their tokens and not by their rows, since long conversations often come together."""
+    batch, size = [], 0
+    for item in items:
+        batch.append(item)
+        size += size_of(item)
+        if size >= _TOKENS_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _tree_batches(batches: Iterator[pa.RecordBatch], definition: Broadcast, packing: Packing) -> Iterator[Columns]:
     conversations = (
         conversation
@@ -143,7 +158,7 @@ def _tree_batches(batches: Iterator[pa.RecordBatch], definition: Broadcast, pack
         for rows in bounded_slices(batch["size"].to_numpy(), BLOCK_BYTES)
         for conversation in _tokenise(batch[rows], load_vocabulary(definition.value), packing)
     )
-    for trees in batched(_grow_trees(conversations, packing), _ROWS_PER_BATCH):
+    for trees in _in_batches(_grow_trees(conversations, packing), lambda tree: tree.n_tokens + len(tree.conv_ids)):
         nodes = [node for tree in trees for node in tree.nodes]
         offsets = offsets_of(np.array([tree.n_tokens for tree in trees]))
         positions = [node.position + np.arange(len(node.turn.ids), dtype=np.int32) for node in nodes]
@@ -190,7 +205,7 @@ def _grow_trees(conversations: Iterable[tuple[int | None, list[_Turn]]], packing
 
 
 def _conversation_batches(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[Columns]:
-    for views in batched(_attended_tokens(batches), _ROWS_PER_BATCH):
+    for views in _in_batches(_attended_tokens(batches), lambda view: len(view[1])):
         conv_ids, seen, learnt = zip(*views)
         decode = partial(load_vocabulary(definition.value).decode, added_tokens=(TURN_START, TURN_END))
         formatted = decode(pa.array(seen, pa.list_(pa.int32())))
