@@ -99,7 +99,8 @@ def _repeated_windows(docs: DataFrame, window: int, sharding: Sharding) -> DataF
         F.lit(0).cast("long").alias("start"),
         F.col("text").cast("binary").alias("data"),
     )
-    unique = scratch.store(_unique_ranges(texts, docs, window, anchor_lengths[0]), "unique")
+    shared_ids = scratch.store(docs.groupBy(id_or_last().alias("doc")).count().where(F.col("count") > 1), "shared-ids")
+    unique = scratch.store(_unique_ranges(texts, shared_ids, window, anchor_lengths[0]), "unique")
     suspects = map_batches(texts.join(unique, "doc", "left"), partial(_suspect_excerpts, window=window), _EXCERPTS)
     suspects = scratch.store(suspects, "suspects")
     scratch.discard(unique)
@@ -127,11 +128,11 @@ def _repeated_windows(docs: DataFrame, window: int, sharding: Sharding) -> DataF
     return scratch.finish(switches.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(edges), "edges")
 
 
-def _unique_ranges(texts: DataFrame, docs: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _unique_ranges(texts: DataFrame, shared_ids: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Per ``doc``, the edges of the pieces whose anchor occurs nowhere else.
 
     The rows of this largest shuffle carry no variant. An id that several rows share is therefore left out, which
-    makes all their windows suspect.
+    makes all their windows suspect. That happens before pieces are gathered by id, as a null id may hold most of them.
     """
     locate = partial(_piece_batches, window=window, anchor_bytes=anchor_bytes, with_data=False)
     pieces = map_batches(texts, locate, "anchor long, doc long, start long, windows long, periodic boolean")
@@ -143,9 +144,8 @@ def _unique_ranges(texts: DataFrame, docs: DataFrame, window: int, anchor_bytes:
     start = F.shiftright("place", 32)
     end = start + F.col("place").bitwiseAND(0xFFFFFFFF)
     unique = anchors.where(F.col("occurrences") == 1).select("doc", start.alias("start"), end.alias("end"))
-    shared_ids = docs.groupBy(id_or_last().alias("doc")).count().where(F.col("count") > 1)
     edges = F.flatten(F.collect_list(F.array("start", "end"))).alias("edges")
-    return unique.repartition("doc").join(shared_ids, "doc", "left_anti").groupBy("doc").agg(edges)
+    return unique.join(shared_ids, "doc", "left_anti").repartition("doc").groupBy("doc").agg(edges)
 
 
 def _earliest_pieces(excerpts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
