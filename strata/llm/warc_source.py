@@ -231,8 +231,13 @@ def _list_archives(location: str) -> list[fs.FileInfo]:
     if (entry := file_system.get_file_info(path)).is_file:
         return [entry]
     entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-    visible = (entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_")))
-    return [entry for entry in visible if entry.base_name.endswith((".warc", ".warc.gz"))]
+    archives = (entry for entry in entries if entry.is_file and entry.base_name.endswith((".warc", ".warc.gz")))
+    return [entry for entry in archives if not _is_hidden(entry.path.removeprefix(path))]
+
+
+def _is_hidden(relative_path: str) -> bool:
+    """As in Spark's own readers, so that the copies in another writer's ``_temporary`` folder are not read."""
+    return any(name.startswith((".", "_")) for name in relative_path.split("/"))
 
 
 def _decode_block(content_type: str | None, read_block: Callable[[], bytes]) -> dict:

@@ -115,6 +115,15 @@ def test_small_files_share_a_partition_and_a_large_one_has_its_own(folder):
     assert [[Path(path).name[0] for path in part.paths] for part in partitions] == [["a"], ["b", "c"], ["d"]]
 
 
+def test_hidden_folders_are_skipped_unless_they_are_asked_for(folder):
+    for name in ("day1/a.warc", "_temporary/0/b.warc", ".trash/c.warc"):
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_bytes(FOREIGN_RECORDS[0])
+    for path, expected in ((folder, "a.warc"), (folder / "_temporary", "b.warc")):
+        (partition,) = WarcReader({"path": str(path)}, []).partitions()
+        assert [Path(file).name for file in partition.paths] == [expected]
+
+
 def test_a_task_that_dies_half_way_leaves_no_second_copy(spark, folder):
     def die_once(batches):
         yield from batches
