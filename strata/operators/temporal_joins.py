@@ -88,6 +88,7 @@ def overlapping_periods(
 
     Two versions overlap exactly if one starts while the other holds. So with each side's starts
     numbered along the key's timeline, a version's partners are a range of the other side's numbers.
+    Versions that differ only in their start give a later partner the same period, so they look for it once.
     """
     keys = quoted(spec.keys)
     spans = stack(_spans(left, spec, left_columns, "_left"), _spans(right, spec, right_columns, "_right"))
@@ -98,11 +99,13 @@ def overlapping_periods(
 
     is_left, version = F.col("_left").isNotNull(), packed(numbered.columns)
     runs = numbered.groupBy(*keys, is_left.alias("_side"), run("_number").alias("_run"))
-    holding = numbered.where("_first_partner <= _last_partner").select(
+    alike = numbered.where("_first_partner <= _last_partner").groupBy(*keys, "_left", "_right", "_until")
+    earliest = alike.agg(F.min("_first_partner").alias("_first_partner"), F.max("_last_partner").alias("_last_partner"))
+    holding = earliest.select(
         *keys,
         (~is_left).alias("_side"),
         F.explode(F.sequence(run("_first_partner"), run("_last_partner"))).alias("_run"),
-        version.alias("_holding"),
+        packed(earliest.columns).alias("_holding"),
     )
     until = F.least("_holding._until", "_starting._until")
     return (

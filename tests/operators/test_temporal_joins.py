@@ -34,6 +34,13 @@ def test_each_fact_gets_the_holding_version_that_started_last(spark, either_slic
     assert in_order(result) == [(1, time, holding(time)) for time in times]
 
 
+def test_many_open_versions_with_equal_values_are_not_all_paired(spark):
+    starts = [day(1, minutes=minute) for minute in range(60_000)]
+    left, right = (history_of(spark, *[stored(1, "A", start) for start in starts[side::2]]) for side in (0, 1))
+    result = overlapping_periods(left, right.withColumnRenamed("name", "other"), SPEC, ["name"], ["other"])
+    assert in_order(result) == [(1, "A", "A", start, None) for start in starts[1:]]
+
+
 def test_two_long_histories_of_one_key_meet_in_exactly_their_overlaps(spark, either_slicing):
     lefts, rights = tangled_versions(2, 120), tangled_versions(3, 300)
     left, right = (history_of(spark, *[stored(1, *version) for version in side]) for side in (lefts, rights))
