@@ -1,11 +1,13 @@
 """Feeding a star schema from a history, run after run."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.columns import END, LOADED_AT, START, quote, quoted, without
-from strata.functions.rows import fingerprint
+from strata.functions.rows import all_present, fingerprint
 from strata.operators.keyed import join_on_keys, stack
+from strata.operators.ordering import last_known, order_by_key, previous, running_count
+from strata.operators.skew import are_few_changes, split_touched
 from strata.operators.spec import HistorySpec
 from strata.operators.temporal_joins import attach_version
 from strata.session import materialize
@@ -28,16 +30,22 @@ def update_dimension(dimension: Table, history: DataFrame, spec: HistorySpec, su
     """
     identity = [*spec.tracked(history.columns), LOADED_AT, START]
 
+    def lacking(versions: DataFrame) -> DataFrame:
+        distinct = versions.groupBy("_series", *quoted(identity)).agg(F.max("_is_member").alias("_is_member"))
+        return distinct.where("NOT _is_member")
+
     def attempt() -> None:
         base, last_key = dimension.latest(), UNKNOWN_MEMBER
-        versions = history.select(*quoted(identity)).distinct()
+        versions = history.select(*quoted(identity), F.lit(False).alias("_is_member"))
         if base:
             members = _known_members(dimension.read(base), surrogate)
             last_key = members.agg(F.max(quote(surrogate))).first()[0] or UNKNOWN_MEMBER
-            versions = join_on_keys(versions, members, identity, "left_anti")
-        series = F.pmod(fingerprint(identity), F.lit(_KEY_SERIES))
-        place = F.row_number().over(Window.partitionBy(series).orderBy(*quoted(identity))).cast("bigint")
-        added = versions.select(((place - 1) * _KEY_SERIES + series + last_key + 1).alias(surrogate), "*")
+            versions = versions.union(members.select(*quoted(identity), F.lit(True)))
+        # Equal versions share a series, so one shuffle drops the copies and the members and numbers the rest.
+        versions = versions.withColumn("_series", F.pmod(fingerprint(identity), F.lit(_KEY_SERIES)))
+        numbered = order_by_key(versions, ["_series"], identity, lacking).annotate(_place=running_count()).rows()
+        key = (F.col("_place") - 1) * _KEY_SERIES + F.col("_series") + last_key + 1
+        added = numbered.select(key.alias(surrogate), *quoted(identity))
         unknown = dimension.spark.range(0 if base else 1).select(F.lit(UNKNOWN_MEMBER).cast("bigint").alias(surrogate))
         dimension.publish(base, dimension.stage(stack(added, unknown)), keep=all_parts(base))
 
@@ -58,9 +66,9 @@ def update_facts(
     The dimension must be up to date with ``history``. Stored facts are looked at again only if their key has new
     facts, or versions other than in the last run; a late version then takes over the facts of its period.
     """
-    members = _known_members(dimension.read(), surrogate)
-    keyed = materialize(join_on_keys(history, members, without(members.columns, [surrogate]), "inner"), "members")
-    periods = keyed.select(*quoted([*spec.keys, surrogate, END])).distinct()
+    by_start, by_values = _match_members(history, _known_members(dimension.read(), surrogate), spec, surrogate)
+    keyed = stack(by_values, by_start)
+    periods = by_start.union(by_values.select(*quoted(by_start.columns)).distinct())
     digests = periods.groupBy(*quoted(spec.keys)).agg(F.bit_xor(fingerprint([surrogate, END])).alias("_digest"))
 
     def attempt() -> None:
@@ -80,5 +88,46 @@ def update_facts(
     retry_on_conflict(attempt)
 
 
+def _match_members(
+    history: DataFrame, members: DataFrame, spec: HistorySpec, surrogate: str
+) -> tuple[DataFrame, DataFrame]:
+    """The history's versions with their ``surrogate`` keys: some as distinct bare periods, the others as whole rows.
+
+    A key seldom has two members that start at once. Only then are a version's values needed, to find its member and
+    to rank it, so the values of the other versions are not moved.
+    """
+    start, count, is_member = [*spec.keys, START], history.count(), F.col(END).isNull()
+    rows = stack(history.where(all_present([END])), members).where(all_present(start))
+    by_start = rows.select(*quoted([*start, END, surrogate])).limit(0)
+    if are_few_changes(history.sparkSession, count, 0):
+        periods = materialize(_periods(rows, spec, surrogate), "periods")
+        tied = periods.where(~all_present([surrogate]))
+        tied_count = tied.count()
+        rows, _ = split_touched(rows, count, tied, tied_count, start)
+        _, by_start = split_touched(periods, count, tied, tied_count, start)
+    versions = rows.where(~is_member).select(*quoted(history.columns))
+    members = rows.where(is_member).select(*quoted(members.columns))
+    by_values = join_on_keys(versions, members, without(members.columns, [surrogate]), "inner")
+    return by_start, materialize(by_values, "members")
+
+
+def _periods(rows: DataFrame, spec: HistorySpec, surrogate: str) -> DataFrame:
+    """Each key's distinct periods, with the ``surrogate`` of the member that starts then; null if several do.
+
+    ``rows`` are versions and members. Members have no end, so they come just before the periods that start with them.
+    """
+    period = quoted([*spec.keys, START, END])
+    timeline = rows.select(*period, F.col(quote(surrogate)).alias("_member"))
+    member = F.expr(f"struct({START} AS start, if(_start_before = {START}, NULL, _member) AS key)")
+    return (
+        order_by_key(timeline, spec.keys, [START, END, "_member"], lambda rows: rows.distinct())
+        .annotate(_start_before=previous(F.col(START)))
+        .annotate(_last=last_known(F.when(F.col(END).isNull(), member)))
+        .rows()
+        .where(f"{END} IS NOT NULL AND _last.start = {START}")
+        .select(*period, F.col("_last.key").alias(surrogate))
+    )
+
+
 def _known_members(dimension: DataFrame, surrogate: str) -> DataFrame:
     return dimension.where(F.col(quote(surrogate)) != UNKNOWN_MEMBER)
