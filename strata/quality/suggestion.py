@@ -1,5 +1,6 @@
 """Proposing load settings for a raw table from its contents."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched, combinations
@@ -11,6 +12,9 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZTy
 from strata.columns import LOADED_AT, SOFT_DELETE_FLAG, business_columns, quoted, without
 from strata.functions.rows import all_present, fingerprint
 from strata.functions.times import OPEN_END, instant, time_of
+from strata.operators.keyed import stack
+from strata.operators.skew import measure_skew, split_touched
+from strata.session import materialize
 
 SUGGESTION_SCHEMA = (
     "primary_key string, incremental_column string, hard_delete_column string, has_soft_deletes boolean, "
@@ -31,6 +35,10 @@ _COMPOSITE_DISCOUNT = 0.95
 _PART_DISCOUNT = 0.999
 # Bounds the size of one query plan; further keys take further passes.
 _KEYS_PER_PASS = 128
+# Each row makes one entry for each key of a pass. A task can group this many in memory.
+_ENTRIES_PER_TASK = 1_000_000
+# For more tasks than this, Spark sorts a shuffle's output and may spill it; further keys take further passes.
+_TASKS_PER_PASS = 200
 
 
 @dataclass(frozen=True)
@@ -121,10 +129,11 @@ def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -
     """
     loads = source.groupBy(F.col(LOADED_AT).cast("timestamp_ntz").alias("time")).agg(F.count("*").alias("rows"))
     largest = loads.orderBy(F.desc("rows"), "time").first()
-    if largest is None:
+    if largest is None or not parts:
         return None, None, None
-    in_largest = F.col(LOADED_AT) == instant(largest.time)
-    rows = source.withColumns({"_state": fingerprint(tracked), "_in_largest": in_largest})
+    in_largest, count = F.col(LOADED_AT) == instant(largest.time), source.count()
+    rows = stack(source.select(*quoted(parts), LOADED_AT), _surplus_copies(source, count, parts, tracked))
+    keys_per_pass = max(1, min(_KEYS_PER_PASS, _TASKS_PER_PASS * _ENTRIES_PER_TASK // count))
 
     evidence: dict[Key, _Evidence] = {}
     best, level = None, [(name,) for name in parts]
@@ -140,8 +149,8 @@ def _find_key(source: DataFrame, parts: Sequence[str], tracked: Sequence[str]) -
         return found.values * _MIN_COVERAGE <= largest.rows and not has_idle_part
 
     while level and not (best and merit(best) >= _discount(level[0])):
-        for keys in batched(level, _KEYS_PER_PASS):
-            evidence |= _measure(rows, keys)
+        for keys in batched(level, keys_per_pass):
+            evidence |= _measure(rows, count, keys, in_largest)
         level = [key for key in level if key in evidence]
         rival = max((key for key in level if evidence[key].is_credible), key=merit, default=None)
         if best and not (rival and merit(rival) > merit(best)):
@@ -166,20 +175,35 @@ def _next_level(growing: Iterable[Key], parts: Sequence[str]) -> list[Key]:
     return [key for key in longer if all(rest in shorter for rest in _without_one_part(key))]
 
 
-def _measure(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, _Evidence]:
-    """The evidence for several keys in one pass. Rows with a null in a key say nothing about it."""
+def _surplus_copies(source: DataFrame, count: int, parts: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The ``parts`` and load time of each row that its load has more than once, and the ``_surplus`` of its copies.
+
+    Rows agree if only one is left without these copies. So counts can tell, and no key has to carry the rows' hashes.
+    """
+    rows = source.select(*quoted(parts), LOADED_AT, fingerprint([*tracked, LOADED_AT]).alias("_row"))
+    repeated = materialize(rows.groupBy("_row").count().where("count > 1").select("_row"), "repeated")
+    suspects, _ = split_touched(rows, count, repeated, repeated.count(), ["_row"])
+    copies = suspects.groupBy(*quoted(rows.columns)).agg((F.count("*") - 1).alias("_surplus"))
+    return materialize(copies.where("_surplus > 0").drop("_row"), "copies")
+
+
+def _measure(rows: DataFrame, count: int, keys: Sequence[Key], in_largest: Column) -> dict[Key, _Evidence]:
+    """The evidence for several keys in one pass over ``count`` rows and their ``_surplus_copies``.
+
+    Rows with a null in a key say nothing about it. One shuffle brings a value's entries from all loads together;
+    those of a value too frequent for one task are combined load by load instead.
+    """
     values = ", ".join(map(_value_of, keys))
-    sightings = (
-        rows.selectExpr(LOADED_AT, "_in_largest", "_state", f"posexplode(array({values})) AS (_key, _value)")
+    entries = (
+        rows.selectExpr(LOADED_AT, "_surplus", f"posexplode(array({values})) AS (_key, _value)")
         .where("_value IS NOT NULL")
-        .groupBy("_key", "_value", LOADED_AT, "_in_largest")
-        .agg(F.count("*").alias("_rows"), (F.min("_state") == F.max("_state")).alias("_agree"))
-    )
-    records = sightings.groupBy("_key", "_value").agg(
-        F.count("*").alias("_loads"),
-        F.count_if("_in_largest").alias("_in_largest"),
-        F.expr("sum(if(_agree, _rows, 0)) / sum(_rows)").alias("_uniqueness"),
+        .select(LOADED_AT, "_surplus", "_value", "_key")
     )
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count * len(keys) / _ENTRIES_PER_TASK))
+    whole, hot = measure_skew(entries, ["_key", "_value"], at_most=count).split(entries)
+    records = _records(whole.repartition(tasks, "_key", "_value"), in_largest)
+    if hot is not None:
+        records = records.union(_records(hot, in_largest))
     recurrence = F.expr("coalesce(try_divide(sum(_loads - 1), sum(_loads - _in_largest)), 1)")
     measures = records.groupBy("_key").agg(
         F.count("*"), F.sum("_loads"), F.avg("_uniqueness"), recurrence, F.avg("_in_largest")
@@ -187,6 +211,18 @@ def _measure(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, _Evidence]:
     return {keys[number]: _Evidence(*found) for number, *found in measures.collect()}
 
 
+def _records(entries: DataFrame, in_largest: Column) -> DataFrame:
+    """Per key and value, its loads, whether the largest is one, and the share of its rows that meet no other kind."""
+    sightings = entries.groupBy("_key", "_value", LOADED_AT).agg(
+        F.expr("count_if(_surplus IS NULL) AS _rows"), F.expr("coalesce(sum(_surplus), 0) AS _surplus")
+    )
+    return sightings.groupBy("_key", "_value").agg(
+        F.count("*").alias("_loads"),
+        F.count_if(in_largest).alias("_in_largest"),
+        F.expr("sum(if(_rows - _surplus = 1, _rows, 0)) / sum(_rows)").alias("_uniqueness"),
+    )
+
+
 def _value_of(key: Key) -> str:
     """SQL for a hash of the key's value, or null if a part is."""
     names = quoted(key)

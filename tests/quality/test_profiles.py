@@ -5,7 +5,8 @@ import pytest
 from strata.columns import LOADED_AT, SOURCE_NAME
 from strata.quality import profiles
 from strata.quality.suggestion import suggest_settings
-from tests.people import SPEC, in_order
+from strata.session import local_frame
+from tests.people import SPEC, day, in_order
 
 ROWS = 600_000
 ORIGIN = "TIMESTAMP_NTZ '2024-01-30'"
@@ -77,3 +78,22 @@ def test_a_key_part_that_the_largest_load_hides_is_found(spark):
     both_sites = extracts_of(spark, 1_000, "record % 2 AS site", "record DIV 2 AS item")
     one_site = spark.range(1_001).selectExpr("0L", "id", "-double(id)", f"{ORIGIN} - INTERVAL 1 DAY")
     assert suggest_settings(both_sites.union(one_site)).primary_key == "site|item"
+
+
+def test_copies_within_a_load_agree_and_different_rows_do_not(spark, either_slicing):
+    clean = [(record, 1.0, day(load)) for record in range(20) for load in (1, 2)]
+    copies = [(0, 1.0, day(2))] * 5 + [(None, 1.0, day(2))] * 2
+    conflicts = [(1, 1.0, day(2)), (1, 2.0, day(2)), (1, 2.0, day(2)), (2, None, day(1))]
+    rows = local_frame(spark, clean + copies + conflicts, f"id bigint, payload double, {LOADED_AT} timestamp_ntz")
+    found = suggest_settings(rows)
+    assert (found.primary_key, found.key_recurrence) == ("id", 1.0)
+    assert found.key_uniqueness == pytest.approx((18 + 1 / 5 + 1 / 3) / 20, rel=1e-12)
+
+
+def test_the_values_of_candidate_keys_are_shuffled_once(spark, monkeypatch, capsys):
+    rows = extracts_of(spark, 100, "record")
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: frame.explain() or collect(frame))
+    assert suggest_settings(rows).primary_key == "record"
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "_value" in line]
+    assert len(shuffles) == 1
